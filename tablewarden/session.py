@@ -1,0 +1,35 @@
+"""Session settings that suit the jobs, and a way to run independent actions side by side."""
+
+from collections.abc import Callable, Mapping
+from concurrent.futures import ThreadPoolExecutor
+from typing import Any
+
+from pyspark import SparkConf, inheritable_thread_target
+from pyspark.sql import SparkSession
+
+# Results never depend on these settings; they only make the jobs cheaper.
+TUNING = {
+    "spark.ui.enabled": "false",
+    "spark.ui.showConsoleProgress": "false",
+    "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
+MAX_CONCURRENT_ACTIONS = 8
+
+
+def build_session(name: str = "tablewarden", settings: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with ``TUNING`` and ``settings``; master and sizing come from spark-submit."""
+    conf = SparkConf().setAll(list({**TUNING, **(settings or {})}.items()))
+    return SparkSession.builder.config(conf=conf).appName(name).getOrCreate()
+
+
+def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
+    """Run independent Spark actions at once, so that one's slow tail overlaps another's work.
+
+    Returns their results in order. If one fails, its error is raised after all have ended.
+    """
+    with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
+        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+    return [action.result() for action in running]

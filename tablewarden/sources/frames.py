@@ -1,0 +1,15 @@
+"""DataFrames for the handful of rows that a job itself produces, such as counts and manifests."""
+
+from collections.abc import Iterable, Mapping
+
+import pyarrow as pa
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+
+def small_frame(spark: SparkSession, rows: Iterable[Mapping], schema: StructType | str) -> DataFrame:
+    """A DataFrame of ``rows``. Going through Arrow tells Spark its size and starts no Python task."""
+    if isinstance(schema, str):
+        schema = StructType.fromDDL(schema)
+    return spark.createDataFrame(pa.Table.from_pylist(list(rows), to_arrow_schema(schema)), schema)
