@@ -1,7 +1,8 @@
 """Spark jobs that keep operational tables clean, recoverable, governed and fast to read.
 
-``functions`` holds column rules, ``operators`` table transformations, ``sources`` everything that
-touches storage, ``plans`` the batch jobs and reports, and ``streaming`` their continuous forms.
+Each package builds only on those before it: ``runtime`` (session and scratch space), ``functions``
+(column rules), ``operators`` (table transformations), ``sources`` (reading and publishing), ``plans``
+(batch jobs and reports) and ``streaming`` (their continuous forms).
 """
 
 __version__ = "0.1.0"

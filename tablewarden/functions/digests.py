@@ -1,4 +1,4 @@
-"""Row digests whose sum identifies a table whatever its row order or file layout."""
+"""Row hashes whose sum identifies a table whatever its row order or file layout."""
 
 from collections.abc import Sequence
 
@@ -18,3 +18,9 @@ def row_digest(columns: Sequence[str]) -> Column:
     fields = [F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("N")) for text in texts]
     leading = F.substring(F.md5(F.concat(*fields)), 1, DIGEST_HEX_DIGITS)
     return F.conv(leading, 16, 10).cast("bigint").cast("decimal(28,0)")
+
+
+def row_checksum(columns: Sequence[str]) -> Column:
+    """Like ``row_digest`` but some ten times faster, for comparisons in which Spark hashes both sides."""
+    # xxhash64 skips nulls, so without the flags a value could move to a neighbouring column unnoticed.
+    return F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(28,0)")

@@ -10,6 +10,7 @@ TURKISH_LETTERS = "ışğüçöİŞĞÜÇÖ"
 PLAIN_LETTERS = "isgucoISGUCO"
 
 WORD_CHARACTERS = r"\p{L}\p{Nd}"
+PLAIN_WORDS = rf"\A[ 0-9A-Za-z{TURKISH_LETTERS.replace('İ', '')}]*+\z"
 
 
 def is_blank(text: Column) -> Column:
@@ -52,7 +53,7 @@ def lower_case(text: Column) -> Column:
 def title_case(text: Column) -> Column:
     """Capitalise each run of letters and digits, so also after a hyphen or an apostrophe.
 
-    Spark's ``initcap`` starts a word only after a space.
+    Spark's much faster ``initcap`` starts a word only after a space, so it serves plain words only.
     """
 
     def capitalise(run: Column) -> Column:
@@ -60,7 +61,8 @@ def title_case(text: Column) -> Column:
         return F.when(run.rlike(rf"\A[{WORD_CHARACTERS}]"), word).otherwise(run)
 
     runs = F.regexp_extract_all(text, F.lit(f"[{WORD_CHARACTERS}]+|[^{WORD_CHARACTERS}]+"), 0)
-    return F.array_join(F.transform(runs, capitalise), "")
+    run_by_run = F.array_join(F.transform(runs, capitalise), "")
+    return F.when(text.rlike(PLAIN_WORDS), F.initcap(text)).otherwise(run_by_run)
 
 
 def outer_lines(text: Column, count: int) -> Column:

@@ -1,6 +1,6 @@
 """Zone-less timestamps, handled without passing through the session's time zone.
 
-``date_format`` and ``timestamp_diff`` do pass through it, and shift times in a daylight-saving gap.
+``date_format``, ``date_trunc`` and ``timestamp_diff`` do, and so shift times in a daylight-saving gap.
 """
 
 from datetime import date, datetime, timedelta
@@ -29,6 +29,11 @@ def units_between(start: Column, end: Column, unit: timedelta) -> Column:
     return F.call_function("div", end - start, F.lit(unit))
 
 
+def hour_start(time: Column) -> Column:
+    """The start of the hour in which ``time`` lies."""
+    return time.cast("date").cast("timestamp_ntz") + F.make_dt_interval(hours=F.hour(time))
+
+
 def seconds_text(time: Column) -> Column:
     """``yyyy-MM-dd HH:mm:ss``, fractions cut."""
     return F.substring_index(time.cast("string"), ".", 1)

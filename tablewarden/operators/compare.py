@@ -1,14 +1,14 @@
-"""Comparing two versions of a table: by key, as bags of rows, or by fingerprint."""
+"""Comparing two versions of a table row by row: by key, or as bags of rows."""
 
-from collections.abc import Mapping, Sequence
-from dataclasses import dataclass, field
+from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.digests import row_digest
 from tablewarden.functions.numbers import total
-from tablewarden.operators.merge import stack, upsert
+from tablewarden.operators.fingerprints import FingerprintGauge
+from tablewarden.operators.merge import upsert
 
 CHANGE_KIND = "change_kind"
 INSERTED = "insert"
@@ -17,10 +17,6 @@ DELETED = "delete"
 UNCHANGED = "unchanged"
 
 
-class VerificationError(RuntimeError):
-    """A copy does not hold the rows that it should."""
-
-
 def compare_by_key(current: DataFrame, base: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key of either table: the key, its ``change_kind`` and its current values.
 
@@ -28,14 +24,23 @@ def compare_by_key(current: DataFrame, base: DataFrame, keys: Sequence[str]) ->
     """
     values = F.struct(*[name for name in current.columns if name not in keys])
     new, old = F.col("_new"), F.col("_old")
-    pairs = current.select(*keys, values.alias("_new")).join(base.select(*keys, values.alias("_old")), list(keys), "full")
+    old_rows = base.select(*keys, values.alias("_old"))
+    pairs = current.select(*keys, values.alias("_new")).join(old_rows, list(keys), "full")
     kind = F.when(old.isNull(), INSERTED).when(new.isNull(), DELETED).when(new == old, UNCHANGED).otherwise(UPDATED)
     return pairs.select(*keys, kind.alias(CHANGE_KIND), "_new.*")
 
 
-def diff_snapshot(current: DataFrame, base: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The inserts, updates and deletes that turn ``base`` into ``current``."""
-    return compare_by_key(current, base, keys).where(F.col(CHANGE_KIND) != UNCHANGED)
+def diff_snapshot(
+    current: DataFrame, base: DataFrame, keys: Sequence[str], gauge: FingerprintGauge | None = None
+) -> DataFrame:
+    """The inserts, updates and deletes that turn ``base`` into ``current``.
+
+    A ``gauge`` takes the fingerprint of all of ``current`` while the differences are written.
+    """
+    compared, kind = compare_by_key(current, base, keys), F.col(CHANGE_KIND)
+    if gauge:
+        compared = gauge.attach(compared, base.columns, counted=kind != DELETED)
+    return compared.where(kind != UNCHANGED)
 
 
 def apply_differential(base: DataFrame, differential: DataFrame, keys: Sequence[str]) -> DataFrame:
@@ -76,31 +81,3 @@ def verify_copy(source: DataFrame, copy: DataFrame) -> DataFrame:
         total(F.greatest(in_copy - in_source, F.lit(0))).alias("extra_rows"),
     )
     return figures.withColumn("verified", F.expr("source_rows = copy_rows AND source_digest = copy_digest"))
-
-
-@dataclass(frozen=True)
-class Fingerprint:
-    """What identifies a table's content. Two are equal if size and digest are."""
-
-    row_count: int
-    digest: int
-    max_id: int | None = field(default=None, compare=False)
-
-
-def fingerprints(tables: Mapping[str, DataFrame], keys: Mapping[str, str] | None = None) -> dict[str, Fingerprint]:
-    """Fingerprint several tables in one job without a shuffle of their rows."""
-
-    def measure(name: str) -> DataFrame:
-        max_id = F.max(keys[name]).try_cast("bigint") if keys else F.lit(None)
-        digest = total(row_digest(tables[name].columns))
-        return tables[name].agg(F.count("*").alias("row_count"), digest.alias("digest"), max_id.alias("max_id"))
-
-    found = {row.name: row for row in stack({name: measure(name) for name in tables}, "name").collect()}
-    return {name: Fingerprint(found[name].row_count, int(found[name].digest), found[name].max_id) for name in tables}
-
-
-def require_same(actual: Mapping[str, Fingerprint], expected: Mapping[str, Fingerprint]) -> None:
-    """Raise ``VerificationError`` unless each table in ``actual`` is as expected."""
-    wrong = [f"{name} is {found}, not {expected[name]}" for name, found in actual.items() if found != expected[name]]
-    if wrong:
-        raise VerificationError("; ".join(wrong))

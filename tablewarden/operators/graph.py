@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.operators.merge import union_all
 from tablewarden.operators.skew import HotKeys, balanced_join, fits_broadcast
-from tablewarden.sources.scratch import materialize
+from tablewarden.runtime.scratch import materialize
 
 # Once contraction has left at most this many edges, some 16 MB, one task finishes them.
 FINAL_TASK_EDGES = 1_000_000

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tablewarden.functions.times import MICROSECOND, day, moment, month_text
 from tablewarden.operators.ordering import sort_into_slices
 from tablewarden.operators.skew import balanced_join
-from tablewarden.sources.frames import small_frame
+from tablewarden.runtime.frames import small_frame
 
 
 def cluster_by(rows: DataFrame, columns: Sequence[str], files: int | None = None) -> DataFrame:
@@ -65,7 +65,7 @@ def fill_files_evenly(stored: DataFrame, rows_per_file: int) -> DataFrame:
     """
     if rows_per_file < 1:
         raise ValueError(f"rows_per_file must be positive, not {rows_per_file}")
-    placed = stored.select("*", F.col("_metadata.file_path").alias("_file"), F.col("_metadata.row_index").alias("_index"))
+    placed = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _index")
     sizes = dict(sorted(placed.groupBy("_file").count().collect()))
     row_count = sum(sizes.values())
     if row_count == 0:

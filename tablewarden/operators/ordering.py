@@ -4,18 +4,20 @@ The rows are sorted into evenly filled slices. Each slice is handled alone, and
 the others is a summary of one row per slice.
 """
 
+import math
 from collections.abc import Mapping, Sequence
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from tablewarden.operators.skew import row_scatter
-from tablewarden.sources.frames import small_frame
-from tablewarden.sources.scratch import checkpoint
+from tablewarden.operators.skew import row_scatter, shuffle_partitions
+from tablewarden.runtime.frames import small_frame
+from tablewarden.runtime.scratch import checkpoint
 
 # monotonically_increasing_id keeps the row's index within its partition in the low 33 bits.
 _ROW_INDEX_MASK = 2**33 - 1
+MIN_ROWS_PER_SLICE = 50_000
 
 
 def sort_into_slices(rows: DataFrame, order: Sequence[str | Column], slices: int | None = None) -> DataFrame:
@@ -31,16 +33,26 @@ def _fix_places(rows: DataFrame) -> DataFrame:
     return checkpoint(rows.withColumns(places))
 
 
-def number_rows(rows: DataFrame, name: str, order: Sequence[str | Column] = (), first: int = 1) -> DataFrame:
+def number_rows(
+    rows: DataFrame,
+    name: str,
+    order: Sequence[str | Column] = (),
+    first: int = 1,
+    expected_rows: int | None = None,
+) -> DataFrame:
     """Put consecutive numbers from ``first`` in a new first column.
 
     They follow ``order``. Without one, any row may get any number and nothing is shuffled.
+    ``expected_rows``, if known, spares a small input the cost of being cut into many slices.
     """
-    placed = _fix_places(sort_into_slices(rows, order) if order else rows)
-    sizes = dict(placed.groupBy("_slice").count().collect())
+    slices = None
+    if expected_rows:
+        slices = min(math.ceil(expected_rows / MIN_ROWS_PER_SLICE), shuffle_partitions(rows.sparkSession))
+    placed = _fix_places(sort_into_slices(rows, order, slices) if order else rows)
+    sizes = {} if order and slices == 1 else dict(placed.groupBy("_slice").count().collect())
     starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=first)
     number = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_slice] + _index")
-    return placed.select(number.alias(name), *rows.columns)
+    return placed.select(number.alias(name), "*").drop("_slice", "_index")
 
 
 def with_next(

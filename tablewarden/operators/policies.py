@@ -16,6 +16,7 @@ from pyspark.sql.types import DataType
 
 from tablewarden.operators.merge import union_all
 from tablewarden.operators.skew import HotKeys, balanced_join, many_to_many_join
+from tablewarden.runtime.scratch import materialize
 
 
 @dataclass(frozen=True)
@@ -80,19 +81,24 @@ def answer_lookups(rows: DataFrame, requests: DataFrame, policy: RowPolicy, colu
     ``requests`` has ``request_id``, ``role``, ``tenant`` and ``value``. The result has ``request_id``,
     ``found`` and the columns of ``rows``: one row per match, or one of nulls if there is none. The
     tenant is part of the join key, so a request is never even paired with another tenant's rows.
+    ``rows`` are read once, to keep those with a value that anyone asks for.
     """
-    tenant_column = policy.tenant_column
-    unrestricted = F.col("role").isin(*policy.unrestricted_roles).eqNullSafe(True)
-    tenant = tenant_value(F.col("tenant"), rows.schema[tenant_column].dataType)
-    asked = requests.withColumns(
-        {column: F.col("value"), tenant_column: F.when(F.col("role").isin(*policy.tenant_roles), tenant)}
-    )
-    answers = []
-    for applies, keys in ((unrestricted, [column]), (~unrestricted, [column, tenant_column])):
-        probes = asked.where(applies).select("request_id", *keys)
-        popular = HotKeys(probes, keys)
-        matches = many_to_many_join(rows, probes.dropna(subset=keys), keys, right_hot=popular)
-        misses = balanced_join(probes, rows.select(*keys).distinct(), keys, "left_anti", popular)
-        answers.append(matches.withColumn("found", F.lit(True)))
-        answers.append(misses.select("request_id", F.lit(False).alias("found")))
-    return union_all(answers).select("request_id", "found", *rows.columns)
+
+    def scope_of(tenant: Column) -> Column:
+        return F.concat(F.lit("tenant "), tenant.cast("string"))
+
+    role, everything = F.col("role"), F.lit("everything")
+    scope = F.when(role.isin(*policy.unrestricted_roles), everything)
+    scope = scope.when(role.isin(*policy.tenant_roles), scope_of(F.col("tenant")))
+    probes = requests.select("request_id", F.col("value").alias(column), scope.alias("_scope"))
+
+    asked_for = materialize(probes.dropna(subset="_scope").select(column).distinct())
+    candidates = materialize(balanced_join(rows, asked_for, [column], "left_semi"))
+    visible = candidates.withColumn("_scope", F.explode(F.array(everything, scope_of(F.col(policy.tenant_column)))))
+
+    keys = [column, "_scope"]
+    popular = HotKeys(probes, keys)
+    matches = many_to_many_join(visible, probes, keys, right_hot=popular).withColumn("found", F.lit(True))
+    misses = balanced_join(probes, visible.select(*keys).distinct(), keys, "left_anti", popular)
+    answers = union_all([matches, misses.select("request_id", F.lit(False).alias("found"))])
+    return answers.select("request_id", "found", *rows.columns)

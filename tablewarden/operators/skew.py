@@ -9,7 +9,7 @@ import math
 from collections.abc import Sequence
 from functools import cached_property
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
@@ -20,6 +20,10 @@ TRACKED_KEYS = 8192
 SLOW_ROWS_PER_TASK = 50_000
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether Spark's size estimate for ``rows`` is within the session's broadcast threshold."""
     threshold = rows.sparkSession._jconf.autoBroadcastJoinThreshold()
@@ -38,8 +42,7 @@ def row_scatter(rows: DataFrame) -> Column:
 def few_partitions(rows: DataFrame) -> DataFrame:
     """At most a few partitions per core, so that one task can merge a sketch from each."""
     spark = rows.sparkSession
-    shuffle_partitions = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    return rows.coalesce(max(4 * spark.sparkContext.defaultParallelism, shuffle_partitions))
+    return rows.coalesce(max(4 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
 
 
 def spread_for_cpu(rows: DataFrame, key: str, row_count: int | None = None) -> DataFrame:
@@ -69,8 +72,7 @@ class HotKeys:
         sample = self._rows.select(self._key_hash().alias("key")).sample(fraction=SAMPLE_FRACTION, seed=0)
         sketch = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {TRACKED_KEYS})")
         sampled, frequent = few_partitions(sample).agg(F.count("*"), sketch).first()
-        partitions = int(self._rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-        slice_rows = max(sampled / (4 * partitions), MIN_SAMPLED_ROWS)
+        slice_rows = max(sampled / (4 * shuffle_partitions(self._rows.sparkSession)), MIN_SAMPLED_ROWS)
         return {key: math.ceil(count / slice_rows) for key, count in frequent if count > slice_rows}
 
     def salt(self, skewed: DataFrame, other: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:

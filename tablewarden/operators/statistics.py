@@ -21,13 +21,19 @@ def row_counts(tables: Mapping[str, DataFrame]) -> DataFrame:
     return stack({name: rows.agg(F.count("*").alias("row_count")) for name, rows in tables.items()}, "table_name")
 
 
-def profile(rows: DataFrame, defects: Mapping[str, Column], key: str, null_keys_are_surplus: bool = False) -> DataFrame:
-    """One row from one scan: ``total_rows``, the count of each defect, and ``duplicate_surplus``.
+def profile(
+    rows: DataFrame,
+    defects: Mapping[str, Column],
+    key: str,
+    null_keys_are_surplus: bool = False,
+    by: Sequence[str] = (),
+) -> DataFrame:
+    """From one scan, overall or per group: ``total_rows``, the count of each defect, and ``duplicate_surplus``.
 
     The surplus is the number of rows beyond one per distinct ``key``.
     """
     keyed_rows = F.count("*" if null_keys_are_surplus else key)
-    return rows.agg(
+    return rows.groupBy(*by).agg(
         F.count("*").alias("total_rows"),
         *[F.count_if(defect).alias(name) for name, defect in defects.items()],
         (keyed_rows - F.count_distinct(key)).alias("duplicate_surplus"),
@@ -79,7 +85,8 @@ def estimate_distinct(rows: DataFrame, sketch_bits: int = DISTINCT_SKETCH_BITS)
 
     # Hashing first admits every type, and empty text, which the sketch would skip.
     hashes = rows.select(*[F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in rows.columns])
-    return few_partitions(hashes).agg(F.array(*map(describe, rows.columns)).alias("columns")).select(F.inline("columns"))
+    summary = few_partitions(hashes).agg(F.array(*map(describe, rows.columns)).alias("columns"))
+    return summary.select(F.inline("columns"))
 
 
 def estimate_common_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -95,8 +102,8 @@ def estimate_common_values(rows: DataFrame, columns: Sequence[str], share: float
         entries = frequent.cast("array<struct<common_value: string, estimated_rows: bigint>>")
         return F.struct(F.lit(name).alias("column_name"), entries.alias("entries"))
 
-    sketches = few_partitions(rows).agg(F.array(*map(sketch, columns)).alias("columns"), F.count("*").alias("row_count"))
-    values = sketches.select(F.inline("columns"), "row_count").select("column_name", F.inline("entries"), "row_count")
+    summary = few_partitions(rows).agg(F.array(*map(sketch, columns)).alias("columns"), F.count("*").alias("row_count"))
+    values = summary.select(F.inline("columns"), "row_count").select("column_name", F.inline("entries"), "row_count")
     return values.where(F.isnotnull("common_value") & (F.col("estimated_rows") >= 0.75 * share * F.col("row_count")))
 
 

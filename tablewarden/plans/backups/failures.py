@@ -1,10 +1,14 @@
-"""Patterns in failed backups: days without protection, and the causes that recur."""
+"""Patterns in failed backups: time without protection, and the causes that recur."""
+
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.functions.numbers import total
 from tablewarden.functions.text import last_filled_line
+from tablewarden.functions.times import moment, units_between
+from tablewarden.operators.ordering import with_next
 from tablewarden.plans.backups.history import succeeded
 
 
@@ -40,6 +44,25 @@ def outages(runs: DataFrame, min_days: int = 2) -> DataFrame:
     return measured.where(F.col("day_count") >= min_days)
 
 
+def recovery_gaps(runs: DataFrame, now: datetime, objective: timedelta) -> DataFrame:
+    """Per database, the stretches without a new backup: how much work a restore could have lost.
+
+    A stretch runs from one successful backup to the next, or to ``now``. ``breaches`` counts those
+    longer than ``objective``. A database without any backup has no stretch and misses the objective.
+    """
+    backups = runs.where(succeeded() & (F.col("started_at") <= moment(now))).select("database_name", "started_at")
+    paired = with_next(backups, ["database_name"], ["started_at"], {"next_start": F.col("started_at")})
+    start, end = F.col("started_at"), F.coalesce("next_start", moment(now))
+    measured = paired.groupBy("database_name").agg(
+        F.count("*").alias("backups"),
+        F.max(start).alias("last_backup"),
+        F.max(units_between(start, end, timedelta(minutes=1))).alias("longest_gap_minutes"),
+        F.count_if(end - start > F.lit(objective)).alias("breaches"),
+    )
+    fleet = runs.select("database_name").distinct().join(measured, "database_name", "left")
+    return fleet.withColumn("meets_objective", F.col("breaches").eqNullSafe(0)).fillna(0, ["backups", "breaches"])
+
+
 def error_causes(runs: DataFrame) -> DataFrame:
     """Failed runs grouped by the last line of their output, with ``#`` for its numbers."""
     cause = F.regexp_replace(last_filled_line(F.col("console_output")), "[0-9]+", "#")

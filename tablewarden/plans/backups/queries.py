@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.plans import DEFAULT_CLOCK
 from tablewarden.plans.backups.capacity import backtest_durations, forecast_growth
-from tablewarden.plans.backups.failures import error_causes, outages
+from tablewarden.plans.backups.failures import error_causes, outages, recovery_gaps
 from tablewarden.plans.backups.history import ALERTS, HISTORY, raise_alerts, record_history, run_history
 from tablewarden.plans.backups.report import (
     KEY_FIGURES,
@@ -30,6 +30,9 @@ RESTORE_TARGETS = (datetime(2026, 5, 25), datetime(2026, 6, 4, 18, 53, 15, 52638
 FORECAST_HORIZON = DEFAULT_CLOCK + timedelta(days=30)
 TRAINING_CUTOFF = DEFAULT_CLOCK - timedelta(days=7)
 
+# A nightly backup, with some slack for a late start.
+RECOVERY_OBJECTIVE = timedelta(hours=26)
+
 
 def _runs(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "backup_runs")
@@ -103,6 +106,13 @@ def backup_outages(spark: SparkSession, data_dir: str, *, min_days: int = 2) ->
     return outages(_runs(spark, data_dir), min_days)
 
 
+def backup_recovery_gaps(
+    spark: SparkSession, data_dir: str, *, now: datetime = DEFAULT_CLOCK, objective: timedelta = RECOVERY_OBJECTIVE
+) -> DataFrame:
+    """Check that no database ever went longer than ``objective`` between successful backups."""
+    return recovery_gaps(_runs(spark, data_dir), now, objective)
+
+
 def backup_error_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the failures by their cause, the last line that the job printed."""
     return error_causes(_runs(spark, data_dir))

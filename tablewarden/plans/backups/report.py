@@ -12,7 +12,7 @@ from tablewarden.functions.times import seconds_text
 from tablewarden.operators.ranking import top_per_key
 from tablewarden.plans.backups.history import FAILED, SUCCESS
 from tablewarden.plans.backups.retention import purge_log
-from tablewarden.session import run_together
+from tablewarden.runtime.session import run_together
 from tablewarden.sources.store import Release, Store
 
 KEY_FIGURES = "key_figures"

@@ -33,7 +33,8 @@ def restore_chains(history: DataFrame, targets: Sequence[datetime]) -> DataFrame
 
     def chain(target: datetime) -> Column:
         in_time = _is_backup() & (F.col("backup_date") <= moment(target))
-        latest = [F.max(F.when(in_time & (F.col("backup_type") == kind), _place())).alias(kind) for kind in (FULL, DIFF)]
+        usable = {kind: in_time & (F.col("backup_type") == kind) for kind in (FULL, DIFF)}
+        latest = [F.max(F.when(condition, _place())).alias(kind) for kind, condition in usable.items()]
         return F.struct(moment(target).alias("target_time"), *latest)
 
     chains = history.groupBy("database_name").agg(F.array(*map(chain, dict.fromkeys(targets))).alias("chains"))

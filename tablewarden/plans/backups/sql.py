@@ -103,7 +103,8 @@ wanted AS (
     FROM backup_runs),
 places AS (
     SELECT w.database_name, target_time,
-           max(place) FILTER (backup_type = 'FULL') AS full_place, max(place) FILTER (backup_type = 'DIFF') AS diff_place
+           max(place) FILTER (backup_type = 'FULL') AS full_place,
+           max(place) FILTER (backup_type = 'DIFF') AS diff_place
     FROM wanted w LEFT JOIN backups b ON b.database_name = w.database_name AND started_at <= target_time
     GROUP BY ALL)
 SELECT p.database_name, target_time, f.run_id AS full_run_id, d.run_id AS diff_run_id,
@@ -139,6 +140,20 @@ GROUP BY database_name, spell
 HAVING count(*) >= 2
 """
 
+BACKUP_RECOVERY_GAPS = """
+WITH gaps AS (
+    SELECT database_name, started_at,
+           epoch_us(lead(started_at, 1, TIMESTAMP '2026-06-08') OVER (PARTITION BY database_name ORDER BY started_at))
+           - epoch_us(started_at) AS gap_us
+    FROM backup_runs
+    WHERE exit_code = 0 AND started_at <= TIMESTAMP '2026-06-08')
+SELECT database_name, count(gap_us) AS backups, max(started_at) AS last_backup,
+       max(gap_us) // 60000000 AS longest_gap_minutes, count(*) FILTER (gap_us > 26 * 3600000000) AS breaches,
+       backups > 0 AND breaches = 0 AS meets_objective
+FROM (SELECT DISTINCT database_name FROM backup_runs) LEFT JOIN gaps USING (database_name)
+GROUP BY database_name
+"""
+
 BACKUP_ERROR_CAUSES = r"""
 SELECT regexp_replace([line FOR line IN stripped IF line <> ''][-1], '[0-9]+', '#', 'g') AS cause,
        count(*) AS failures, count(DISTINCT database_name) AS database_count,

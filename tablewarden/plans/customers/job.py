@@ -53,7 +53,7 @@ def run_customer_job(
     before = reports.write("profile_before", staging_profile(staged))
     loaded = load_customers(staged, store, now, existing, rules)
     customers, discards = CUSTOMERS.read(loaded), loaded.read(DISCARD_LOG)
-    written = reports.write_all(
+    reports.write_all(
         {
             "batch_counts": batch_counts(loaded).coalesce(1),
             "profile_after": curated_profile(customers, rules),
@@ -62,5 +62,5 @@ def run_customer_job(
             "first_customers": first_customers(customers),
         }
     )
-    reports.write("before_and_after", before_and_after(before, written["profile_after"]))
+    reports.write("before_and_after", before_and_after(before, reports.read("profile_after")))
     return reports.publish()

@@ -7,7 +7,7 @@ from tablewarden.functions.cleansing import clean_phone, valid_email
 from tablewarden.operators.graph import connected_components
 from tablewarden.operators.skew import balanced_join
 from tablewarden.plans.customers.rules import DEFAULT_RULES, CleansingRules, valid_rows
-from tablewarden.sources.scratch import materialize
+from tablewarden.runtime.scratch import materialize
 
 
 def linked_groups(staged: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> DataFrame:

@@ -6,14 +6,17 @@ that it was consumed. A stopped load therefore resumes at the first unfinished b
 files are never touched.
 """
 
+from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Row
+from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablewarden.functions.times import moment
 from tablewarden.operators.constraints import Rule, allowed_values, not_null, require, unique
+from tablewarden.operators.fingerprints import VerificationError
+from tablewarden.operators.ordering import number_rows
 from tablewarden.operators.ranking import best_per_key, flag_best
 from tablewarden.plans.customers.rules import (
     DEFAULT_RULES,
@@ -27,16 +30,16 @@ from tablewarden.plans.customers.rules import (
     rejection_reason,
     standardised,
 )
-from tablewarden.session import run_together
-from tablewarden.sources.frames import small_frame
-from tablewarden.sources.logs import append_numbered
+from tablewarden.runtime.frames import small_frame
+from tablewarden.runtime.scratch import temporary_table
+from tablewarden.runtime.session import run_together
 from tablewarden.sources.merged import MergedTable
-from tablewarden.sources.scratch import materialize
-from tablewarden.sources.store import Release, Store
+from tablewarden.sources.store import Draft, Release, Store
 from tablewarden.sources.tables import BIGINT, INT, SCHEMAS, TEXT, TIME, schema_of
 
 CUSTOMERS = MergedTable("customers", ["customer_id"])
 DISCARD_LOG = "discard_log"
+DISCARD_KINDS = ("rejected", "duplicates", "email_conflicts")
 DISCARD_SCHEMA = schema_of(
     discard_id=BIGINT,
     **{column.name: column.dataType for column in SCHEMAS["customer_staging"]},
@@ -45,6 +48,10 @@ DISCARD_SCHEMA = schema_of(
 )
 
 
+class ChangedBatchError(ValueError):
+    """A batch is offered again with other rows than it was loaded with. Skipping it would lose them."""
+
+
 @dataclass(frozen=True)
 class BatchCounts:
     """Where every row of a batch went. ``staged`` is the sum of the five counts after it."""
@@ -68,7 +75,7 @@ def open_customer_store(store: Store, existing: DataFrame | None = None) -> Rele
     draft.create(DISCARD_LOG, DISCARD_SCHEMA)
     draft.create(CUSTOMERS.name, SCHEMAS["customer_master"])
     customer_count = 0 if existing is None else CUSTOMERS.replace(draft, existing.select(*FIELDS)).count()
-    return draft.publish(consumed=[], batches=[], customer_count=customer_count, discard_count=0)
+    return draft.publish(consumed={}, batches=[], customer_count=customer_count, discard_count=0)
 
 
 def load_customers(
@@ -85,18 +92,16 @@ def load_customers(
     ``as_one_batch`` lets all pending rows compete at once, under the highest of their batch numbers.
     """
     release = open_customer_store(store, existing)
-    pending = staged.where(~F.col("batch_no").isin(release.notes["consumed"]))
-    pending = pending.withColumn("load_no", F.lit(0) if as_one_batch else F.col("batch_no"))
-    prepared = materialize(_prepare(pending, rules), partition_by=["load_no"])
-    loads = prepared.groupBy("load_no").agg(
-        F.collect_set("batch_no").alias("batch_numbers"),
-        F.count("*").alias("staged"),
-        F.count_if(F.isnull("discard_reason")).alias("chosen"),
-        F.count_if(F.col("discard_reason") == DUPLICATE).alias("duplicates"),
-    )
+    pending = _pending_batches(staged, release)
+    if not pending:
+        return release
+    loads = [pending] if as_one_batch else [{batch_no: size} for batch_no, size in pending.items()]
+    load_no = F.lit(max(pending)) if as_one_batch else F.col("batch_no")
+    rows = staged.where(F.col("batch_no").isin(*pending)).withColumn("load_no", load_no)
     constraints = _constraints(rules)
-    for load in sorted(loads.collect()):
-        release = _load_batch(prepared.where(F.col("load_no") == load.load_no), load, store, now, constraints)
+    with temporary_table(_prepare(rows, rules), partition_by=["load_no"] if len(loads) > 1 else []) as prepared:
+        for sizes in loads:
+            release = _load_batch(prepared.where(F.col("load_no") == max(sizes)), sizes, store, now, constraints)
     return release
 
 
@@ -143,6 +148,16 @@ def preview_merge(staged: DataFrame, customers: DataFrame, rules: CleansingRules
     )
 
 
+def _pending_batches(staged: DataFrame, release: Release) -> dict[int, int]:
+    """The number of rows in each batch that is still to be loaded, in the order of loading."""
+    consumed = {int(batch_no): size for batch_no, size in release.notes["consumed"].items()}
+    offered = dict(sorted(staged.groupBy("batch_no").count().collect()))
+    for batch_no, size in offered.items():
+        if consumed.get(batch_no, size) != size:
+            raise ChangedBatchError(f"batch {batch_no} was loaded with {consumed[batch_no]} rows but now has {size}")
+    return {batch_no: size for batch_no, size in offered.items() if batch_no not in consumed}
+
+
 def _constraints(rules: CleansingRules) -> list[Rule]:
     return [
         *[not_null(name) for name in FIELDS],
@@ -165,49 +180,54 @@ def _prepare(pending: DataFrame, rules: CleansingRules) -> DataFrame:
     )
 
 
-def _load_batch(rows: DataFrame, load: Row, store: Store, now: datetime, constraints: list[Rule]) -> Release:
-    batch_no = max(load.batch_numbers)
-    draft = store.draft(f"batch-{batch_no}")
-    before = CUSTOMERS.read(draft)
-    best = rows.where("discard_reason IS NULL")
-    chosen = best.select("clean.*")
+def _load_batch(
+    rows: DataFrame, sizes: Mapping[int, int], store: Store, now: datetime, constraints: list[Rule]
+) -> Release:
+    """Publish one load, whose prepared ``rows`` come from the batches in ``sizes``."""
+    draft = store.draft(f"batch-{max(sizes)}")
+    notes, before = draft.notes, CUSTOMERS.read(draft)
+    chosen = rows.where("discard_reason IS NULL").select("clean.*")
     entitled = chosen.join(email_owners(chosen, before), ["customer_id", "email"], "left_semi")
-    loaded = CUSTOMERS.add(draft, entitled.select(*FIELDS))
-    loaded_ids = loaded.select("customer_id")
-
-    def log_discards() -> None:
-        refused = best.join(loaded_ids.toDF("loaded_id"), F.expr("clean.customer_id = loaded_id"), "left_anti")
-        left_out = rows.where("discard_reason IS NOT NULL").unionByName(refused)
-        discards = left_out.select(
-            *SCHEMAS["customer_staging"].names,
-            F.coalesce("discard_reason", F.lit(EMAIL_CONFLICT)).alias("discard_reason"),
-            moment(now).alias("discard_time"),
-        )
-        stage = F.array_position(F.lit([DUPLICATE, EMAIL_CONFLICT]), F.col("discard_reason"))
-        append_numbered(draft, DISCARD_LOG, discards, "discard_id", [stage, "ingest_seq"], draft.notes["discard_count"])
+    written = Observation()
+    loaded = CUSTOMERS.add(draft, entitled.select(*FIELDS).observe(written, F.count("*").alias("rows")))
 
     # An address is only ever given to its holder, so checking the loaded rows covers the whole table.
-    loaded_count, updated, *_ = run_together(
+    discarded, updated, *_ = run_together(
         store.spark,
-        loaded.count,
-        before.join(loaded_ids, "customer_id").count,
-        log_discards,
+        lambda: _log_discards(draft, rows, loaded, sum(sizes.values()) - written.get["rows"], now),
+        lambda: before.join(loaded, "customer_id").count(),
         lambda: require(loaded, constraints),
         lambda: CUSTOMERS.settle(draft),
     )
+    inserted = written.get["rows"] - updated
     counts = BatchCounts(
-        batch_no=batch_no,
-        staged=load.staged,
-        rejected=load.staged - load.chosen - load.duplicates,
-        duplicates=load.duplicates,
-        email_conflicts=load.chosen - loaded_count,
-        inserted=loaded_count - updated,
+        batch_no=max(sizes),
+        staged=sum(sizes.values()),
+        **discarded,
+        inserted=inserted,
         updated=updated,
-        customers_after=draft.notes["customer_count"] + loaded_count - updated,
+        customers_after=notes["customer_count"] + inserted,
     )
+    if counts.staged != sum(discarded.values()) + inserted + updated:
+        raise VerificationError(f"not every staged row was either loaded or discarded: {counts}")
     return draft.publish(
-        consumed=sorted([*draft.notes["consumed"], *load.batch_numbers]),
-        batches=[*draft.notes["batches"], asdict(counts)],
+        consumed=notes["consumed"] | {str(batch_no): size for batch_no, size in sizes.items()},
+        batches=[*notes["batches"], asdict(counts)],
         customer_count=counts.customers_after,
-        discard_count=draft.notes["discard_count"] + load.staged - loaded_count,
+        discard_count=notes["discard_count"] + sum(discarded.values()),
     )
+
+
+def _log_discards(draft: Draft, rows: DataFrame, loaded: DataFrame, expected: int, now: datetime) -> dict[str, int]:
+    """Append the prepared ``rows`` that were not ``loaded`` to the log, and count them by kind."""
+    loaded_ids = loaded.selectExpr("customer_id AS loaded_id")
+    refused = rows.where("discard_reason IS NULL").join(loaded_ids, F.expr("clean.customer_id = loaded_id"), "anti")
+    left_out = rows.where("discard_reason IS NOT NULL").unionByName(refused.fillna({"discard_reason": EMAIL_CONFLICT}))
+    entries = left_out.select(*SCHEMAS["customer_staging"].names, "discard_reason", moment(now).alias("discard_time"))
+
+    kind = F.array_position(F.lit([DUPLICATE, EMAIL_CONFLICT]), F.col("discard_reason"))
+    numbered = number_rows(entries, "discard_id", [kind, "ingest_seq"], draft.notes["discard_count"] + 1, expected)
+    tally = Observation()
+    counts = [F.count_if(kind == position).alias(name) for position, name in enumerate(DISCARD_KINDS)]
+    draft.append(DISCARD_LOG, numbered.observe(tally, *counts))
+    return tally.get

@@ -1,5 +1,7 @@
 """How clean the customer data is, before and after a load."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -29,8 +31,8 @@ def _contact_defects() -> dict[str, Column]:
     return {"missing_names": is_blank(F.col("full_name")), "bad_emails": ~is_valid_email(F.col("email"))}
 
 
-def staging_profile(staged: DataFrame) -> DataFrame:
-    """One row counting the missing, malformed and repeated values of raw customer rows."""
+def staging_profile(staged: DataFrame, by: Sequence[str] = ()) -> DataFrame:
+    """The missing, malformed and repeated values of raw customer rows, counted overall or per group."""
     registered = F.col("registered_on")
     defects = {
         **_contact_defects(),
@@ -38,7 +40,7 @@ def staging_profile(staged: DataFrame) -> DataFrame:
         "bad_birth_dates": ~matches_whole(F.col("birth_date"), DATE_SHAPE),
         "bad_registration_dates": ~matches_whole(registered, DATE_SHAPE) | (registered == PLACEHOLDER_REGISTRATION),
     }
-    return profile(staged, defects, "customer_id")
+    return profile(staged, defects, "customer_id", by=by)
 
 
 def curated_profile(customers: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> DataFrame:

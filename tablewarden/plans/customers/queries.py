@@ -21,7 +21,13 @@ from tablewarden.plans.customers.job import pending_listing, run_customer_job
 from tablewarden.plans.customers.linking import linked_groups
 from tablewarden.plans.customers.load import CUSTOMERS, DISCARD_LOG, curate, load_customers, preview_merge
 from tablewarden.plans.customers.quality import before_and_after, curated_profile, staging_profile, staging_violations
-from tablewarden.plans.customers.rules import DEFAULT_RULES, CleansingRules, golden_records, quarantine
+from tablewarden.plans.customers.rules import (
+    DEFAULT_RULES,
+    CleansingRules,
+    duplicate_records,
+    golden_records,
+    quarantine,
+)
 from tablewarden.sources.store import open_store
 from tablewarden.sources.tables import read_table
 
@@ -89,6 +95,11 @@ def customer_golden_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return golden_records(_staged(spark, data_dir))
 
 
+def customer_duplicate_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the staged rows that lose to a better row of the same customer, and why they lose."""
+    return duplicate_records(_staged(spark, data_dir))
+
+
 def customer_linked_groups(spark: SparkSession, data_dir: str) -> DataFrame:
     """Group the customer ids that shared addresses and phone numbers tie together."""
     return linked_groups(_staged(spark, data_dir))
@@ -172,6 +183,11 @@ def staging_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return staging_profile(_staged(spark, data_dir))
 
 
+def staging_quality_by_batch(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the defects of each delivered batch, to see when a source got worse."""
+    return staging_profile(_staged(spark, data_dir), by=["batch_no"])
+
+
 def master_quality_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the defects and the fallback values of the curated customers."""
     return curated_profile(_master(spark, data_dir))

@@ -20,9 +20,11 @@ from tablewarden.functions.cleansing import (
 from tablewarden.functions.text import is_blank
 from tablewarden.operators.constraints import first_broken_rule
 from tablewarden.operators.ranking import best_per_key
+from tablewarden.operators.skew import balanced_join
 
 DETAILS = ("full_name", "email", "phone", "birth_date", "registered_on", "gender", "status")
 FIELDS = ("customer_id", *DETAILS)
+MERIT_NAMES = ("email", "phone", "arrival")
 
 # The reasons shown in the discard log: no id, no name, an id that is no number, a better row of the
 # same customer, and an address that belongs to someone else.
@@ -111,6 +113,18 @@ def golden_records(staged: DataFrame) -> DataFrame:
     return best_per_key(rows, ["customer_id"], merits(), count_as="candidates")
 
 
+def duplicate_records(staged: DataFrame) -> DataFrame:
+    """The raw rows that are no golden record, each with the row kept instead and the merit it ``lost_on``."""
+    merit = F.struct(*[value.alias(name) for name, value in zip(MERIT_NAMES, merits())])
+    rows = valid_rows(staged).select("customer_id", "ingest_seq", *DETAILS, merit.alias("own"))
+    winners = rows.groupBy("customer_id").agg(F.max("own").alias("best"), F.count("*").alias("candidates"))
+    contested = balanced_join(rows, winners.where("candidates > 1"), ["customer_id"])
+    lost_on = first_broken_rule({name: F.col("own")[name] < F.col("best")[name] for name in MERIT_NAMES})
+    return contested.where("own != best").select(
+        "customer_id", "ingest_seq", *DETAILS, F.col("best.arrival").alias("kept_ingest_seq"), lost_on.alias("lost_on")
+    )
+
+
 def standardised(staged: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> DataFrame:
     """The golden records in their clean, typed form, with the ``ingest_seq`` they came from."""
     return golden_records(staged).drop("candidates").withColumns(rules.clean_details())

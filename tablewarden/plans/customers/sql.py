@@ -101,6 +101,17 @@ WHERE discard_reason IS NULL
 QUALIFY row_number() OVER (PARTITION BY id ORDER BY quality DESC, ingest_seq DESC) = 1
 """
 
+CUSTOMER_DUPLICATE_RECORDS = f"""
+SELECT id AS customer_id, ingest_seq, {_DETAILS}, first(ingest_seq) OVER best_first AS kept_ingest_seq,
+       CASE WHEN quality // 2 < first(quality) OVER best_first // 2 THEN 'email'
+            WHEN quality < first(quality) OVER best_first THEN 'phone'
+            ELSE 'arrival' END AS lost_on
+FROM ({_SCREENED})
+WHERE discard_reason IS NULL
+WINDOW best_first AS (PARTITION BY id ORDER BY quality DESC, ingest_seq DESC)
+QUALIFY row_number() OVER best_first > 1
+"""
+
 
 def _chosen(competitors: str) -> str:
     return f"""
@@ -227,15 +238,16 @@ SELECT ingest_seq, column_name, rule_name, bad_value FROM broken
 _CONTACT_COUNTS = f"""count(*) AS total_rows, count(*) FILTER ({_BLANK_NAME}) AS missing_names,
        count(*) FILTER (NOT {_valid_email("email")}) AS bad_emails"""
 
-STAGING_QUALITY_PROFILE = f"""
-SELECT {_CONTACT_COUNTS},
+_STAGING_COUNTS = f"""{_CONTACT_COUNTS},
        count(*) FILTER (length({_DIGITS}) < 10) AS bad_phones,
        count(*) - count(*) FILTER (regexp_full_match(birth_date, '{DATE_SHAPE}')) AS bad_birth_dates,
        count(*) - count(*) FILTER (regexp_full_match(registered_on, '{DATE_SHAPE}') AND registered_on <> '2026.99.99')
            AS bad_registration_dates,
-       count(customer_id) - count(DISTINCT customer_id) AS duplicate_surplus
-FROM customer_staging
-"""
+       count(customer_id) - count(DISTINCT customer_id) AS duplicate_surplus"""
+
+STAGING_QUALITY_PROFILE = f"SELECT {_STAGING_COUNTS} FROM customer_staging"
+
+STAGING_QUALITY_BY_BATCH = f"SELECT batch_no, {_STAGING_COUNTS} FROM customer_staging GROUP BY batch_no"
 
 _CURATED_COUNTS = f"""{_CONTACT_COUNTS},
        count(*) - count(*) FILTER (regexp_full_match(phone, '[+]90[0-9]{{10}}')) AS bad_phones,

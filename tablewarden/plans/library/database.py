@@ -18,7 +18,7 @@ from tablewarden.operators.constraints import (
 )
 from tablewarden.operators.deletes import DELETED_BY, Relation, cascade_delete
 from tablewarden.operators.merge import stack
-from tablewarden.session import run_together
+from tablewarden.runtime.session import run_together
 from tablewarden.sources.store import Draft, Release, Store
 from tablewarden.sources.tables import SCHEMAS, TEXT, read_table
 

@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.operators.changelog import row_versions
+from tablewarden.operators.statistics import row_counts
 from tablewarden.plans.library.damage import rollback_loss, stranded_loans
 from tablewarden.plans.library.database import (
     DELETED_ROWS,
@@ -20,8 +21,9 @@ from tablewarden.plans.library.database import (
     read_library,
 )
 from tablewarden.plans.library.extracts import extract_above_marks, script_added_rows
+from tablewarden.plans.library.health import archive_backlog, dead_rows
 from tablewarden.plans.library.recovery import recover_to_time
-from tablewarden.sources.scratch import new_folder
+from tablewarden.runtime.scratch import new_folder
 from tablewarden.sources.scripts import inserted_rows, read_statements
 from tablewarden.sources.store import open_store
 from tablewarden.sources.tables import SCHEMAS
@@ -123,3 +125,18 @@ def library_drop_damage(spark: SparkSession, data_dir: str, *, target: datetime
 def library_recovery_loss(spark: SparkSession, data_dir: str, *, target: datetime = RECOVERY_TARGET) -> DataFrame:
     """Count per table the rows that a rollback to ``target`` would lose, revive and revert."""
     return rollback_loss(library_at(spark, data_dir, None), library_at(spark, data_dir, target), KEYS)
+
+
+def library_row_counts(spark: SparkSession, data_dir: str, *, time: datetime | None = None) -> DataFrame:
+    """Count the rows of each table as of ``time``, by default after all logged changes."""
+    return row_counts(library_at(spark, data_dir, time))
+
+
+def library_archive_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show hour by hour how many committed changes were not yet archived, and so not recoverable."""
+    return archive_backlog(read_changes(spark, data_dir))
+
+
+def library_dead_rows(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count the dead row versions of each table, and say which tables are due for a vacuum."""
+    return dead_rows(read_library(spark, data_dir), read_changes(spark, data_dir), KEYS)

@@ -6,21 +6,27 @@ anything is missing or damaged, the target stays as it was.
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
-from decimal import Decimal
 from functools import partial
 
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 
 from tablewarden.operators.changelog import state_as_of
-from tablewarden.operators.compare import apply_differential, fingerprints, require_same, verify_copy
+from tablewarden.operators.compare import apply_differential, verify_copy
+from tablewarden.operators.fingerprints import Fingerprint, fingerprints, require_same
 from tablewarden.operators.merge import absent_rows, stack
-from tablewarden.session import run_together
-from tablewarden.sources.frames import small_frame
+from tablewarden.runtime.frames import small_frame
+from tablewarden.runtime.session import run_together
 from tablewarden.sources.scripts import inserted_rows, read_statements
 from tablewarden.sources.store import Release, Store
-from tablewarden.sources.vault import Backup, MissingBackupError, Vault
+from tablewarden.sources.vault import DIFF, Backup, MissingBackupError, Vault, write_fingerprinted
 
 STAGE_SCHEMA = "stage string, table_name string, row_count bigint, digest decimal(38,0)"
+REHEARSAL_SCHEMA = (
+    "backup_no bigint, backup_type string, taken_at timestamp_ntz, table_name string,"
+    " expected_rows bigint, restored_rows bigint, verdict string"
+)
 
 
 def with_differential(tables: Mapping[str, DataFrame], differential: Backup | None) -> dict[str, DataFrame]:
@@ -43,7 +49,8 @@ def restore(vault: Vault, target: Store, tables: Sequence[str] | None = None, fu
         differential = None
     restored = with_differential({name: full.release.read(name) for name in tables or full.keys}, differential)
     draft = target.draft("restore", fresh=not tables)
-    require_same(fingerprints(draft.write_all(restored)), (differential or full).restores_to)
+    draft.write_all(restored)
+    require_same(fingerprints({name: draft.read(name) for name in restored}), (differential or full).restores_to)
     return draft.publish(restored_from=(differential or full).path)
 
 
@@ -88,24 +95,24 @@ def recover_in_stages(vault: Vault, changes: DataFrame, target_time: datetime, t
     _require_time(target_time)
     full, differential = vault.restore_chain(target_time)
     latest = differential or full
-    stages = {"full": full.release.read_all()}
-    stages["differential"] = with_differential(stages["full"], differential)
-    stages["log"] = state_as_of(stages["differential"], changes, full.keys, target_time, base_time=latest.taken_at)
-
+    restored = full.release.read_all()
+    updated = with_differential(restored, differential)
     draft = target.draft("recovery", fresh=True)
-    written, *measured = run_together(
-        target.spark,
-        lambda: fingerprints(draft.write_all(stages["log"])),
-        *[partial(fingerprints, tables) for tables in stages.values()],
-    )
-    after = dict(zip(stages, measured))
+
+    def replay_log() -> dict[str, Fingerprint]:
+        replayed = state_as_of(updated, changes, full.keys, target_time, base_time=latest.taken_at)
+        return write_fingerprinted(draft, replayed, full.keys, portable=True)
+
+    measure = partial(fingerprints, portable=True)
+    stages = {"full": partial(measure, restored), "differential": partial(measure, updated), "log": replay_log}
+    after = dict(zip(stages, run_together(target.spark, *stages.values())))
     require_same(after["full"], full.restores_to)
     require_same(after["differential"], latest.restores_to)
-    require_same(written, after["log"])
+    require_same(fingerprints(draft.read_all()), after["log"])
     draft.publish(restored_from=latest.path, recovered_to=target_time.isoformat())
 
     report = [
-        {"stage": stage, "table_name": name, "row_count": found.row_count, "digest": Decimal(found.digest)}
+        {"stage": stage, "table_name": name, "row_count": found.row_count, "digest": found.digest}
         for stage, tables in after.items()
         for name, found in tables.items()
     ]
@@ -121,6 +128,31 @@ def verify_copies(source: Mapping[str, DataFrame], copies: Mapping[str, Release]
     return stack({name: verify(copy) for name, copy in copies.items()}, "copy_name")
 
 
+def verify_backups(vault: Vault, since: datetime | None = None) -> DataFrame:
+    """Rehearse the restore of every backup, or of those taken ``since`` a time, without writing anything.
+
+    One row per backup and table, whose ``verdict`` is ``sound``, ``altered`` or ``unreadable``. Damage
+    to a full backup also shows in its differentials, which cannot be restored without it.
+    """
+    backups = {backup.number: backup for backup in vault.backups()}
+
+    def rehearse(backup: Backup, name: str) -> dict:
+        expected = backup.restores_to[name]
+        try:
+            full = {name: backups[backup.full_number].release.read(name)}
+            found = fingerprints(with_differential(full, backup if backup.kind == DIFF else None))[name]
+        except (PySparkException, Py4JJavaError):
+            outcome = {"verdict": "unreadable"}
+        else:
+            outcome = {"restored_rows": found.row_count, "verdict": "sound" if found.matches(expected) else "altered"}
+        described = {"backup_no": backup.number, "backup_type": backup.kind, "taken_at": backup.taken_at}
+        return {**described, "table_name": name, "expected_rows": expected.row_count, **outcome}
+
+    wanted = [backup for backup in backups.values() if since is None or backup.taken_at >= since]
+    rehearsals = [partial(rehearse, backup, name) for backup in wanted for name in backup.keys]
+    return small_frame(vault.store.spark, run_together(vault.store.spark, *rehearsals), REHEARSAL_SCHEMA)
+
+
 def _require_time(target_time: datetime | None) -> None:
     if target_time is None:
         raise ValueError("a recovery needs a target time")

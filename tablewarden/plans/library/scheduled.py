@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.plans.backups.history import ALERTS, HISTORY, failure_alerts, run_history
 from tablewarden.plans.backups.retention import RETENTION_LOG, RETENTION_PERIOD, expired_by_run
-from tablewarden.sources.frames import small_frame
+from tablewarden.runtime.frames import small_frame
 from tablewarden.sources.logs import append_unseen
 from tablewarden.sources.store import Draft, Store
 from tablewarden.sources.tables import SCHEMAS

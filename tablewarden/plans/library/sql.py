@@ -91,7 +91,8 @@ b AS (SELECT book_id FROM books WHERE author = 'Anonim')
 SELECT 'students' AS table_name, student_id AS row_id, 'direct' AS cause FROM s
 UNION ALL SELECT 'books', book_id, 'direct' FROM b
 UNION ALL
-SELECT 'loans', loan_id, CASE WHEN b.book_id IS NULL THEN 'student' WHEN s.student_id IS NULL THEN 'book' ELSE 'both' END
+SELECT 'loans', loan_id,
+       CASE WHEN b.book_id IS NULL THEN 'student' WHEN s.student_id IS NULL THEN 'book' ELSE 'both' END
 FROM loans l LEFT JOIN s ON l.student_id = s.student_id LEFT JOIN b ON l.book_id = b.book_id
 WHERE s.student_id IS NOT NULL OR b.book_id IS NOT NULL
 """
@@ -168,3 +169,31 @@ SELECT table_name, count(*) FILTER (effect = 'lost') AS rows_lost, count(*) FILT
 FROM ({TABLE_NAMES}) LEFT JOIN effects USING (table_name)
 GROUP BY table_name
 """
+
+LIBRARY_ROW_COUNTS = f"""
+SELECT table_name, count(row_id) AS row_count
+FROM ({TABLE_NAMES}) LEFT JOIN ({FINAL_STATE}) USING (table_name)
+GROUP BY table_name
+"""
+
+LIBRARY_ARCHIVE_BACKLOG = """
+WITH changes AS (
+    SELECT DISTINCT change_seq, table_name, date_trunc('hour', commit_ts) AS committed_in,
+           date_trunc('hour', greatest(archived_at, commit_ts)) AS archived_in,
+           greatest(epoch_us(archived_at) - epoch_us(commit_ts), 0) // 1000000 AS wait_s
+    FROM library_changes),
+hours AS (SELECT DISTINCT table_name, unnest([committed_in, archived_in]) AS hour FROM changes)
+SELECT table_name, hour, count(*) FILTER (committed_in = hour) AS committed,
+       count(*) FILTER (archived_in = hour) AS archived, max(wait_s) FILTER (committed_in = hour) AS longest_wait_s,
+       count(*) FILTER (committed_in <= hour AND archived_in > hour) AS at_risk
+FROM hours JOIN changes USING (table_name)
+GROUP BY table_name, hour
+"""
+
+LIBRARY_DEAD_ROWS = f"""
+WITH versions AS (FROM ({_EVENTS}) e WHERE op <> 'DELETE' AND NOT EXISTS (FROM {_LATER_DROPS}))
+SELECT table_name, row_count AS live_rows, count(row_id) - row_count AS dead_rows,
+       dead_rows > 50 + 0.2 * row_count AS vacuum_due
+FROM ({LIBRARY_ROW_COUNTS}) LEFT JOIN versions USING (table_name)
+GROUP BY table_name, row_count
+"""

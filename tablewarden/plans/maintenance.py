@@ -4,13 +4,15 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.numbers import pretty_size
-from tablewarden.operators.compare import fingerprints, require_same
+from tablewarden.operators.fingerprints import fingerprints, require_same
 from tablewarden.operators.layout import fill_files_evenly
 from tablewarden.operators.merge import stack
 from tablewarden.operators.statistics import column_statistics
-from tablewarden.session import run_together
+from tablewarden.runtime.frames import small_frame
+from tablewarden.runtime.session import run_together
 from tablewarden.sources.store import Release, Store
 from tablewarden.sources.usage import disk_usage
+from tablewarden.sources.vault import is_backup
 
 ROWS_PER_FILE = 5_000_000
 
@@ -53,6 +55,8 @@ def compact_table(store: Store, name: str, rows_per_file: int = ROWS_PER_FILE) -
 
 def storage_report(release: Release) -> DataFrame:
     """Per table of a release: its rows, its data files and their size."""
+    if not release.tables:
+        raise LookupError(f"nothing is published in {release.store.root}")
 
     def measure(name: str) -> DataFrame:
         row_count = release.read(name).agg(F.count("*")).scalar()
@@ -60,3 +64,23 @@ def storage_report(release: Release) -> DataFrame:
 
     sizes = stack({name: measure(name) for name in release.tables}, "dataset_name")
     return sizes.withColumn("size_text", pretty_size(F.col("size_bytes")))
+
+
+def superseded_folders(store: Store, keep_releases: int) -> DataFrame:
+    """The folders that none of the last ``keep_releases`` releases reads, for an operator to remove.
+
+    A vault is refused: its older releases are backups, and the retention log says when they may go.
+    """
+    if keep_releases < 1:
+        raise ValueError(f"at least the latest release must be kept, not {keep_releases}")
+    releases = store.releases()
+    if any(map(is_backup, releases)):
+        raise ValueError(f"{store.root} is a vault")
+    last_uses = {
+        path: {"table_name": name, "path": path, "last_release": release.number}
+        for release in releases
+        for name in release.tables
+        for path in release.paths(name)
+    }
+    unused = [use for use in last_uses.values() if use["last_release"] <= len(releases) - keep_releases]
+    return small_frame(store.spark, unused, "table_name string, path string, last_release bigint")

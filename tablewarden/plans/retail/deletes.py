@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from tablewarden.operators.skew import balanced_join
 from tablewarden.plans.retail.access import ADMIN_ROLE, invoice_statements
 from tablewarden.plans.retail.load import INVOICES
-from tablewarden.session import run_together
+from tablewarden.runtime.session import run_together
 from tablewarden.sources.logs import append_numbered, unseen
 from tablewarden.sources.store import Draft, Release, Store
 

@@ -12,8 +12,8 @@ from tablewarden.operators.deletes import restricted_delete
 from tablewarden.operators.ordering import number_rows
 from tablewarden.operators.ranking import top_per_key
 from tablewarden.operators.skew import spread_for_cpu
-from tablewarden.session import run_together
-from tablewarden.sources.scratch import materialize
+from tablewarden.runtime.scratch import temporary_table
+from tablewarden.runtime.session import run_together
 from tablewarden.sources.store import Release, Store
 
 CUSTOMERS = "customers"
@@ -45,10 +45,11 @@ def shop_customers(raw: DataFrame) -> DataFrame:
 
 def load_shop_customers(raw: DataFrame, store: Store, initial_password: str, cost: int = DEFAULT_HASH_COST) -> Release:
     """Replace the customer table. Each customer gets their own salted hash of the initial password."""
-    customers = spread_for_cpu(materialize(shop_customers(raw)), "customer_id")
     password_hash = hash_shared_password(initial_password, F.col("customer_id"), cost)
     draft = store.draft("customers")
-    stored = draft.write(CUSTOMERS, customers.withColumn("password_hash", password_hash))
+    with temporary_table(shop_customers(raw)) as customers:
+        hashed = spread_for_cpu(customers, "customer_id").withColumn("password_hash", password_hash)
+        stored = draft.write(CUSTOMERS, hashed)
     require(stored, [not_null("customer_id"), unique("customer_id"), not_null("password_hash")])
     return draft.publish()
 
@@ -74,12 +75,9 @@ def delete_dormant_customers(raw: DataFrame, store: Store, dormant_before: datet
     ``delete_outcomes`` says for each dormant customer whether the delete went through.
     """
     customers, dormant = _last_seen(raw), F.col("last_seen") < moment(dormant_before)
-    judged = materialize(restricted_delete(customers, invoice_lines(raw), "customer_id", dormant))
     draft = store.draft("delete")
-    draft.write_all(
-        {
-            REMAINING_CUSTOMERS: judged.where("outcome IS DISTINCT FROM 'deleted'").select(*customers.columns),
-            DELETE_OUTCOMES: judged.where("outcome IS NOT NULL").withColumnRenamed("blocking_rows", "blocking_lines"),
-        }
-    )
+    with temporary_table(restricted_delete(customers, invoice_lines(raw), "customer_id", dormant)) as judged:
+        remaining = judged.where("outcome IS DISTINCT FROM 'deleted'").select(*customers.columns)
+        outcomes = judged.where("outcome IS NOT NULL").withColumnRenamed("blocking_rows", "blocking_lines")
+        draft.write_all({REMAINING_CUSTOMERS: remaining, DELETE_OUTCOMES: outcomes})
     return draft.publish()

@@ -1,10 +1,9 @@
 """Which change of layout would win back the most time, judged from the filters that statements use."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.numbers import pretty_size, total
-from tablewarden.operators.ranking import top_per_key
 from tablewarden.plans.server.catalog import objects_of_kind
 from tablewarden.plans.server.workload import EXACT_MS, statement_statistics
 
@@ -20,14 +19,17 @@ MIN_PARTITION_BYTES = 10 * 1024**3
 
 
 def filter_costs(shapes: DataFrame) -> DataFrame:
-    """Per object and filtered column: the calls and time of its statements, and how many used a range."""
+    """Per object and filtered column: the calls and time of its statements, and how many used a range.
 
-    def columns_compared_by(operators: str):
+    The row with a null ``column_name`` counts all of the object's statements.
+    """
+
+    def columns_compared_by(operators: str) -> Column:
         return F.regexp_extract_all(F.lower("query_shape"), F.lit(FILTER_PATTERN % operators), 1)
 
     filtered = F.array_distinct(columns_compared_by(f"{RANGE_OPERATORS}|{EQUALITY_OPERATORS}"))
     uses = shapes.withColumn("ranged", columns_compared_by(RANGE_OPERATORS))
-    uses = uses.withColumn("column_name", F.explode(filtered))
+    uses = uses.withColumn("column_name", F.explode(F.array_append(filtered, F.lit(None).cast("string"))))
     return uses.groupBy("object_name", "column_name").agg(
         F.sum("calls").alias("filtered_calls"),
         F.sum("total_exec_ms").cast(EXACT_MS).alias("filtered_ms"),
@@ -44,11 +46,13 @@ def advise_layouts(log: DataFrame, objects: DataFrame) -> DataFrame:
     catalog does not say which table a view's column comes from.
     """
     reads = log.where(F.col("command_tag").isin("SELECT", "UPDATE", "DELETE"))
-    shapes = statement_statistics(reads, ["object_name"])
-    costliest_first = [F.desc("filtered_ms"), F.desc("filtered_calls"), F.asc("column_name")]
-    best_columns = top_per_key(filter_costs(shapes), ["object_name"], costliest_first, 1)
-    workloads = shapes.groupBy("object_name").agg(F.sum("total_exec_ms").alias("table_ms"))
-    tables = best_columns.join(workloads, "object_name").join(objects_of_kind(objects, "table"), "object_name")
+    costs = filter_costs(statement_statistics(reads, ["object_name"]))
+    overall, use = F.isnull("column_name"), F.struct("filtered_ms", "filtered_calls", "column_name", "range_calls")
+    workloads = costs.groupBy("object_name").agg(
+        F.max(F.when(overall, F.col("filtered_ms"))).alias("table_ms"), F.max(F.when(~overall, use)).alias("costliest")
+    )
+    filtered = workloads.dropna(subset="costliest").select("object_name", "table_ms", "costliest.*")
+    tables = filtered.join(objects_of_kind(objects, "table"), "object_name")
 
     size = F.col("size_bytes")
     mostly_ranges = 2 * F.col("range_calls") > F.col("filtered_calls")

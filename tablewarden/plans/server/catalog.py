@@ -15,6 +15,11 @@ def objects_of_kind(objects: DataFrame, kind: str) -> DataFrame:
     return objects.where(F.col("object_kind") == kind)
 
 
+def _indexes(objects: DataFrame) -> DataFrame:
+    indexes = objects_of_kind(objects, "index")
+    return indexes.selectExpr("object_name AS index_name", "parent_name AS table_name", "size_bytes")
+
+
 def table_sizes(objects: DataFrame) -> DataFrame:
     """Each table's size with and without its indexes. An unknown size counts as 0."""
     indexes = objects_of_kind(objects, "index").groupBy(F.col("parent_name").alias("object_name"))
@@ -33,12 +38,32 @@ def table_sizes(objects: DataFrame) -> DataFrame:
 
 def never_scanned_indexes(objects: DataFrame, log: DataFrame) -> DataFrame:
     """The indexes that cost space and write time but served no logged statement."""
-    indexes = objects_of_kind(objects, "index").where(~F.col("object_name").contains(PRIMARY_KEY_MARK))
-    indexes = indexes.selectExpr("object_name AS index_name", "parent_name AS table_name", "size_bytes")
+    indexes = _indexes(objects).where(~F.col("index_name").contains(PRIMARY_KEY_MARK))
     scanned = log.select(F.explode("indexes_used").alias("index_name")).distinct()
     return indexes.join(scanned, "index_name", "left_anti")
 
 
+def index_scans(objects: DataFrame, log: DataFrame) -> DataFrame:
+    """Each index with its size, the number of its logged scans and the time of the last."""
+    scans = log.select(F.explode("indexes_used").alias("index_name"), "logged_at").groupBy("index_name")
+    scans = scans.agg(F.count("*").alias("scans"), F.max("logged_at").alias("last_scanned"))
+    return _indexes(objects).join(scans, "index_name", "left").fillna({"scans": 0})
+
+
+def scan_profile(objects: DataFrame, log: DataFrame) -> DataFrame:
+    """Per table that was read: the reads without and with an index, and the mean time of each kind."""
+    by_index, duration_ms = F.exists("indexes_used", F.isnotnull).eqNullSafe(True), F.col("duration_us") / 1000
+    reads = log.where(F.col("command_tag") == "SELECT").groupBy("object_name")
+    profiles = reads.agg(
+        F.count_if(~by_index).alias("sequential_reads"),
+        F.avg(F.when(~by_index, duration_ms)).alias("avg_sequential_ms"),
+        F.count_if(by_index).alias("index_reads"),
+        F.avg(F.when(by_index, duration_ms)).alias("avg_index_ms"),
+    )
+    of_tables = profiles.join(objects_of_kind(objects, "table"), "object_name", "left_semi")
+    return of_tables.withColumnRenamed("object_name", "table_name")
+
+
 def drop_impact(objects: DataFrame) -> DataFrame:
     """Per table, every object that a cascading drop would take along, and how many links away it is."""
     sources = F.concat(F.array("parent_name"), F.coalesce("depends_on", F.array()))

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from tablewarden.operators.statistics import estimate_percentiles
 from tablewarden.plans.server.advice import advise_layouts
-from tablewarden.plans.server.catalog import drop_impact, never_scanned_indexes, table_sizes
+from tablewarden.plans.server.catalog import drop_impact, index_scans, never_scanned_indexes, scan_profile, table_sizes
+from tablewarden.plans.server.injection import suspected_injections
 from tablewarden.plans.server.privileges import audit_access, held_privileges, idle_privileges
 from tablewarden.plans.server.workload import costliest_statements, statement_statistics
 from tablewarden.sources.tables import read_table
@@ -42,6 +43,16 @@ def unused_indexes(spark: SparkSession, data_dir: str) -> DataFrame:
     return never_scanned_indexes(_objects(spark, data_dir), _log(spark, data_dir))
 
 
+def index_usage(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Show how often and how recently each index was scanned."""
+    return index_scans(_objects(spark, data_dir), _log(spark, data_dir))
+
+
+def table_scan_profile(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Compare each table's sequential reads with its indexed ones, to see where an index would pay."""
+    return scan_profile(_objects(spark, data_dir), _log(spark, data_dir))
+
+
 def table_storage_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Report each table's size together with its indexes."""
     return table_sizes(_objects(spark, data_dir))
@@ -65,3 +76,8 @@ def access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 def unused_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
     """List the privileges that could be revoked because their roles never used them."""
     return idle_privileges(_objects(spark, data_dir), _log(spark, data_dir))
+
+
+def injection_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the logged statements whose search text tried to break out into SQL, with the technique used."""
+    return suspected_injections(_log(spark, data_dir))

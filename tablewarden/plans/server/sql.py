@@ -1,5 +1,7 @@
 """The results of the server entry points in DuckDB SQL, written for clarity and checked by the tests."""
 
+from tablewarden.plans.server.injection import TECHNIQUES
+
 _PRIVILEGES = "['SELECT', 'INSERT', 'UPDATE', 'DELETE', 'TRUNCATE']"
 
 # DuckDB's patterns cannot look behind, so the text is cut into tokens and numbers are replaced at their start.
@@ -29,6 +31,23 @@ FROM db_objects ANTI JOIN (SELECT unnest(indexes_used) AS object_name FROM state
 WHERE object_kind = 'index' AND NOT contains(object_name, 'pk')
 """
 
+INDEX_USAGE = """
+SELECT object_name AS index_name, parent_name AS table_name, size_bytes,
+       count(logged_at) AS scans, max(logged_at) AS last_scanned
+FROM db_objects LEFT JOIN (SELECT unnest(indexes_used) AS object_name, logged_at FROM statement_log) USING (object_name)
+WHERE object_kind = 'index'
+GROUP BY ALL
+"""
+
+TABLE_SCAN_PROFILE = """
+SELECT object_name AS table_name,
+       count(*) FILTER (scans = 0) AS sequential_reads, avg(duration_us) FILTER (scans = 0) / 1000 AS avg_sequential_ms,
+       count(*) FILTER (scans > 0) AS index_reads, avg(duration_us) FILTER (scans > 0) / 1000 AS avg_index_ms
+FROM (SELECT *, coalesce(list_count(indexes_used), 0) AS scans FROM statement_log) JOIN db_objects USING (object_name)
+WHERE command_tag = 'SELECT' AND object_kind = 'table'
+GROUP BY object_name
+"""
+
 
 def _in_units(power: int) -> str:
     return f"sign(total_bytes) * ((abs(total_bytes::HUGEINT) + {1024**power // 2}) // {1024**power})"
@@ -89,3 +108,14 @@ FROM ({EFFECTIVE_PRIVILEGES}) LEFT JOIN statement_log USING (object_name, role_n
 GROUP BY ALL
 HAVING count(*) FILTER (command_tag = privilege_name) = 0
 """
+
+_TECHNIQUE_CASES = " ".join(
+    f"WHEN regexp_matches(bound_value, $${pattern}$$) THEN '{name}'" for name, pattern in TECHNIQUES.items()
+)
+
+INJECTION_ATTEMPTS = f"""
+SELECT statement_id, logged_at, role_name, session_customer, object_name, bound_value,
+       CASE {_TECHNIQUE_CASES} END AS technique
+FROM statement_log
+WHERE technique IS NOT NULL
+"""

@@ -11,8 +11,8 @@ from pyspark.sql import functions as F
 from tablewarden.functions.numbers import pretty_size
 from tablewarden.operators.layout import TimeLayout
 from tablewarden.operators.merge import stack
-from tablewarden.session import run_together
-from tablewarden.sources.frames import small_frame
+from tablewarden.runtime.frames import small_frame
+from tablewarden.runtime.session import run_together
 from tablewarden.sources.store import Release, Store
 from tablewarden.sources.usage import measure_query
 

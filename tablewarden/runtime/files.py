@@ -5,25 +5,26 @@ import uuid
 from pyspark.sql import SparkSession
 
 
-def _locate(spark: SparkSession, path: str):
+def locate(spark: SparkSession, path: str):
+    """The Hadoop file system that holds ``path``, and the path as it expects it."""
     location = spark._jvm.org.apache.hadoop.fs.Path(path)
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
 def exists(spark: SparkSession, path: str) -> bool:
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.exists(location)
 
 
 def folder_bytes(spark: SparkSession, path: str) -> int:
     """Total length of the files under ``path``."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     return file_system.getContentSummary(location).getLength()
 
 
 def read_text(spark: SparkSession, path: str) -> str:
     """The content of one small UTF-8 file."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
         return bytes(stream.readAllBytes()).decode()
@@ -33,7 +34,7 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
     """Create a small file that appears whole or not at all; an existing file is never replaced."""
-    file_system, location = _locate(spark, path)
+    file_system, location = locate(spark, path)
     unfinished = location.suffix(f".{uuid.uuid4().hex}.unfinished")
     stream = file_system.create(unfinished, False)
     try:

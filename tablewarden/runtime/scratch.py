@@ -3,12 +3,18 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewarden.runtime import files
+
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+# Building dictionaries takes half the time of a write, which a table read only a few times never repays.
+SCRATCH_OPTIONS = {"parquet.enable.dictionary": "false"}
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder that every executor can reach. Only a local session may leave it unset."""
@@ -35,12 +41,25 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
+def materialize(rows: DataFrame) -> DataFrame:
     """Write ``rows`` as a table in the shared folder and read it back.
 
     Unlike a checkpoint, the table supports column pruning and shows its true size to later joins.
     """
-    spark = rows.sparkSession
-    path = new_folder(spark, "scratch")
-    rows.write.partitionBy(*partition_by).parquet(path)
-    return spark.read.schema(rows.schema).parquet(path)
+    return _write_and_read(rows, new_folder(rows.sparkSession, "scratch"), ())
+
+
+@contextmanager
+def temporary_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
+    """``materialize`` for the length of a ``with`` block, after which the folder made here is removed."""
+    own_folder = new_folder(rows.sparkSession, "scratch")
+    try:
+        yield _write_and_read(rows, own_folder, partition_by)
+    finally:
+        file_system, location = files.locate(rows.sparkSession, own_folder)
+        file_system.delete(location, True)
+
+
+def _write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
+    rows.write.options(**SCRATCH_OPTIONS).partitionBy(*partition_by).parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)

@@ -21,17 +21,8 @@ def append_unseen(draft: Draft, name: str, rows: DataFrame, keys: Sequence[str])
 
 
 def append_numbered(
-    draft: Draft,
-    name: str,
-    rows: DataFrame,
-    id_column: str,
-    order: Sequence[str | Column],
-    logged: int | None = None,
+    draft: Draft, name: str, rows: DataFrame, id_column: str, order: Sequence[str | Column]
 ) -> DataFrame:
-    """Append ``rows`` in ``order`` with ids that continue the log's numbering without a gap.
-
-    ``logged`` is the length of the log so far; it is counted if the caller does not know it.
-    """
-    if logged is None:
-        logged = draft.read(name).count() if name in draft else 0
+    """Append ``rows`` in ``order`` with ids that continue the log's numbering without a gap."""
+    logged = draft.read(name).count() if name in draft else 0
     return draft.append(name, number_rows(rows, id_column, order, first=logged + 1))

@@ -13,8 +13,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewarden.functions.sql_text import LITERAL_PATTERN, literal_value, sql_literal
-from tablewarden.session import run_together
-from tablewarden.sources import files
+from tablewarden.runtime import files
+from tablewarden.runtime.session import run_together
 
 # Values may hold line breaks, so a line break alone cannot end a statement. This comment can: no
 # literal holds a single, undoubled quote. It lets Spark split a script file at any point.

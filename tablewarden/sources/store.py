@@ -20,10 +20,10 @@ from typing import Any
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
-from tablewarden.session import run_together
-from tablewarden.sources import files
-from tablewarden.sources.frames import small_frame
-from tablewarden.sources.scratch import new_folder
+from tablewarden.runtime import files
+from tablewarden.runtime.frames import small_frame
+from tablewarden.runtime.scratch import new_folder
+from tablewarden.runtime.session import run_together
 
 
 @dataclass(frozen=True)
@@ -93,12 +93,10 @@ class Draft(Release):
         self.tables[name] = self._write_folder(name, rows, partition_by, options)
         return self.read(name)
 
-    def write_all(self, tables: Mapping[str, DataFrame], **options) -> dict[str, DataFrame]:
-        """``write`` several tables side by side."""
-        for name, rows in tables.items():
-            self.create(name, rows.schema)
-        writes = [partial(self.write, name, rows, **options) for name, rows in tables.items()]
-        return dict(zip(tables, run_together(self.store.spark, *writes)))
+    def write_all(self, tables: Mapping[str, DataFrame], **options) -> None:
+        """Replace several tables, writing them side by side."""
+        writes = [partial(self._write_folder, name, rows, (), options) for name, rows in tables.items()]
+        self.tables.update(zip(tables, run_together(self.store.spark, *writes)))
 
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add ``rows`` to an unpartitioned table, creating it if needed. Returns the added rows."""

@@ -14,6 +14,8 @@ BIGINT = T.LongType()
 DATE = T.DateType()
 TIME = T.TimestampNTZType()
 
+FILES_PER_BATCH = 10_000
+
 
 def schema_of(**types: T.DataType) -> T.StructType:
     return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
@@ -117,8 +119,13 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.schema(SCHEMAS[name]).parquet(f"{data_dir}/{name}.parquet")
 
 
-def stream_table(spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """Read one input table as a stream of arriving files, under its declared schema."""
+def stream_table(
+    spark: SparkSession, data_dir: str, name: str, files_per_batch: int | None = FILES_PER_BATCH
+) -> DataFrame:
+    """Read one input table as a stream of arriving files, under its declared schema.
+
+    A long backlog is worked off ``files_per_batch`` at a time, so that a stop costs only one batch.
+    """
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)

@@ -3,13 +3,12 @@
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import datetime
-from decimal import Decimal
 
 from pyspark.sql import DataFrame
 
-from tablewarden.operators.compare import Fingerprint, diff_snapshot, fingerprints
-from tablewarden.session import run_together
-from tablewarden.sources.frames import small_frame
+from tablewarden.operators.compare import diff_snapshot
+from tablewarden.operators.fingerprints import Fingerprint, FingerprintGauge
+from tablewarden.runtime.frames import small_frame
 from tablewarden.sources.store import Draft, Release, Store
 
 FULL = "FULL"
@@ -80,7 +79,7 @@ class Backup:
                 "row_count": written.row_count,
                 "max_id": written.max_id,
                 "taken_at": self.taken_at,
-                "digest": Decimal(written.digest),
+                "digest": written.digest,
                 "size_bytes": self.release.tables[name].size_bytes,
             }
             for name, written in self.written.items()
@@ -88,6 +87,10 @@ class Backup:
         return small_frame(self.release.store.spark, rows, MANIFEST_SCHEMA)
 
 
+def is_backup(release: Release) -> bool:
+    return "restores_to" in release.notes
+
+
 class Vault:
     """A store in which every release is one backup, in a folder of its own."""
 
@@ -110,9 +113,9 @@ class Vault:
         return full, differentials[-1] if differentials else None
 
     def take_full(self, tables: Mapping[str, DataFrame], keys: Mapping[str, str], now: datetime) -> Backup:
-        """Back up every row of ``tables``."""
+        """Back up every row of ``tables``, with digests that any SQL database can check a copy against."""
         draft = self.store.draft(f"full-{now:%Y%m%dT%H%M%S}", fresh=True)
-        written = _write_backup(draft, tables, keys)
+        written = write_fingerprinted(draft, tables, keys, portable=True, compression=COMPRESSION)
         return _publish(draft, FULL, now, keys, draft.number, written, written)
 
     def take_differential(self, tables: Mapping[str, DataFrame], now: datetime, full: Backup | None = None) -> Backup:
@@ -123,18 +126,24 @@ class Vault:
         full = full or self.restore_chain(now)[0]
         if set(tables) != set(full.keys):
             raise ValueError(f"the full backup holds {sorted(full.keys)}, not {sorted(tables)}")
-        changes = {name: diff_snapshot(tables[name], full.release.read(name), [key]) for name, key in full.keys.items()}
+        gauges = {name: FingerprintGauge(key) for name, key in full.keys.items()}
+        changes = {
+            name: diff_snapshot(tables[name], full.release.read(name), [key], gauges[name])
+            for name, key in full.keys.items()
+        }
         draft = self.store.draft(f"diff-of-{full.release.folder}", fresh=True)
-        written, restores_to = run_together(
-            self.store.spark,
-            lambda: _write_backup(draft, changes, full.keys),
-            lambda: fingerprints(tables, full.keys),
-        )
+        written = write_fingerprinted(draft, changes, full.keys, portable=False, compression=COMPRESSION)
+        restores_to = {name: gauge.read() for name, gauge in gauges.items()}
         return _publish(draft, DIFF, now, full.keys, full.number, written, restores_to)
 
 
-def _write_backup(draft: Draft, tables: Mapping[str, DataFrame], keys: Mapping[str, str]) -> dict[str, Fingerprint]:
-    return fingerprints(draft.write_all(tables, compression=COMPRESSION), keys)
+def write_fingerprinted(
+    draft: Draft, tables: Mapping[str, DataFrame], keys: Mapping[str, str], portable: bool, **options
+) -> dict[str, Fingerprint]:
+    """Write ``tables`` side by side and return the fingerprints of the rows that went in."""
+    gauges = {name: FingerprintGauge(keys[name], portable) for name in tables}
+    draft.write_all({name: gauges[name].attach(rows) for name, rows in tables.items()}, **options)
+    return {name: gauge.read() for name, gauge in gauges.items()}
 
 
 def _publish(

@@ -21,8 +21,8 @@ from tablewarden.plans.retail.deletes import (
 )
 from tablewarden.plans.server.workload import add_up_statistics, statement_statistics
 from tablewarden.plans.trips.layouts import PICKUP
+from tablewarden.runtime.scratch import materialize
 from tablewarden.sources.merged import MergedTable
-from tablewarden.sources.scratch import materialize
 from tablewarden.sources.store import Draft, Store
 from tablewarden.streaming.sinks import append_to_folder, publish_each_batch, start
 

@@ -15,7 +15,7 @@ from tablewarden.plans.library.database import KEYS, as_one_listing, read_librar
 from tablewarden.plans.retail.deletes import SECURITY_LOG
 from tablewarden.plans.retail.load import invoice_lines
 from tablewarden.plans.trips.layouts import PICKUP, trip_totals
-from tablewarden.sources.scratch import new_folder
+from tablewarden.runtime.scratch import new_folder
 from tablewarden.sources.store import open_store
 from tablewarden.sources.tables import read_table, stream_table
 from tablewarden.streaming import jobs
@@ -27,8 +27,8 @@ RECENT_LOANS_FROM = date(2026, 5, 1)
 def stream_customer_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
     """Upsert each arriving batch of staged customers once, and return the customer table."""
     store = open_store(spark, output, "customers")
-    staged, existing = stream_table(spark, data_dir, "customer_staging"), read_table(spark, data_dir, "customer_master")
-    jobs.follow_customer_batches(staged, store, existing).awaitTermination()
+    staged = stream_table(spark, data_dir, "customer_staging", files_per_batch=None)
+    jobs.follow_customer_batches(staged, store, read_table(spark, data_dir, "customer_master")).awaitTermination()
     return CUSTOMERS.read(store.latest())
 
 

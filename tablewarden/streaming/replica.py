@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from tablewarden.operators.changelog import DELETE, LOG_ORDER, Position, find_drops, net_changes
 from tablewarden.operators.ranking import best_per_key
-from tablewarden.session import run_together
+from tablewarden.runtime.session import run_together
 from tablewarden.sources.merged import MergedTable
 from tablewarden.sources.store import Draft, Release, Store
 from tablewarden.streaming.sinks import publish_each_batch
