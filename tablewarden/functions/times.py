@@ -16,12 +16,12 @@ def moment(value: datetime) -> Column:
     """A zone-less timestamp literal."""
     if value.tzinfo is not None:
         raise ValueError(f"expected a time without a zone, not {value}")
-    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+    return F.expr(f"TIMESTAMP_NTZ '{value.isoformat()}'")
 
 
 def day(value: date) -> Column:
     """A date literal."""
-    return F.lit(value.isoformat()).cast("date")
+    return F.expr(f"DATE '{value.isoformat()}'")
 
 
 def units_between(start: Column, end: Column, unit: timedelta) -> Column:

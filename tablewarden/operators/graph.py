@@ -8,13 +8,17 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from tablewarden.functions.numbers import total
 from tablewarden.operators.merge import union_all
-from tablewarden.operators.skew import HotKeys, balanced_join, fits_broadcast
+from tablewarden.operators.skew import HotKeys, balanced_join, many_to_many_join
 from tablewarden.runtime.scratch import materialize
 
 # Once contraction has left at most this many edges, some 16 MB, one task finishes them.
 FINAL_TASK_EDGES = 1_000_000
-HOPS_PER_PASS = 8
+
+# The table of jumps may grow to this multiple of the edges that it abbreviates.
+MAX_JUMP_GROWTH = 8
+MAX_FOUND_PARTS = 16
 
 
 def connected_components(edges: DataFrame, final_task_edges: int = FINAL_TASK_EDGES) -> DataFrame:
@@ -75,27 +79,38 @@ def _finish_in_one_task(edges: DataFrame) -> DataFrame:
     return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
 
 
-def reachable(starts: DataFrame, edges: DataFrame, hops_per_pass: int = HOPS_PER_PASS) -> DataFrame:
+def reachable(starts: DataFrame, edges: DataFrame, max_growth: int = MAX_JUMP_GROWTH) -> DataFrame:
     """``(start, node, distance)`` for every other node that ``(source, target)`` edges lead to.
 
     ``starts`` has one column of distinct nodes, and the distance is that of the shortest path. The
-    search is breadth first, so it only ever holds pairs that belong to the result, and cycles end it
-    like dead ends. Several hops share one job and one comparison with the pairs already known.
+    search is breadth first, so it only ever keeps pairs that belong to the result, and cycles end it
+    like dead ends. Each pass advances ``stride`` levels through a table of jumps of that length. The
+    stride doubles, so a chain of a thousand takes ten passes, but only while a count shows that the
+    table stays small: the two sides of a hub are never paired up.
     """
-    edges = materialize(edges.select(F.col("source").alias("node"), "target").dropna().distinct())
-    edges_fit, hubs = fits_broadcast(edges), HotKeys(edges, ["node"])
-    frontier = starts.toDF("start").withColumn("node", F.col("start"))
-    found: list[DataFrame] = []
-    for depth in count(0, hops_per_pass):
-        levels = []
-        for distance in range(depth + 1, depth + hops_per_pass + 1):
-            steps = frontier.join(edges, "node") if edges_fit else balanced_join(edges, frontier, ["node"], hot=hubs)
-            frontier = steps.where("start != target").selectExpr("start", "target AS node").distinct()
-            levels.append(frontier.withColumn("distance", F.lit(distance)))
-        pairs = union_all(levels).groupBy("start", "node").agg(F.min("distance").alias("distance"))
-        if found:
-            pairs = pairs.join(union_all(found), ["start", "node"], "left_anti")
-        found.append(materialize(pairs))
-        frontier = found[-1].where(F.col("distance") == depth + hops_per_pass).drop("distance")
-        if frontier.isEmpty():
-            return union_all(found)
+    links = edges.where("source != target").selectExpr("source AS node", "target")
+    jumps = materialize(links.distinct())
+    jump_limit = max_growth * jumps.count()
+    found = [starts.toDF("start").selectExpr("start", "start AS node", "0 AS distance")]
+    depth, stride, may_double = 0, 1, True
+    while True:
+        if len(found) > MAX_FOUND_PARTS:
+            found = [materialize(union_all(found))]
+        known = union_all(found)
+        landings = many_to_many_join(known.where(F.col("distance") > depth - stride), jumps, ["node"])
+        pairs = landings.groupBy("start", F.col("target").alias("node"))
+        shortest = pairs.agg((F.min("distance") + stride).alias("distance"))
+        found.append(materialize(shortest.join(known, ["start", "node"], "left_anti")))
+        depth += stride
+        if found[-1].where(F.col("distance") == depth).isEmpty():
+            return union_all(found).where("distance > 0")
+        if may_double := may_double and _two_jump_paths(jumps) <= jump_limit:
+            doubled = many_to_many_join(jumps.toDF("origin", "node"), jumps, ["node"]).where("origin != target")
+            jumps, stride = materialize(doubled.selectExpr("origin AS node", "target").distinct()), 2 * stride
+
+
+def _two_jump_paths(jumps: DataFrame) -> float:
+    """How many rows joining ``jumps`` to itself would give, from the degrees of its nodes."""
+    ends = jumps.select(F.posexplode(F.array("node", "target")).alias("arrives", "node"))
+    degrees = ends.groupBy("node").agg(F.expr("double(sum(arrives)) * sum(1 - arrives) AS paths"))
+    return degrees.agg(total("paths")).first()[0]

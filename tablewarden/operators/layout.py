@@ -11,9 +11,12 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.times import MICROSECOND, day, moment, month_text
 from tablewarden.operators.ordering import sort_into_slices
-from tablewarden.operators.skew import balanced_join
+from tablewarden.operators.skew import balanced_join, row_scatter
 from tablewarden.runtime.frames import small_frame
 
+# Each month is dealt into this many shares, which adaptive execution then merges or splits by size.
+SHARES_PER_MONTH = 8
+
 
 def cluster_by(rows: DataFrame, columns: Sequence[str], files: int | None = None) -> DataFrame:
     """Sort ``rows`` so that the files written from them overlap in ``columns`` only at their edges.
@@ -45,15 +48,16 @@ class TimeLayout:
 
     def monthly(self, rows: DataFrame) -> DataFrame:
         """``rows`` ready to be partitioned by month: few files per month, and a busy month in many tasks."""
-        return self.with_month(rows).hint("rebalance", self.month)
+        salted = self.with_month(rows).withColumn("_share", F.pmod(row_scatter(rows), F.lit(SHARES_PER_MONTH)))
+        return salted.hint("rebalance", self.month, "_share").drop("_share")
 
     def between(self, rows: DataFrame, start: datetime, end: datetime) -> DataFrame:
         """The rows with ``start <= time < end``."""
-        first_day, last_day = day(start.date()), day((end - MICROSECOND).date())
+        first_day, last_day = start.date(), (end - MICROSECOND).date()
         if self.month in rows.columns:
-            rows = rows.where(F.col(self.month).between(month_text(first_day), month_text(last_day)))
+            rows = rows.where(F.col(self.month).between(first_day.isoformat()[:7], last_day.isoformat()[:7]))
         if self.day in rows.columns:
-            rows = rows.where(F.col(self.day).between(first_day, last_day))
+            rows = rows.where(F.col(self.day).between(day(first_day), day(last_day)))
         return rows.where((F.col(self.time) >= moment(start)) & (F.col(self.time) < moment(end)))
 
 

@@ -128,5 +128,5 @@ def estimate_percentiles(
     """Per key with values: exact ``value_count`` and ``max_value``, and the named percentiles."""
     estimates = F.percentile_approx(column, list(percentiles.values()), accuracy)
     named = [estimates[position].alias(name) for position, name in enumerate(percentiles)]
-    groups = rows.where(F.isnotnull(column)).groupBy(*keys)
+    groups = few_partitions(rows.where(F.isnotnull(column))).groupBy(*keys)
     return groups.agg(F.count("*").alias("value_count"), *named, F.max(column).alias("max_value"))

@@ -34,7 +34,7 @@ def with_differential(tables: Mapping[str, DataFrame], differential: Backup | No
     if differential is None:
         return dict(tables)
     return {
-        name: apply_differential(rows, differential.release.read(name), [differential.keys[name]])
+        name: apply_differential(rows, differential.read(name), [differential.keys[name]])
         for name, rows in tables.items()
     }
 
@@ -47,7 +47,7 @@ def restore(vault: Vault, target: Store, tables: Sequence[str] | None = None, fu
     full, differential = vault.restore_chain()
     if full_only:
         differential = None
-    restored = with_differential({name: full.release.read(name) for name in tables or full.keys}, differential)
+    restored = with_differential({name: full.read(name) for name in tables or full.keys}, differential)
     draft = target.draft("restore", fresh=not tables)
     draft.write_all(restored)
     require_same(fingerprints({name: draft.read(name) for name in restored}), (differential or full).restores_to)
@@ -95,7 +95,7 @@ def recover_in_stages(vault: Vault, changes: DataFrame, target_time: datetime, t
     _require_time(target_time)
     full, differential = vault.restore_chain(target_time)
     latest = differential or full
-    restored = full.release.read_all()
+    restored = {name: full.read(name) for name in full.keys}
     updated = with_differential(restored, differential)
     draft = target.draft("recovery", fresh=True)
 
@@ -139,9 +139,9 @@ def verify_backups(vault: Vault, since: datetime | None = None) -> DataFrame:
     def rehearse(backup: Backup, name: str) -> dict:
         expected = backup.restores_to[name]
         try:
-            full = {name: backups[backup.full_number].release.read(name)}
+            full = {name: backups[backup.full_number].read(name)}
             found = fingerprints(with_differential(full, backup if backup.kind == DIFF else None))[name]
-        except (PySparkException, Py4JJavaError):
+        except (MissingBackupError, PySparkException, Py4JJavaError):
             outcome = {"verdict": "unreadable"}
         else:
             outcome = {"restored_rows": found.row_count, "verdict": "sound" if found.matches(expected) else "altered"}

@@ -16,7 +16,6 @@ STAGING = "staging"
 FILE_FORMATS = {
     "csv": {
         "header": True,
-        "lineSep": "\n",
         "multiLine": True,
         "escape": '"',
         "charToEscapeQuoteEscaping": '"',

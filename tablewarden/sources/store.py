@@ -52,12 +52,10 @@ class Release:
         return name in self.tables
 
     def paths(self, name: str) -> list[str]:
-        return [f"{self.store.root}/{folder}" for folder in self.tables[name].folders]
+        return [f"{self.store.root}/{folder}" for folder in self._table(name).folders]
 
     def read(self, name: str) -> DataFrame:
-        if name not in self:
-            raise LookupError(f"no table {name!r} in {self.store.root}")
-        return self._read(self.tables[name])
+        return self._read(self._table(name))
 
     def read_all(self) -> dict[str, DataFrame]:
         return {name: self.read(name) for name in self.tables}
@@ -67,6 +65,11 @@ class Release:
         for name, rows in self.read_all().items():
             rows.createOrReplaceTempView(prefix + name)
 
+    def _table(self, name: str) -> StoredTable:
+        if name not in self:
+            raise LookupError(f"no table {name!r} in {self.store.root}")
+        return self.tables[name]
+
     def _read(self, table: StoredTable) -> DataFrame:
         spark, schema = self.store.spark, StructType.fromJson(table.schema)
         if not table.folders:
@@ -82,7 +85,7 @@ class Draft(Release):
         self.tables[name] = StoredTable(schema.jsonValue())
 
     def truncate(self, name: str) -> None:
-        self.tables[name] = StoredTable(self.tables[name].schema)
+        self.tables[name] = StoredTable(self._table(name).schema)
 
     def drop(self, name: str) -> None:
         """Leave a table, if it exists, out of this release. Earlier releases keep it."""

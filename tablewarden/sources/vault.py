@@ -8,6 +8,7 @@ from pyspark.sql import DataFrame
 
 from tablewarden.operators.compare import diff_snapshot
 from tablewarden.operators.fingerprints import Fingerprint, FingerprintGauge
+from tablewarden.runtime import files
 from tablewarden.runtime.frames import small_frame
 from tablewarden.sources.store import Draft, Release, Store
 
@@ -71,6 +72,14 @@ class Backup:
         """The tables as they must be once this backup is restored."""
         return _load_fingerprints(self.release.notes["restores_to"])
 
+    def read(self, name: str) -> DataFrame:
+        """One table under its saved schema, provided that its files still have the size they were written with."""
+        spark = self.release.store.spark
+        on_disk = sum(files.folder_bytes(spark, path) for path in self.release.paths(name) if files.exists(spark, path))
+        if on_disk != self.release.tables[name].size_bytes:
+            raise MissingBackupError(f"the files of {name} in {self.path} are incomplete")
+        return self.release.read(name)
+
     def manifest(self) -> DataFrame:
         """One row per table: what was written, when, and its size on disk."""
         rows = [
@@ -128,7 +137,7 @@ class Vault:
             raise ValueError(f"the full backup holds {sorted(full.keys)}, not {sorted(tables)}")
         gauges = {name: FingerprintGauge(key) for name, key in full.keys.items()}
         changes = {
-            name: diff_snapshot(tables[name], full.release.read(name), [key], gauges[name])
+            name: diff_snapshot(tables[name], full.read(name), [key], gauges[name])
             for name, key in full.keys.items()
         }
         draft = self.store.draft(f"diff-of-{full.release.folder}", fresh=True)
