@@ -2,6 +2,7 @@
 
 import argparse
 import inspect
+import logging
 import re
 from collections.abc import Callable, Mapping, Sequence
 from datetime import date, datetime, timedelta
@@ -91,6 +92,8 @@ def build_parser() -> argparse.ArgumentParser:
 def main(argv: Sequence[str] | None = None) -> None:
     arguments = vars(build_parser().parse_args(argv))
     job, shown, save_path = arguments.pop("job"), arguments.pop("show"), arguments.pop("save")
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
+    logging.getLogger("tablewarden").setLevel(logging.INFO)
     spark = build_session(f"tablewarden {job.__name__}")
     result = job(spark, **arguments)
     if save_path:

@@ -17,7 +17,8 @@ def row_digest(columns: Sequence[str]) -> Column:
     texts = [F.col(name).cast("string") for name in columns]
     fields = [F.coalesce(F.concat(F.length(text).cast("string"), F.lit(":"), text), F.lit("N")) for text in texts]
     leading = F.substring(F.md5(F.concat(*fields)), 1, DIGEST_HEX_DIGITS)
-    return F.conv(leading, 16, 10).cast("bigint").cast("decimal(28,0)")
+    # A decimal sum evaluates its argument twice unless Spark knows that it is never null.
+    return F.coalesce(F.conv(leading, 16, 10).cast("bigint"), F.lit(0)).cast("decimal(28,0)")
 
 
 def row_checksum(columns: Sequence[str]) -> Column:

@@ -22,6 +22,7 @@ def compare_by_key(current: DataFrame, base: DataFrame, keys: Sequence[str]) ->
 
     Keys are unique and not null. Two null values are equal.
     """
+    _require_one_schema(current, base)
     values = F.struct(*[name for name in current.columns if name not in keys])
     new, old = F.col("_new"), F.col("_old")
     old_rows = base.select(*keys, values.alias("_old"))
@@ -54,9 +55,13 @@ def extract_since(rows: DataFrame, column: str, mark: Column | int | None) -> Da
     return rows if mark is None else rows.where(F.col(column) > mark)
 
 
+def _require_one_schema(one: DataFrame, other: DataFrame) -> None:
+    if dict(one.dtypes) != dict(other.dtypes):
+        raise ValueError(f"the tables differ in schema: {one.dtypes} and {other.dtypes}")
+
+
 def _count_occurrences(source: DataFrame, copy: DataFrame) -> DataFrame:
-    if dict(source.dtypes) != dict(copy.dtypes):
-        raise ValueError(f"the tables differ in schema: {source.dtypes} and {copy.dtypes}")
+    _require_one_schema(source, copy)
     both = source.withColumn("_in_source", F.lit(True)).unionByName(copy.withColumn("_in_source", F.lit(False)))
     return both.groupBy(*source.columns).agg(
         F.count_if("_in_source").alias("source_count"), F.count_if(~F.col("_in_source")).alias("copy_count")

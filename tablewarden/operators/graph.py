@@ -1,6 +1,7 @@
 """Following links of any length: connected groups, and everything reachable from given nodes."""
 
 from collections.abc import Iterator
+from functools import partial
 from itertools import count
 
 import numpy as np
@@ -12,6 +13,7 @@ from tablewarden.functions.numbers import total
 from tablewarden.operators.merge import union_all
 from tablewarden.operators.skew import HotKeys, balanced_join, many_to_many_join
 from tablewarden.runtime.scratch import materialize
+from tablewarden.runtime.session import run_together
 
 # Once contraction has left at most this many edges, some 16 MB, one task finishes them.
 FINAL_TASK_EDGES = 1_000_000
@@ -96,21 +98,32 @@ def reachable(starts: DataFrame, edges: DataFrame, max_growth: int = MAX_JUMP_GR
     while True:
         if len(found) > MAX_FOUND_PARTS:
             found = [materialize(union_all(found))]
-        known = union_all(found)
-        landings = many_to_many_join(known.where(F.col("distance") > depth - stride), jumps, ["node"])
-        pairs = landings.groupBy("start", F.col("target").alias("node"))
-        shortest = pairs.agg((F.min("distance") + stride).alias("distance"))
-        found.append(materialize(shortest.join(known, ["start", "node"], "left_anti")))
-        depth += stride
-        if found[-1].where(F.col("distance") == depth).isEmpty():
+        (new_pairs, exhausted), longer_jumps = run_together(
+            edges.sparkSession,
+            partial(_advance, union_all(found), jumps, depth, stride),
+            partial(_doubled, jumps, jump_limit) if may_double else lambda: None,
+        )
+        found.append(new_pairs)
+        if exhausted:
             return union_all(found).where("distance > 0")
-        if may_double := may_double and _two_jump_paths(jumps) <= jump_limit:
-            doubled = many_to_many_join(jumps.toDF("origin", "node"), jumps, ["node"]).where("origin != target")
-            jumps, stride = materialize(doubled.selectExpr("origin AS node", "target").distinct()), 2 * stride
+        depth, may_double = depth + stride, longer_jumps is not None
+        if may_double:
+            jumps, stride = longer_jumps, 2 * stride
 
 
-def _two_jump_paths(jumps: DataFrame) -> float:
-    """How many rows joining ``jumps`` to itself would give, from the degrees of its nodes."""
+def _advance(known: DataFrame, jumps: DataFrame, depth: int, stride: int) -> tuple[DataFrame, bool]:
+    """The pairs of the ``stride`` levels beyond ``depth``, and whether the last of those levels is empty."""
+    landings = many_to_many_join(known.where(F.col("distance") > depth - stride), jumps, ["node"])
+    pairs = landings.groupBy("start", F.col("target").alias("node")).agg((F.min("distance") + stride).alias("distance"))
+    new_pairs = materialize(pairs.join(known, ["start", "node"], "left_anti"))
+    return new_pairs, new_pairs.where(F.col("distance") == depth + stride).isEmpty()
+
+
+def _doubled(jumps: DataFrame, limit: int) -> DataFrame | None:
+    """Jumps of twice the length, unless the degrees of the nodes show that there would be over ``limit``."""
     ends = jumps.select(F.posexplode(F.array("node", "target")).alias("arrives", "node"))
     degrees = ends.groupBy("node").agg(F.expr("double(sum(arrives)) * sum(1 - arrives) AS paths"))
-    return degrees.agg(total("paths")).first()[0]
+    if degrees.agg(total("paths")).first()[0] > limit:
+        return None
+    paths = many_to_many_join(jumps.toDF("origin", "node"), jumps, ["node"]).where("origin != target")
+    return materialize(paths.selectExpr("origin AS node", "target").distinct())

@@ -17,7 +17,7 @@ from tablewarden.runtime.scratch import checkpoint
 
 # monotonically_increasing_id keeps the row's index within its partition in the low 33 bits.
 _ROW_INDEX_MASK = 2**33 - 1
-MIN_ROWS_PER_SLICE = 50_000
+MIN_ROWS_PER_SLICE = 20_000
 
 
 def sort_into_slices(rows: DataFrame, order: Sequence[str | Column], slices: int | None = None) -> DataFrame:

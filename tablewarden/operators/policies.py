@@ -18,6 +18,8 @@ from tablewarden.operators.merge import union_all
 from tablewarden.operators.skew import HotKeys, balanced_join, many_to_many_join
 from tablewarden.runtime.scratch import materialize
 
+EVERYTHING = "everything"
+
 
 @dataclass(frozen=True)
 class SessionContext:
@@ -35,6 +37,19 @@ class RowPolicy:
     tenant_roles: Sequence[str] = ()
     unrestricted_roles: Sequence[str] = ()
 
+    def session_scope(self, role: Column, tenant: Column) -> Column:
+        """A join key for what a session may see: ``EVERYTHING``, one ``row_scope``, or null for nothing."""
+        scope = F.when(role.isin(*self.unrestricted_roles), EVERYTHING)
+        return scope.when(role.isin(*self.tenant_roles), _tenant_scope(tenant))
+
+    def row_scope(self) -> Column:
+        """The scope of the current row's tenant."""
+        return _tenant_scope(F.col(self.tenant_column).cast("string"))
+
+
+def _tenant_scope(tenant: Column) -> Column:
+    return F.concat(F.lit("tenant "), tenant)
+
 
 def tenant_value(text: Column, data_type: DataType) -> Column:
     """The value whose plain text is exactly ``text``; null for padded, zero-filled or junk text.
@@ -83,18 +98,12 @@ def answer_lookups(rows: DataFrame, requests: DataFrame, policy: RowPolicy, colu
     tenant is part of the join key, so a request is never even paired with another tenant's rows.
     ``rows`` are read once, to keep those with a value that anyone asks for.
     """
-
-    def scope_of(tenant: Column) -> Column:
-        return F.concat(F.lit("tenant "), tenant.cast("string"))
-
-    role, everything = F.col("role"), F.lit("everything")
-    scope = F.when(role.isin(*policy.unrestricted_roles), everything)
-    scope = scope.when(role.isin(*policy.tenant_roles), scope_of(F.col("tenant")))
+    scope = policy.session_scope(F.col("role"), F.col("tenant"))
     probes = requests.select("request_id", F.col("value").alias(column), scope.alias("_scope"))
 
     asked_for = materialize(probes.dropna(subset="_scope").select(column).distinct())
     candidates = materialize(balanced_join(rows, asked_for, [column], "left_semi"))
-    visible = candidates.withColumn("_scope", F.explode(F.array(everything, scope_of(F.col(policy.tenant_column)))))
+    visible = candidates.withColumn("_scope", F.explode(F.array(F.lit(EVERYTHING), policy.row_scope())))
 
     keys = [column, "_scope"]
     popular = HotKeys(probes, keys)

@@ -6,6 +6,7 @@ that it was consumed. A stopped load therefore resumes at the first unfinished b
 files are never touched.
 """
 
+import logging
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import datetime
@@ -37,6 +38,8 @@ from tablewarden.sources.merged import MergedTable
 from tablewarden.sources.store import Draft, Release, Store
 from tablewarden.sources.tables import BIGINT, INT, SCHEMAS, TEXT, TIME, schema_of
 
+logger = logging.getLogger(__name__)
+
 CUSTOMERS = MergedTable("customers", ["customer_id"])
 DISCARD_LOG = "discard_log"
 DISCARD_KINDS = ("rejected", "duplicates", "email_conflicts")
@@ -101,7 +104,7 @@ def load_customers(
     constraints = _constraints(rules)
     with temporary_table(_prepare(rows, rules), partition_by=["load_no"] if len(loads) > 1 else []) as prepared:
         for sizes in loads:
-            release = _load_batch(prepared.where(F.col("load_no") == max(sizes)), sizes, store, now, constraints)
+            release = _load_batch(release, prepared.where(F.col("load_no") == max(sizes)), sizes, now, constraints)
     return release
 
 
@@ -122,7 +125,7 @@ def email_owners(chosen: DataFrame, customers: DataFrame) -> DataFrame:
 
     Joining this back on both columns keeps the rows that share a placeholder address apart.
     """
-    claims = chosen.groupBy("email").agg(F.min("customer_id").alias("claimant"))
+    claims = chosen.where("email IS NOT NULL").groupBy("email").agg(F.min("customer_id").alias("claimant"))
     holders = customers.select("customer_id", "email").join(claims, "email").drop("claimant")
     return claims.join(holders, "email", "left").selectExpr("coalesce(customer_id, claimant) AS customer_id", "email")
 
@@ -181,21 +184,20 @@ def _prepare(pending: DataFrame, rules: CleansingRules) -> DataFrame:
 
 
 def _load_batch(
-    rows: DataFrame, sizes: Mapping[int, int], store: Store, now: datetime, constraints: list[Rule]
+    before: Release, rows: DataFrame, sizes: Mapping[int, int], now: datetime, constraints: list[Rule]
 ) -> Release:
     """Publish one load, whose prepared ``rows`` come from the batches in ``sizes``."""
-    draft = store.draft(f"batch-{max(sizes)}")
-    notes, before = draft.notes, CUSTOMERS.read(draft)
+    draft, notes = before.successor(f"batch-{max(sizes)}"), before.notes
     chosen = rows.where("discard_reason IS NULL").select("clean.*")
-    entitled = chosen.join(email_owners(chosen, before), ["customer_id", "email"], "left_semi")
+    entitled = chosen.join(email_owners(chosen, CUSTOMERS.read(before)), ["customer_id", "email"], "left_semi")
     written = Observation()
     loaded = CUSTOMERS.add(draft, entitled.select(*FIELDS).observe(written, F.count("*").alias("rows")))
 
     # An address is only ever given to its holder, so checking the loaded rows covers the whole table.
     discarded, updated, *_ = run_together(
-        store.spark,
+        before.store.spark,
         lambda: _log_discards(draft, rows, loaded, sum(sizes.values()) - written.get["rows"], now),
-        lambda: before.join(loaded, "customer_id").count(),
+        lambda: CUSTOMERS.count_present(before, loaded),
         lambda: require(loaded, constraints),
         lambda: CUSTOMERS.settle(draft),
     )
@@ -210,6 +212,7 @@ def _load_batch(
     )
     if counts.staged != sum(discarded.values()) + inserted + updated:
         raise VerificationError(f"not every staged row was either loaded or discarded: {counts}")
+    logger.info("loading %s", counts)
     return draft.publish(
         consumed=notes["consumed"] | {str(batch_no): size for batch_no, size in sizes.items()},
         batches=[*notes["batches"], asdict(counts)],
@@ -223,11 +226,14 @@ def _log_discards(draft: Draft, rows: DataFrame, loaded: DataFrame, expected: in
     loaded_ids = loaded.selectExpr("customer_id AS loaded_id")
     refused = rows.where("discard_reason IS NULL").join(loaded_ids, F.expr("clean.customer_id = loaded_id"), "anti")
     left_out = rows.where("discard_reason IS NOT NULL").unionByName(refused.fillna({"discard_reason": EMAIL_CONFLICT}))
-    entries = left_out.select(*SCHEMAS["customer_staging"].names, "discard_reason", moment(now).alias("discard_time"))
-
-    kind = F.array_position(F.lit([DUPLICATE, EMAIL_CONFLICT]), F.col("discard_reason"))
-    numbered = number_rows(entries, "discard_id", [kind, "ingest_seq"], draft.notes["discard_count"] + 1, expected)
+    entries = left_out.select(
+        *SCHEMAS["customer_staging"].names,
+        "discard_reason",
+        moment(now).alias("discard_time"),
+        F.array_position(F.lit([DUPLICATE, EMAIL_CONFLICT]), F.col("discard_reason")).alias("kind"),
+    )
+    numbered = number_rows(entries, "discard_id", ["kind", "ingest_seq"], draft.notes["discard_count"] + 1, expected)
     tally = Observation()
-    counts = [F.count_if(kind == position).alias(name) for position, name in enumerate(DISCARD_KINDS)]
-    draft.append(DISCARD_LOG, numbered.observe(tally, *counts))
+    counts = [F.expr(f"count_if(kind = {kind}) AS {name}") for kind, name in enumerate(DISCARD_KINDS)]
+    draft.append(DISCARD_LOG, numbered.observe(tally, *counts).drop("kind"))
     return tally.get

@@ -41,35 +41,55 @@ def _master(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def customer_initial_load(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = DEFAULT_CLOCK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    now: datetime = DEFAULT_CLOCK,
+    rules: CleansingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Load all staged rows at once into an empty table, and return one clean row per customer."""
     store = open_store(spark, output, "customers")
-    return CUSTOMERS.read(load_customers(_staged(spark, data_dir), store, now, as_one_batch=True))
+    return CUSTOMERS.read(load_customers(_staged(spark, data_dir), store, now, rules=rules, as_one_batch=True))
 
 
 def customer_incremental_load(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = DEFAULT_CLOCK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    now: datetime = DEFAULT_CLOCK,
+    rules: CleansingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Upsert the staged batches one by one into the existing customers, and return the final table."""
     store = open_store(spark, output, "customers")
-    return CUSTOMERS.read(load_customers(_staged(spark, data_dir), store, now, _master(spark, data_dir)))
+    return CUSTOMERS.read(load_customers(_staged(spark, data_dir), store, now, _master(spark, data_dir), rules))
 
 
 def customer_discard_log(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = DEFAULT_CLOCK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    now: datetime = DEFAULT_CLOCK,
+    rules: CleansingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Run the incremental load and return its numbered log of the raw rows it left out, with reasons."""
     store = open_store(spark, output, "customers")
-    return load_customers(_staged(spark, data_dir), store, now, _master(spark, data_dir)).read(DISCARD_LOG)
+    return load_customers(_staged(spark, data_dir), store, now, _master(spark, data_dir), rules).read(DISCARD_LOG)
 
 
 def customer_load_run(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = DEFAULT_CLOCK
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    now: datetime = DEFAULT_CLOCK,
+    rules: CleansingRules = DEFAULT_RULES,
 ) -> DataFrame:
     """Run the incremental load with all its reports, and return where each batch's rows went."""
     store = open_store(spark, output, "customers")
-    return run_customer_job(_staged(spark, data_dir), store, now, _master(spark, data_dir)).read("batch_counts")
+    return run_customer_job(_staged(spark, data_dir), store, now, _master(spark, data_dir), rules).read("batch_counts")
 
 
 def customer_merge_preview(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -77,8 +77,9 @@ def library_differential_backup(
     An empty vault first receives the base tables as that full backup.
     """
     vault = Vault(open_store(spark, output, "vault"))
-    full = None if vault.backups() else vault.take_full(read_library(spark, data_dir), KEYS, BASE_TIME)
-    return as_one_listing(vault.take_differential(library_at(spark, data_dir, now), now, full).release.read_all())
+    if not vault.store.numbers():
+        vault.take_full(read_library(spark, data_dir), KEYS, BASE_TIME)
+    return as_one_listing(vault.take_differential(library_at(spark, data_dir, now), now).release.read_all())
 
 
 def library_differential_script(

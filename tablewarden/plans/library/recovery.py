@@ -134,12 +134,11 @@ def verify_backups(vault: Vault, since: datetime | None = None) -> DataFrame:
     One row per backup and table, whose ``verdict`` is ``sound``, ``altered`` or ``unreadable``. Damage
     to a full backup also shows in its differentials, which cannot be restored without it.
     """
-    backups = {backup.number: backup for backup in vault.backups()}
 
     def rehearse(backup: Backup, name: str) -> dict:
         expected = backup.restores_to[name]
         try:
-            full = {name: backups[backup.full_number].read(name)}
+            full = {name: vault.backup(backup.full_number).read(name)}
             found = fingerprints(with_differential(full, backup if backup.kind == DIFF else None))[name]
         except (MissingBackupError, PySparkException, Py4JJavaError):
             outcome = {"verdict": "unreadable"}
@@ -148,8 +147,7 @@ def verify_backups(vault: Vault, since: datetime | None = None) -> DataFrame:
         described = {"backup_no": backup.number, "backup_type": backup.kind, "taken_at": backup.taken_at}
         return {**described, "table_name": name, "expected_rows": expected.row_count, **outcome}
 
-    wanted = [backup for backup in backups.values() if since is None or backup.taken_at >= since]
-    rehearsals = [partial(rehearse, backup, name) for backup in wanted for name in backup.keys]
+    rehearsals = [partial(rehearse, backup, name) for backup in vault.backups(since) for name in backup.keys]
     return small_frame(vault.store.spark, run_together(vault.store.spark, *rehearsals), REHEARSAL_SCHEMA)
 
 

@@ -1,5 +1,6 @@
 """The unattended backup job. A scheduler calls it once per run; it records whatever happens."""
 
+import logging
 import math
 import time
 from collections.abc import Callable, Mapping
@@ -16,6 +17,8 @@ from tablewarden.sources.store import Draft, Store
 from tablewarden.sources.tables import SCHEMAS
 from tablewarden.sources.vault import DIFF, FULL, Backup, Vault
 
+logger = logging.getLogger(__name__)
+
 TableReader = Callable[[], Mapping[str, DataFrame]]
 
 
@@ -61,6 +64,7 @@ class BackupJob:
         try:
             backup = self._back_up(backup_type, read_tables, now)
         except Exception as error:
+            logger.error("the %s backup of %s failed: %s", backup_type, self.database_name, error)
             result.update(exit_code=1, console_output=f"{type(error).__name__}: {error}")
         else:
             result.update(
@@ -73,13 +77,12 @@ class BackupJob:
 
     def _back_up(self, backup_type: str, read_tables: TableReader, now: datetime) -> Backup:
         """Take the backup, unless a run that stopped before recording itself already did."""
-        for backup in self.vault.backups():
+        for backup in self.vault.backups(since=now):
             if (backup.kind, backup.taken_at) == (backup_type, now):
                 return backup
         if backup_type == FULL:
             return self.vault.take_full(read_tables(), self.keys, now)
-        full, _ = self.vault.restore_chain(now)
-        return self.vault.take_differential(read_tables(), now, full)
+        return self.vault.take_differential(read_tables(), now)
 
     def _record(self, draft: Draft, result: dict) -> None:
         """Write the history row, and either the backups that have now expired or an alert."""

@@ -73,7 +73,7 @@ def superseded_folders(store: Store, keep_releases: int) -> DataFrame:
     """
     if keep_releases < 1:
         raise ValueError(f"at least the latest release must be kept, not {keep_releases}")
-    releases = store.releases()
+    releases = [store.release(number) for number in store.numbers()]
     if any(map(is_backup, releases)):
         raise ValueError(f"{store.root} is a vault")
     last_uses = {

@@ -5,7 +5,14 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.numbers import or_zero
 from tablewarden.operators.layout import cluster_by
-from tablewarden.operators.policies import RowPolicy, SessionContext, answer_lookups, lookup, publish_secure_view
+from tablewarden.operators.policies import (
+    EVERYTHING,
+    RowPolicy,
+    SessionContext,
+    answer_lookups,
+    lookup,
+    publish_secure_view,
+)
 from tablewarden.sources.store import Store
 
 INVOICE_OBJECT = "public.invoices"
@@ -45,23 +52,28 @@ def answer_invoice_lookups(lines: DataFrame, log: DataFrame) -> DataFrame:
 def visibility_by_context(lines: DataFrame, log: DataFrame) -> DataFrame:
     """How many lines, invoices and customers each role and session customer in the log may read.
 
-    The lines are counted once per customer and once overall, never once per context.
+    The lines are counted once per customer and once overall, never once per context. An invoice may
+    name several customers, so the overall count of invoices needs a row per invoice.
     """
-    invoices = lines.groupBy("customer_id", "invoice_no").agg(F.count("*").alias("n"))
-    per_customer = invoices.groupBy(F.col("customer_id").cast("string").alias("session_customer")).agg(
-        F.expr("struct(sum(n) AS lines, count(*) AS invoices, 1L AS customers)").alias("own")
+    pairs = lines.groupBy("customer_id", "invoice_no").count()
+    margins = pairs.groupingSets([["customer_id"], ["invoice_no"]], "customer_id", "invoice_no").agg(
+        F.sum("count").alias("lines"), F.count("*").alias("pairs")
     )
-    everything = invoices.selectExpr(
-        "struct(sum(n) AS lines, count(DISTINCT invoice_no) AS invoices, count(DISTINCT customer_id) AS customers)"
+    overall, is_customer = F.grouping("customer_id") == 1, F.isnull("invoice_no")
+    scopes = margins.rollup("customer_id").agg(
+        F.when(overall, EVERYTHING).otherwise(INVOICE_POLICY.row_scope()).alias("scope"),
+        F.sum(F.when(is_customer, F.col("lines"))).alias("lines"),
+        F.when(overall, F.count("invoice_no")).otherwise(F.sum("pairs")).alias("invoices"),
+        F.count_if(is_customer).alias("customers"),
     )
-    sees_all = F.col("role_name").isin(*INVOICE_POLICY.unrestricted_roles)
-    sees_own = F.col("role_name").isin(*INVOICE_POLICY.tenant_roles)
-    visible = F.when(sees_all, everything.scalar()).when(sees_own, F.col("own"))
 
     contexts = invoice_statements(log).select("role_name", "session_customer").distinct()
-    judged = contexts.join(per_customer, "session_customer", "left").withColumn("visible", visible)
-    counts = [or_zero(f"visible.{name}").alias(f"visible_{name}") for name in ("lines", "invoices", "customers")]
-    return judged.select("role_name", "session_customer", *counts)
+    scope = INVOICE_POLICY.session_scope(F.col("role_name"), F.col("session_customer"))
+    # Contexts that see nothing get keys of their own, lest they all meet in one task as nulls.
+    scoped = contexts.withColumn("scope", F.coalesce(scope, F.xxhash64(*contexts.columns).cast("string")))
+    judged = scoped.join(scopes, "scope", "left")
+    counts = [or_zero(name).alias(f"visible_{name}") for name in ("lines", "invoices", "customers")]
+    return judged.select(*contexts.columns, *counts)
 
 
 def store_by_customer(lines: DataFrame, store: Store, files: int | None = None) -> DataFrame:

@@ -11,8 +11,8 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.operators.merge import upsert
-from tablewarden.operators.ranking import best_per_key
+from tablewarden.operators.merge import union_all, upsert
+from tablewarden.operators.ranking import top_per_key
 from tablewarden.sources.store import Draft, Release
 
 MAX_RECENT_FOLDERS = 32
@@ -46,6 +46,11 @@ class MergedTable:
             changed = self.combine(recent.unionByName(settled.join(recent, list(self.keys), "left_semi")))
         return upsert(settled, changed, self.keys, source_keys=release.read(self.recent_name))
 
+    def count_present(self, release: Release, rows: DataFrame) -> int:
+        """How many of the unique keys of ``rows`` the table holds. Only keys are read, and nothing is merged."""
+        parts = [release.read(name).select(*self.keys) for name in (self.name, self.recent_name) if name in release]
+        return union_all(parts).join(rows.select(*self.keys), list(self.keys)).distinct().count()
+
     def replace(self, draft: Draft, rows: DataFrame) -> DataFrame:
         stored = draft.write(self.name, rows)
         draft.drop(self.recent_name)
@@ -78,4 +83,4 @@ class MergedTable:
         if self.combine:
             rows = recent.drop(_MERGED_IN)
             return self.combine(rows).select(*rows.columns)
-        return best_per_key(recent, self.keys, [_MERGED_IN])
+        return top_per_key(recent, self.keys, [F.desc(_MERGED_IN)], 1)

@@ -11,8 +11,10 @@ A store has one writer at a time. A writer that finds its marker taken fails.
 """
 
 import json
+import logging
 import uuid
 from collections.abc import Mapping, Sequence
+from copy import deepcopy
 from dataclasses import asdict, dataclass, field, replace
 from functools import partial
 from typing import Any
@@ -25,6 +27,8 @@ from tablewarden.runtime.frames import small_frame
 from tablewarden.runtime.scratch import new_folder
 from tablewarden.runtime.session import run_together
 
+logger = logging.getLogger(__name__)
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -65,6 +69,11 @@ class Release:
         for name, rows in self.read_all().items():
             rows.createOrReplaceTempView(prefix + name)
 
+    def successor(self, label: str = "run", fresh: bool = False) -> "Draft":
+        """Begin the next release from this one, or from nothing if ``fresh``."""
+        tables, notes = ({}, {}) if fresh else (dict(self.tables), deepcopy(self.notes))
+        return Draft(self.store, self.number + 1, tables, notes, f"{label}-{uuid.uuid4().hex}")
+
     def _table(self, name: str) -> StoredTable:
         if name not in self:
             raise LookupError(f"no table {name!r} in {self.store.root}")
@@ -121,6 +130,7 @@ class Draft(Release):
         tables = {name: asdict(table) for name, table in self.tables.items()}
         marker = json.dumps({"folder": self.folder, "tables": tables, "notes": self.notes}, ensure_ascii=False)
         files.create_text(self.store.spark, self.store.marker_path(self.number), marker)
+        logger.info("published release %d of %s with %s", self.number, self.store.root, ", ".join(self.tables))
         return Release(self.store, self.number, dict(self.tables), dict(self.notes), self.folder)
 
     def _write_folder(self, name: str, rows: DataFrame, partition_by: Sequence[str], options: Mapping) -> StoredTable:
@@ -145,6 +155,16 @@ class Store:
     def marker_path(self, number: int) -> str:
         return f"{self.root}/_published/{number:08d}.json"
 
+    def numbers(self) -> range:
+        """The numbers of all releases. They have no gaps, so a few probes find the last without a listing."""
+        last, step = 0, 1
+        while step:
+            if files.exists(self.spark, self.marker_path(last + step)):
+                last, step = last + step, step * 2
+            else:
+                step //= 2
+        return range(1, last + 1)
+
     def release(self, number: int) -> Release:
         if number == 0:
             return Release(self)
@@ -153,20 +173,14 @@ class Store:
         return Release(self, number, tables, marker["notes"], marker["folder"])
 
     def latest(self) -> Release:
-        return self.release(self._latest_number())
-
-    def releases(self) -> list[Release]:
-        """Everything published so far, oldest first."""
-        return [self.release(number) for number in range(1, self._latest_number() + 1)]
+        return self.release(len(self.numbers()))
 
     def read(self, name: str) -> DataFrame:
         return self.latest().read(name)
 
     def draft(self, label: str = "run", fresh: bool = False) -> Draft:
-        """Begin the next release from the latest one, or from nothing if ``fresh``."""
-        latest = self.latest()
-        start = Release(self) if fresh else latest
-        return Draft(self, latest.number + 1, start.tables, start.notes, f"{label}-{uuid.uuid4().hex}")
+        """The ``successor`` of the latest release."""
+        return self.latest().successor(label, fresh)
 
     def declare(self, name: str, schema: StructType) -> None:
         """Publish an empty table unless the store has one of that name."""
@@ -182,16 +196,6 @@ class Store:
         draft.publish()
         return stored
 
-    def _latest_number(self) -> int:
-        """Markers have no gaps, so a few probes find the last one without listing them all."""
-        number, step = 0, 1
-        while step:
-            if files.exists(self.spark, self.marker_path(number + step)):
-                number, step = number + step, step * 2
-            else:
-                step //= 2
-        return number
-
 
 def open_store(spark: SparkSession, root: str | None, label: str) -> Store:
     """The store at ``root``, or a new one in the shared folder if no place is given."""

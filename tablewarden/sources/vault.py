@@ -1,5 +1,6 @@
 """Full and differential backups of a set of tables, each with a manifest to verify it by."""
 
+from bisect import bisect_left, bisect_right
 from collections.abc import Mapping
 from dataclasses import asdict, dataclass
 from datetime import datetime
@@ -101,50 +102,67 @@ def is_backup(release: Release) -> bool:
 
 
 class Vault:
-    """A store in which every release is one backup, in a folder of its own."""
+    """A store in which every release is one backup, in a folder of its own.
+
+    Backups are taken in time order, so one is found by bisection however many the years have added.
+    """
 
     def __init__(self, store: Store):
         self.store = store
 
-    def backups(self) -> list[Backup]:
-        """All complete backups, oldest first."""
-        return sorted(map(Backup, self.store.releases()), key=lambda backup: (backup.taken_at, backup.number))
+    def backup(self, number: int) -> Backup:
+        return Backup(self.store.release(number))
+
+    def backups(self, since: datetime | None = None) -> list[Backup]:
+        """The complete backups, or those taken at or after ``since``, oldest first."""
+        numbers = self.store.numbers()
+        first = 0 if since is None else bisect_left(numbers, since, key=self._taken_at)
+        return [self.backup(number) for number in numbers[first:]]
 
     def restore_chain(self, target: datetime | None = None) -> tuple[Backup, Backup | None]:
         """The latest full backup not after ``target``, and its latest such differential if any."""
-        usable = [backup for backup in self.backups() if target is None or backup.taken_at <= target]
-        fulls = [backup for backup in usable if backup.kind == FULL]
-        if not fulls:
+        numbers = self.store.numbers()
+        usable = numbers if target is None else numbers[: bisect_right(numbers, target, key=self._taken_at)]
+        if not usable:
             when = f" taken by {target}" if target else ""
             raise MissingBackupError(f"no complete full backup{when} in {self.store.root}")
-        full = fulls[-1]
-        differentials = [backup for backup in usable if backup.kind == DIFF and backup.full_number == full.number]
-        return full, differentials[-1] if differentials else None
+        latest = self.backup(usable[-1])
+        return (latest, None) if latest.kind == FULL else (self.backup(latest.full_number), latest)
 
     def take_full(self, tables: Mapping[str, DataFrame], keys: Mapping[str, str], now: datetime) -> Backup:
         """Back up every row of ``tables``, with digests that any SQL database can check a copy against."""
-        draft = self.store.draft(f"full-{now:%Y%m%dT%H%M%S}", fresh=True)
+        draft = self._begin(f"full-{now:%Y%m%dT%H%M%S}", now)
         written = write_fingerprinted(draft, tables, keys, portable=True, compression=COMPRESSION)
         return _publish(draft, FULL, now, keys, draft.number, written, written)
 
-    def take_differential(self, tables: Mapping[str, DataFrame], now: datetime, full: Backup | None = None) -> Backup:
-        """Back up how ``tables`` differ from ``full``, by default the latest full backup.
+    def take_differential(self, tables: Mapping[str, DataFrame], now: datetime) -> Backup:
+        """Back up how ``tables`` differ from the latest full backup.
 
         Differentials are cumulative, so a restore needs only the latest one.
         """
-        full = full or self.restore_chain(now)[0]
+        full, _ = self.restore_chain()
         if set(tables) != set(full.keys):
             raise ValueError(f"the full backup holds {sorted(full.keys)}, not {sorted(tables)}")
+        draft = self._begin(f"diff-of-{full.release.folder}", now)
         gauges = {name: FingerprintGauge(key) for name, key in full.keys.items()}
         changes = {
-            name: diff_snapshot(tables[name], full.read(name), [key], gauges[name])
-            for name, key in full.keys.items()
+            name: diff_snapshot(tables[name], full.read(name), [key], gauges[name]) for name, key in full.keys.items()
         }
-        draft = self.store.draft(f"diff-of-{full.release.folder}", fresh=True)
         written = write_fingerprinted(draft, changes, full.keys, portable=False, compression=COMPRESSION)
         restores_to = {name: gauge.read() for name, gauge in gauges.items()}
         return _publish(draft, DIFF, now, full.keys, full.number, written, restores_to)
 
+    def _taken_at(self, number: int) -> datetime:
+        return self.backup(number).taken_at
+
+    def _begin(self, label: str, now: datetime) -> Draft:
+        latest = self.store.latest()
+        if latest.number and not is_backup(latest):
+            raise ValueError(f"{self.store.root} holds live tables, not backups")
+        if latest.number and now < Backup(latest).taken_at:
+            raise ValueError(f"{self.store.root} already holds a backup later than {now}")
+        return latest.successor(label, fresh=True)
+
 
 def write_fingerprinted(
     draft: Draft, tables: Mapping[str, DataFrame], keys: Mapping[str, str], portable: bool, **options

@@ -9,20 +9,19 @@ from tablewarden.runtime.session import build_session
 from tablewarden.sources.store import Store
 from tablewarden.sources.tables import SCHEMAS
 from tests.odd_tables import odd_tables
-from tests.support import NO_BROADCAST, settings, write_tables
+from tests.support import DATA_SETS, NO_BROADCAST, settings, write_tables
 
+# A failed task is tried once more, as on a cluster.
 # The queries are many and tiny, so the JVM's optimising compiler would cost more time than it saves.
 SESSION_SETTINGS = {
-    "spark.master": "local[*]",
+    "spark.master": "local[*, 2]",
     "spark.sql.shuffle.partitions": "8",
-    "spark.driver.memory": "4g",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.log.level": "OFF",
 }
 
-# No result may depend on the time zone, and this one skips an hour that the odd tables use.
-UNUSUAL_SETTINGS = {**NO_BROADCAST, "spark.sql.session.timeZone": "America/New_York"}
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -47,10 +46,10 @@ def empty_dir(tmp_path_factory):
     return write_tables(tmp_path_factory.mktemp("empty"), {name: [] for name in SCHEMAS})
 
 
-@pytest.fixture(params=["sample", "odd", "empty"])
+@pytest.fixture(params=DATA_SETS)
 def data_dir(request, spark):
-    """Each data set in turn. The odd one runs with the join strategies that large tables would get."""
-    with settings(spark, UNUSUAL_SETTINGS if request.param == "odd" else {}):
+    """Each data set in turn, under its session settings."""
+    with settings(spark, DATA_SETS[request.param]):
         yield request.getfixturevalue(f"{request.param}_dir")
 
 

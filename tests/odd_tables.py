@@ -88,13 +88,13 @@ def _library(draw):
     marks += [datetime(2026, 6, 4, 18, 53, 15, 526386), datetime(2026, 6, 5, 2)]
     times = [SKIPPED_2026, *[mark + step * TICK for mark in marks for step in (-1, 0, 1)]]
 
-    def reference():
+    def some_key():
         return _one_of(draw, keys, keys, [None, 999], [1])
 
     def change(position, table, operation, time):
         texts = [draw.choice([None, *TEXTS]) for _ in range(4)]
         archived = time + timedelta(minutes=draw.choice([-5, 0, 1, 90, 3000]))
-        values = [reference(), reference(), reference(), *texts, draw.choice([None, *days])]
+        values = [some_key(), some_key(), some_key(), *texts, draw.choice([None, *days])]
         return position, time, archived, table, operation, *values
 
     tables, operations = ["students", "books", "loans"], ["INSERT", "UPDATE", "DELETE"]
@@ -108,7 +108,7 @@ def _library(draw):
     return {
         "students": [(key, draw.choice(TEXTS), draw.choice(["Fener Bilimi", "x"])) for key in draw.sample(keys, 25)],
         "books": [(key, draw.choice(TEXTS), _one_of(draw, ["Anonim"], TEXTS)) for key in draw.sample(keys[:30], 25)],
-        "loans": [(key, reference(), reference(), draw.choice(days)) for key in range(20, 320)],
+        "loans": [(key, some_key(), some_key(), draw.choice(days)) for key in range(20, 320)],
         "library_changes": changes + changes[-40:] + changes[:1] * 200,
     }
 

@@ -20,6 +20,9 @@ from tablewarden.sources.tables import SCHEMAS
 
 NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 
+# The odd tables run with the joins that large ones would get, in a time zone that skips an hour they use.
+DATA_SETS = {"sample": {}, "odd": {**NO_BROADCAST, "spark.sql.session.timeZone": "America/New_York"}, "empty": {}}
+
 
 @contextmanager
 def settings(spark, changes):
@@ -107,9 +110,8 @@ def largest_share(rows):
 
 
 def plan_of(rows):
-    with mock.patch("builtins.print") as printed:
-        rows.explain("formatted")
-    return printed.call_args.args[0]
+    """The text that ``explain`` would print."""
+    return rows.sparkSession._jvm.PythonSQLUtils.explainString(rows._jdf.queryExecution(), "formatted")
 
 
 def assert_matches_sql(result, sql, data_dir):

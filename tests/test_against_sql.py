@@ -1,11 +1,12 @@
 """Every entry point whose result SQL can state gives exactly that result, on every data set."""
 
+from concurrent.futures import ThreadPoolExecutor
 from importlib import import_module
 
 import pytest
 
 from tablewarden.cli import QUERY_MODULES, entry_points
-from tests.support import assert_matches_sql, plan_of
+from tests.support import DATA_SETS, assert_matches_sql, plan_of, settings
 
 ENTRY_POINTS = entry_points(*QUERY_MODULES)
 
@@ -24,11 +25,25 @@ WITHOUT_SQL = {
 }
 
 
-@pytest.mark.parametrize("name", [name for name in ENTRY_POINTS if name not in WITHOUT_SQL])
-def test_result_matches_sql(spark, data_dir, name):
+def check(spark, data_dir, name):
     entry_point = ENTRY_POINTS[name]
     statements = import_module(entry_point.__module__.replace(".queries", ".sql"))
     result = entry_point(spark, data_dir)
     assert_matches_sql(result, getattr(statements, name.upper()), data_dir)
     plan = plan_of(result)
     assert not [step for step in ("CartesianProduct", "NestedLoopJoin", "EvalPython") if step in plan]
+
+
+@pytest.fixture(scope="module", params=DATA_SETS)
+def checks(request, spark):
+    """The finished checks of one data set. They mostly wait for Spark, so the selected ones run side by side."""
+    selected = [test.callspec.params for test in request.session.items if "checks" in test.fixturenames]
+    names = [parameters["name"] for parameters in selected if parameters["checks"] == request.param]
+    data_dir = request.getfixturevalue(f"{request.param}_dir")
+    with settings(spark, DATA_SETS[request.param]), ThreadPoolExecutor(5) as pool:
+        return {name: pool.submit(check, spark, data_dir, name) for name in names}
+
+
+@pytest.mark.parametrize("name", [name for name in ENTRY_POINTS if name not in WITHOUT_SQL])
+def test_result_matches_sql(checks, name):
+    checks[name].result()

@@ -99,9 +99,10 @@ def test_a_stopped_load_resumes_at_the_unfinished_batch(staged, store):
 
 
 def test_late_rows_of_a_loaded_batch_are_not_skipped_silently(staged, store):
-    load_customers(staged(SECOND_BATCH[:2]), store, NOW)
-    with pytest.raises(ChangedBatchError, match="batch 2 was loaded with 2 rows but now has 4"):
-        load_customers(staged(SECOND_BATCH), store, NOW)
+    only_rejects = load_customers(staged(FIRST_BATCH[-3:]), store, NOW)
+    assert listed(batch_counts(only_rejects)) == [(1, 3, 3, 0, 0, 0, 0, 0)]
+    with pytest.raises(ChangedBatchError, match="batch 1 was loaded with 3 rows but now has 10"):
+        load_customers(staged(FIRST_BATCH), store, NOW)
 
 
 def test_a_batch_that_breaks_a_constraint_publishes_nothing(staged, store):

@@ -126,6 +126,32 @@ def test_a_stopped_backup_does_not_count_and_earlier_ones_are_kept(vault, librar
     assert contents_of(vault.restore_chain(NOON - TICK)[0].release) == BASE
 
 
+def test_the_restore_chain_is_the_latest_full_backup_and_only_its_own_differential(spark, store):
+    vault, tables = Vault(store), {"numbers": spark.range(0, 3, 1, 1)}
+    for hour, kind in enumerate([FULL, DIFF, DIFF, FULL, DIFF]):
+        now = NIGHT + timedelta(hours=hour)
+        if kind == FULL:
+            vault.take_full(tables, {"numbers": "id"}, now)
+        else:
+            vault.take_differential(tables, now)
+    chains = [vault.restore_chain(NIGHT + timedelta(hours=hour)) for hour in (0, 1, 2.9, 3, 99)]
+    numbers = [(full.number, differential and differential.number) for full, differential in chains]
+    assert numbers == [(1, None), (1, 2), (1, 3), (4, None), (4, 5)]
+    assert [backup.number for backup in vault.backups(since=NIGHT + timedelta(hours=3))] == [4, 5]
+    with pytest.raises(MissingBackupError, match="taken by"):
+        vault.restore_chain(NIGHT - TICK)
+
+
+def test_a_backup_that_could_not_be_restored_is_refused(vault, library):
+    tables = library(BASE)
+    with pytest.raises(ValueError, match="later than"):
+        vault.take_full(tables, KEYS, NIGHT - TICK)
+    with pytest.raises(ValueError, match="full backup holds"):
+        vault.take_differential({"books": tables["books"]}, NOON)
+    with pytest.raises(ValueError, match="schema"):
+        vault.take_differential(tables | {"books": tables["books"].drop("author")}, NOON)
+
+
 def test_a_restore_replaces_everything_or_only_the_chosen_tables(spark, vault, library, store):
     differential = vault.take_differential(library(AT_NOON), NOON)
     assert vault.restore_chain()[0].release.folder in differential.path
