@@ -52,12 +52,20 @@ class TimeLayout:
         return salted.hint("rebalance", self.month, "_share").drop("_share")
 
     def between(self, rows: DataFrame, start: datetime, end: datetime) -> DataFrame:
-        """The rows with ``start <= time < end``."""
+        """The rows with ``start <= time < end``.
+
+        If the range is whole days or months and the copy has that helper, the times are not even read.
+        """
         first_day, last_day = start.date(), (end - MICROSECOND).date()
+        whole_days = start.time() == end.time() == datetime.min.time()
         if self.month in rows.columns:
             rows = rows.where(F.col(self.month).between(first_day.isoformat()[:7], last_day.isoformat()[:7]))
+            if whole_days and start.day == end.day == 1:
+                return rows
         if self.day in rows.columns:
             rows = rows.where(F.col(self.day).between(day(first_day), day(last_day)))
+            if whole_days:
+                return rows
         return rows.where((F.col(self.time) >= moment(start)) & (F.col(self.time) < moment(end)))
 
 

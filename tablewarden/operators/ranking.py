@@ -34,9 +34,10 @@ def flag_best(
     """Keep every row and ``flag`` those that ``best_per_key`` chooses among the ``eligible`` ones.
 
     The winners are joined back by the unique ``row_id``, so a hot key's rows never meet in one task.
+    The result is spread evenly, even where the input was a single file.
     """
     winners = rows.where(eligible).groupBy(*keys).agg(F.max_by(row_id, F.struct(*merits)).alias(row_id))
-    flagged = rows.join(winners.withColumn(flag, F.lit(True)), [*keys, row_id], "left")
+    flagged = rows.repartition(*keys, row_id).join(winners.withColumn(flag, F.lit(True)), [*keys, row_id], "left")
     return flagged.select(*rows.columns, F.col(flag).isNotNull().alias(flag))
 
 

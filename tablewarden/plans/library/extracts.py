@@ -4,11 +4,14 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
+from tablewarden.functions.numbers import rounded_ratio, total
 from tablewarden.operators.compare import extract_since
 from tablewarden.operators.merge import stack
-from tablewarden.sources.scripts import write_script
+from tablewarden.sources.scripts import STATEMENT_END, insert_statement, write_script
 from tablewarden.sources.store import Release, Store
+from tablewarden.sources.vault import Backup
 
 # Parents first, so that a database with foreign keys accepts the script.
 SCRIPT_ORDER = ("books", "students", "loans")
@@ -29,6 +32,22 @@ def script_added_rows(
     write_script({name: added(name) for name in order}, keys, path)
 
 
+def saving_over_script(backup: Backup) -> DataFrame:
+    """Per table of a full backup: its size, the size of its rows as insert statements, and the share saved."""
+
+    def sizes(name: str) -> DataFrame:
+        rows = backup.read(name)
+        statement = insert_statement(name, rows.schema, backup.keys[name])
+        return rows.agg(
+            F.count("*").alias("row_count"),
+            F.lit(backup.release.tables[name].size_bytes).cast("bigint").alias("backup_bytes"),
+            total(F.octet_length(statement) + len(STATEMENT_END)).alias("script_bytes"),
+        )
+
+    saved = rounded_ratio(F.expr("100 * (script_bytes - backup_bytes)"), F.col("script_bytes"), DecimalType(12, 1))
+    return stack({name: sizes(name) for name in backup.keys}, "table_name").withColumn("saved_pct", saved)
+
+
 def extract_above_marks(
     current: Mapping[str, DataFrame],
     full: Mapping[str, DataFrame],

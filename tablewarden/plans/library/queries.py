@@ -20,7 +20,7 @@ from tablewarden.plans.library.database import (
     read_changes,
     read_library,
 )
-from tablewarden.plans.library.extracts import extract_above_marks, script_added_rows
+from tablewarden.plans.library.extracts import extract_above_marks, saving_over_script, script_added_rows
 from tablewarden.plans.library.health import archive_backlog, dead_rows
 from tablewarden.plans.library.recovery import recover_to_time
 from tablewarden.runtime.scratch import new_folder
@@ -69,6 +69,14 @@ def library_full_backup(
     return vault.take_full(read_library(spark, data_dir), KEYS, now).manifest().drop("size_bytes")
 
 
+def library_backup_compression(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = BASE_TIME
+) -> DataFrame:
+    """Take a full backup and report how much space it saves over a plain SQL dump."""
+    vault = Vault(open_store(spark, output, "vault"))
+    return saving_over_script(vault.take_full(read_library(spark, data_dir), KEYS, now))
+
+
 def library_differential_backup(
     spark: SparkSession, data_dir: str, *, output: str | None = None, now: datetime = DIFFERENTIAL_TIME
 ) -> DataFrame:

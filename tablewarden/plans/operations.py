@@ -10,6 +10,7 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewarden.operators.constraints import not_null, require, unique
 from tablewarden.operators.policies import SessionContext, apply_row_policies, lookup
 from tablewarden.operators.statistics import row_counts
 from tablewarden.plans.backups.retention import RETENTION_PERIOD
@@ -27,7 +28,7 @@ from tablewarden.plans.maintenance import (
 )
 from tablewarden.plans.retail.access import INVOICE_POLICY
 from tablewarden.plans.retail.load import INVOICES
-from tablewarden.sources.landing import STAGING, land_files
+from tablewarden.sources.landing import STAGING, land_files, land_unnumbered_files
 from tablewarden.sources.store import Store
 from tablewarden.sources.tables import SCHEMAS
 from tablewarden.sources.vault import Vault
@@ -37,9 +38,15 @@ class BackupFailedError(RuntimeError):
     """A backup run failed. Its history row and its alert have been written."""
 
 
-def land_customers(spark: SparkSession, files: str, staging: str, *, file_format: str = "csv") -> DataFrame:
-    """Add delivered CSV, JSON-lines, XML or Parquet files of customers to a staging store."""
-    release = land_files(Store(spark, staging), files, file_format, SCHEMAS["customer_staging"])
+def land_customers(
+    spark: SparkSession, files: str, staging: str, *, file_format: str = "csv", numbered: bool = False
+) -> DataFrame:
+    """Add delivered CSV, JSON-lines, XML or Parquet files of customers to a staging store.
+
+    The new files become the next batch, unless they are ``numbered`` with batch and sequence already.
+    """
+    land = land_files if numbered else land_unnumbered_files
+    release = land(Store(spark, staging), files, file_format, SCHEMAS["customer_staging"])
     return release.read(STAGING).groupBy("batch_no").agg(F.count("*").alias("staged")).orderBy("batch_no")
 
 
@@ -71,7 +78,10 @@ def back_up(
     """
 
     def read_tables() -> dict[str, DataFrame]:
-        return {name: spark.read.parquet(f"{data_dir}/{name}.parquet") for name in keys}
+        tables = {name: spark.read.parquet(f"{data_dir}/{name}.parquet") for name in keys}
+        for name, key in keys.items():
+            require(tables[name], [not_null(key), unique(key)])
+        return tables
 
     job = BackupJob(Store(spark, output), database_name, keys, keep)
     succeeded = job.run(backup_type, read_tables, now or datetime.now())

@@ -1,5 +1,6 @@
 """The few file operations that DataFrames lack, on whatever file system Spark is set up for."""
 
+import re
 import uuid
 
 from pyspark.sql import SparkSession
@@ -11,6 +12,11 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def escape_glob(path: str) -> str:
+    """``path`` as a pattern that matches only itself, since Spark's readers take paths as patterns."""
+    return re.sub(r"([\\*?\[\]{}])", r"\\\1", path)
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     file_system, location = locate(spark, path)
     return file_system.exists(location)

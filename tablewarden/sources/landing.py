@@ -1,16 +1,22 @@
 """Landing delivered text files in a staging table, exactly as they were typed."""
 
 import uuid
-from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tablewarden.operators.constraints import not_null, require
-from tablewarden.sources.logs import append_unseen
+from tablewarden.operators.constraints import not_null, require, unique
+from tablewarden.operators.ordering import number_rows
+from tablewarden.runtime import files
+from tablewarden.runtime.frames import small_frame
+from tablewarden.sources.logs import append_unseen, unseen
 from tablewarden.sources.store import Release, Store
+from tablewarden.sources.usage import list_files
 
 STAGING = "staging"
+LANDED_FILES = "landed_files"
+ARRIVAL_KEYS = ("batch_no", "ingest_seq")
 
 # The delivery conventions. In CSV an empty field is null and a quoted empty field is empty text.
 FILE_FORMATS = {
@@ -40,7 +46,9 @@ def write_delivery(rows: DataFrame, path: str, file_format: str) -> None:
     rows.write.format(file_format).options(**_conventions(file_format)).save(path)
 
 
-def read_delivery(spark: SparkSession, path: str, file_format: str, schema: StructType, **options) -> DataFrame:
+def read_delivery(
+    spark: SparkSession, path: str | list[str], file_format: str, schema: StructType, **options
+) -> DataFrame:
     """Read delivered files under ``schema``. Bad values load as text; a broken record fails the read."""
     # The readers turn one text into null, by default the empty one. No delivery holds this one.
     strict = {"mode": "FAILFAST", "nullValue": uuid.uuid4().hex}
@@ -48,21 +56,42 @@ def read_delivery(spark: SparkSession, path: str, file_format: str, schema: Stru
     return reader.options(**{**_conventions(file_format), **strict, **options}).load(path)
 
 
-def land_files(
-    store: Store,
-    path: str,
-    file_format: str,
-    schema: StructType,
-    arrival_keys: Sequence[str] = ("batch_no", "ingest_seq"),
-    **options,
-) -> Release:
-    """Add the rows of the files at ``path`` to the store's staging table.
+def land_files(store: Store, path: str, file_format: str, schema: StructType, **options) -> Release:
+    """Add the rows of files that carry their own ``batch_no`` and ``ingest_seq`` to the staging table.
 
-    ``arrival_keys`` number the rows of all deliveries. They keep the arrival order however the
-    files are split, and they are why landing the same files again adds nothing.
+    Those numbers keep the arrival order however the files are split, and they are why landing the
+    same files again adds nothing.
     """
     delivered = read_delivery(store.spark, path, file_format, schema, **options)
     draft = store.draft("landing")
-    landed = append_unseen(draft, STAGING, delivered, arrival_keys)
-    require(landed, [not_null(key) for key in arrival_keys])
+    landed = append_unseen(draft, STAGING, delivered, ARRIVAL_KEYS)
+    require(landed.withColumn("arrival", F.struct(*ARRIVAL_KEYS)), [*map(not_null, ARRIVAL_KEYS), unique("arrival")])
+    return draft.publish()
+
+
+def land_unnumbered_files(store: Store, path: str, file_format: str, schema: StructType, **options) -> Release:
+    """Add the files under ``path`` that were not landed before to the staging table, as its next batch.
+
+    The files hold every column of ``schema`` but the two numbers. Their rows count as having arrived in
+    the order of the file names, and within a file from top to bottom.
+    """
+    spark, before = store.spark, store.latest()
+    new_files = [row.path for row in unseen(before, LANDED_FILES, list_files(spark, [path]), ["path"]).collect()]
+    if not new_files:
+        return before
+    last_batch, last_seq = before.read(STAGING).agg(*map(F.max, ARRIVAL_KEYS)).first() if STAGING in before else (0, 0)
+    batch_no = F.lit((last_batch or 0) + 1)
+
+    fields = StructType([column for column in schema if column.name not in ARRIVAL_KEYS])
+    delivered = read_delivery(spark, list(map(files.escape_glob, new_files)), file_format, fields, **options)
+    places = {
+        "_file": F.col("_metadata.file_path"),
+        "_block": F.col("_metadata.file_block_start"),
+        "_row": F.monotonically_increasing_id(),
+    }
+    numbered = number_rows(delivered.withColumns(places), "ingest_seq", list(places), first=(last_seq or 0) + 1)
+    ledger = small_frame(spark, [{"path": file} for file in new_files], "path string")
+    draft = before.successor("landing")
+    draft.append(STAGING, numbered.withColumn("batch_no", batch_no).select(*schema.names))
+    draft.append(LANDED_FILES, ledger.withColumn("batch_no", batch_no))
     return draft.publish()

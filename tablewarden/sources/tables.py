@@ -3,11 +3,11 @@
 A data folder holds each table as ``<name>.parquet``, which may be a file or a folder of files.
 """
 
-import re
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
+from tablewarden.runtime.files import escape_glob
+
 TEXT = T.StringType()
 INT = T.IntegerType()
 BIGINT = T.LongType()
@@ -130,5 +130,4 @@ def stream_table(
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     # A plain path must be a folder; a pattern may also match a single file.
-    folder = re.sub(r"([\\*?\[\]{}])", r"\\\1", str(data_dir))
-    return reader.parquet(f"{folder}/{{{name}.parquet}}")
+    return reader.parquet(f"{escape_glob(str(data_dir))}/{{{name}.parquet}}")

@@ -7,14 +7,21 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tablewarden.functions.numbers import total
 
-def disk_usage(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
-    """One row with ``file_count`` and ``size_bytes`` of the data files under ``paths``.
 
-    No file is opened. Marker and checksum files are hidden from Spark's listing and do not count.
+def list_files(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """The ``path`` and ``length`` of every data file under ``paths``.
+
+    No file is opened. Marker and checksum files are hidden from Spark's listing.
     """
     listing = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(list(paths))
-    return listing.agg(F.count("*").alias("file_count"), F.coalesce(F.sum("length"), F.lit(0)).alias("size_bytes"))
+    return listing.select("path", "length")
+
+
+def disk_usage(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
+    """One row with ``file_count`` and ``size_bytes`` of the data files under ``paths``."""
+    return list_files(spark, paths).agg(F.count("*").alias("file_count"), total("length").alias("size_bytes"))
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """Entry points that read an input table as a stream, catch up with it, and return the stored result.
 
-Called again with the same ``output``, each resumes and takes in only the files that are new.
+Called again with the same ``output``, each resumes and takes in only the files that are new. Given
+``every``, such as ``"1 minute"``, it keeps looking for new files until it is stopped.
 """
 
 from datetime import date
@@ -24,63 +25,84 @@ from tablewarden.streaming.replica import Replica
 RECENT_LOANS_FROM = date(2026, 5, 1)
 
 
-def stream_customer_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_customer_load(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Upsert each arriving batch of staged customers once, and return the customer table."""
     store = open_store(spark, output, "customers")
     staged = stream_table(spark, data_dir, "customer_staging", files_per_batch=None)
-    jobs.follow_customer_batches(staged, store, read_table(spark, data_dir, "customer_master")).awaitTermination()
+    existing = read_table(spark, data_dir, "customer_master")
+    jobs.follow_customer_batches(staged, store, existing, every=every).awaitTermination()
     return CUSTOMERS.read(store.latest())
 
 
-def stream_library_replica(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_library_replica(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Keep a replica of the library current from its change feed, and return all its rows."""
     replica = Replica(open_store(spark, output, "replica"), KEYS)
-    replica.follow(read_library(spark, data_dir), stream_table(spark, data_dir, "library_changes")).awaitTermination()
+    changes = stream_table(spark, data_dir, "library_changes")
+    replica.follow(read_library(spark, data_dir), changes, every).awaitTermination()
     return as_one_listing(replica.read())
 
 
 def stream_loan_subscription(
-    spark: SparkSession, data_dir: str, *, output: str | None = None, since: date = RECENT_LOANS_FROM
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    every: str | None = None,
+    since: date = RECENT_LOANS_FROM,
 ) -> DataFrame:
     """Keep a copy of only the recent loans current from the change feed, and return it."""
     recent = {"loans": F.col("borrowed_on") >= day(since)}
     subscriber = Replica(open_store(spark, output, "subscriber"), {"loans": KEYS["loans"]}, recent)
     base = {"loans": read_table(spark, data_dir, "loans")}
-    subscriber.follow(base, stream_table(spark, data_dir, "library_changes")).awaitTermination()
+    subscriber.follow(base, stream_table(spark, data_dir, "library_changes"), every).awaitTermination()
     return subscriber.read()["loans"]
 
 
-def stream_failure_alerts(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_failure_alerts(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Store an alert as each failed backup run is reported, and return the alerts without their bodies."""
     path, runs = output or new_folder(spark, "alerts"), stream_table(spark, data_dir, "backup_runs")
-    jobs.follow_failures(runs, path).awaitTermination()
+    jobs.follow_failures(runs, path, every).awaitTermination()
     return spark.read.schema(failure_alerts(runs).schema).parquet(path).drop("body")
 
 
-def stream_backup_kpis(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_backup_kpis(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Update the fleet's backup figures per day and type as runs are reported, and return them."""
     store = open_store(spark, output, "backup-figures")
-    jobs.follow_daily_figures(stream_table(spark, data_dir, "backup_runs"), store).awaitTermination()
+    jobs.follow_daily_figures(stream_table(spark, data_dir, "backup_runs"), store, every).awaitTermination()
     return jobs.DAILY_FIGURES.read(store.latest()).drop("avg_success_ms")
 
 
-def stream_delete_audit(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_delete_audit(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Log each forbidden attempt to delete an invoice as it arrives, and return the security log."""
     store, lines = open_store(spark, output, "security"), invoice_lines(read_table(spark, data_dir, "retail_raw"))
-    jobs.follow_delete_attempts(stream_table(spark, data_dir, "statement_log"), lines, store).awaitTermination()
+    jobs.follow_delete_attempts(stream_table(spark, data_dir, "statement_log"), lines, store, every).awaitTermination()
     return store.read(SECURITY_LOG)
 
 
-def stream_statement_statistics(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_statement_statistics(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """Add arriving statements to the calls, time and rows of their shape, and return every shape."""
     store = open_store(spark, output, "statements")
-    jobs.follow_statements(stream_table(spark, data_dir, "statement_log"), store).awaitTermination()
+    jobs.follow_statements(stream_table(spark, data_dir, "statement_log"), store, every).awaitTermination()
     return jobs.STATEMENT_STATISTICS.read(store.latest())
 
 
-def stream_taxi_ingest(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
+def stream_taxi_ingest(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, every: str | None = None
+) -> DataFrame:
     """File arriving trips under their pickup month, and summarise the store by month and upload mode."""
     path, trips = output or new_folder(spark, "trips"), stream_table(spark, data_dir, "taxi_trips")
-    jobs.follow_trips(trips, path).awaitTermination()
+    jobs.follow_trips(trips, path, every).awaitTermination()
     stored = spark.read.schema(PICKUP.with_month(trips).schema).parquet(path)
     return trip_totals(stored, [PICKUP.month, "upload_mode"])

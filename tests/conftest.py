@@ -16,7 +16,6 @@ from tests.support import DATA_SETS, NO_BROADCAST, settings, write_tables
 SESSION_SETTINGS = {
     "spark.master": "local[*, 2]",
     "spark.sql.shuffle.partitions": "8",
-    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.driver.memory": "6g",
     "spark.driver.extraJavaOptions": "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m -XX:+UseParallelGC",
     "spark.log.level": "OFF",

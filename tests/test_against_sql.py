@@ -13,6 +13,7 @@ ENTRY_POINTS = entry_points(*QUERY_MODULES)
 # Each of these is checked against a brute-force version or held-out data in the tests of its subject.
 WITHOUT_SQL = {
     "customer_linked_groups",
+    "library_backup_compression",
     "retail_customer_load",
     "retail_invoice_load",
     "credential_hashing",

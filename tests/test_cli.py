@@ -34,7 +34,7 @@ def test_options_reach_the_job_and_the_result_can_be_saved(spark, run, odd_dir,
 
 def test_a_delivered_file_is_landed_loaded_and_compacted(run, tmp_path):
     # The customers are made up for the test.
-    lines = [",".join(SCHEMAS["customer_staging"].names), "1,1,007,ada vel,,,,,k,", "2,1,,No Id,,,,,,"]
+    lines = [",".join(SCHEMAS["customer_staging"].names[2:]), "007,ada vel,,,,,k,", ",No Id,,,,,,"]
     (tmp_path / "day1.csv").write_text("\r\n".join(lines) + "\r\n")
     staging, customers = tmp_path / "staging", tmp_path / "customers"
     assert "|1|2|" in run("land_customers", tmp_path / "day1.csv", staging)
@@ -57,6 +57,11 @@ def test_any_tables_can_be_backed_up_rehearsed_and_recovered(run, odd_dir, tmp_p
     assert "|log|books|" in run("recover_to", "2026-06-01", vault, log, tmp_path / "live")
 
 
+def test_a_table_whose_key_repeats_is_not_backed_up(run, odd_dir, tmp_path):
+    with pytest.raises(operations.BackupFailedError, match="trip_id:unique"):
+        run("back_up", "FULL", odd_dir, tmp_path, "--keys", "taxi_trips=trip_id")
+
+
 def test_an_invoice_is_found_only_by_those_who_may_see_it(run, odd_dir, tmp_path):
     run("retail_invoice_load", odd_dir, "--output", tmp_path / "shop")
     assert "\n|2|" in run("find_invoice", tmp_path / "shop", "app_user", "2", "--customer", 7)

@@ -1,5 +1,6 @@
 """Layouts and compaction change how much is read, never the rows."""
 
+from collections import Counter
 from datetime import datetime
 from itertools import pairwise
 from pathlib import Path
@@ -14,6 +15,7 @@ from tablewarden.plans.trips import layouts
 from tablewarden.plans.trips.queries import RANGE_END, RANGE_START, taxi_range_average
 from tablewarden.sources.tables import read_table
 from tablewarden.sources.vault import Vault
+from tests.odd_tables import TICK
 from tests.support import bag, data_files, listed, plan_of, stopped_at_publish
 
 
@@ -27,8 +29,11 @@ def test_a_layout_holds_exactly_the_input_even_after_a_second_run(trips, store,
     for _ in range(2):
         stored = layouts.store_trips(trips, store, [layout]).read(layout)
     assert bag(stored, *trips.columns) == bag(trips)
-    in_range = trips.where("pickup_datetime >= '2016-01-01' AND pickup_datetime < '2016-03-01'")
-    assert bag(layouts.read_trips(store, layout, RANGE_START, RANGE_END)) == bag(in_range)
+    february, rows = datetime(2016, 2, 1), trips.collect()
+    ranges = [(RANGE_START, RANGE_END), (datetime(2016, 1, 2), february), (february - TICK, february + TICK)]
+    for start, end in [*ranges, (february, february)]:
+        expected = Counter(row for row in rows if row.pickup_datetime and start <= row.pickup_datetime < end)
+        assert bag(layouts.read_trips(store, layout, start, end)) == expected
 
 
 def test_clustered_files_overlap_only_at_their_edges(trips, store):

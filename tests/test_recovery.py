@@ -18,6 +18,7 @@ from tablewarden.plans.library.database import (
     read_library,
 )
 from tablewarden.plans.library.extracts import extract_above_marks, script_added_rows
+from tablewarden.plans.library.queries import library_backup_compression
 from tablewarden.plans.library.recovery import (
     apply_script,
     recover_in_stages,
@@ -27,6 +28,7 @@ from tablewarden.plans.library.recovery import (
     verify_copies,
 )
 from tablewarden.plans.library.scheduled import BackupJob
+from tablewarden.sources.scripts import write_script
 from tablewarden.sources.tables import SCHEMAS
 from tablewarden.sources.vault import DIFF, FULL, MissingBackupError, Vault
 from tests.odd_tables import TICK
@@ -209,6 +211,19 @@ def test_a_script_adds_the_gap_that_a_mark_misses_but_no_update(vault, library,
     assert contents_of(extract) == {"students": [], "books": [], "loans": BASE["loans"]}
 
 
+def test_the_reported_saving_matches_a_written_backup_and_script(spark, data_dir, store, tmp_path):
+    write_script(read_library(spark, data_dir), KEYS, str(tmp_path / "script"))
+    report = listed(library_backup_compression(spark, data_dir, output=store.root))
+    assert [row[:2] for row in report] == [(name, len(input_rows(data_dir, name))) for name in sorted(KEYS)]
+    for name, _, backup_bytes, script_bytes, saved in report:
+        assert backup_bytes == sum(file.stat().st_size for file in data_files(*store.latest().paths(name)))
+        assert script_bytes == sum(file.stat().st_size for file in tmp_path.glob(f"script/*_{name}/part-*.txt"))
+        if script_bytes:
+            assert float(saved) == pytest.approx(100 - 100 * backup_bytes / script_bytes, abs=0.05)
+        else:
+            assert saved is None
+
+
 def test_a_load_rejects_the_loans_of_rejected_parents_and_replaces_its_tables(library, store):
     offered = library(BASE | {"students": [(1, "x" * 101, "Maps"), (2, "Kai", ""), (3, "Twin", ""), (3, "Twin", "")]})
     load_library(library(BASE), store)

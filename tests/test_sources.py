@@ -7,11 +7,10 @@ from urllib.parse import urlparse
 
 import pytest
 
-from tablewarden.operators.constraints import ConstraintError
 from tablewarden.runtime.scratch import SHARED_FOLDER_SETTING, shared_folder, temporary_table
 from tablewarden.runtime.session import run_together
 from tablewarden.sources import merged
-from tablewarden.sources.landing import FILE_FORMATS, STAGING, land_files, write_delivery
+from tablewarden.sources.landing import FILE_FORMATS, STAGING, land_files, land_unnumbered_files, write_delivery
 from tablewarden.sources.logs import append_numbered, append_unseen
 from tablewarden.sources.scripts import inserted_rows, read_statements, write_script
 from tablewarden.sources.tables import SCHEMAS
@@ -93,13 +92,33 @@ def test_landed_files_keep_every_value_and_land_only_once(spark, store, tmp_path
         assert listed(landed.read(STAGING)) == listed(staged)
 
 
+def test_unnumbered_files_land_in_order_as_the_next_batch(spark, store, tmp_path, as_if_large):
+    def deliver(contents):
+        for name, ids in contents.items():
+            (tmp_path / "inbox" / name).write_text("".join(f'{{"customer_id": "{id_}"}}\n' for id_ in ids))
+        with settings(spark, {"spark.sql.files.maxPartitionBytes": "200"}):
+            return land_unnumbered_files(store, str(tmp_path / "inbox"), "json", SCHEMAS["customer_staging"])
+
+    (tmp_path / "inbox").mkdir()
+    deliver({"c.json": range(41, 61), "b [first].json": range(1, 41)})
+    release = deliver({"a.json": range(61, 64)})
+    expected = [(number, 1 if number < 61 else 2, str(number)) for number in range(1, 64)]
+    assert listed(release.read(STAGING), "ingest_seq", "batch_no", "customer_id") == expected
+    assert deliver({}).number == release.number
+
+
+# The damaged deliveries are made up for the test.
 @pytest.mark.parametrize(
-    ("line", "error"), [('{"ingest_seq": 1, "batch_no":', Exception), ('{"customer_id": "7"}', ConstraintError)]
+    ("content", "error"),
+    [
+        ('{"ingest_seq": 1, "batch_no":', "MALFORMED_RECORD"),
+        ('{"customer_id": "7"}', "batch_no:not_null"),
+        ('{"ingest_seq": 1, "batch_no": 1}\n' * 2, "arrival:unique"),
+    ],
 )
-def test_a_broken_or_unnumbered_record_lands_nothing(store, tmp_path, line, error):
-    # The damaged records are made up for the test.
-    (tmp_path / "delivery.json").write_text(line + "\n")
-    with pytest.raises(error, match="MALFORMED_RECORD|not_null"):
+def test_a_broken_unnumbered_or_repeated_record_lands_nothing(store, tmp_path, content, error):
+    (tmp_path / "delivery.json").write_text(content)
+    with pytest.raises(Exception, match=error):
         land_files(store, str(tmp_path / "delivery.json"), "json", SCHEMAS["customer_staging"])
     assert store.latest().number == 0
 
