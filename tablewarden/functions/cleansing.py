@@ -75,7 +75,7 @@ def has_full_number(phone: Column) -> Column:
 def clean_phone(phone: Column, country_code: str, fallback: str | None) -> Column:
     """A national number, bare or after a ``0`` or the country code, in international form."""
     pattern = rf"\A(?:0|{country_code})?([0-9]{{{NATIONAL_DIGITS}}})\z"
-    national = F.nullif(F.regexp_extract(digits_only(phone), pattern, 1), F.lit(""))
+    national = F.get(F.regexp_extract_all(digits_only(phone), F.lit(pattern), 1), 0)
     return F.coalesce(F.concat(F.lit(f"+{country_code}"), national), F.lit(fallback))
 
 

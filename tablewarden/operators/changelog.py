@@ -11,6 +11,7 @@ step, and the base tables are only filtered by the changed keys.
 
 from collections.abc import Mapping, Sequence
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,6 +21,8 @@ from tablewarden.functions.times import moment
 from tablewarden.operators.merge import upsert
 from tablewarden.operators.ordering import with_next
 from tablewarden.operators.ranking import best_per_key
+from tablewarden.operators.skew import with_true_size
+from tablewarden.runtime.session import run_together
 
 DELETE = "DELETE"
 DROP = "DROP"
@@ -89,12 +92,16 @@ def state_as_of(
     """
     changes = committed_between(changes, base_time, target)
     drops = find_drops(changes, list(base))
-    state = {}
-    for name, rows in base.items():
-        net = net_changes(changes, name, rows.columns, keys[name], drops[name].last if name in drops else None)
+
+    def replay(name: str) -> DataFrame:
+        rows, last_drop = base[name], drops[name].last if name in drops else None
+        net = net_changes(changes, name, rows.columns, keys[name], last_drop)
         written = net.where(F.col("op") != DELETE).select(*rows.columns)
-        state[name] = written if name in drops else upsert(rows, written, [keys[name]], source_keys=net)
-    return state
+        if last_drop:
+            return written
+        return upsert(rows, written, [keys[name]], source_keys=with_true_size(net.select(keys[name])))
+
+    return dict(zip(base, run_together(changes.sparkSession, *[partial(replay, name) for name in base])))
 
 
 def row_versions(base: Mapping[str, DataFrame], changes: DataFrame, keys: Mapping[str, str]) -> dict[str, DataFrame]:
@@ -103,6 +110,8 @@ def row_versions(base: Mapping[str, DataFrame], changes: DataFrame, keys: Mappin
     A null bound is open. Versions that were replaced in the instant they were written are left out.
     """
     drops = find_drops(changes, list(base))
+    logged_columns = dict.fromkeys(column for rows in base.values() for column in rows.columns)
+    changes = changes.select("table_name", "op", *LOG_ORDER, *logged_columns)
     ended = _with_end_times(changes, {name: keys[name] for name in base}, drops)
     never = F.lit(None).cast("timestamp_ntz")
     versions = {}
@@ -138,5 +147,5 @@ def _with_end_times(changes: DataFrame, keys: Mapping[str, str], drops: Mapping[
     else:
         log = with_next(log, ["table_name"], LOG_ORDER, {"_next_drop": F.when(is_drop, committed)})
         next_drops = [F.col("_next_drop")]
-    log = with_next(log.dropna(subset="_row_key"), ["table_name", "_row_key"], LOG_ORDER, {"valid_to": committed})
+    log = with_next(log.dropna(subset="_row_key"), ["_row_key", "table_name"], LOG_ORDER, {"valid_to": committed})
     return log.withColumn("valid_to", F.least("valid_to", *next_drops)) if next_drops else log

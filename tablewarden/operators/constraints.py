@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.operators.merge import union_all
 from tablewarden.operators.ranking import duplicate_keys
-from tablewarden.operators.skew import HotKeys, balanced_join
+from tablewarden.operators.skew import HotKeys, balanced_join, with_true_size
 
 
 class ConstraintError(ValueError):
@@ -69,7 +69,8 @@ def foreign_key(column: str, parent: DataFrame, parent_key: str | None = None) -
 
 def offenders(rows: DataFrame, rule: TableRule) -> DataFrame:
     """The rows that break ``rule``."""
-    return balanced_join(rows.where(F.isnotnull(rule.column)), rule.bad_values(rows), [rule.column], "left_semi")
+    bad = with_true_size(rule.bad_values(rows))
+    return balanced_join(rows.where(F.isnotnull(rule.column)), bad, [rule.column], "left_semi")
 
 
 def find_orphans(child: DataFrame, column: str, parent: DataFrame, parent_key: str | None = None) -> DataFrame:
@@ -108,7 +109,7 @@ def with_broken_rules(rows: DataFrame, rules: Sequence[Rule], name: str) -> Data
     for position, rule in enumerate(rules):
         if isinstance(rule, TableRule):
             flag = f"_broken_{position}"
-            bad = rule.bad_values(rows).withColumn(flag, F.lit(True))
+            bad = with_true_size(rule.bad_values(rows).withColumn(flag, F.lit(True)))
             flagged = balanced_join(flagged, bad, [rule.column], "left", HotKeys(rows, [rule.column]))
             labels.append(F.when(F.col(flag), _label(rule)))
         else:

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.numbers import or_zero
-from tablewarden.operators.skew import HotKeys, balanced_join
+from tablewarden.operators.skew import HotKeys, balanced_join, with_true_size
 
 DELETED_BY = "deleted_by"
 DIRECT = "direct"
@@ -45,8 +45,8 @@ def cascade_delete(
             if relation.child != name:
                 continue
             cause = f"_cause_{len(causes)}"
-            gone = marked[relation.parent].dropna(subset=DELETED_BY)
-            gone = gone.select(F.col(relation.parent_key).alias(relation.column), F.lit(relation.name).alias(cause))
+            gone = marked[relation.parent].dropna(subset=DELETED_BY).select(relation.parent_key)
+            gone = with_true_size(gone.toDF(relation.column).withColumn(cause, F.lit(relation.name)))
             rows = balanced_join(rows, gone, [relation.column], "left", HotKeys(tables[name], [relation.column]))
             causes.append(F.col(cause))
         deleted_by = F.nullif(F.concat_ws(",", *causes), F.lit(""))

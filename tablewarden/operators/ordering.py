@@ -22,9 +22,8 @@ MIN_ROWS_PER_SLICE = 20_000
 
 def sort_into_slices(rows: DataFrame, order: Sequence[str | Column], slices: int | None = None) -> DataFrame:
     """Sort ``rows`` across partitions. A very common value spans neighbouring partitions."""
-    scattered = rows.withColumn("_scatter", row_scatter(rows))
     count = [] if slices is None else [slices]
-    return scattered.repartitionByRange(*count, *order, "_scatter").drop("_scatter").sortWithinPartitions(*order)
+    return rows.repartitionByRange(*count, *order, row_scatter(rows)).sortWithinPartitions(*order)
 
 
 def _fix_places(rows: DataFrame) -> DataFrame:
@@ -69,13 +68,16 @@ def with_next(
     group = F.struct(*keys)
     placed = _fix_places(sort_into_slices(rows, [*keys, *order])).withColumns(dict(values))
     later = Window.partitionBy("_slice", *keys).orderBy(F.desc("_index")).rowsBetween(Window.unboundedPreceding, -1)
-    within = placed.withColumns({name: F.last(name, ignorenulls=True).over(later) for name in values})
+    # Left to hashing, several slices of a hot group could end up in one task again.
+    slices = placed.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
+    within = slices.withColumns({name: F.last(name, ignorenulls=True).over(later) for name in values})
 
     def with_carry(name: str) -> Column:
         carry = F.col(f"_after_{name}")
         return F.coalesce(name, F.when(carry["group"] == group, carry["value"]))
 
-    carried = within.join(_first_values_after_each_slice(placed, group, list(values)), "_slice", "left")
+    one_row_per_slice = _first_values_after_each_slice(placed, group, list(values))
+    carried = within.join(F.broadcast(one_row_per_slice), "_slice", "left")
     return carried.select(*rows.columns, *[with_carry(name).alias(name) for name in values])
 
 

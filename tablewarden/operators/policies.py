@@ -15,8 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType
 
 from tablewarden.operators.merge import union_all
-from tablewarden.operators.skew import HotKeys, balanced_join, many_to_many_join
-from tablewarden.runtime.scratch import materialize
+from tablewarden.operators.skew import HotKeys, balanced_join, many_to_many_join, with_true_size
 
 EVERYTHING = "everything"
 
@@ -96,13 +95,13 @@ def answer_lookups(rows: DataFrame, requests: DataFrame, policy: RowPolicy, colu
     ``requests`` has ``request_id``, ``role``, ``tenant`` and ``value``. The result has ``request_id``,
     ``found`` and the columns of ``rows``: one row per match, or one of nulls if there is none. The
     tenant is part of the join key, so a request is never even paired with another tenant's rows.
-    ``rows`` are read once, to keep those with a value that anyone asks for.
+    ``rows`` are first cut down to those with a value that anyone asks for.
     """
     scope = policy.session_scope(F.col("role"), F.col("tenant"))
     probes = requests.select("request_id", F.col("value").alias(column), scope.alias("_scope"))
 
-    asked_for = materialize(probes.dropna(subset="_scope").select(column).distinct())
-    candidates = materialize(balanced_join(rows, asked_for, [column], "left_semi"))
+    asked_for = with_true_size(probes.dropna(subset="_scope").select(column).distinct())
+    candidates = with_true_size(balanced_join(rows, asked_for, [column], "left_semi"))
     visible = candidates.withColumn("_scope", F.explode(F.array(F.lit(EVERYTHING), policy.row_scope())))
 
     keys = [column, "_scope"]

@@ -13,6 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import AtomicType
 
+from tablewarden.runtime.scratch import materialize
+
 SAMPLE_FRACTION = 0.05
 MIN_SAMPLED_ROWS = 8
 MAX_HOT_KEYS = 1000
@@ -21,7 +23,9 @@ SLOW_ROWS_PER_TASK = 50_000
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    """Into how many partitions the session shuffles, before any are merged."""
+    initial = spark.conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
 def fits_broadcast(rows: DataFrame) -> bool:
@@ -30,6 +34,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= threshold
 
 
+def with_true_size(rows: DataFrame) -> DataFrame:
+    """``rows``, computed first unless Spark already knows them to be few.
+
+    Spark takes a filter or an aggregate to be about as large as its source, and would start to shuffle
+    a large table for a join with what turns out to be a handful of keys.
+    """
+    return rows if fits_broadcast(rows) else materialize(rows)
+
+
 def row_scatter(rows: DataFrame) -> Column:
     """A number that scatters the rows of one key, even exact copies from different input splits.
 

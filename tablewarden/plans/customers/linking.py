@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.cleansing import clean_phone, valid_email
 from tablewarden.operators.graph import connected_components
-from tablewarden.operators.skew import balanced_join
+from tablewarden.operators.skew import balanced_join, with_true_size
 from tablewarden.plans.customers.rules import DEFAULT_RULES, CleansingRules, valid_rows
 from tablewarden.runtime.scratch import materialize
 
@@ -16,14 +16,14 @@ def linked_groups(staged: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> D
     One row per id with the lowest id of its group and the group's size. Each id is linked only to
     the lowest id that shares its contact, so a contact with n holders makes n links, not n squared.
     """
-    address = valid_email(F.col("email"))
-    number = F.nullif(clean_phone(F.col("phone"), rules.country_code, None), F.lit(rules.unknown_phone))
+    address, number = valid_email(F.col("email")), clean_phone(F.col("phone"), rules.country_code, None)
     rows = materialize(valid_rows(staged).select("customer_id", address.alias("email"), number.alias("phone")))
 
-    contacts = rows.select("customer_id", F.explode(F.array("email", "phone")).alias("contact")).dropna()
+    contacts = rows.select("customer_id", F.explode(F.array("email", "phone")).alias("contact"))
+    contacts = contacts.where(F.col("contact") != rules.unknown_phone)
     spans = contacts.groupBy("contact").agg(F.min("customer_id").alias("lowest"), F.max("customer_id").alias("highest"))
-    shared = balanced_join(contacts, spans.where("lowest < highest").drop("highest"), ["contact"])
-    links = shared.where("customer_id != lowest").selectExpr("lowest AS a", "customer_id AS b").distinct()
+    holders = balanced_join(contacts, with_true_size(spans.where("lowest < highest").drop("highest")), ["contact"])
+    links = holders.where("customer_id != lowest").selectExpr("lowest AS a", "customer_id AS b").distinct()
 
     members = materialize(connected_components(links)).withColumnRenamed("node", "customer_id")
     groups = members.groupBy("component").agg(F.min("customer_id").alias("group_id"), F.count("*").alias("group_size"))

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.operators.skew import balanced_join
+from tablewarden.operators.skew import balanced_join, with_true_size
 from tablewarden.plans.retail.access import ADMIN_ROLE, invoice_statements
 from tablewarden.plans.retail.load import INVOICES
 from tablewarden.runtime.session import run_together
@@ -42,12 +42,13 @@ def invoice_numbers(rows: DataFrame) -> DataFrame:
 
 def targeted_invoices(invoices: DataFrame, requests: DataFrame) -> DataFrame:
     """The few of all ``invoice_numbers`` that ``requests`` name; a cheaper side for the joins that follow."""
-    return invoices.join(invoice_numbers(requests), "invoice_no", "left_semi")
+    return invoices.join(with_true_size(invoice_numbers(requests)), "invoice_no", "left_semi")
 
 
 def remaining_lines(lines: DataFrame, log: DataFrame) -> DataFrame:
     """The lines of the invoices that the administrator never deleted."""
-    return balanced_join(lines, invoice_numbers(delete_requests(log, permitted=True)), ["invoice_no"], "left_anti")
+    deleted = with_true_size(invoice_numbers(delete_requests(log, permitted=True)))
+    return balanced_join(lines, deleted, ["invoice_no"], "left_anti")
 
 
 def refused_attempts(lines: DataFrame, log: DataFrame) -> DataFrame:

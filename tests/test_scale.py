@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tablewarden.operators import graph
 from tablewarden.operators.ordering import number_rows, sort_into_slices, with_next
 from tablewarden.operators.ranking import flag_best, top_per_key
-from tablewarden.operators.skew import balanced_join, many_to_many_join, spread_for_cpu
-from tests.support import bag, frame, largest_share, listed, plan_of
+from tablewarden.operators.skew import balanced_join, many_to_many_join, spread_for_cpu, with_true_size
+from tests.support import bag, frame, largest_share, listed, plan_of, settings
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -39,6 +39,15 @@ def test_a_balanced_join_spreads_the_hot_key(skewed):
         balanced_join(skewed, sizes, ["key"], "full")
 
 
+def test_a_large_table_is_not_shuffled_for_a_few_keys_of_another(spark):
+    large = spark.range(0, 10**6, 1, 4)
+    few = large.where("id % 100000 = 7")
+    with settings(spark, {"spark.sql.autoBroadcastJoinThreshold": "1m"}):
+        assert "hashpartitioning" in plan_of(large.join(few, "id", "left_anti"))
+        remaining = balanced_join(large, with_true_size(few), ["id"], "left_anti")
+        assert "hashpartitioning" not in plan_of(remaining) and remaining.count() == 10**6 - 10
+
+
 def test_a_key_that_is_hot_on_both_sides_is_cut_into_a_grid(spark):
     left = spark.range(0, 1500, 1, 3).selectExpr("id AS a", "if(id % 3 = 0, 0, id) AS key")
     right = spark.range(0, 1200, 1, 3).selectExpr("id AS b", "if(id % 3 = 0, 0, id) AS key")
@@ -80,6 +89,11 @@ def test_with_next_equals_a_window_over_the_whole_group(skewed):
     assert bag(with_next(skewed, ["key"], ["id"], values)) == bag(expected)
 
 
+def test_with_next_keeps_each_slice_in_a_task_of_its_own(skewed):
+    paired = with_next(skewed, ["key"], ["id"], {"next_id": F.col("id")})
+    assert largest_share(paired.where("next_id > id")) < 0.2
+
+
 def test_slow_steps_are_spread_over_all_cores(spark):
     spread = spread_for_cpu(spark.range(0, 1000, 1, 1), "id")
     assert spread.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
