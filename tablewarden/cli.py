@@ -70,6 +70,7 @@ def _argument_settings(annotation: Any) -> dict | None:
 
 
 def build_parser() -> argparse.ArgumentParser:
+    """A parser whose result names the ``job`` and holds its arguments."""
     parser = argparse.ArgumentParser(prog="tablewarden", description="Run one job and show its result.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
     for name, job in entry_points(operations, *QUERY_MODULES).items():
@@ -90,6 +91,7 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def main(argv: Sequence[str] | None = None) -> None:
+    """Run one job and print the start of its result. A failure ends the process with an error."""
     arguments = vars(build_parser().parse_args(argv))
     job, shown, save_path = arguments.pop("job"), arguments.pop("show"), arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")

@@ -43,6 +43,7 @@ def clean_name(name: Column) -> Column:
 
 
 def is_valid_email(email: Column) -> Column:
+    """Whether the whole untrimmed value has the shape of an address. Null does not."""
     return matches_whole(email, EMAIL_PATTERN)
 
 

@@ -12,6 +12,7 @@ SIZE_LIMIT = 10240
 
 
 def or_zero(value: Column | str) -> Column:
+    """The value, or 0 where it is null."""
     return F.coalesce(value, F.lit(0))
 
 

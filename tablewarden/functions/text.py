@@ -29,6 +29,7 @@ def or_default(text: Column, default: str) -> Column:
 
 
 def strip_white_space(text: Column) -> Column:
+    """Remove outer ASCII white space; ``trim`` would remove only spaces."""
     return F.btrim(text, F.lit(ASCII_WHITE_SPACE))
 
 
@@ -38,10 +39,12 @@ def collapse_white_space(text: Column) -> Column:
 
 
 def digits_only(text: Column) -> Column:
+    """Keep 0 to 9, and so drop the digits of other scripts too."""
     return F.regexp_replace(text, "[^0-9]+", "")
 
 
 def fold_turkish(text: Column) -> Column:
+    """Replace each Turkish letter by its plain counterpart."""
     return F.translate(text, TURKISH_LETTERS, PLAIN_LETTERS)
 
 

@@ -37,14 +37,17 @@ Rule = RowRule | TableRule
 
 
 def not_null(column: str) -> RowRule:
+    """The value must be present."""
     return RowRule(column, "not_null", F.isnull(column))
 
 
 def max_length(column: str, limit: int) -> RowRule:
+    """The text may have at most ``limit`` code points."""
     return RowRule(column, "max_length", F.length(column) > limit)
 
 
 def allowed_values(column: str, values: Sequence[str]) -> RowRule:
+    """The text must be exactly one of ``values``."""
     return RowRule(column, "allowed_values", ~F.col(column).isin(*values))
 
 
@@ -54,6 +57,7 @@ def readable_by(column: str, parse: Callable[[Column], Column]) -> RowRule:
 
 
 def unique(column: str) -> TableRule:
+    """No two rows may share a value; all that do are at fault."""
     return TableRule(column, "unique", lambda rows: duplicate_keys(rows, [column]).select(column))
 
 

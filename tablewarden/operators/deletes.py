@@ -55,7 +55,7 @@ def cascade_delete(
 
 
 def restricted_delete(parent: DataFrame, child: DataFrame, key: str, condition: Column) -> DataFrame:
-    """Judge a delete that children block. ``parent`` gains ``blocking_rows`` and ``outcome``.
+    """Assess a delete that children block. ``parent`` gains ``blocking_rows`` and ``outcome``.
 
     The outcome is null for a row that does not meet the condition, else ``blocked`` or ``deleted``.
     """

@@ -24,6 +24,7 @@ class Fingerprint:
     max_id: int | None = None
 
     def matches(self, other: "Fingerprint") -> bool:
+        """Whether counts and checksums agree, and the digests if both have one."""
         digests_agree = None in (self.digest, other.digest) or self.digest == other.digest
         return (self.row_count, self.checksum) == (other.row_count, other.checksum) and digests_agree
 

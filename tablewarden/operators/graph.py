@@ -6,7 +6,7 @@ from itertools import count
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.numbers import total
@@ -20,6 +20,8 @@ FINAL_TASK_EDGES = 1_000_000
 
 # The table of jumps may grow to this multiple of the edges that it abbreviates.
 MAX_JUMP_GROWTH = 8
+
+# The results of more passes than this are rewritten as one table, which keeps the plan short.
 MAX_FOUND_PARTS = 16
 
 
@@ -50,7 +52,7 @@ def connected_components(edges: DataFrame, final_task_edges: int = FINAL_TASK_ED
 
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node):
+    def rank(node: str) -> Column:
         return F.xxhash64(F.lit(seed), node)
 
     first_end = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))

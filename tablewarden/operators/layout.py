@@ -44,6 +44,7 @@ class TimeLayout:
         return cluster_by(rows, [self.time], files).withColumn(self.day, F.col(self.time).cast("date"))
 
     def with_month(self, rows: DataFrame) -> DataFrame:
+        """``rows`` with their month as ``yyyy-MM``."""
         return rows.withColumn(self.month, month_text(F.col(self.time)))
 
     def monthly(self, rows: DataFrame) -> DataFrame:

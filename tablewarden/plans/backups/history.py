@@ -39,6 +39,7 @@ def succeeded() -> Column:
 
 
 def duration_ms() -> Column:
+    """A run's length in whole milliseconds; null if it never ended."""
     return units_between(F.col("started_at"), F.col("ended_at"), MILLISECOND)
 
 

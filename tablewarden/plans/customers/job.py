@@ -35,6 +35,7 @@ def latest_discards(discards: DataFrame, count: int = 3) -> DataFrame:
 
 
 def first_customers(customers: DataFrame, count: int = 5) -> DataFrame:
+    """The customers with the lowest ids, as a sample to look over."""
     return customers.orderBy("customer_id").limit(count)
 
 

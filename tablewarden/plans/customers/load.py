@@ -76,7 +76,7 @@ def open_customer_store(store: Store, existing: DataFrame | None = None) -> Rele
         return release
     draft = store.draft("start")
     draft.create(DISCARD_LOG, DISCARD_SCHEMA)
-    draft.create(CUSTOMERS.name, SCHEMAS["customer_master"])
+    draft.create(CUSTOMERS.settled_name, SCHEMAS["customer_master"])
     customer_count = 0 if existing is None else CUSTOMERS.replace(draft, existing.select(*FIELDS)).count()
     return draft.publish(consumed={}, batches=[], customer_count=customer_count, discard_count=0)
 
@@ -125,6 +125,7 @@ def email_owners(chosen: DataFrame, customers: DataFrame) -> DataFrame:
 
     Joining this back on both columns keeps the rows that share a placeholder address apart.
     """
+    # Spark would infer this filter for only one of the two joins, and then shuffle the claims twice.
     claims = chosen.where("email IS NOT NULL").groupBy("email").agg(F.min("customer_id").alias("claimant"))
     holders = customers.select("customer_id", "email").join(claims, "email").drop("claimant")
     return claims.join(holders, "email", "left").selectExpr("coalesce(customer_id, claimant) AS customer_id", "email")

@@ -76,6 +76,7 @@ DEFAULT_RULES = CleansingRules()
 
 
 def numeric_id() -> Column:
+    """The staged id as a number; null if it is none."""
     return parse_id(F.col("customer_id"))
 
 

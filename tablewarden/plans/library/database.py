@@ -32,10 +32,12 @@ DELETED_ROWS = "deleted_rows"
 
 
 def read_library(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """The base tables, before any logged change."""
     return {name: read_table(spark, data_dir, name) for name in KEYS}
 
 
 def read_changes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The log of changes since the base tables."""
     return read_table(spark, data_dir, "library_changes")
 
 
@@ -50,6 +52,7 @@ def as_one_listing(tables: Mapping[str, DataFrame]) -> DataFrame:
 
 
 def rejects_of(name: str) -> str:
+    """The name under which the rejected rows of a table are stored."""
     return f"{name}_rejected"
 
 

@@ -18,10 +18,12 @@ ROWS_PER_FILE = 5_000_000
 
 
 def statistics_of(name: str) -> str:
+    """The name under which the column statistics of a table are stored."""
     return f"{name}_statistics"
 
 
 def compaction_report_of(name: str) -> str:
+    """The name under which the report on the last compaction of a table is stored."""
     return f"{name}_compaction"
 
 

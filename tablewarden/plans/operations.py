@@ -26,8 +26,9 @@ from tablewarden.plans.maintenance import (
     storage_report,
     superseded_folders,
 )
-from tablewarden.plans.retail.access import INVOICE_POLICY
+from tablewarden.plans.retail.access import INVOICE_POLICY, read_customer_lines
 from tablewarden.plans.retail.load import INVOICES
+from tablewarden.plans.trips.layouts import read_trips
 from tablewarden.sources.landing import STAGING, land_files, land_unnumbered_files
 from tablewarden.sources.store import Store
 from tablewarden.sources.tables import SCHEMAS
@@ -122,6 +123,16 @@ def find_invoice(
     return lookup(visible, "invoice_no", invoice_no).select("invoice_no", "stock_code", "quantity")
 
 
+def find_customer_lines(spark: SparkSession, store: str, customer_id: int) -> DataFrame:
+    """Read one customer's invoice lines from a copy clustered by customer, skipping everyone else's."""
+    return read_customer_lines(Store(spark, store), customer_id)
+
+
+def find_trips(spark: SparkSession, store: str, layout: str, start: datetime, end: datetime) -> DataFrame:
+    """Read a time range of trips from a clustered or monthly copy, skipping the rest."""
+    return read_trips(Store(spark, store), layout, start, end)
+
+
 def compact(spark: SparkSession, store: str, table: str, *, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
     """Rewrite a stored table into few, evenly filled files and refresh its column statistics."""
     return compact_table(Store(spark, store), table, rows_per_file).read(compaction_report_of(table))

@@ -27,6 +27,7 @@ def delete_requests(log: DataFrame, permitted: bool) -> DataFrame:
 
 
 def as_security_entries(refused: DataFrame) -> DataFrame:
+    """Refused ``delete_requests`` in the form of the security log."""
     return refused.select(
         "statement_id",
         F.col("role_name").alias("principal"),
@@ -37,6 +38,7 @@ def as_security_entries(refused: DataFrame) -> DataFrame:
 
 
 def invoice_numbers(rows: DataFrame) -> DataFrame:
+    """Each invoice number once, however many lines or requests have it."""
     return rows.select("invoice_no").distinct()
 
 

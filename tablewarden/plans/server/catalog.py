@@ -12,6 +12,7 @@ PRIMARY_KEY_MARK = "pk"
 
 
 def objects_of_kind(objects: DataFrame, kind: str) -> DataFrame:
+    """The catalog entries of one kind: ``table``, ``index`` or ``view``."""
     return objects.where(F.col("object_kind") == kind)
 
 

@@ -69,7 +69,7 @@ def effective_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def access_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Judge every logged data access against the role's privileges."""
+    """Check every logged data access against the role's privileges."""
     return audit_access(_log(spark, data_dir), _objects(spark, data_dir))
 
 

@@ -19,6 +19,7 @@ LANDED_FILES = "landed_files"
 ARRIVAL_KEYS = ("batch_no", "ingest_seq")
 
 # The delivery conventions. In CSV an empty field is null and a quoted empty field is empty text.
+# Quoted line breaks keep Spark from splitting a CSV file, so large deliveries should come as many files.
 FILE_FORMATS = {
     "csv": {
         "header": True,

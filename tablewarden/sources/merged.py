@@ -1,8 +1,9 @@
 """Stored tables with one row per key that take in small batches without being rewritten each time.
 
-A batch is appended to ``<name>_recent``, and reads merge those rows over the settled ones. The two
+A batch is appended to ``<name>_recent``, and reads merge those rows over ``<name>_settled``. The two
 are rewritten as one only when the recent part has grown to a set share of the settled part, so the
-bytes written per batch stay in proportion to the batch rather than to the table.
+bytes written per batch stay in proportion to the batch rather than to the table. Neither part has
+the plain name, so that nobody takes one for the whole.
 """
 
 from collections.abc import Callable, Sequence
@@ -32,12 +33,17 @@ class MergedTable:
     combine: Callable[[DataFrame], DataFrame] | None = None
     recent_share: float = 0.25
 
+    @property
+    def settled_name(self) -> str:
+        return f"{self.name}_settled"
+
     @property
     def recent_name(self) -> str:
         return f"{self.name}_recent"
 
     def read(self, release: Release) -> DataFrame:
-        settled = release.read(self.name)
+        """The whole table, one row per key."""
+        settled = release.read(self.settled_name)
         if self.recent_name not in release:
             return settled
         recent = self._read_recent(release).drop(_MERGED_IN)
@@ -48,17 +54,18 @@ class MergedTable:
 
     def count_present(self, release: Release, rows: DataFrame) -> int:
         """How many of the unique keys of ``rows`` the table holds. Only keys are read, and nothing is merged."""
-        parts = [release.read(name).select(*self.keys) for name in (self.name, self.recent_name) if name in release]
-        return union_all(parts).join(rows.select(*self.keys), list(self.keys)).distinct().count()
+        stored = union_all(release.read(part) for part in (self.settled_name, self.recent_name) if part in release)
+        return stored.join(rows, list(self.keys)).select(*self.keys).distinct().count()
 
     def replace(self, draft: Draft, rows: DataFrame) -> DataFrame:
-        stored = draft.write(self.name, rows)
+        """Make ``rows`` the whole table, and return them as stored."""
+        stored = draft.write(self.settled_name, rows)
         draft.drop(self.recent_name)
         return stored
 
     def add(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """Take in this release's batch, which has one row per key, and return it as stored."""
-        if self.name not in draft or not draft.tables[self.name].folders:
+        if self.settled_name not in draft or not draft.tables[self.settled_name].folders:
             return self.replace(draft, rows)
         return draft.append(self.recent_name, rows.withColumn(_MERGED_IN, F.lit(draft.number))).drop(_MERGED_IN)
 
@@ -67,12 +74,13 @@ class MergedTable:
         recent = draft.tables.get(self.recent_name)
         if recent is None:
             return
-        if recent.size_bytes > self.recent_share * draft.tables[self.name].size_bytes:
+        if recent.size_bytes > self.recent_share * draft.tables[self.settled_name].size_bytes:
             self.replace(draft, self.read(draft))
         elif len(recent.folders) > MAX_RECENT_FOLDERS:
             draft.write(self.recent_name, self._read_recent(draft).withColumn(_MERGED_IN, F.lit(draft.number)))
 
     def merge(self, draft: Draft, rows: DataFrame) -> None:
+        """``add`` a batch and ``settle``."""
         self.add(draft, rows)
         self.settle(draft)
 

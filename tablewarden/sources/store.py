@@ -56,12 +56,15 @@ class Release:
         return name in self.tables
 
     def paths(self, name: str) -> list[str]:
+        """The Parquet folders that together hold a table, for tools outside this package."""
         return [f"{self.store.root}/{folder}" for folder in self._table(name).folders]
 
     def read(self, name: str) -> DataFrame:
+        """Scan one table under its saved schema."""
         return self._read(self._table(name))
 
     def read_all(self) -> dict[str, DataFrame]:
+        """Every table by name."""
         return {name: self.read(name) for name in self.tables}
 
     def register_views(self, prefix: str = "") -> None:
@@ -76,7 +79,7 @@ class Release:
 
     def _table(self, name: str) -> StoredTable:
         if name not in self:
-            raise LookupError(f"no table {name!r} in {self.store.root}")
+            raise LookupError(f"no table {name!r} in {self.store.root}, which holds {sorted(self.tables)}")
         return self.tables[name]
 
     def _read(self, table: StoredTable) -> DataFrame:
@@ -94,6 +97,7 @@ class Draft(Release):
         self.tables[name] = StoredTable(schema.jsonValue())
 
     def truncate(self, name: str) -> None:
+        """Empty a table but keep its schema."""
         self.tables[name] = StoredTable(self._table(name).schema)
 
     def drop(self, name: str) -> None:
@@ -150,9 +154,11 @@ class Store:
         self.root = str(root).rstrip("/")
 
     def child(self, name: str) -> "Store":
+        """A store with releases of its own, in a subfolder."""
         return Store(self.spark, f"{self.root}/{name}")
 
     def marker_path(self, number: int) -> str:
+        """The file whose existence publishes a release."""
         return f"{self.root}/_published/{number:08d}.json"
 
     def numbers(self) -> range:
@@ -166,6 +172,7 @@ class Store:
         return range(1, last + 1)
 
     def release(self, number: int) -> Release:
+        """The tables as an earlier, or the latest, run published them."""
         if number == 0:
             return Release(self)
         marker = json.loads(files.read_text(self.spark, self.marker_path(number)))
@@ -173,9 +180,11 @@ class Store:
         return Release(self, number, tables, marker["notes"], marker["folder"])
 
     def latest(self) -> Release:
+        """The current release. Read related tables from one release, so that they agree."""
         return self.release(len(self.numbers()))
 
     def read(self, name: str) -> DataFrame:
+        """Scan one table of the latest release."""
         return self.latest().read(name)
 
     def draft(self, label: str = "run", fresh: bool = False) -> Draft:

@@ -18,6 +18,7 @@ FILES_PER_BATCH = 10_000
 
 
 def schema_of(**types: T.DataType) -> T.StructType:
+    """A schema of nullable columns, in the order given."""
     return T.StructType([T.StructField(name, data_type) for name, data_type in types.items()])
 
 

@@ -26,6 +26,8 @@ def disk_usage(spark: SparkSession, paths: Sequence[str]) -> DataFrame:
 
 @dataclass(frozen=True)
 class QueryCost:
+    """The rows that one run of a query took from its files, and how long it lasted."""
+
     rows_read: int
     elapsed_ms: float
 

@@ -98,6 +98,7 @@ class Backup:
 
 
 def is_backup(release: Release) -> bool:
+    """Whether a release was published by a vault."""
     return "restores_to" in release.notes
 
 
@@ -111,6 +112,7 @@ class Vault:
         self.store = store
 
     def backup(self, number: int) -> Backup:
+        """A backup by its number, counted from 1 in the order taken."""
         return Backup(self.store.release(number))
 
     def backups(self, since: datetime | None = None) -> list[Backup]:

@@ -59,7 +59,7 @@ def follow_daily_figures(runs: DataFrame, store: Store, every: str | None = None
     """Keep the backup figures per day and type current. The state is one row for each of those."""
     history = run_history(runs).withColumn("run_day", F.col("backup_date").cast("date"))
     figures = key_figures(history, DAILY_FIGURES.keys)
-    store.declare(DAILY_FIGURES.name, figures.schema)
+    store.declare(DAILY_FIGURES.settled_name, figures.schema)
     return publish_each_batch(figures, store, DAILY_FIGURES.merge, every, output_mode="update")
 
 
@@ -68,7 +68,7 @@ def follow_statements(log: DataFrame, store: Store, every: str | None = None) ->
 
     There is no limit to the number of shapes, so the totals live in the table, not in stream state.
     """
-    store.declare(STATEMENT_STATISTICS.name, statement_statistics(log).schema)
+    store.declare(STATEMENT_STATISTICS.settled_name, statement_statistics(log).schema)
 
     def update(draft: Draft, statements: DataFrame) -> None:
         STATEMENT_STATISTICS.merge(draft, statement_statistics(statements))

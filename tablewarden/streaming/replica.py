@@ -66,7 +66,7 @@ class Replica:
             table = self._tables[name]
             if name in new:
                 table.replace(draft, table.read(draft).where(new[name].precedes_row()))
-            columns = draft.read(name).drop(*_VERSION_COLUMNS).columns
+            columns = draft.read(table.settled_name).drop(*_VERSION_COLUMNS).columns
             net = net_changes(changes, name, columns, self.keys[name], last_drops.get(name))
             table.merge(draft, self._outsiders_as_deletes(name, net))
 
@@ -74,9 +74,12 @@ class Replica:
         draft.notes["drops"] = {name: [time.isoformat(), seq] for name, (time, seq) in last_drops.items()}
 
     def _copy_base(self, base: Mapping[str, DataFrame]) -> None:
-        wanted = {name: base[name].where(self.row_filters.get(name, "true")) for name in self.keys}
+        wanted = {
+            table.settled_name: base[name].where(self.row_filters.get(name, "true")).selectExpr("*", *_BASE_VERSION)
+            for name, table in self._tables.items()
+        }
         draft = self.store.draft("base")
-        draft.write_all({name: rows.selectExpr("*", *_BASE_VERSION) for name, rows in wanted.items()})
+        draft.write_all(wanted)
         draft.publish(drops={})
 
     def _outsiders_as_deletes(self, name: str, net: DataFrame) -> DataFrame:

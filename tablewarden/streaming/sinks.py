@@ -39,7 +39,10 @@ def publish_each_batch(
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
         draft = store.draft(f"stream-{batch_id}")
-        if batch_id > draft.notes.get("micro_batch", -1):
+        published = draft.notes.get("micro_batch", -1)
+        if batch_id < published:
+            raise RuntimeError(f"{store.root} holds micro-batch {published}, but its {PROGRESS_FOLDER} is behind that")
+        if batch_id > published:
             update(draft, batch)
             draft.publish(micro_batch=batch_id)
         else:

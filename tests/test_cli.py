@@ -57,6 +57,14 @@ def test_any_tables_can_be_backed_up_rehearsed_and_recovered(run, odd_dir, tmp_p
     assert "|log|books|" in run("recover_to", "2026-06-01", vault, log, tmp_path / "live")
 
 
+def test_an_exported_script_adds_rows_to_a_restored_library(run, odd_dir, tmp_path):
+    run("library_full_backup", odd_dir, "--output", tmp_path / "vault")
+    run("library_differential_script", odd_dir, "--output", tmp_path / "script")
+    assert "|loans|300|" in run("restore_latest", tmp_path / "vault", tmp_path / "live")
+    counts = run("run_insert_script", tmp_path / "script", tmp_path / "live")
+    assert int(counts.split("|loans|")[1].split("|")[0]) > 300
+
+
 def test_a_table_whose_key_repeats_is_not_backed_up(run, odd_dir, tmp_path):
     with pytest.raises(operations.BackupFailedError, match="trip_id:unique"):
         run("back_up", "FULL", odd_dir, tmp_path, "--keys", "taxi_trips=trip_id")
@@ -66,3 +74,11 @@ def test_an_invoice_is_found_only_by_those_who_may_see_it(run, odd_dir, tmp_path
     run("retail_invoice_load", odd_dir, "--output", tmp_path / "shop")
     assert "\n|2|" in run("find_invoice", tmp_path / "shop", "app_user", "2", "--customer", 7)
     assert "\n|2|" not in run("find_invoice", tmp_path / "shop", "app_user", "2")
+
+
+def test_the_stored_layouts_answer_narrow_reads(run, odd_dir, tmp_path):
+    run("taxi_month_partitions", odd_dir, "--output", tmp_path / "trips")
+    found = run("find_trips", tmp_path / "trips", "monthly", "2016-01-09", "2016-01-10")
+    assert found.count("2016-") == found.count("|1|2016-01-0900:00:00|8|") == 1
+    run("invoice_customer_clustering", odd_dir, "--output", tmp_path / "shop")
+    assert run("find_customer_lines", tmp_path / "shop", 7, "--show", 3).count("|7|\n") == 3

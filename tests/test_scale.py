@@ -123,10 +123,9 @@ def test_components_equal_those_found_by_search(spark, final_task_edges):
     assert {frozenset(nodes) for _, nodes in found} == {frozenset(distances_from(a, both_ways)) for a, _ in edges}
 
 
-def assert_reaches_as_search_does(spark, starts, edges):
-    found = graph.reachable(
-        frame(spark, "id bigint", [(start,) for start in starts]), frame(spark, "source bigint, target bigint", edges)
-    )
+def assert_reaches_as_search_does(spark, starts, edges, **options):
+    start_nodes = frame(spark, "id bigint", [(start,) for start in starts])
+    found = graph.reachable(start_nodes, frame(spark, "source bigint, target bigint", edges), **options)
     expected = [(start, *reached) for start in starts for reached in distances_from(start, edges).items() if reached[1]]
     assert listed(found) == sorted(expected)
 
@@ -136,6 +135,11 @@ def test_reach_follows_a_long_cycle_with_shortcuts(spark):
     assert_reaches_as_search_does(spark, [0, 50, 999], edges)
 
 
+def test_reach_goes_hop_by_hop_when_the_jumps_may_not_grow(spark, monkeypatch):
+    monkeypatch.setattr(graph, "MAX_FOUND_PARTS", 2)
+    assert_reaches_as_search_does(spark, [0], [(0, 1), (1, 2), (2, 3), (3, 1)], max_growth=0)
+
+
 def test_reach_does_not_pair_up_the_two_sides_of_a_hub(spark, monkeypatch):
     sizes, materialize = [], graph.materialize
 

@@ -78,8 +78,10 @@ def test_small_batches_are_merged_without_rewriting_the_table(spark, store, monk
         expected |= dict.fromkeys(ids, batch)
         release = draft.publish()
         assert listed(totals.read(release)) == sorted(expected.items())
-        folders.append(release.paths("totals"))
+        folders.append(release.paths(totals.settled_name))
     assert folders[0] == folders[4] != folders[5]
+    with pytest.raises(LookupError, match="totals_settled"):
+        store.read("totals")
 
 
 @pytest.mark.parametrize("file_format", FILE_FORMATS)

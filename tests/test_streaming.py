@@ -3,6 +3,7 @@
 from pathlib import Path
 
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tablewarden.sources.tables import SCHEMAS, stream_table
 from tablewarden.streaming import jobs, queries, sql
@@ -59,6 +60,12 @@ def test_a_stream_that_dies_around_a_publish_counts_nothing_twice(spark, odd_dir
     assert_matches_sql(jobs.STATEMENT_STATISTICS.read(store.latest()), sql.STREAM_STATEMENT_STATISTICS, odd_dir)
 
 
+def test_a_stream_that_lost_its_progress_stops_rather_than_skip_new_rows(spark, odd_dir, store):
+    store.draft().publish(micro_batch=7)
+    with pytest.raises(StreamingQueryException, match="is behind"):
+        jobs.follow_statements(stream_table(spark, odd_dir, "statement_log"), store).awaitTermination()
+
+
 def test_a_running_stream_takes_in_files_as_they_arrive(spark, tmp_path):
     data_dir, output = write_tables(tmp_path / "data", {"taxi_trips": []}), str(tmp_path / "output")
     running = jobs.follow_trips(stream_table(spark, data_dir, "taxi_trips"), output, every="100 milliseconds")
