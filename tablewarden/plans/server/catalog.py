@@ -1,9 +1,10 @@
 """The server's tables, indexes and views: their size, their use and what depends on what."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import DecimalType
 
-from tablewarden.functions.numbers import or_zero, pretty_size
+from tablewarden.functions.numbers import or_zero, pretty_size, rounded_ratio
 from tablewarden.operators.graph import reachable
 from tablewarden.operators.skew import balanced_join
 
@@ -53,13 +54,18 @@ def index_scans(objects: DataFrame, log: DataFrame) -> DataFrame:
 
 def scan_profile(objects: DataFrame, log: DataFrame) -> DataFrame:
     """Per table that was read: the reads without and with an index, and the mean time of each kind."""
-    by_index, duration_ms = F.exists("indexes_used", F.isnotnull).eqNullSafe(True), F.col("duration_us") / 1000
+
+    def mean_ms(of_kind: Column) -> Column:
+        duration_us = F.when(of_kind, F.col("duration_us").cast("decimal(19,0)"))
+        return rounded_ratio(F.sum(duration_us), 1000 * F.count(duration_us), DecimalType(20, 3))
+
+    by_index = F.exists("indexes_used", F.isnotnull).eqNullSafe(True)
     reads = log.where(F.col("command_tag") == "SELECT").groupBy("object_name")
     profiles = reads.agg(
         F.count_if(~by_index).alias("sequential_reads"),
-        F.avg(F.when(~by_index, duration_ms)).alias("avg_sequential_ms"),
+        mean_ms(~by_index).alias("avg_sequential_ms"),
         F.count_if(by_index).alias("index_reads"),
-        F.avg(F.when(by_index, duration_ms)).alias("avg_index_ms"),
+        mean_ms(by_index).alias("avg_index_ms"),
     )
     of_tables = profiles.join(objects_of_kind(objects, "table"), "object_name", "left_semi")
     return of_tables.withColumnRenamed("object_name", "table_name")

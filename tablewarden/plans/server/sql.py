@@ -1,5 +1,6 @@
 """The results of the server entry points in DuckDB SQL, written for clarity and checked by the tests."""
 
+from tablewarden.plans.backups.sql import rounded
 from tablewarden.plans.server.injection import TECHNIQUES
 
 _PRIVILEGES = "['SELECT', 'INSERT', 'UPDATE', 'DELETE', 'TRUNCATE']"
@@ -39,10 +40,16 @@ WHERE object_kind = 'index'
 GROUP BY ALL
 """
 
-TABLE_SCAN_PROFILE = """
+
+def _mean_ms(condition: str) -> str:
+    mean = rounded(f"sum(duration_us) FILTER ({condition})", f"1000 * count(duration_us) FILTER ({condition})", 3)
+    return f"{mean}::DECIMAL(20, 3)"
+
+
+TABLE_SCAN_PROFILE = f"""
 SELECT object_name AS table_name,
-       count(*) FILTER (scans = 0) AS sequential_reads, avg(duration_us) FILTER (scans = 0) / 1000 AS avg_sequential_ms,
-       count(*) FILTER (scans > 0) AS index_reads, avg(duration_us) FILTER (scans > 0) / 1000 AS avg_index_ms
+       count(*) FILTER (scans = 0) AS sequential_reads, {_mean_ms("scans = 0")} AS avg_sequential_ms,
+       count(*) FILTER (scans > 0) AS index_reads, {_mean_ms("scans > 0")} AS avg_index_ms
 FROM (SELECT *, coalesce(list_count(indexes_used), 0) AS scans FROM statement_log) JOIN db_objects USING (object_name)
 WHERE command_tag = 'SELECT' AND object_kind = 'table'
 GROUP BY object_name
