@@ -95,7 +95,7 @@ def reachable(starts: DataFrame, edges: DataFrame, max_growth: int = MAX_JUMP_GR
     links = edges.where("source != target").selectExpr("source AS node", "target")
     jumps = materialize(links.distinct())
     jump_limit = max_growth * jumps.count()
-    found = [starts.toDF("start").selectExpr("start", "start AS node", "0 AS distance")]
+    found = [materialize(starts.toDF("start").selectExpr("start", "start AS node", "0 AS distance"))]
     depth, stride, may_double = 0, 1, True
     while True:
         if len(found) > MAX_FOUND_PARTS:

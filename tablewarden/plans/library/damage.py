@@ -5,12 +5,9 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.operators.compare import CHANGE_KIND, DELETED, INSERTED, UNCHANGED, UPDATED, compare_by_key
+from tablewarden.operators.changelog import DELETE, find_drops, net_changes
 from tablewarden.operators.merge import stack
 
-# What a rollback does to a row, by how the row changed after the recovery target.
-ROLLBACK_EFFECTS = {"rows_lost": INSERTED, "rows_revived": DELETED, "rows_reverted": UPDATED, "rows_same": UNCHANGED}
-
 
 def stranded_loans(current: Mapping[str, DataFrame], recovered: Mapping[str, DataFrame]) -> DataFrame:
     """Per book that loans still name but that is gone: its loans, borrowers, and whether recovery has it."""
@@ -26,10 +23,25 @@ def stranded_loans(current: Mapping[str, DataFrame], recovered: Mapping[str, Dat
     return missing.join(comes_back, "book_id", "left").fillna({"recoverable": False})
 
 
-def rollback_loss(
-    current: Mapping[str, DataFrame], recovered: Mapping[str, DataFrame], keys: Mapping[str, str]
-) -> DataFrame:
-    """Per table, the rows that going back to ``recovered`` would lose, revive, revert and leave alone."""
-    counts = [F.count_if(F.col(CHANGE_KIND) == kind).alias(effect) for effect, kind in ROLLBACK_EFFECTS.items()]
-    compared = {name: compare_by_key(current[name], recovered[name], [key]).agg(*counts) for name, key in keys.items()}
-    return stack(compared, "table_name")
+def rollback_loss(recovered: Mapping[str, DataFrame], later_changes: DataFrame, keys: Mapping[str, str]) -> DataFrame:
+    """Per table, the rows that undoing ``later_changes`` would lose, revive, revert and leave alone.
+
+    Only keys with such a change can differ, so the current tables are never built or read.
+    """
+    drops = find_drops(later_changes, list(keys))
+
+    def effects(name: str) -> DataFrame:
+        key, columns = keys[name], recovered[name].columns
+        net = net_changes(later_changes, name, columns, key, drops[name].last if name in drops else None)
+        changed = net.select(key, "op", F.when(F.col("op") != DELETE, F.struct(*columns)).alias("new"))
+        pairs = recovered[name].select(key, F.struct(*columns).alias("old")).join(changed, key, "full")
+        if name not in drops:
+            pairs = pairs.withColumn("new", F.expr("if(op IS NULL, old, new)"))
+        return pairs.selectExpr(
+            "count_if(old IS NULL AND new IS NOT NULL) AS rows_lost",
+            "count_if(old IS NOT NULL AND new IS NULL) AS rows_revived",
+            "count_if(old != new) AS rows_reverted",
+            "count_if(old = new) AS rows_same",
+        )
+
+    return stack({name: effects(name) for name in keys}, "table_name")

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tablewarden.operators.changelog import row_versions
+from tablewarden.operators.changelog import committed_between, row_versions
 from tablewarden.operators.statistics import row_counts
 from tablewarden.plans.library.damage import rollback_loss, stranded_loans
 from tablewarden.plans.library.database import (
@@ -133,7 +133,8 @@ def library_drop_damage(spark: SparkSession, data_dir: str, *, target: datetime
 
 def library_recovery_loss(spark: SparkSession, data_dir: str, *, target: datetime = RECOVERY_TARGET) -> DataFrame:
     """Count per table the rows that a rollback to ``target`` would lose, revive and revert."""
-    return rollback_loss(library_at(spark, data_dir, None), library_at(spark, data_dir, target), KEYS)
+    later_changes = committed_between(read_changes(spark, data_dir), after=target, until=None)
+    return rollback_loss(library_at(spark, data_dir, target), later_changes, KEYS)
 
 
 def library_row_counts(spark: SparkSession, data_dir: str, *, time: datetime | None = None) -> DataFrame:

@@ -81,7 +81,8 @@ def retail_invoice_load(spark: SparkSession, data_dir: str, *, output: str | Non
     The lines are checked against the customers stored at ``output``, else against those of the raw lines.
     """
     raw, store = _raw(spark, data_dir), open_store(spark, output, "shop")
-    return load_invoices(raw, store, None if CUSTOMERS in store.latest() else shop_customers(raw)).read(INVOICES)
+    customers = None if CUSTOMERS in store.latest() else shop_customers(raw)
+    return load_invoices(raw, store, customers).read(INVOICES)
 
 
 def retail_restricted_delete(

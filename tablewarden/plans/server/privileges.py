@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.numbers import or_zero
-from tablewarden.operators.skew import HotKeys, balanced_join
+from tablewarden.operators.skew import HotKeys, balanced_join, with_true_size
 
 # The table privileges; ALL stands for all of them.
 PRIVILEGES = ["SELECT", "INSERT", "UPDATE", "DELETE", "TRUNCATE"]
@@ -30,13 +30,13 @@ def audit_access(log: DataFrame, objects: DataFrame, superusers: Sequence[str] =
     """Mark every logged data access as ``allowed`` or not, with the ``reason``."""
     accesses = log.where(F.col("command_tag").isin(PRIVILEGES))
     accesses = accesses.select("statement_id", "role_name", "object_name", "command_tag")
+    kind = ["object_name", "role_name", "command_tag"]
     known = objects.select("object_name", F.lit(True).alias("known"))
-    granted = held_privileges(objects).withColumnRenamed("privilege_name", "command_tag")
-    granted = granted.withColumn("granted", F.lit(True))
+    granted = held_privileges(objects).toDF(*kind).withColumn("granted", F.lit(True))
 
     busy_objects = HotKeys(accesses, ["object_name"])
     judged = balanced_join(accesses, known, ["object_name"], "left", busy_objects)
-    judged = balanced_join(judged, granted, ["object_name", "role_name", "command_tag"], "left", busy_objects)
+    judged = balanced_join(judged, with_true_size(granted), kind, "left", busy_objects)
     is_superuser = F.col("role_name").isin(*superusers)
     allowed = is_superuser | F.isnotnull("granted")
     reason = (

@@ -1,5 +1,7 @@
 """Whole working days from the command line."""
 
+from pathlib import Path
+
 import pytest
 
 from tablewarden.cli import QUERY_MODULES, build_parser, entry_points, main
@@ -20,8 +22,9 @@ def run(capsys):
 
 
 def test_every_job_is_listed_with_its_purpose():
-    listing = build_parser().format_help()
-    assert all(name in listing for name in entry_points(operations, *QUERY_MODULES))
+    listing, catalogue = build_parser().format_help(), (Path(__file__).parents[1] / "docs" / "jobs.md").read_text()
+    for name in entry_points(operations, *QUERY_MODULES):
+        assert name in listing and f"`{name}`" in catalogue
 
 
 def test_options_reach_the_job_and_the_result_can_be_saved(spark, run, odd_dir, tmp_path):

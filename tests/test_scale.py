@@ -95,7 +95,7 @@ def test_with_next_keeps_each_slice_in_a_task_of_its_own(skewed):
 
 
 def test_slow_steps_are_spread_over_all_cores(spark):
-    spread = spread_for_cpu(spark.range(0, 1000, 1, 1), "id")
+    spread = spread_for_cpu(spark.range(0, 40_000, 1, 1), "id")
     assert spread.select(F.spark_partition_id()).distinct().count() == spark.sparkContext.defaultParallelism
 
 
