@@ -19,6 +19,7 @@ def stranded_loans(current: Mapping[str, DataFrame], recovered: Mapping[str, Dat
     )
     still_there = current["books"].select("book_id", F.lit(True).alias("present"))
     comes_back = recovered["books"].select("book_id", F.lit(True).alias("recoverable"), "title")
+    # An anti join would be moved below the aggregation, where one book's loans would meet in one task.
     missing = per_book.join(still_there, "book_id", "left").where("present IS NULL").drop("present")
     return missing.join(comes_back, "book_id", "left").fillna({"recoverable": False})
 

@@ -4,6 +4,7 @@ A restore writes beside the live tables, verifies what it wrote and only then pu
 anything is missing or damaged, the target stays as it was.
 """
 
+import logging
 from collections.abc import Mapping, Sequence
 from datetime import datetime
 from functools import partial
@@ -19,8 +20,10 @@ from tablewarden.operators.merge import absent_rows, stack
 from tablewarden.runtime.frames import small_frame
 from tablewarden.runtime.session import run_together
 from tablewarden.sources.scripts import inserted_rows, read_statements
-from tablewarden.sources.store import Release, Store
-from tablewarden.sources.vault import DIFF, Backup, MissingBackupError, Vault, write_fingerprinted
+from tablewarden.sources.store import Draft, Release, Store
+from tablewarden.sources.vault import DIFF, Backup, MissingBackupError, Vault, is_backup, write_fingerprinted
+
+logger = logging.getLogger(__name__)
 
 STAGE_SCHEMA = "stage string, table_name string, row_count bigint, digest decimal(38,0)"
 REHEARSAL_SCHEMA = (
@@ -48,7 +51,7 @@ def restore(vault: Vault, target: Store, tables: Sequence[str] | None = None, fu
     if full_only:
         differential = None
     restored = with_differential({name: full.read(name) for name in tables or full.keys}, differential)
-    draft = target.draft("restore", fresh=not tables)
+    draft = _begin(target, "restore", fresh=not tables)
     draft.write_all(restored)
     require_same(fingerprints({name: draft.read(name) for name in restored}), (differential or full).restores_to)
     return draft.publish(restored_from=(differential or full).path)
@@ -59,7 +62,7 @@ def apply_script(path: str, target: Store, keys: Mapping[str, str]) -> Release:
 
     Only the added rows are written; the tables' existing files stay as they are.
     """
-    draft = target.draft("script")
+    draft = _begin(target, "script", fresh=False)
 
     def apply(name: str, statements: DataFrame) -> None:
         stored = draft.read(name)
@@ -81,7 +84,7 @@ def recover_to_time(
     _require_time(target_time)
     if missing := sorted(set(keys) - set(base)):
         raise MissingBackupError(f"the base backup lacks {', '.join(missing)}")
-    draft = target.draft("recovery", fresh=True)
+    draft = _begin(target, "recovery")
     draft.write_all(state_as_of(base, changes, keys, target_time))
     return draft.publish(recovered_to=target_time.isoformat())
 
@@ -97,7 +100,7 @@ def recover_in_stages(vault: Vault, changes: DataFrame, target_time: datetime, t
     latest = differential or full
     restored = {name: full.read(name) for name in full.keys}
     updated = with_differential(restored, differential)
-    draft = target.draft("recovery", fresh=True)
+    draft = _begin(target, "recovery")
 
     def replay_log() -> dict[str, Fingerprint]:
         replayed = state_as_of(updated, changes, full.keys, target_time, base_time=latest.taken_at)
@@ -140,7 +143,8 @@ def verify_backups(vault: Vault, since: datetime | None = None) -> DataFrame:
         try:
             full = {name: vault.backup(backup.full_number).read(name)}
             found = fingerprints(with_differential(full, backup if backup.kind == DIFF else None))[name]
-        except (MissingBackupError, PySparkException, Py4JJavaError):
+        except (MissingBackupError, PySparkException, Py4JJavaError) as error:
+            logger.error("cannot restore %s from %s: %s", name, backup.path, error)
             outcome = {"verdict": "unreadable"}
         else:
             outcome = {"restored_rows": found.row_count, "verdict": "sound" if found.matches(expected) else "altered"}
@@ -151,6 +155,14 @@ def verify_backups(vault: Vault, since: datetime | None = None) -> DataFrame:
     return small_frame(vault.store.spark, run_together(vault.store.spark, *rehearsals), REHEARSAL_SCHEMA)
 
 
+def _begin(target: Store, label: str, fresh: bool = True) -> Draft:
+    """The next release of the live tables. Mistaking the vault for them would hide its backups."""
+    latest = target.latest()
+    if is_backup(latest):
+        raise ValueError(f"{target.root} is a vault; restore to another place")
+    return latest.successor(label, fresh)
+
+
 def _require_time(target_time: datetime | None) -> None:
     if target_time is None:
         raise ValueError("a recovery needs a target time")

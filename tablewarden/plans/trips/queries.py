@@ -45,9 +45,15 @@ def taxi_layout_comparison(
     return compare_layouts(_trips(spark, data_dir), open_store(spark, output, "trips"), start, end)
 
 
-def taxi_time_clustering(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Store the trips in pickup order, and summarise the stored copy per day."""
-    stored = store_trips(_trips(spark, data_dir), open_store(spark, output, "trips"), [CLUSTERED]).read(CLUSTERED)
+def taxi_time_clustering(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, files: int | None = None
+) -> DataFrame:
+    """Store the trips in pickup order, and summarise the stored copy per day.
+
+    Choose enough ``files`` for a usual range to span one per core; by default Spark picks the number.
+    """
+    store = open_store(spark, output, "trips")
+    stored = store_trips(_trips(spark, data_dir), store, [CLUSTERED], files).read(CLUSTERED)
     span = [F.min(PICKUP.time).alias("first_pickup"), F.max(PICKUP.time).alias("last_pickup")]
     return trip_totals(stored, [PICKUP.day], *span)
 

@@ -15,7 +15,7 @@ import logging
 import uuid
 from collections.abc import Mapping, Sequence
 from copy import deepcopy
-from dataclasses import asdict, dataclass, field, replace
+from dataclasses import asdict, dataclass, field
 from functools import partial
 from typing import Any
 
@@ -29,6 +29,9 @@ from tablewarden.runtime.session import run_together
 
 logger = logging.getLogger(__name__)
 
+# A log gains a folder with every append. At this many, the smaller half is rewritten as one.
+MAX_FOLDERS = 64
+
 
 @dataclass(frozen=True)
 class StoredTable:
@@ -38,6 +41,10 @@ class StoredTable:
     folders: Sequence[str] = ()
     size_bytes: int = 0
 
+    def plus(self, other: "StoredTable") -> "StoredTable":
+        """This table with the folders of ``other`` added."""
+        return StoredTable(self.schema, [*self.folders, *other.folders], self.size_bytes + other.size_bytes)
+
 
 @dataclass
 class Release:
@@ -120,12 +127,10 @@ class Draft(Release):
         expected = StructType.fromJson(earlier.schema).simpleString()
         if rows.schema.simpleString() != expected:
             raise ValueError(f"table {name!r} holds {expected}, not {rows.schema.simpleString()}")
+        if len(earlier.folders) >= MAX_FOLDERS:
+            earlier = self._fold_smaller_half(name, earlier)
         added = self._write_folder(name, rows, (), {})
-        self.tables[name] = replace(
-            earlier,
-            folders=[*earlier.folders, *added.folders],
-            size_bytes=earlier.size_bytes + added.size_bytes,
-        )
+        self.tables[name] = earlier.plus(added)
         return self._read(added)
 
     def publish(self, **notes) -> Release:
@@ -137,6 +142,14 @@ class Draft(Release):
         logger.info("published release %d of %s with %s", self.number, self.store.root, ", ".join(self.tables))
         return Release(self.store, self.number, dict(self.tables), dict(self.notes), self.folder)
 
+    def _fold_smaller_half(self, name: str, table: StoredTable) -> StoredTable:
+        spark, root = self.store.spark, self.store.root
+        sizes = {folder: files.folder_bytes(spark, f"{root}/{folder}") for folder in table.folders}
+        small = sorted(sizes, key=sizes.get)[: len(sizes) // 2]
+        large = [folder for folder in sizes if folder not in small]
+        folded = self._write_folder(name, self._read(StoredTable(table.schema, small)).hint("rebalance"), (), {})
+        return StoredTable(table.schema, large, sum(map(sizes.get, large))).plus(folded)
+
     def _write_folder(self, name: str, rows: DataFrame, partition_by: Sequence[str], options: Mapping) -> StoredTable:
         folder = f"{self.folder}/{name}"
         if files.exists(self.store.spark, f"{self.store.root}/{folder}"):

@@ -154,6 +154,11 @@ def test_a_backup_that_could_not_be_restored_is_refused(vault, library):
         vault.take_differential(tables | {"books": tables["books"].drop("author")}, NOON)
 
 
+def test_a_vault_is_never_the_target_of_a_restore(vault):
+    with pytest.raises(ValueError, match="is a vault"):
+        restore(vault, vault.store)
+
+
 def test_a_restore_replaces_everything_or_only_the_chosen_tables(spark, vault, library, store):
     differential = vault.take_differential(library(AT_NOON), NOON)
     assert vault.restore_chain()[0].release.folder in differential.path
@@ -176,6 +181,14 @@ def test_a_backup_that_lost_a_file_is_found_out_and_never_restored(vault, librar
     assert not data_files(store.child("live").root)
 
 
+def test_a_rehearsal_notices_a_file_that_rotted_without_changing_size(vault):
+    # The damage is made up for the test.
+    [file] = data_files(*vault.backups()[0].release.paths("loans"))
+    file.write_bytes(bytes(file.stat().st_size))
+    verdicts = listed(verify_backups(vault), "table_name", "verdict")
+    assert verdicts == [("books", "sound"), ("loans", "unreadable"), ("students", "sound")]
+
+
 def test_a_restore_that_differs_from_its_manifest_does_not_go_live(spark, vault, store):
     tampered = vault.store.draft()
     tampered.notes["restores_to"]["loans"]["checksum"] += 1

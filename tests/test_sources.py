@@ -1,6 +1,7 @@
 """Publishing, merged tables, landed files, scripts and scratch space."""
 
 from datetime import date
+from itertools import pairwise
 from pathlib import Path
 from types import SimpleNamespace
 from urllib.parse import urlparse
@@ -15,7 +16,7 @@ from tablewarden.sources.logs import append_numbered, append_unseen
 from tablewarden.sources.scripts import inserted_rows, read_statements, write_script
 from tablewarden.sources.tables import SCHEMAS
 from tests.odd_tables import TEXTS
-from tests.support import frame, listed, settings, table
+from tests.support import data_files, frame, listed, settings, table
 
 
 def test_tables_appear_together_and_earlier_releases_stay_readable(spark, store):
@@ -69,6 +70,17 @@ def test_logs_continue_their_numbering_and_skip_what_they_hold(spark, store):
     assert listed(store.read("once")) == listed(spark.range(5))
 
 
+def test_a_long_log_folds_its_small_folders_and_leaves_the_large_one(spark, store, monkeypatch):
+    monkeypatch.setattr("tablewarden.sources.store.MAX_FOLDERS", 4)
+    for start, end in pairwise([0, *range(5000, 5008)]):
+        draft = store.draft()
+        assert draft.append("log", spark.range(start, end, 1, 1)).count() == end - start
+        release = draft.publish()
+    assert listed(release.read("log")) == listed(spark.range(5007))
+    assert len(release.paths("log")) == 4 and store.release(1).paths("log")[0] in release.paths("log")
+    assert release.tables["log"].size_bytes == sum(file.stat().st_size for file in data_files(*release.paths("log")))
+
+
 def test_small_batches_are_merged_without_rewriting_the_table(spark, store, monkeypatch):
     monkeypatch.setattr(merged, "MAX_RECENT_FOLDERS", 2)
     totals, expected, folders = merged.MergedTable("totals", ["id"]), {}, []
