@@ -1,23 +1,17 @@
 """Following links of any length: connected groups, and everything reachable from given nodes."""
 
-from collections.abc import Iterator
+from collections.abc import Callable
 from functools import partial
-from itertools import count
 
-import numpy as np
-import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.numbers import total
 from tablewarden.operators.merge import union_all
 from tablewarden.operators.skew import HotKeys, balanced_join, many_to_many_join
-from tablewarden.runtime.scratch import materialize
+from tablewarden.runtime.scratch import Scratch, materialize
 from tablewarden.runtime.session import run_together
 
-# Once contraction has left at most this many edges, some 16 MB, one task finishes them.
-FINAL_TASK_EDGES = 1_000_000
-
 # The table of jumps may grow to this multiple of the edges that it abbreviates.
 MAX_JUMP_GROWTH = 8
 
@@ -25,36 +19,35 @@ MAX_JUMP_GROWTH = 8
 MAX_FOUND_PARTS = 16
 
 
-def connected_components(edges: DataFrame, final_task_edges: int = FINAL_TASK_EDGES) -> DataFrame:
+def connected_components(edges: DataFrame) -> DataFrame:
     """``(node, component)`` for every node of the undirected bigint edges ``(a, b)``.
 
     A component is labelled by one of its nodes. Each pass replaces every node by the neighbour, or
-    itself, that ranks first under a new hash, and merges the edges that then coincide. That shrinks
-    any graph by a constant factor on average, so even a long chain needs few passes (Bögeholz, Brand
-    and Todor, "In-database connected component analysis", 2020). No node's neighbours are gathered.
+    itself, that ranks first, and merges the edges that then coincide, until no edge is left. Nodes
+    rank by their value at first, which settles stars and cliques at once. After a pass that fails to
+    halve the edges they rank by a new hash. That shrinks any graph by a constant factor on average,
+    so even a long chain needs few passes (Bögeholz, Brand and Todor, "In-database connected component
+    analysis", 2020). No node's neighbours are gathered, and a finished pass frees its edges.
     """
-    edges = materialize(edges.select("a", "b"))
-    replacements = []
-    for seed in count():
-        replacements.append(materialize(_first_neighbours(edges, seed)))
-        edges = materialize(_contract(edges, replacements[-1]))
-        remaining = edges.count()
-        if remaining <= final_task_edges:
-            break
-    if remaining:
-        replacements.append(materialize(_finish_in_one_task(edges)))
-
-    labels = replacements.pop()
-    for earlier in reversed(replacements):
-        joined = balanced_join(earlier, labels.toDF("component", "merged_into"), ["component"], "left")
-        labels = joined.select("node", F.coalesce("merged_into", "component").alias("component"))
-    return labels
-
-
-def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
-    def rank(node: str) -> Column:
-        return F.xxhash64(F.lit(seed), node)
-
+    with Scratch(edges.sparkSession) as scratch:
+        edges = materialize(edges.select("a", "b"))
+        remaining, rank, replacements = edges.count(), F.col, []
+        while remaining:
+            replacements.append(materialize(_first_neighbours(edges, rank)))
+            contracted = materialize(_contract(edges, replacements[-1]))
+            scratch.free(edges)
+            edges, before, remaining = contracted, remaining, contracted.count()
+            if 2 * remaining > before:
+                rank = partial(F.xxhash64, F.lit(len(replacements)))
+
+        labels = replacements.pop() if replacements else edges.toDF("node", "component")
+        for earlier in reversed(replacements):
+            joined = balanced_join(earlier, labels.toDF("component", "merged_into"), ["component"], "left")
+            labels = joined.select("node", F.coalesce("merged_into", "component").alias("component"))
+        return scratch.keep(labels)
+
+
+def _first_neighbours(edges: DataFrame, rank: Callable[[str], Column]) -> DataFrame:
     first_end = F.when(rank("a") <= rank("b"), F.col("a")).otherwise(F.col("b"))
     offers = edges.select(F.explode(F.array("a", "b")).alias("node"), first_end.alias("offer"))
     return offers.groupBy("node").agg(F.min_by("offer", rank("offer")).alias("component"))
@@ -68,21 +61,6 @@ def _contract(edges: DataFrame, replacement: DataFrame) -> DataFrame:
     return moved.where("new_a != new_b").select(*ends).distinct()
 
 
-def _finish_in_one_task(edges: DataFrame) -> DataFrame:
-    def label(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        table = pa.Table.from_batches(list(batches))
-        nodes, ends = np.unique(np.stack([table["a"].to_numpy(), table["b"].to_numpy()]), return_inverse=True)
-        ends, root = ends.reshape(2, -1), np.arange(len(nodes))
-        while (ends[0] != ends[1]).any():
-            np.minimum.at(root, ends.max(axis=0), ends.min(axis=0))
-            while (root != root[root]).any():
-                root = root[root]
-            ends = root[ends]
-        yield pa.record_batch({"node": nodes, "component": nodes[root]})
-
-    return edges.coalesce(1).mapInArrow(label, "node bigint, component bigint")
-
-
 def reachable(starts: DataFrame, edges: DataFrame, max_growth: int = MAX_JUMP_GROWTH) -> DataFrame:
     """``(start, node, distance)`` for every other node that ``(source, target)`` edges lead to.
 

@@ -6,14 +6,14 @@ the others is a summary of one row per slice.
 
 import math
 from collections.abc import Mapping, Sequence
-from itertools import accumulate
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tablewarden.operators.skew import row_scatter, shuffle_partitions
+from tablewarden.functions.numbers import or_zero
+from tablewarden.operators.skew import row_scatter, shuffle_partitions, with_true_size
 from tablewarden.runtime.frames import small_frame
-from tablewarden.runtime.scratch import checkpoint
+from tablewarden.runtime.scratch import materialize
 
 # monotonically_increasing_id keeps the row's index within its partition in the low 33 bits.
 _ROW_INDEX_MASK = 2**33 - 1
@@ -27,9 +27,27 @@ def sort_into_slices(rows: DataFrame, order: Sequence[str | Column], slices: int
 
 
 def _fix_places(rows: DataFrame) -> DataFrame:
-    """Add each row's ``_slice`` and ``_index`` within it, checkpointed so that they never change."""
+    """Add each row's ``_slice`` and ``_index`` within it, written down so that they never change."""
     places = {"_slice": F.spark_partition_id(), "_index": F.monotonically_increasing_id().bitwiseAND(_ROW_INDEX_MASK)}
-    return checkpoint(rows.withColumns(places))
+    return materialize(rows.withColumns(places))
+
+
+def _own_tasks(placed: DataFrame) -> DataFrame:
+    """Each slice in a task of its own. Left to hashing, several slices of a hot group could meet again."""
+    return placed.repartitionById(shuffle_partitions(placed.sparkSession), "_slice")
+
+
+def _earlier(part: str, *keys: str) -> WindowSpec:
+    return Window.partitionBy(*keys).orderBy(part).rowsBetween(Window.unboundedPreceding, -1)
+
+
+def with_rows_before(rows: DataFrame, part: str, name: str) -> DataFrame:
+    """Add the number of rows in all lower values of ``part``, such as slices or files.
+
+    The counts form a table of one row per part, which is measured before it is joined.
+    """
+    offsets = rows.groupBy(part).count().select(part, or_zero(F.sum("count").over(_earlier(part))).alias(name))
+    return rows.join(with_true_size(offsets), part, "left")
 
 
 def number_rows(
@@ -48,10 +66,31 @@ def number_rows(
     if expected_rows:
         slices = min(math.ceil(expected_rows / MIN_ROWS_PER_SLICE), shuffle_partitions(rows.sparkSession))
     placed = _fix_places(sort_into_slices(rows, order, slices) if order else rows)
-    sizes = {} if order and slices == 1 else dict(placed.groupBy("_slice").count().collect())
-    starts = accumulate((sizes.get(number, 0) for number in range(max(sizes, default=0))), initial=first)
-    number = F.expr(f"array({', '.join(f'{start}L' for start in starts)})[_slice] + _index")
-    return placed.select(number.alias(name), "*").drop("_slice", "_index")
+    one_slice = bool(order) and slices == 1
+    placed = placed.withColumn("_before", F.lit(0)) if one_slice else with_rows_before(placed, "_slice", "_before")
+    return placed.select((F.col("_before") + F.col("_index") + first).alias(name), *rows.columns)
+
+
+def running_total(
+    rows: DataFrame, name: str, value: Column, order: Sequence[str | Column], keys: Sequence[str] = ()
+) -> DataFrame:
+    """Add the sum of ``value`` over the group's rows up to and including each one.
+
+    This is ``sum(value) OVER (PARTITION BY keys ORDER BY order ROWS UNBOUNDED PRECEDING)`` for groups
+    of any size. Null keys form a group, and a null value counts as 0.
+    """
+    group, value = F.struct(*keys), or_zero(value)
+    placed = _fix_places(sort_into_slices(rows, [*keys, *order]))
+    so_far = Window.partitionBy("_slice", *keys).orderBy("_index").rowsBetween(Window.unboundedPreceding, 0)
+    within = _own_tasks(placed).withColumn(name, F.sum(value).over(so_far))
+
+    # Only the first group of a slice can have rows in earlier slices.
+    sums = placed.groupBy("_slice", *keys).agg(F.sum(value).alias("_sum"))
+    carries = sums.select("_slice", group.alias("_group"), F.sum("_sum").over(_earlier("_slice", *keys)).alias("_carry"))
+    one_row_per_slice = carries.where("_carry IS NOT NULL")
+    carry = or_zero(F.when(F.col("_group") == group, F.col("_carry")))
+    carried = within.join(F.broadcast(one_row_per_slice), "_slice", "left")
+    return carried.select(*rows.columns, (F.col(name) + carry).alias(name))
 
 
 def with_next(
@@ -68,9 +107,7 @@ def with_next(
     group = F.struct(*keys)
     placed = _fix_places(sort_into_slices(rows, [*keys, *order])).withColumns(dict(values))
     later = Window.partitionBy("_slice", *keys).orderBy(F.desc("_index")).rowsBetween(Window.unboundedPreceding, -1)
-    # Left to hashing, several slices of a hot group could end up in one task again.
-    slices = placed.repartitionById(shuffle_partitions(rows.sparkSession), "_slice")
-    within = slices.withColumns({name: F.last(name, ignorenulls=True).over(later) for name in values})
+    within = _own_tasks(placed).withColumns({name: F.last(name, ignorenulls=True).over(later) for name in values})
 
     def with_carry(name: str) -> Column:
         carry = F.col(f"_after_{name}")

@@ -40,12 +40,17 @@ def read_text(spark: SparkSession, path: str) -> str:
 
 
 def create_text(spark: SparkSession, path: str, text: str) -> None:
+    """``create_file`` for UTF-8 text."""
+    create_file(spark, path, text.encode())
+
+
+def create_file(spark: SparkSession, path: str, content: bytes) -> None:
     """Create a small file that appears whole or not at all; an existing file is never replaced."""
     file_system, location = locate(spark, path)
     unfinished = location.suffix(f".{uuid.uuid4().hex}.unfinished")
     stream = file_system.create(unfinished, False)
     try:
-        stream.write(text.encode())
+        stream.write(content)
     finally:
         stream.close()
     if file_system.exists(location) or not file_system.rename(unfinished, location):

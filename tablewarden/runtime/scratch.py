@@ -3,8 +3,9 @@
 import re
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
+from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -35,31 +36,63 @@ def new_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
 
 
-def checkpoint(rows: DataFrame) -> DataFrame:
-    """Compute ``rows`` once and keep them, partition by partition, in the shared folder."""
-    shared_folder(rows.sparkSession)
-    return rows.checkpoint()
+class Scratch:
+    """A ``with`` block that removes, at its end, the tables that ``materialize`` wrote within it.
 
+    Blocks nest. Only folders that were named and made here are ever removed.
+    """
+
+    def __init__(self, spark: SparkSession):
+        self._spark = spark
+        self._tables: dict[str, DataFrame | None] = {}
+
+    def __enter__(self) -> "Scratch":
+        self._outer = _innermost.get()
+        self._entry = _innermost.set(self)
+        return self
+
+    def __exit__(self, *failure) -> None:
+        _innermost.reset(self._entry)
+        for own_folder in list(self._tables):
+            self._remove(own_folder)
+
+    def keep(self, rows: DataFrame) -> DataFrame:
+        """``materialize`` a result that outlives this block. It belongs to the enclosing one, if any."""
+        return (self._outer or Scratch(self._spark))._write(rows, (), {})
+
+    def free(self, table: DataFrame) -> None:
+        """Remove one of this block's tables before the block ends."""
+        for own_folder in [folder for folder, written in self._tables.items() if written is table]:
+            self._remove(own_folder)
+
+    def _write(self, rows: DataFrame, partition_by: Sequence[str], options: Mapping[str, str]) -> DataFrame:
+        own_folder = new_folder(self._spark, "scratch")
+        self._tables[own_folder] = None
+        rows.write.options(**SCRATCH_OPTIONS, **options).partitionBy(*partition_by).parquet(own_folder)
+        self._tables[own_folder] = rows.sparkSession.read.schema(rows.schema).parquet(own_folder)
+        return self._tables[own_folder]
+
+    def _remove(self, own_folder: str) -> None:
+        del self._tables[own_folder]
+        file_system, location = files.locate(self._spark, own_folder)
+        file_system.delete(location, True)
+
+
+_innermost: ContextVar[Scratch | None] = ContextVar("scratch", default=None)
 
-def materialize(rows: DataFrame) -> DataFrame:
+
+def materialize(rows: DataFrame, partition_by: Sequence[str] = (), **options: str) -> DataFrame:
     """Write ``rows`` as a table in the shared folder and read it back.
 
-    Unlike a checkpoint, the table supports column pruning and shows its true size to later joins.
+    Unlike a checkpoint, the table supports column pruning and shows its true size to later joins. It
+    lasts until the enclosing ``Scratch`` block ends. Outside any block it stays, since a lazy result
+    may still read it.
     """
-    return _write_and_read(rows, new_folder(rows.sparkSession, "scratch"), ())
+    return (_innermost.get() or Scratch(rows.sparkSession))._write(rows, partition_by, options)
 
 
 @contextmanager
 def temporary_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterator[DataFrame]:
-    """``materialize`` for the length of a ``with`` block, after which the folder made here is removed."""
-    own_folder = new_folder(rows.sparkSession, "scratch")
-    try:
-        yield _write_and_read(rows, own_folder, partition_by)
-    finally:
-        file_system, location = files.locate(rows.sparkSession, own_folder)
-        file_system.delete(location, True)
-
-
-def _write_and_read(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
-    rows.write.options(**SCRATCH_OPTIONS).partitionBy(*partition_by).parquet(path)
-    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+    """A ``Scratch`` block that begins by materializing ``rows``."""
+    with Scratch(rows.sparkSession):
+        yield materialize(rows, partition_by)

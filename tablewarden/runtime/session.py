@@ -1,7 +1,9 @@
 """Session settings that suit the jobs, and a way to run independent actions side by side."""
 
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from contextvars import copy_context
 from typing import Any
 
 from pyspark import SparkConf, inheritable_thread_target
@@ -17,20 +19,36 @@ TUNING = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
 }
 
+# For a job of several large steps: a step's shuffle files go when its table is written, not at some later time.
+FREE_SHUFFLE_FILES = {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
+
 MAX_CONCURRENT_ACTIONS = 8
 
 
-def build_session(name: str = "tablewarden", settings: Mapping[str, str] | None = None) -> SparkSession:
-    """Start a session with ``TUNING`` and ``settings``; master and sizing come from spark-submit."""
-    conf = SparkConf().setAll(list({**TUNING, **(settings or {})}.items()))
+def build_session(name: str = "tablewarden", overrides: Mapping[str, str] | None = None) -> SparkSession:
+    """Start a session with ``TUNING`` and ``overrides``; master and sizing come from spark-submit."""
+    conf = SparkConf().setAll(list({**TUNING, **(overrides or {})}.items()))
     return SparkSession.builder.config(conf=conf).appName(name).getOrCreate()
 
 
+@contextmanager
+def settings(spark: SparkSession, changes: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the length of a ``with`` block."""
+    before = {name: spark.conf.get(name) for name in changes}
+    for name, value in changes.items():
+        spark.conf.set(name, value)
+    try:
+        yield
+    finally:
+        for name, value in before.items():
+            spark.conf.set(name, value)
+
+
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list[Any]:
     """Run independent Spark actions at once, so that one's slow tail overlaps another's work.
 
     Returns their results in order. If one fails, its error is raised after all have ended.
     """
     with ThreadPoolExecutor(MAX_CONCURRENT_ACTIONS) as pool:
-        running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]
+        running = [pool.submit(copy_context().run, inheritable_thread_target(spark)(action)) for action in actions]
     return [action.result() for action in running]

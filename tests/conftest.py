@@ -5,11 +5,11 @@ import os
 import pytest
 
 from tablewarden.runtime.scratch import SHARED_FOLDER_SETTING
-from tablewarden.runtime.session import build_session
+from tablewarden.runtime.session import build_session, settings
 from tablewarden.sources.store import Store
 from tablewarden.sources.tables import SCHEMAS
 from tests.odd_tables import odd_tables
-from tests.support import DATA_SETS, NO_BROADCAST, settings, write_tables
+from tests.support import DATA_SETS, NO_BROADCAST, write_tables
 
 # A failed task is tried once more, as on a cluster.
 # The queries are many and tiny, so the JVM's optimising compiler would cost more time than it saves.

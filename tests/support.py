@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from tablewarden.runtime.frames import small_frame
+from tablewarden.runtime.scratch import shared_folder
 from tablewarden.sources.store import Draft
 from tablewarden.sources.tables import SCHEMAS
 
@@ -24,18 +25,6 @@ NO_BROADCAST = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
 DATA_SETS = {"sample": {}, "odd": {**NO_BROADCAST, "spark.sql.session.timeZone": "America/New_York"}, "empty": {}}
 
 
-@contextmanager
-def settings(spark, changes):
-    before = {name: spark.conf.get(name) for name in changes}
-    for name, value in changes.items():
-        spark.conf.set(name, value)
-    try:
-        yield
-    finally:
-        for name, value in before.items():
-            spark.conf.set(name, value)
-
-
 @contextmanager
 def stopped_at_publish(number=1, after=False):
     """Expect the job in the block to die just before, or just ``after``, its ``number``-th release."""
@@ -87,6 +76,11 @@ def data_files(*folders):
     return sorted(path for folder in folders for path in Path(folder).rglob("*.parquet"))
 
 
+def scratch_tables(spark):
+    """The intermediate tables that the shared folder holds just now."""
+    return set(Path(shared_folder(spark).removeprefix("file:")).glob("scratch-*"))
+
+
 def bag(rows, *columns):
     """The rows of a DataFrame, or some of their columns, as counted tuples."""
     return Counter(map(tuple, (rows.select(*columns) if columns else rows).collect()))

@@ -6,7 +6,8 @@ from importlib import import_module
 import pytest
 
 from tablewarden.cli import QUERY_MODULES, entry_points
-from tests.support import DATA_SETS, assert_matches_sql, plan_of, settings
+from tablewarden.runtime.session import settings
+from tests.support import DATA_SETS, assert_matches_sql, plan_of
 
 ENTRY_POINTS = entry_points(*QUERY_MODULES)
 

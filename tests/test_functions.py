@@ -12,8 +12,9 @@ from pyspark.sql.types import DateType, DecimalType, LongType, StringType
 from tablewarden.functions import cleansing, numbers, secrets, sql_text, text, times
 from tablewarden.functions.digests import row_checksum, row_digest
 from tablewarden.plans.customers.rules import DATE_FORMATS, GENDERS
+from tablewarden.runtime.session import settings
 from tests.odd_tables import SKIPPED_2016, TEXTS
-from tests.support import evaluate, frame, listed, plan_of, settings
+from tests.support import evaluate, frame, listed, plan_of
 
 
 def check(spark, rule, expected, data_type="string"):

@@ -11,8 +11,9 @@ from tablewarden.operators.ordering import number_rows
 from tablewarden.operators.skew import balanced_join
 from tablewarden.plans.customers.load import CUSTOMERS, load_customers
 from tablewarden.plans.customers.sql import CUSTOMER_INITIAL_LOAD
+from tablewarden.runtime.session import settings
 from tablewarden.sources.tables import read_table
-from tests.support import assert_matches_sql, bag, listed, settings
+from tests.support import assert_matches_sql, bag, listed
 
 pytestmark = pytest.mark.usefixtures("as_if_large", "small_batches")
 

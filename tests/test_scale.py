@@ -8,10 +8,11 @@ from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from tablewarden.operators import graph
-from tablewarden.operators.ordering import number_rows, sort_into_slices, with_next
+from tablewarden.operators.ordering import number_rows, running_total, sort_into_slices, with_next
 from tablewarden.operators.ranking import flag_best, top_per_key
 from tablewarden.operators.skew import balanced_join, many_to_many_join, spread_for_cpu, with_true_size
-from tests.support import bag, frame, largest_share, listed, plan_of, settings
+from tablewarden.runtime.session import settings
+from tests.support import bag, frame, largest_share, listed, plan_of
 
 pytestmark = pytest.mark.usefixtures("as_if_large")
 
@@ -80,6 +81,15 @@ def test_unordered_numbers_skip_empty_partitions(spark):
     assert listed(numbered, "n") == [(number,) for number in range(1, 12)]
 
 
+@pytest.mark.parametrize("keys", [[], ["key"]])
+def test_a_running_total_equals_a_window_over_the_whole_group(skewed, keys):
+    value = F.expr("nullif(id % 7, 3)")
+    summed = running_total(skewed, "so_far", value, [F.desc("id")], keys)
+    window = Window.partitionBy(*keys).orderBy(F.desc("id"))
+    assert bag(summed) == bag(skewed.withColumn("so_far", F.coalesce(F.sum(value).over(window), F.lit(0))))
+    assert largest_share(summed.where("so_far >= 0")) < 0.2
+
+
 def test_with_next_equals_a_window_over_the_whole_group(skewed):
     values = {"next_id": F.col("id"), "next_rare": F.expr("if(id % 13998 = 0, id, NULL)")}
     in_order = Window.partitionBy("key").orderBy("id")
@@ -112,13 +122,12 @@ def distances_from(start, edges):
     return distances
 
 
-@pytest.mark.parametrize("final_task_edges", [0, 1000])
-def test_components_equal_those_found_by_search(spark, final_task_edges):
+def test_components_equal_those_found_by_search(spark):
     draw = random.Random(1)
     edges = [(node, node + 1) for node in range(150)] + [(-1, node) for node in range(1000, 1300)]
     edges += [(draw.randrange(2000, 2300), draw.randrange(2000, 2300)) for _ in range(150)]
     both_ways = edges + [(b, a) for a, b in edges]
-    labels = graph.connected_components(frame(spark, "a bigint, b bigint", edges), final_task_edges)
+    labels = graph.connected_components(frame(spark, "a bigint, b bigint", edges))
     found = labels.groupBy("component").agg(F.collect_list("node")).collect()
     assert {frozenset(nodes) for _, nodes in found} == {frozenset(distances_from(a, both_ways)) for a, _ in edges}
 

@@ -10,13 +10,14 @@ import pytest
 
 from tablewarden.runtime.scratch import SHARED_FOLDER_SETTING, shared_folder, temporary_table
 from tablewarden.runtime.session import run_together
+from tablewarden.runtime.session import settings
 from tablewarden.sources import merged
 from tablewarden.sources.landing import FILE_FORMATS, STAGING, land_files, land_unnumbered_files, write_delivery
 from tablewarden.sources.logs import append_numbered, append_unseen
 from tablewarden.sources.scripts import inserted_rows, read_statements, write_script
 from tablewarden.sources.tables import SCHEMAS
 from tests.odd_tables import TEXTS
-from tests.support import data_files, frame, listed, settings, table
+from tests.support import data_files, frame, listed, table
 
 
 def test_tables_appear_together_and_earlier_releases_stay_readable(spark, store):
