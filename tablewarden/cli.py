@@ -22,6 +22,7 @@ from tablewarden.runtime.session import build_session
 from tablewarden.streaming import queries as streams
 
 QUERY_MODULES = (customers, library, retail, backups, trips, server, streams)
+JOB_MODULES = (operations, *QUERY_MODULES)
 PERIOD_UNITS = {"m": "minutes", "h": "hours", "d": "days"}
 
 
@@ -69,11 +70,11 @@ def _argument_settings(annotation: Any) -> dict | None:
     return {"type": CONVERTERS[annotation]} if annotation in CONVERTERS else None
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(modules: Sequence[ModuleType] = JOB_MODULES) -> argparse.ArgumentParser:
     """A parser whose result names the ``job`` and holds its arguments."""
     parser = argparse.ArgumentParser(prog="tablewarden", description="Run one job and show its result.")
     commands = parser.add_subparsers(required=True, metavar="JOB")
-    for name, job in entry_points(operations, *QUERY_MODULES).items():
+    for name, job in entry_points(*modules).items():
         description = inspect.getdoc(job).replace("``", "")
         command = commands.add_parser(name, help=description.partition("\n")[0], description=description)
         command.set_defaults(job=job)
@@ -90,9 +91,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(argv: Sequence[str] | None = None) -> None:
-    """Run one job and print the start of its result. A failure ends the process with an error."""
-    arguments = vars(build_parser().parse_args(argv))
+def main(argv: Sequence[str] | None = None, modules: Sequence[ModuleType] = JOB_MODULES) -> None:
+    """Run one job of ``modules`` and print the start of its result. A failure ends the process with an error."""
+    arguments = vars(build_parser(modules).parse_args(argv))
     job, shown, save_path = arguments.pop("job"), arguments.pop("show"), arguments.pop("save")
     logging.basicConfig(format="%(asctime)s %(levelname)s %(name)s: %(message)s")
     logging.getLogger("tablewarden").setLevel(logging.INFO)
