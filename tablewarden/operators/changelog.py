@@ -96,10 +96,10 @@ def state_as_of(
     def replay(name: str) -> DataFrame:
         rows, last_drop = base[name], drops[name].last if name in drops else None
         net = net_changes(changes, name, rows.columns, keys[name], last_drop)
-        written = net.where(F.col("op") != DELETE).select(*rows.columns)
         if last_drop:
-            return written
-        return upsert(rows, written, [keys[name]], source_keys=with_true_size(net.select(keys[name])))
+            return net.where(F.col("op") != DELETE).select(*rows.columns)
+        net = with_true_size(net.drop(*LOG_ORDER))
+        return upsert(rows, net.where(F.col("op") != DELETE).select(*rows.columns), [keys[name]], source_keys=net)
 
     return dict(zip(base, run_together(changes.sparkSession, *[partial(replay, name) for name in base])))
 

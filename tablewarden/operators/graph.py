@@ -71,24 +71,27 @@ def reachable(starts: DataFrame, edges: DataFrame, max_growth: int = MAX_JUMP_GR
     table stays small: the two sides of a hub are never paired up.
     """
     links = edges.where("source != target").selectExpr("source AS node", "target")
-    jumps = materialize(links.distinct())
-    jump_limit = max_growth * jumps.count()
-    found = [materialize(starts.toDF("start").selectExpr("start", "start AS node", "0 AS distance"))]
-    depth, stride, may_double = 0, 1, True
-    while True:
-        if len(found) > MAX_FOUND_PARTS:
-            found = [materialize(union_all(found))]
-        (new_pairs, exhausted), longer_jumps = run_together(
-            edges.sparkSession,
-            partial(_advance, union_all(found), jumps, depth, stride),
-            partial(_doubled, jumps, jump_limit) if may_double else lambda: None,
-        )
-        found.append(new_pairs)
-        if exhausted:
-            return union_all(found).where("distance > 0")
-        depth, may_double = depth + stride, longer_jumps is not None
-        if may_double:
-            jumps, stride = longer_jumps, 2 * stride
+    with Scratch(edges.sparkSession) as scratch:
+        jumps = materialize(links.distinct())
+        jump_limit = max_growth * jumps.count()
+        found = [materialize(starts.toDF("start").selectExpr("start", "start AS node", "0 AS distance"))]
+        depth, stride, may_double = 0, 1, True
+        while True:
+            if len(found) > MAX_FOUND_PARTS:
+                found, parts = [materialize(union_all(found))], found
+                scratch.free(*parts)
+            (new_pairs, exhausted), longer_jumps = run_together(
+                edges.sparkSession,
+                partial(_advance, union_all(found), jumps, depth, stride),
+                partial(_doubled, jumps, jump_limit) if may_double else lambda: None,
+            )
+            found.append(new_pairs)
+            if exhausted:
+                return scratch.keep(union_all(found).where("distance > 0"))
+            depth, may_double = depth + stride, longer_jumps is not None
+            if may_double:
+                scratch.free(jumps)
+                jumps, stride = longer_jumps, 2 * stride
 
 
 def _advance(known: DataFrame, jumps: DataFrame, depth: int, stride: int) -> tuple[DataFrame, bool]:

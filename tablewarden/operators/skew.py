@@ -21,6 +21,9 @@ MAX_HOT_KEYS = 1000
 TRACKED_KEYS = 8192
 SLOW_ROWS_PER_TASK = 50_000
 
+# About the square root of the most tasks that a scan is expected to have.
+MERGE_GROUPS = 1024
+
 
 def shuffle_partitions(spark: SparkSession) -> int:
     """Into how many partitions the session shuffles, before any are merged."""
@@ -52,10 +55,25 @@ def row_scatter(rows: DataFrame) -> Column:
     return F.xxhash64(F.spark_partition_id(), *plain_columns)
 
 
-def few_partitions(rows: DataFrame) -> DataFrame:
-    """At most a few partitions per core, so that one task can merge a sketch from each."""
-    spark = rows.sparkSession
-    return rows.coalesce(max(4 * spark.sparkContext.defaultParallelism, shuffle_partitions(spark)))
+def partial_sketches(rows: DataFrame, sketches: Sequence[Column], keys: Sequence[str] = ()) -> DataFrame:
+    """The first of two levels of merging: ``sketches`` per key and group of input partitions.
+
+    The scan keeps its own tasks, and no task has to merge a sketch from each of them.
+    """
+    grouped = rows.withColumn("_merge_group", F.spark_partition_id() % MERGE_GROUPS).groupBy(*keys, "_merge_group")
+    return grouped.agg(*sketches).drop("_merge_group")
+
+
+def frequent_values(rows: DataFrame, reported: int, tracked: int) -> DataFrame:
+    """One row, or none for none: ``_row_count``, and each column's most frequent values with estimated counts."""
+
+    def of_each(function: str, size: int) -> list[Column]:
+        return [F.call_function(f"approx_top_k_{function}", F.col(name), F.lit(size)).alias(name) for name in rows.columns]
+
+    parts = partial_sketches(rows, [F.count("*").alias("_row_count"), *of_each("accumulate", tracked)])
+    # Spark cannot combine no sketches at all, which a grouped aggregate never has to.
+    whole = parts.groupBy(F.lit(True)).agg(F.sum("_row_count").alias("_row_count"), *of_each("combine", tracked))
+    return whole.select("_row_count", *of_each("estimate", reported))
 
 
 def spread_for_cpu(rows: DataFrame, key: str, row_count: int | None = None) -> DataFrame:
@@ -83,15 +101,16 @@ class HotKeys:
     def slices(self) -> dict[int, int]:
         """Into how many slices to cut each hot key, by the key's hash."""
         sample = self._rows.select(self._key_hash().alias("key")).sample(fraction=SAMPLE_FRACTION, seed=0)
-        sketch = F.expr(f"approx_top_k(key, {MAX_HOT_KEYS}, {TRACKED_KEYS})")
-        sampled, frequent = few_partitions(sample).agg(F.count("*"), sketch).first()
+        sampled, frequent = frequent_values(sample, MAX_HOT_KEYS, TRACKED_KEYS).first() or (0, [])
         slice_rows = max(sampled / (4 * shuffle_partitions(self._rows.sparkSession)), MIN_SAMPLED_ROWS)
         return {key: math.ceil(count / slice_rows) for key, count in frequent if count > slice_rows}
 
     def salt(self, skewed: DataFrame, other: DataFrame, name: str) -> tuple[DataFrame, DataFrame]:
         """Give each hot row of ``skewed`` one slice number, and its matches in ``other`` all of them."""
         entries = ", ".join(f"{key}L, {count}" for key, count in self.slices.items())
-        count = F.try_element_at(F.expr(f"map({entries})"), self._key_hash())
+        # A map is searched entry by entry, so a hash set first spares the other rows that search.
+        is_hot = self._key_hash().isin(*self.slices)
+        count = F.when(is_hot, F.try_element_at(F.expr(f"map({entries})"), self._key_hash()))
         one_slice = F.coalesce(F.pmod(row_scatter(skewed), count).cast("int"), F.lit(0))
         all_slices = F.explode(F.sequence(F.lit(0), F.coalesce(count - 1, F.lit(0))))
         return skewed.withColumn(name, one_slice), other.withColumn(name, all_slices)

@@ -5,12 +5,12 @@ from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField, TimestampNTZType, TimestampType
+from pyspark.sql.types import ArrayType, StructField, TimestampNTZType, TimestampType
 
 from tablewarden.functions.numbers import total
 from tablewarden.functions.times import micros_text
 from tablewarden.operators.merge import stack
-from tablewarden.operators.skew import few_partitions
+from tablewarden.operators.skew import frequent_values, partial_sketches
 
 # 2**15 buckets estimate a distinct count with a standard error of about 0.6%.
 DISTINCT_SKETCH_BITS = 15
@@ -75,18 +75,21 @@ def column_statistics(rows: DataFrame) -> DataFrame:
 def estimate_distinct(rows: DataFrame, sketch_bits: int = DISTINCT_SKETCH_BITS) -> DataFrame:
     """Per column, from one scan and no shuffle of rows: exact rows and nulls, estimated distinct values."""
 
+    def sketch(name: str) -> Column:
+        return F.struct(F.count(name).alias("values"), F.hll_sketch_agg(name, sketch_bits).alias("sketch")).alias(name)
+
     def describe(name: str) -> Column:
         return F.struct(
             F.lit(name).alias("column_name"),
-            F.count("*").alias("row_count"),
-            (F.count("*") - F.count(name)).alias("null_count"),
-            F.hll_sketch_estimate(F.hll_sketch_agg(name, sketch_bits)).alias("distinct_estimate"),
+            total("_row_count").alias("row_count"),
+            total(F.col("_row_count") - F.col(name)["values"]).alias("null_count"),
+            F.hll_sketch_estimate(F.hll_union_agg(F.col(name)["sketch"])).alias("distinct_estimate"),
         )
 
     # Hashing first admits every type, and empty text, which the sketch would skip.
     hashes = rows.select(*[F.when(F.isnotnull(name), F.xxhash64(name)).alias(name) for name in rows.columns])
-    summary = few_partitions(hashes).agg(F.array(*map(describe, rows.columns)).alias("columns"))
-    return summary.select(F.inline("columns"))
+    parts = partial_sketches(hashes, [F.count("*").alias("_row_count"), *map(sketch, rows.columns)])
+    return parts.agg(F.array(*map(describe, rows.columns)).alias("columns")).select(F.inline("columns"))
 
 
 def estimate_common_values(rows: DataFrame, columns: Sequence[str], share: float) -> DataFrame:
@@ -97,25 +100,24 @@ def estimate_common_values(rows: DataFrame, columns: Sequence[str], share: float
     """
     reported, tracked = math.ceil(2 / share) + 1, math.ceil(16 / share)
 
-    def sketch(name: str) -> Column:
-        frequent = F.call_function("approx_top_k", F.col(name), F.lit(reported), F.lit(tracked))
-        entries = frequent.cast("array<struct<common_value: string, estimated_rows: bigint>>")
+    def listing(name: str) -> Column:
+        entries = F.col(name).cast("array<struct<common_value: string, estimated_rows: bigint>>")
         return F.struct(F.lit(name).alias("column_name"), entries.alias("entries"))
 
-    summary = few_partitions(rows).agg(F.array(*map(sketch, columns)).alias("columns"), F.count("*").alias("row_count"))
-    values = summary.select(F.inline("columns"), "row_count").select("column_name", F.inline("entries"), "row_count")
+    summary = frequent_values(rows.select(*columns), reported, tracked)
+    listings = summary.select(F.inline(F.array(*map(listing, columns))), F.col("_row_count").alias("row_count"))
+    values = listings.select("column_name", F.inline("entries"), "row_count")
     return values.where(F.isnotnull("common_value") & (F.col("estimated_rows") >= 0.75 * share * F.col("row_count")))
 
 
-def estimate_histogram(rows: DataFrame, column: str, buckets: int, accuracy: int = 10_000) -> DataFrame:
-    """The ``buckets + 1`` bounds that split a column's values into equally filled buckets.
+def estimate_histogram(rows: DataFrame, column: str, buckets: int, accuracy: int = 2_000) -> DataFrame:
+    """The ``buckets + 1`` bounds that split an integer column's values into equally filled buckets.
 
-    The outer bounds are exact. The others are within ``1 / accuracy`` of their rank.
+    The outer bounds are exact. The others are within about ``1 / accuracy`` of their rank.
     """
-    inner = F.percentile_approx(column, [number / buckets for number in range(1, buckets + 1)], accuracy)
-    bounds = F.concat(F.array(F.min(column)), F.slice(inner, 1, buckets - 1), F.array(F.max(column)))
-    summary = few_partitions(rows).agg(bounds.alias("bounds"), F.count(column).alias("value_count"))
-    return summary.select(F.posexplode("bounds").alias("bound_no", "bound"), "value_count")
+    summary = _quantiles(rows, [], column, [number / buckets for number in range(1, buckets + 1)], accuracy)
+    bounds = F.concat(F.array("min_value"), F.slice("quantiles", 1, buckets - 1), F.array("max_value"))
+    return summary.where("value_count > 0").select(F.posexplode(bounds).alias("bound_no", "bound"), "value_count")
 
 
 def estimate_percentiles(
@@ -123,10 +125,23 @@ def estimate_percentiles(
     keys: Sequence[str],
     column: str,
     percentiles: Mapping[str, float],
-    accuracy: int = 2_000,
+    accuracy: int = 600,
 ) -> DataFrame:
-    """Per key with values: exact ``value_count`` and ``max_value``, and the named percentiles."""
-    estimates = F.percentile_approx(column, list(percentiles.values()), accuracy)
-    named = [estimates[position].alias(name) for position, name in enumerate(percentiles)]
-    groups = few_partitions(rows.where(F.isnotnull(column))).groupBy(*keys)
-    return groups.agg(F.count("*").alias("value_count"), *named, F.max(column).alias("max_value"))
+    """Per key with values of an integer column: exact ``value_count`` and ``max_value``, and the named percentiles."""
+    named = [F.col("quantiles")[position].alias(name) for position, name in enumerate(percentiles)]
+    summary = _quantiles(rows, keys, column, list(percentiles.values()), accuracy)
+    return summary.select(*keys, "value_count", *named, "max_value")
+
+
+def _quantiles(rows: DataFrame, keys: Sequence[str], column: str, ranks: Sequence[float], accuracy: int) -> DataFrame:
+    # A KLL sketch of size k is within about 3 / k of a rank 99 times in 100.
+    sketch = F.kll_sketch_agg_bigint(column, 3 * accuracy).alias("sketch")
+    exact = [F.count("*").alias("values"), F.min(column).alias("lowest"), F.max(column).alias("highest")]
+    parts = partial_sketches(rows.where(F.isnotnull(column)), [sketch, *exact], keys)
+    quantiles = F.kll_sketch_get_quantile_bigint(F.kll_merge_agg_bigint("sketch"), F.lit(list(map(float, ranks))))
+    return parts.groupBy(*keys).agg(
+        total("values").alias("value_count"),
+        F.min("lowest").alias("min_value"),
+        F.max("highest").alias("max_value"),
+        F.when(F.count("*") > 0, quantiles).cast(ArrayType(rows.schema[column].dataType)).alias("quantiles"),
+    )

@@ -12,6 +12,7 @@ from tablewarden.functions.times import seconds_text
 from tablewarden.operators.ranking import top_per_key
 from tablewarden.plans.backups.history import FAILED, SUCCESS
 from tablewarden.plans.backups.retention import purge_log
+from tablewarden.runtime.scratch import materialize, temporary_table
 from tablewarden.runtime.session import run_together
 from tablewarden.sources.store import Release, Store
 
@@ -99,17 +100,18 @@ def latest_purges(purges: DataFrame, count: int = 5) -> DataFrame:
 
 
 def write_compliance_report(history: DataFrame, store: Store) -> Release:
-    """Publish all four sections of the report together, from the same history."""
+    """Publish all four sections of the report together. The history and its purge log are each derived once."""
     sections = {
+        "latest_purges": lambda rows: latest_purges(materialize(purge_log(rows))),
         KEY_FIGURES: fleet_figures,
         "audit_trail": audit_trail,
-        "latest_purges": lambda rows: latest_purges(purge_log(rows)),
         "latest_failures": latest_failures,
     }
     draft = store.draft("report")
 
-    def write(name: str) -> None:
-        draft.write(name, sections[name](history))
+    def write(name: str, rows: DataFrame) -> None:
+        draft.write(name, sections[name](rows))
 
-    run_together(store.spark, *[partial(write, name) for name in sections])
+    with temporary_table(history) as derived:
+        run_together(store.spark, *[partial(write, name, derived) for name in sections])
     return draft.publish()

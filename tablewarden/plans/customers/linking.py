@@ -7,7 +7,7 @@ from tablewarden.functions.cleansing import clean_phone, valid_email
 from tablewarden.operators.graph import connected_components
 from tablewarden.operators.skew import balanced_join, with_true_size
 from tablewarden.plans.customers.rules import DEFAULT_RULES, CleansingRules, valid_rows
-from tablewarden.runtime.scratch import materialize
+from tablewarden.runtime.scratch import Scratch, materialize
 
 
 def linked_groups(staged: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> DataFrame:
@@ -16,6 +16,11 @@ def linked_groups(staged: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> D
     One row per id with the lowest id of its group and the group's size. Each id is linked only to
     the lowest id that shares its contact, so a contact with n holders makes n links, not n squared.
     """
+    with Scratch(staged.sparkSession) as scratch:
+        return scratch.keep(_link(staged, rules))
+
+
+def _link(staged: DataFrame, rules: CleansingRules) -> DataFrame:
     address, number = valid_email(F.col("email")), clean_phone(F.col("phone"), rules.country_code, None)
     rows = materialize(valid_rows(staged).select("customer_id", address.alias("email"), number.alias("phone")))
 

@@ -18,6 +18,7 @@ from tablewarden.operators.compare import apply_differential, verify_copy
 from tablewarden.operators.fingerprints import Fingerprint, fingerprints, require_same
 from tablewarden.operators.merge import absent_rows, stack
 from tablewarden.runtime.frames import small_frame
+from tablewarden.runtime.scratch import Scratch
 from tablewarden.runtime.session import run_together
 from tablewarden.sources.scripts import inserted_rows, read_statements
 from tablewarden.sources.store import Draft, Release, Store
@@ -85,7 +86,8 @@ def recover_to_time(
     if missing := sorted(set(keys) - set(base)):
         raise MissingBackupError(f"the base backup lacks {', '.join(missing)}")
     draft = _begin(target, "recovery")
-    draft.write_all(state_as_of(base, changes, keys, target_time))
+    with Scratch(target.spark):
+        draft.write_all(state_as_of(base, changes, keys, target_time))
     return draft.publish(recovered_to=target_time.isoformat())
 
 
@@ -108,7 +110,8 @@ def recover_in_stages(vault: Vault, changes: DataFrame, target_time: datetime, t
 
     measure = partial(fingerprints, portable=True)
     stages = {"full": partial(measure, restored), "differential": partial(measure, updated), "log": replay_log}
-    after = dict(zip(stages, run_together(target.spark, *stages.values())))
+    with Scratch(target.spark):
+        after = dict(zip(stages, run_together(target.spark, *stages.values())))
     require_same(after["full"], full.restores_to)
     require_same(after["differential"], latest.restores_to)
     require_same(fingerprints(draft.read_all()), after["log"])

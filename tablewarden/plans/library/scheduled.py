@@ -9,7 +9,8 @@ from datetime import datetime, timedelta
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.plans.backups.history import ALERTS, HISTORY, failure_alerts, run_history
+from tablewarden.functions.times import moment
+from tablewarden.plans.backups.history import ALERTS, HISTORY, SUCCESS, failure_alerts, run_history
 from tablewarden.plans.backups.retention import RETENTION_LOG, RETENTION_PERIOD, expired_by_run
 from tablewarden.runtime.frames import small_frame
 from tablewarden.sources.logs import append_unseen
@@ -41,13 +42,15 @@ class BackupJob:
         if backup_type not in (FULL, DIFF):
             raise ValueError(f"backup type must be {FULL} or {DIFF}, not {backup_type!r}")
         draft = self.audit.draft()
-        outcomes, run_key = draft.notes.get("outcomes", {}), f"{backup_type} {now.isoformat()}"
-        if run_key not in outcomes:
-            result = self._attempt(backup_type, read_tables, now)
-            self._record(draft, {**result, "run_id": len(outcomes) + 1})
-            outcomes[run_key] = result["exit_code"] == 0
-            draft.publish(outcomes=outcomes)
-        return outcomes[run_key]
+        latest = datetime.fromisoformat(draft.notes.get("latest_run", datetime.min.isoformat()))
+        if now <= latest:
+            same_run = (F.col("backup_type") == backup_type) & (F.col("backup_date") == moment(now))
+            if recorded := draft.read(HISTORY).where(same_run).first():
+                return recorded.status == SUCCESS
+        result, run_id = self._attempt(backup_type, read_tables, now), draft.notes.get("run_count", 0) + 1
+        self._record(draft, {**result, "run_id": run_id})
+        draft.publish(run_count=run_id, latest_run=max(latest, now).isoformat())
+        return result["exit_code"] == 0
 
     def history(self) -> DataFrame:
         """Every recorded run, with ``expired_by``: the run after which its backup was no longer needed."""

@@ -60,10 +60,11 @@ class Scratch:
         """``materialize`` a result that outlives this block. It belongs to the enclosing one, if any."""
         return (self._outer or Scratch(self._spark))._write(rows, (), {})
 
-    def free(self, table: DataFrame) -> None:
-        """Remove one of this block's tables before the block ends."""
-        for own_folder in [folder for folder, written in self._tables.items() if written is table]:
-            self._remove(own_folder)
+    def free(self, *tables: DataFrame) -> None:
+        """Remove some of this block's tables before the block ends. Any other DataFrame is left alone."""
+        for own_folder, written in list(self._tables.items()):
+            if any(written is table for table in tables):
+                self._remove(own_folder)
 
     def _write(self, rows: DataFrame, partition_by: Sequence[str], options: Mapping[str, str]) -> DataFrame:
         own_folder = new_folder(self._spark, "scratch")

@@ -5,6 +5,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
+from tablewarden.runtime.scratch import Scratch
 from tablewarden.sources.store import Draft, Store
 
 # A stream's progress lives inside its output, so the two are kept, copied and retired together.
@@ -34,7 +35,7 @@ def publish_each_batch(
     """Let ``update`` write each micro-batch into a draft, and publish that with the batch's number.
 
     Spark replays a batch if it stopped just after delivering it. The number shows that it was
-    already published, so it has no second effect.
+    already published, so it has no second effect. The scratch tables of a batch go with its end.
     """
 
     def deliver(batch: DataFrame, batch_id: int) -> None:
@@ -43,7 +44,8 @@ def publish_each_batch(
         if batch_id < published:
             raise RuntimeError(f"{store.root} holds micro-batch {published}, but its {PROGRESS_FOLDER} is behind that")
         if batch_id > published:
-            update(draft, batch)
+            with Scratch(store.spark):
+                update(draft, batch)
             draft.publish(micro_batch=batch_id)
         else:
             # A stateful query saves its state only while its batch is being read.

@@ -11,6 +11,7 @@ import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
+from pyspark import TaskContext
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
@@ -41,6 +42,18 @@ def stopped_at_publish(number=1, after=False):
         yield
 
 
+def flaky(rows):
+    """The same rows, but the first attempt of every task that reads them dies after its first batch."""
+
+    def pass_on(batches):
+        for batch in batches:
+            yield batch
+            if TaskContext.get().attemptNumber() == 0:
+                raise RuntimeError("lost on purpose")
+
+    return rows.mapInArrow(pass_on, rows.schema)
+
+
 def _as_dicts(rows, names):
     return [row if isinstance(row, dict) else dict(zip(names, row)) for row in rows]
 

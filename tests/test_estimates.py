@@ -3,11 +3,12 @@
 from bisect import bisect_left, bisect_right
 from collections import Counter
 
+from tablewarden.operators import skew, statistics
 from tablewarden.plans.retail.queries import approx_common_values, approx_distinct_counts
 from tablewarden.plans.server.queries import approx_statement_latency
 from tablewarden.plans.trips.queries import approx_duration_histogram
 from tablewarden.sources.tables import SCHEMAS
-from tests.support import input_rows, listed
+from tests.support import input_rows, listed, plan_of
 
 
 def stands_near(value, share, ordered, error):
@@ -58,3 +59,16 @@ def test_latency_percentiles_are_real_durations_near_their_rank(spark, data_dir)
         assert (calls, longest, percentiles) == (len(durations), durations[-1], sorted(percentiles))
         assert all(stands_near(value, share, durations, 0.005) for value, share in zip(percentiles, (0.5, 0.95, 0.99)))
     assert not groups
+
+
+def test_sketches_are_merged_in_two_levels_and_the_scan_keeps_its_tasks(spark, monkeypatch):
+    monkeypatch.setattr(skew, "MERGE_GROUPS", 7)
+    rows = spark.range(0, 1000, 1, 50).selectExpr("if(id % 2 = 0, 0, id) AS value")
+    estimates = {
+        statistics.estimate_distinct(rows): [("value", 1000, 0, 501)],
+        statistics.estimate_common_values(rows, ["value"], 0.01): [("value", "0", 500, 1000)],
+        statistics.estimate_histogram(rows, "value", 2): [(0, 0, 1000), (1, 0, 1000), (2, 999, 1000)],
+    }
+    for estimate, expected in estimates.items():
+        assert "Coalesce" not in plan_of(estimate) and "hashpartitioning(_merge_group" in plan_of(estimate)
+        assert listed(estimate) == expected

@@ -3,7 +3,6 @@
 from datetime import datetime
 
 import pytest
-from pyspark import TaskContext
 from pyspark.sql import functions as F
 
 from tablewarden.operators.fingerprints import FingerprintGauge, fingerprints
@@ -13,7 +12,7 @@ from tablewarden.plans.customers.load import CUSTOMERS, load_customers
 from tablewarden.plans.customers.sql import CUSTOMER_INITIAL_LOAD
 from tablewarden.runtime.session import settings
 from tablewarden.sources.tables import read_table
-from tests.support import assert_matches_sql, bag, listed
+from tests.support import assert_matches_sql, bag, flaky, listed
 
 pytestmark = pytest.mark.usefixtures("as_if_large", "small_batches")
 
@@ -24,18 +23,6 @@ def small_batches(spark):
         yield
 
 
-def flaky(rows):
-    """The same rows, but the first attempt of every task that reads them dies after its first batch."""
-
-    def pass_on(batches):
-        for batch in batches:
-            yield batch
-            if TaskContext.get().attemptNumber() == 0:
-                raise RuntimeError("lost on purpose")
-
-    return rows.mapInArrow(pass_on, rows.schema)
-
-
 @pytest.fixture
 def skewed(spark):
     return spark.range(0, 3000, 1, 3).selectExpr("id", "if(id % 3 = 0, 0, id) AS key")

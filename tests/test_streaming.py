@@ -5,11 +5,11 @@ from pathlib import Path
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from tablewarden.sources.tables import SCHEMAS, stream_table
+from tablewarden.sources.tables import SCHEMAS, read_table, stream_table
 from tablewarden.streaming import jobs, queries, sql
 from tablewarden.streaming.sinks import PROGRESS_FOLDER
 from tests.odd_tables import odd_tables
-from tests.support import assert_matches_sql, stopped_at_publish, write_tables
+from tests.support import assert_matches_sql, scratch_tables, stopped_at_publish, write_tables
 
 SOURCES = {
     "stream_customer_load": "customer_staging",
@@ -60,6 +60,13 @@ def test_a_stream_that_dies_around_a_publish_counts_nothing_twice(spark, odd_dir
     assert_matches_sql(jobs.STATEMENT_STATISTICS.read(store.latest()), sql.STREAM_STATEMENT_STATISTICS, odd_dir)
 
 
+def test_micro_batches_leave_no_scratch_tables(spark, odd_dir, store, as_if_large):
+    before, log = scratch_tables(spark), stream_table(spark, odd_dir, "statement_log", files_per_batch=1)
+    jobs.follow_delete_attempts(log, read_table(spark, odd_dir, "retail_raw"), store).awaitTermination()
+    [invoice_numbers] = scratch_tables(spark) - before
+    assert store.latest().notes["micro_batch"] == 2 and spark.read.parquet(str(invoice_numbers)).columns == ["invoice_no"]
+
+
 def test_a_stream_that_lost_its_progress_stops_rather_than_skip_new_rows(spark, odd_dir, store):
     store.draft().publish(micro_batch=7)
     with pytest.raises(StreamingQueryException, match="is behind"):
