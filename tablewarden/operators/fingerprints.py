@@ -2,6 +2,7 @@
 
 from collections.abc import Mapping, Sequence
 from dataclasses import dataclass
+from typing import Any
 
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
@@ -56,6 +57,12 @@ def fingerprints(tables: Mapping[str, DataFrame], portable: bool = False) -> dic
     return {name: found[name] for name in tables}
 
 
+def fingerprints_by(rows: DataFrame, part: str, key: str | None = None) -> dict[Any, Fingerprint]:
+    """Read ``rows`` and fingerprint each value of ``part``, of which there must be few."""
+    figures = rows.groupBy(part).agg(*_measures(rows.columns, portable=False, key=key))
+    return {row[part]: _from_figures(row.asDict()) for row in figures.collect()}
+
+
 def require_same(actual: Mapping[str, Fingerprint], expected: Mapping[str, Fingerprint]) -> None:
     """Raise ``VerificationError`` unless each table in ``actual`` is as expected."""
     wrong = [name for name, found in actual.items() if not found.matches(expected[name])]

@@ -7,12 +7,15 @@ from pyspark.sql import functions as F
 
 from tablewarden.functions.times import time_of_day_text
 from tablewarden.operators.ordering import number_rows
-from tablewarden.plans.customers.load import CUSTOMERS, DISCARD_LOG, batch_counts, load_customers
+from tablewarden.plans.customers.load import CUSTOMERS, DISCARD_LOG, batch_counts, last_batch, load_customers
 from tablewarden.plans.customers.quality import before_and_after, curated_profile, staging_profile
 from tablewarden.plans.customers.rules import DEFAULT_RULES, CleansingRules
+from tablewarden.runtime.session import run_together
+from tablewarden.sources.landing import STAGING, retire_batches
 from tablewarden.sources.store import Release, Store
 
 REPORTS = "reports"
+LATEST_DISCARDS = 3
 
 
 def pending_listing(staged: DataFrame) -> DataFrame:
@@ -27,7 +30,7 @@ def discard_listing(discards: DataFrame, name_width: int = 15) -> DataFrame:
     return discards.select("discard_id", "customer_id", short_name, "discard_reason").orderBy("discard_id")
 
 
-def latest_discards(discards: DataFrame, count: int = 3) -> DataFrame:
+def latest_discards(discards: DataFrame, count: int = LATEST_DISCARDS) -> DataFrame:
     """The newest discards with their time of day."""
     discarded_at = time_of_day_text(F.col("discard_time")).alias("discarded_at")
     latest = discards.orderBy(F.desc("discard_id")).limit(count)
@@ -46,22 +49,51 @@ def run_customer_job(
     existing: DataFrame | None = None,
     rules: CleansingRules = DEFAULT_RULES,
 ) -> Release:
-    """Profile the staged rows, load the pending batches, profile the result and list what happened.
+    """Load the pending batches, profile them and the result, and list what happened.
 
-    Returns the reports, which are published together in the store's ``reports`` folder.
+    Returns the reports, which are published together in the store's ``reports`` folder. Only batches that
+    no earlier report covers are profiled, and only their counts and discards are added to the listings.
     """
-    reports = store.child(REPORTS).draft(fresh=True)
-    before = reports.write("profile_before", staging_profile(staged))
-    loaded = load_customers(staged, store, now, existing, rules)
-    customers, discards = CUSTOMERS.read(loaded), loaded.read(DISCARD_LOG)
-    reports.write_all(
-        {
-            "batch_counts": batch_counts(loaded).coalesce(1),
-            "profile_after": curated_profile(customers, rules),
-            "discard_listing": discard_listing(discards),
-            "latest_discards": latest_discards(discards),
-            "first_customers": first_customers(customers),
-        }
+    loaded, earlier = load_customers(staged, store, now, existing, rules), store.child(REPORTS).latest()
+    reported = store.release(earlier.notes.get("covers_release", 0))
+    if earlier.number and last_batch(reported) == last_batch(loaded):
+        return earlier
+    if last_batch(reported) is not None:
+        staged = staged.where(F.col("batch_no") > last_batch(reported))
+    customers, discards, reports = CUSTOMERS.read(loaded), loaded.read(DISCARD_LOG), earlier.successor()
+    sections = {
+        "profile_before": staging_profile(staged),
+        "profile_after": curated_profile(customers, rules),
+        "latest_discards": latest_discards(_discards_after(discards, loaded.notes["discard_count"] - LATEST_DISCARDS)),
+        "first_customers": first_customers(customers),
+    }
+    new_discards = _discards_after(discards, reported.notes.get("discard_count", 0))
+    run_together(
+        store.spark,
+        lambda: reports.write_all(sections),
+        lambda: reports.append("batch_counts", batch_counts(loaded, reported.number).coalesce(1)),
+        lambda: reports.append("discard_listing", discard_listing(new_discards)),
     )
-    reports.write("before_and_after", before_and_after(before, reports.read("profile_after")))
-    return reports.publish()
+    reports.write("before_and_after", before_and_after(reports.read("profile_before"), reports.read("profile_after")))
+    return reports.publish(covers_release=loaded.number)
+
+
+def load_and_retire(
+    staging: Store,
+    store: Store,
+    now: datetime,
+    existing: DataFrame | None = None,
+    rules: CleansingRules = DEFAULT_RULES,
+) -> Release:
+    """``run_customer_job`` on the rows that a staging store shows, which are then retired from it.
+
+    A run that stops in between leaves loaded batches staged. The next one knows them and only retires them.
+    """
+    reports = run_customer_job(staging.read(STAGING), store, now, existing, rules)
+    if (loaded_through := last_batch(store.latest())) is not None:
+        retire_batches(staging, loaded_through)
+    return reports
+
+
+def _discards_after(discards: DataFrame, discard_id: int) -> DataFrame:
+    return discards.where(F.col("discard_id") > discard_id)

@@ -1,22 +1,26 @@
 """The customer load: quarantine, choose, standardise and upsert, one batch at a time.
 
 Everything that does not depend on the stored customers is done for all pending batches in one pass.
-Each batch is then one release of the store, which holds its customers, its discards and the note
-that it was consumed. A stopped load therefore resumes at the first unfinished batch, and the staged
-files are never touched.
+Each batch is then one release of the store, which holds its customers, its discards and a note with
+its own fingerprint and counts. A stopped load therefore resumes at the first unfinished batch, and the
+staged files are never touched.
 """
 
 import logging
-from collections.abc import Mapping
+from bisect import bisect_left
 from dataclasses import asdict, dataclass
 from datetime import datetime
+from functools import partial
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tablewarden.functions.times import moment
+from tablewarden.operators.batches import Batches, batch_fingerprints, new_batches
 from tablewarden.operators.constraints import Rule, allowed_values, not_null, require, unique
-from tablewarden.operators.fingerprints import VerificationError
+from tablewarden.operators.fingerprints import Fingerprint, VerificationError
+from tablewarden.operators.merge import union_all
 from tablewarden.operators.ordering import number_rows
 from tablewarden.operators.ranking import best_per_key, flag_best
 from tablewarden.plans.customers.rules import (
@@ -32,7 +36,7 @@ from tablewarden.plans.customers.rules import (
     standardised,
 )
 from tablewarden.runtime.frames import small_frame
-from tablewarden.runtime.scratch import temporary_table
+from tablewarden.runtime.scratch import Scratch, materialize, temporary_table
 from tablewarden.runtime.session import run_together
 from tablewarden.sources.merged import MergedTable
 from tablewarden.sources.store import Draft, Release, Store
@@ -51,10 +55,6 @@ DISCARD_SCHEMA = schema_of(
 )
 
 
-class ChangedBatchError(ValueError):
-    """A batch is offered again with other rows than it was loaded with. Skipping it would lose them."""
-
-
 @dataclass(frozen=True)
 class BatchCounts:
     """Where every row of a batch went. ``staged`` is the sum of the five counts after it."""
@@ -78,7 +78,7 @@ def open_customer_store(store: Store, existing: DataFrame | None = None) -> Rele
     draft.create(DISCARD_LOG, DISCARD_SCHEMA)
     draft.create(CUSTOMERS.settled_name, SCHEMAS["customer_master"])
     customer_count = 0 if existing is None else CUSTOMERS.replace(draft, existing.select(*FIELDS)).count()
-    return draft.publish(consumed={}, batches=[], customer_count=customer_count, discard_count=0)
+    return draft.publish(consumed={}, customer_count=customer_count, discard_count=0)
 
 
 def load_customers(
@@ -93,25 +93,35 @@ def load_customers(
 
     Within a batch the best row of a customer wins; across batches the later one does.
     ``as_one_batch`` lets all pending rows compete at once, under the highest of their batch numbers.
+    A consumed batch may come again unchanged. If it has other rows, or if a new batch lies below a
+    consumed one, the load raises an error before it writes anything.
     """
-    release = open_customer_store(store, existing)
-    pending = _pending_batches(staged, release)
+    release, staged = open_customer_store(store, existing), staged.select(SCHEMAS["customer_staging"].names)
+    pending = new_batches(batch_fingerprints(staged), last_batch(release), partial(_consumed_as, release))
     if not pending:
         return release
-    loads = [pending] if as_one_batch else [{batch_no: size} for batch_no, size in pending.items()]
+    loads = [pending] if as_one_batch else [{batch_no: found} for batch_no, found in pending.items()]
     load_no = F.lit(max(pending)) if as_one_batch else F.col("batch_no")
-    rows = staged.where(F.col("batch_no").isin(*pending)).withColumn("load_no", load_no)
+    rows = staged.where(F.col("batch_no") >= min(pending)).withColumn("load_no", load_no)
     constraints = _constraints(rules)
     with temporary_table(_prepare(rows, rules), partition_by=["load_no"] if len(loads) > 1 else []) as prepared:
-        for sizes in loads:
-            release = _load_batch(release, prepared.where(F.col("load_no") == max(sizes)), sizes, now, constraints)
+        for load in loads:
+            with Scratch(store.spark):
+                release = _load_batch(release, prepared.where(F.col("load_no") == max(load)), load, now, constraints)
     return release
 
 
-def batch_counts(release: Release) -> DataFrame:
-    """One row of ``BatchCounts`` per batch loaded so far."""
+def last_batch(release: Release) -> int | None:
+    """The highest batch that a customer store had consumed at ``release``."""
+    return max(map(int, release.notes.get("consumed", ())), default=None)
+
+
+def batch_counts(release: Release, after_release: int = 0) -> DataFrame:
+    """One row of ``BatchCounts`` per batch loaded so far, or since an earlier release."""
+    notes = (release.store.release(number).notes for number in range(after_release, release.number + 1))
+    counts = [now["counts"] for before, now in pairwise(notes) if now.get("counts") != before.get("counts")]
     schema = schema_of(**{name: INT if name == "batch_no" else BIGINT for name in BatchCounts.__annotations__})
-    return small_frame(release.store.spark, release.notes["batches"], schema)
+    return small_frame(release.store.spark, counts, schema)
 
 
 def curate(staged: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> DataFrame:
@@ -120,21 +130,19 @@ def curate(staged: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> DataFram
     return best_per_key(standardised(staged, rules).select(*FIELDS), ["email"], [lowest_id_first])
 
 
-def email_owners(chosen: DataFrame, customers: DataFrame) -> DataFrame:
-    """``(customer_id, email)`` for each address in ``chosen``: its holder, else its lowest claimant.
+def email_owners(chosen: DataFrame, holders: DataFrame) -> DataFrame:
+    """``(customer_id, email)`` for each address: whoever among ``holders`` has it, else its lowest claimant.
 
-    Joining this back on both columns keeps the rows that share a placeholder address apart.
+    Joining this back by customer keeps the rows that share a placeholder address apart.
     """
-    # Spark would infer this filter for only one of the two joins, and then shuffle the claims twice.
-    claims = chosen.where("email IS NOT NULL").groupBy("email").agg(F.min("customer_id").alias("claimant"))
-    holders = customers.select("customer_id", "email").join(claims, "email").drop("claimant")
-    return claims.join(holders, "email", "left").selectExpr("coalesce(customer_id, claimant) AS customer_id", "email")
+    claims = [chosen.selectExpr("email", "customer_id AS claimant"), holders.selectExpr("email", "customer_id AS holder")]
+    return union_all(claims).groupBy("email").agg(F.coalesce(F.min("holder"), F.min("claimant")).alias("customer_id"))
 
 
 def preview_merge(staged: DataFrame, customers: DataFrame, rules: CleansingRules = DEFAULT_RULES) -> DataFrame:
     """What loading ``staged`` as one batch would do to each customer it names. Nothing is written."""
     chosen = standardised(staged, rules)
-    owners = email_owners(chosen, customers).withColumn("owns_email", F.lit(True))
+    owners = email_owners(chosen, customers.join(chosen, "email", "left_semi")).withColumn("owns_email", F.lit(True))
     stored = customers.select("customer_id", F.struct(*DETAILS).alias("stored"))
     changed = F.concat_ws(",", *[F.when(~F.col(name).eqNullSafe(F.col(f"stored.{name}")), name) for name in DETAILS])
     outcome = (
@@ -152,14 +160,15 @@ def preview_merge(staged: DataFrame, customers: DataFrame, rules: CleansingRules
     )
 
 
-def _pending_batches(staged: DataFrame, release: Release) -> dict[int, int]:
-    """The number of rows in each batch that is still to be loaded, in the order of loading."""
-    consumed = {int(batch_no): size for batch_no, size in release.notes["consumed"].items()}
-    offered = dict(sorted(staged.groupBy("batch_no").count().collect()))
-    for batch_no, size in offered.items():
-        if consumed.get(batch_no, size) != size:
-            raise ChangedBatchError(f"batch {batch_no} was loaded with {consumed[batch_no]} rows but now has {size}")
-    return {batch_no: size for batch_no, size in offered.items() if batch_no not in consumed}
+def _consumed_as(release: Release, batch_no: int) -> Fingerprint | None:
+    """The fingerprint that a batch was loaded with. Batches rise with the releases, so bisection finds it."""
+
+    def reached(number: int) -> bool:
+        last = last_batch(release.store.release(number))
+        return last is not None and last >= batch_no
+
+    consumed = release.store.release(bisect_left(range(release.number), True, key=reached)).notes["consumed"]
+    return Fingerprint(**consumed[str(batch_no)]) if str(batch_no) in consumed else None
 
 
 def _constraints(rules: CleansingRules) -> list[Rule]:
@@ -184,39 +193,56 @@ def _prepare(pending: DataFrame, rules: CleansingRules) -> DataFrame:
     )
 
 
-def _load_batch(
-    before: Release, rows: DataFrame, sizes: Mapping[int, int], now: datetime, constraints: list[Rule]
-) -> Release:
-    """Publish one load, whose prepared ``rows`` come from the batches in ``sizes``."""
-    draft, notes = before.successor(f"batch-{max(sizes)}"), before.notes
-    chosen = rows.where("discard_reason IS NULL").select("clean.*")
-    entitled = chosen.join(email_owners(chosen, CUSTOMERS.read(before)), ["customer_id", "email"], "left_semi")
-    written = Observation()
-    loaded = CUSTOMERS.add(draft, entitled.select(*FIELDS).observe(written, F.count("*").alias("rows")))
+def _concerned_customers(release: Release, chosen: DataFrame) -> DataFrame:
+    """All that a batch needs to know of the stored customers, from one scan of their ids and addresses.
+
+    That is ``(customer_id, email)`` for the holders of its addresses and ``(customer_id, null)`` for its ids.
+    """
+
+    def by_id_and_address(rows: DataFrame) -> DataFrame:
+        entries = rows.select("customer_id", F.explode(F.array("email", F.lit(None))).alias("email"))
+        return entries.withColumn("key", F.expr("if(email IS NULL, customer_id, xxhash64(email))"))
+
+    def narrow(stored: DataFrame) -> DataFrame:
+        return by_id_and_address(stored).join(wanted, "key", "left_semi").drop("key")
+
+    wanted = by_id_and_address(chosen).select("key").distinct()
+    return materialize(CUSTOMERS.read_some(release, narrow))
+
+
+def _entitled(chosen: DataFrame, concerned: DataFrame) -> DataFrame:
+    """The ``chosen`` rows that may have their address, and whether each one's id ``existed``."""
+    owners = email_owners(chosen, concerned.where("email IS NOT NULL"))
+    # A customer owns two addresses at most: the stored one and the one claimed.
+    findings = [F.collect_list("email").alias("owned"), F.bool_or(F.isnull("email")).alias("existed")]
+    per_customer = owners.unionByName(concerned.where("email IS NULL")).groupBy("customer_id").agg(*findings)
+    return chosen.join(per_customer, "customer_id").where("array_contains(owned, email)")
+
+
+def _load_batch(before: Release, rows: DataFrame, batches: Batches, now: datetime, constraints: list[Rule]) -> Release:
+    """Publish one load, whose prepared ``rows`` come from ``batches``."""
+    draft, notes = before.successor(f"batch-{max(batches)}"), before.notes
+    chosen, staged = rows.where("discard_reason IS NULL").select("clean.*"), sum(b.row_count for b in batches.values())
+    written, tallies = Observation(), [F.expr("count_if(NOT existed) inserted"), F.expr("count_if(existed) updated")]
+    entitled = _entitled(chosen, _concerned_customers(before, chosen)).observe(written, *tallies)
+    loaded = CUSTOMERS.add(draft, entitled.select(*FIELDS))
+    inserted, updated = written.get["inserted"], written.get["updated"]
 
     # An address is only ever given to its holder, so checking the loaded rows covers the whole table.
-    discarded, updated, *_ = run_together(
+    discarded, *_ = run_together(
         before.store.spark,
-        lambda: _log_discards(draft, rows, loaded, sum(sizes.values()) - written.get["rows"], now),
-        lambda: CUSTOMERS.count_present(before, loaded),
+        lambda: _log_discards(draft, rows, loaded, staged - inserted - updated, now),
         lambda: require(loaded, constraints),
         lambda: CUSTOMERS.settle(draft),
     )
-    inserted = written.get["rows"] - updated
-    counts = BatchCounts(
-        batch_no=max(sizes),
-        staged=sum(sizes.values()),
-        **discarded,
-        inserted=inserted,
-        updated=updated,
-        customers_after=notes["customer_count"] + inserted,
-    )
-    if counts.staged != sum(discarded.values()) + inserted + updated:
+    customers_after = notes["customer_count"] + inserted
+    counts = BatchCounts(max(batches), staged, **discarded, **written.get, customers_after=customers_after)
+    if staged != sum(discarded.values()) + inserted + updated:
         raise VerificationError(f"not every staged row was either loaded or discarded: {counts}")
     logger.info("loading %s", counts)
     return draft.publish(
-        consumed=notes["consumed"] | {str(batch_no): size for batch_no, size in sizes.items()},
-        batches=[*notes["batches"], asdict(counts)],
+        consumed={str(batch_no): asdict(found) for batch_no, found in batches.items()},
+        counts=asdict(counts),
         customer_count=counts.customers_after,
         discard_count=notes["discard_count"] + sum(discarded.values()),
     )

@@ -1,21 +1,28 @@
-"""Landing delivered text files in a staging table, exactly as they were typed."""
+"""Landing delivered text files in a staging table, exactly as they were typed, and retiring them after use."""
 
 import uuid
+from dataclasses import asdict
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from tablewarden.operators.batches import batch_fingerprints, new_batches
 from tablewarden.operators.constraints import not_null, require, unique
+from tablewarden.operators.fingerprints import Fingerprint
+from tablewarden.operators.merge import union_all
 from tablewarden.operators.ordering import number_rows
 from tablewarden.runtime import files
 from tablewarden.runtime.frames import small_frame
+from tablewarden.runtime.scratch import Scratch
 from tablewarden.sources.logs import append_unseen, unseen
 from tablewarden.sources.store import Release, Store
 from tablewarden.sources.usage import list_files
 
 STAGING = "staging"
 LANDED_FILES = "landed_files"
+RETIRED_BATCHES = "retired_batches"
+RETIRED_SCHEMA = "batch_no int, ingest_seq bigint, row_count bigint, checksum decimal(38,0)"
 ARRIVAL_KEYS = ("batch_no", "ingest_seq")
 
 # The delivery conventions. In CSV an empty field is null and a quoted empty field is empty text.
@@ -57,19 +64,42 @@ def read_delivery(
     return reader.options(**{**_conventions(file_format), **strict, **options}).load(path)
 
 
-def land_files(store: Store, path: str, file_format: str, schema: StructType, **options) -> Release:
-    """Add the rows of files that carry their own ``batch_no`` and ``ingest_seq`` to the staging table.
+def stage_rows(store: Store, delivered: DataFrame) -> Release:
+    """Add rows that carry their own ``batch_no`` and ``ingest_seq`` to the staging table.
 
-    Those numbers keep the arrival order however the files are split, and they are why landing the
-    same files again adds nothing.
+    Those numbers keep the arrival order however the rows are split, and they are why the same delivery
+    adds nothing the second time, even after it was retired. Other rows under a retired batch's number,
+    or a new batch below one, are refused before anything is written.
     """
-    delivered = read_delivery(store.spark, path, file_format, schema, **options)
     draft = store.draft("landing")
+    if (last := draft.notes.get("retired_through")) is not None:
+        replays = batch_fingerprints(delivered.where(F.col("batch_no") <= last))
+        recorded = draft.read(RETIRED_BATCHES).where(F.col("batch_no").isin(*replays)).collect()
+        new_batches(replays, last, {row.batch_no: Fingerprint(row.row_count, int(row.checksum)) for row in recorded}.get)
+        delivered = delivered.where(F.isnull("batch_no") | (F.col("batch_no") > last))
     landed = append_unseen(draft, STAGING, delivered, ARRIVAL_KEYS)
     require(landed.withColumn("arrival", F.struct(*ARRIVAL_KEYS)), [*map(not_null, ARRIVAL_KEYS), unique("arrival")])
     return draft.publish()
 
 
+def retire_batches(store: Store, through: int) -> Release:
+    """Take the batches up to ``through`` out of the staging table. Only their fingerprints stay on record."""
+    before = store.latest()
+    staged, is_done = before.read(STAGING), F.col("batch_no") <= through
+    if not (done := batch_fingerprints(staged.where(is_done))):
+        return before
+    records = [{"batch_no": batch_no, "ingest_seq": found.max_id, **asdict(found)} for batch_no, found in done.items()]
+    draft = before.successor("retirement")
+    draft.append(RETIRED_BATCHES, small_frame(store.spark, records, RETIRED_SCHEMA).coalesce(1))
+    draft.write(STAGING, staged.where(~is_done))
+    return draft.publish(retired_through=max(done))
+
+
+def land_files(store: Store, path: str, file_format: str, schema: StructType, **options) -> Release:
+    """``stage_rows`` for delivered files."""
+    return stage_rows(store, read_delivery(store.spark, path, file_format, schema, **options))
+
+
 def land_unnumbered_files(store: Store, path: str, file_format: str, schema: StructType, **options) -> Release:
     """Add the files under ``path`` that were not landed before to the staging table, as its next batch.
 
@@ -80,7 +110,8 @@ def land_unnumbered_files(store: Store, path: str, file_format: str, schema: Str
     new_files = [row.path for row in unseen(before, LANDED_FILES, list_files(spark, [path]), ["path"]).collect()]
     if not new_files:
         return before
-    last_batch, last_seq = before.read(STAGING).agg(*map(F.max, ARRIVAL_KEYS)).first() if STAGING in before else (0, 0)
+    arrivals = [before.read(name).select(*ARRIVAL_KEYS) for name in (STAGING, RETIRED_BATCHES) if name in before]
+    last_batch, last_seq = union_all(arrivals).agg(*map(F.max, ARRIVAL_KEYS)).first() if arrivals else (0, 0)
     batch_no = F.lit((last_batch or 0) + 1)
 
     fields = StructType([column for column in schema if column.name not in ARRIVAL_KEYS])
@@ -90,9 +121,10 @@ def land_unnumbered_files(store: Store, path: str, file_format: str, schema: Str
         "_block": F.col("_metadata.file_block_start"),
         "_row": F.monotonically_increasing_id(),
     }
-    numbered = number_rows(delivered.withColumns(places), "ingest_seq", list(places), first=(last_seq or 0) + 1)
     ledger = small_frame(spark, [{"path": file} for file in new_files], "path string")
     draft = before.successor("landing")
-    draft.append(STAGING, numbered.withColumn("batch_no", batch_no).select(*schema.names))
+    with Scratch(spark):
+        numbered = number_rows(delivered.withColumns(places), "ingest_seq", list(places), first=(last_seq or 0) + 1)
+        draft.append(STAGING, numbered.withColumn("batch_no", batch_no).select(*schema.names))
     draft.append(LANDED_FILES, ledger.withColumn("batch_no", batch_no))
     return draft.publish()

@@ -12,7 +12,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.operators.merge import union_all, upsert
+from tablewarden.operators.merge import upsert
 from tablewarden.operators.ranking import top_per_key
 from tablewarden.sources.store import Draft, Release
 
@@ -52,10 +52,15 @@ class MergedTable:
             changed = self.combine(recent.unionByName(settled.join(recent, list(self.keys), "left_semi")))
         return upsert(settled, changed, self.keys, source_keys=release.read(self.recent_name))
 
-    def count_present(self, release: Release, rows: DataFrame) -> int:
-        """How many of the unique keys of ``rows`` the table holds. Only keys are read, and nothing is merged."""
-        stored = union_all(release.read(part) for part in (self.settled_name, self.recent_name) if part in release)
-        return stored.join(rows, list(self.keys)).select(*self.keys).distinct().count()
+    def read_some(self, release: Release, narrow: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """``narrow(read(release))`` for a function that filters or projects row by row and keeps the keys.
+
+        Where the latest batch overwrites, the settled part is narrowed first and only its remainder is merged.
+        """
+        if self.combine or self.recent_name not in release:
+            return narrow(self.read(release))
+        settled, recent = release.read(self.settled_name), self._read_recent(release).drop(_MERGED_IN)
+        return upsert(narrow(settled), narrow(recent), self.keys, source_keys=release.read(self.recent_name))
 
     def replace(self, draft: Draft, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table, and return them as stored."""

@@ -2,23 +2,22 @@
 
 import re
 from collections import Counter
+from dataclasses import replace
 from datetime import date, datetime
 
 import pytest
 
+from tablewarden.operators.batches import ChangedBatchError, LateBatchError
 from tablewarden.operators.constraints import ConstraintError
-from tablewarden.plans.customers.job import run_customer_job
-from tablewarden.plans.customers.load import (
-    CUSTOMERS,
-    DISCARD_LOG,
-    ChangedBatchError,
-    batch_counts,
-    load_customers,
-    preview_merge,
-)
+from tablewarden.plans.customers import load
+from tablewarden.plans.customers.job import load_and_retire, run_customer_job
+from tablewarden.plans.customers.load import CUSTOMERS, DISCARD_LOG, batch_counts, load_customers, preview_merge
 from tablewarden.plans.customers.queries import customer_linked_groups
 from tablewarden.plans.customers.rules import CleansingRules, duplicate_records
-from tests.support import input_rows, listed, stopped_at_publish, table
+from tablewarden.sources.landing import RETIRED_BATCHES, STAGING, stage_rows
+from tablewarden.sources.tables import stream_table
+from tablewarden.streaming.jobs import follow_customer_batches
+from tests.support import data_files, input_rows, listed, stopped_at_publish, table, write_tables
 
 NOW = datetime(2026, 6, 8, 9, 30)
 PHONE = "555 000 0001"
@@ -105,6 +104,56 @@ def test_late_rows_of_a_loaded_batch_are_not_skipped_silently(staged, store):
         load_customers(staged(FIRST_BATCH), store, NOW)
 
 
+def test_only_a_true_replay_of_a_batch_is_skipped(staged, store):
+    old, new, other = (1, 1, "1", "Old"), (2, 2, "1", "New"), (3, 2, "2", "Other")
+    release = load_customers(staged([new, (4, 4, "4", "Later")]), store, NOW)
+    files = data_files(store.root)
+    with pytest.raises(ChangedBatchError, match="batch 2 was loaded with 1 rows but now has as many others"):
+        load_customers(staged([other]), store, NOW)
+    for late in (old, (5, 3, "1", "Between")):
+        with pytest.raises(LateBatchError, match=f"batch {late[1]} comes too late"):
+            load_customers(staged([late, new, (6, 5, "5", "Pending")]), store, NOW)
+    assert load_customers(staged([new]), store, NOW).number == release.number and data_files(store.root) == files
+    assert listed(CUSTOMERS.read(store.latest()), "full_name") == [("Later",), ("New",)]
+
+
+def test_a_stream_stops_at_a_batch_that_arrives_in_equal_halves(spark, store, tmp_path):
+    def deliver(rows):
+        data_dir = write_tables(tmp_path / "data", {"customer_staging": rows})
+        follow_customer_batches(stream_table(spark, data_dir, "customer_staging"), store).awaitTermination()
+
+    deliver(FIRST_BATCH[:2])
+    with pytest.raises(Exception, match="as many others"):
+        deliver(FIRST_BATCH[2:4])
+
+
+def test_an_address_is_free_once_a_batch_that_is_not_yet_settled_gave_it_up(staged, store, monkeypatch):
+    monkeypatch.setattr(load, "CUSTOMERS", replace(CUSTOMERS, recent_share=100))
+    release = load_customers(staged(ALL_BATCHES), store, NOW)
+    assert len(release.paths(CUSTOMERS.recent_name)) == 2 and listed(batch_counts(release)) == COUNTS
+
+
+@pytest.mark.parametrize("stop", [2, 3, 4], ids=["before_the_load", "before_the_reports", "before_retiring"])
+def test_loaded_batches_are_retired_and_never_profiled_again(staged, store, stop):
+    staging = store.child("staging")
+    stage_rows(staging, staged(FIRST_BATCH))
+    with stopped_at_publish(stop):
+        load_and_retire(staging, store, NOW)
+    assert staging.read(STAGING).count() == 10
+
+    stage_rows(staging, staged(SECOND_BATCH))
+    reports = load_and_retire(staging, store, NOW)
+    assert listed(reports.read("profile_before"), "total_rows") == [(4 if stop == 4 else 14,)]
+    assert listed(reports.read("batch_counts")) == COUNTS[:2]
+    assert listed(reports.read("discard_listing"), "discard_id") == [(number,) for number in range(1, 10)]
+    assert listed(staging.read(RETIRED_BATCHES), "batch_no", "row_count") == [(1, 10), (2, 4)]
+    assert stage_rows(staging, staged(FIRST_BATCH)).read(STAGING).isEmpty()
+    with pytest.raises(ChangedBatchError):
+        stage_rows(staging, staged(SECOND_BATCH[1:]))
+    with pytest.raises(LateBatchError):
+        stage_rows(staging, staged([(99, 0, "1", "Late")]))
+
+
 def test_a_batch_that_breaks_a_constraint_publishes_nothing(staged, store):
     with pytest.raises(ConstraintError, match="gender:allowed_values"):
         load_customers(staged(FIRST_BATCH), store, NOW, rules=CleansingRules(default_gender="?"))
