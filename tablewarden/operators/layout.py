@@ -4,26 +4,33 @@ import math
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
-from itertools import accumulate
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.times import MICROSECOND, day, moment, month_text
-from tablewarden.operators.ordering import sort_into_slices
-from tablewarden.operators.skew import balanced_join, row_scatter
-from tablewarden.runtime.frames import small_frame
+from tablewarden.operators.ordering import sort_into_slices, with_rows_before
+from tablewarden.operators.skew import row_scatter
 
 # Each month is dealt into this many shares, which adaptive execution then merges or splits by size.
 SHARES_PER_MONTH = 8
 
+# A clustered copy gets several files per core, so that a read of a part of it still keeps all cores busy,
+# as long as the rows per file stay within these limits.
+CLUSTERED_FILES_PER_CORE = 4
+CLUSTERED_FILE_ROWS = (200_000, 5_000_000)
+
 
 def cluster_by(rows: DataFrame, columns: Sequence[str], files: int | None = None) -> DataFrame:
     """Sort ``rows`` so that the files written from them overlap in ``columns`` only at their edges.
 
-    Parquet's minimum and maximum per block then act as a block-range index. Spark picks the number
-    of ``files`` unless it is given, and a hot value fills several neighbouring ones.
+    Parquet's minimum and maximum per block then act as a block-range index. The number of ``files``
+    follows from a count of the rows unless it is given, and a hot value fills several neighbouring ones.
     """
+    if files is None:
+        row_count, cores = rows.count(), rows.sparkSession.sparkContext.defaultParallelism
+        most, fewest = (math.ceil(row_count / limit) for limit in CLUSTERED_FILE_ROWS)
+        files = max(min(CLUSTERED_FILES_PER_CORE * cores, most), fewest, cores)
     return sort_into_slices(rows, columns, files)
 
 
@@ -70,23 +77,19 @@ class TimeLayout:
         return rows.where((F.col(self.time) >= moment(start)) & (F.col(self.time) < moment(end)))
 
 
-def fill_files_evenly(stored: DataFrame, rows_per_file: int) -> DataFrame:
+def fill_files_evenly(stored: DataFrame, rows_per_file: int, partition_by: Sequence[str] = ()) -> DataFrame:
     """Repartition a Parquet scan into the fewest files of at most ``rows_per_file`` rows.
 
-    Their sizes differ by one row at most. Rows keep the order of their files and their order within
-    them, so any clustering survives. One count per input file places every row without a sort.
+    Their sizes differ by one row at most, except that a write split by ``partition_by`` also ends a file
+    with each folder. Rows keep the order of their files and their order within them, so any clustering
+    survives. One count per input file places every row without a sort.
     """
     if rows_per_file < 1:
         raise ValueError(f"rows_per_file must be positive, not {rows_per_file}")
-    placed = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _index")
-    sizes = dict(sorted(placed.groupBy("_file").count().collect()))
-    row_count = sum(sizes.values())
-    if row_count == 0:
+    if (row_count := stored.count()) == 0:
         return stored.limit(0)
-
-    starts = [{"_file": file, "_start": start} for file, start in zip(sizes, accumulate(sizes.values(), initial=0))]
-    placed = balanced_join(placed, small_frame(stored.sparkSession, starts, "_file string, _start bigint"), ["_file"])
-    placed = placed.select(*stored.columns, (F.col("_start") + F.col("_index")).alias("_position"))
+    placed = stored.selectExpr("*", "_metadata.file_path AS _file", "_metadata.row_index AS _index")
+    placed = with_rows_before(placed, "_file", "_start").select(*stored.columns, F.expr("_start + _index AS _position"))
     files = math.ceil(row_count / rows_per_file)
     file_number = F.expr(f"int(CAST(_position AS DECIMAL(19, 0)) * {files} div {row_count})")
-    return placed.repartitionById(files, file_number).sortWithinPartitions("_position").drop("_position")
+    return placed.repartitionById(files, file_number).sortWithinPartitions(*partition_by, "_position").drop("_position")

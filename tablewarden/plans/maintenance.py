@@ -9,6 +9,7 @@ from tablewarden.operators.layout import fill_files_evenly
 from tablewarden.operators.merge import stack
 from tablewarden.operators.statistics import column_statistics
 from tablewarden.runtime.frames import small_frame
+from tablewarden.runtime.scratch import Scratch
 from tablewarden.runtime.session import run_together
 from tablewarden.sources.store import Release, Store
 from tablewarden.sources.usage import disk_usage
@@ -27,19 +28,22 @@ def compaction_report_of(name: str) -> str:
     return f"{name}_compaction"
 
 
-def compact_table(store: Store, name: str, rows_per_file: int = ROWS_PER_FILE) -> Release:
+def compact_table(store: Store, name: str, rows_per_file: int = ROWS_PER_FILE, flat: bool = False) -> Release:
     """Rewrite a table into one folder of few, evenly filled files, and refresh its statistics.
 
+    A table that is split into subfolders, by month say, stays so unless a ``flat`` copy is asked for.
     Readers switch to the new copy only after its fingerprint matches the old one's, which stays on
     disk. Files and bytes before and after are reported in ``<name>_compaction``.
     """
     spark, draft = store.spark, store.draft("compaction")
     fragmented, old_paths = draft.read(name), draft.paths(name)
-    compacted, before = run_together(
-        spark,
-        lambda: draft.write(name, fill_files_evenly(fragmented, rows_per_file)),
-        lambda: fingerprints({name: fragmented}),
-    )
+    partition_by = () if flat else draft.tables[name].partition_by
+    with Scratch(spark):
+        compacted, before = run_together(
+            spark,
+            lambda: draft.write(name, fill_files_evenly(fragmented, rows_per_file, partition_by), partition_by),
+            lambda: fingerprints({name: fragmented}),
+        )
 
     def report_files() -> None:
         usage = {"before": disk_usage(spark, old_paths), "after": disk_usage(spark, draft.paths(name))}

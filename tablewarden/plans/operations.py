@@ -14,7 +14,7 @@ from tablewarden.operators.constraints import not_null, require, unique
 from tablewarden.operators.policies import SessionContext, apply_row_policies, lookup
 from tablewarden.operators.statistics import row_counts
 from tablewarden.plans.backups.retention import RETENTION_PERIOD
-from tablewarden.plans.customers.job import run_customer_job
+from tablewarden.plans.customers.job import load_and_retire
 from tablewarden.plans.customers.load import CUSTOMERS
 from tablewarden.plans.library.database import KEYS
 from tablewarden.plans.library.recovery import apply_script, recover_in_stages, restore, verify_backups
@@ -52,9 +52,8 @@ def land_customers(
 
 
 def load_landed_customers(spark: SparkSession, staging: str, output: str, *, now: datetime | None = None) -> DataFrame:
-    """Load the new batches of a staging store into a customer store, with all reports."""
-    staged = Store(spark, staging).read(STAGING)
-    return run_customer_job(staged, Store(spark, output), now or datetime.now()).read("batch_counts")
+    """Load the pending batches of a staging store into a customer store, with all reports, and retire them."""
+    return load_and_retire(Store(spark, staging), Store(spark, output), now or datetime.now()).read("batch_counts")
 
 
 def show_customers(spark: SparkSession, store: str) -> DataFrame:
@@ -133,9 +132,11 @@ def find_trips(spark: SparkSession, store: str, layout: str, start: datetime, en
     return read_trips(Store(spark, store), layout, start, end)
 
 
-def compact(spark: SparkSession, store: str, table: str, *, rows_per_file: int = ROWS_PER_FILE) -> DataFrame:
+def compact(
+    spark: SparkSession, store: str, table: str, *, rows_per_file: int = ROWS_PER_FILE, flat: bool = False
+) -> DataFrame:
     """Rewrite a stored table into few, evenly filled files and refresh its column statistics."""
-    return compact_table(Store(spark, store), table, rows_per_file).read(compaction_report_of(table))
+    return compact_table(Store(spark, store), table, rows_per_file, flat).read(compaction_report_of(table))
 
 
 def list_tables(spark: SparkSession, store: str) -> DataFrame:

@@ -35,11 +35,12 @@ MAX_FOLDERS = 64
 
 @dataclass(frozen=True)
 class StoredTable:
-    """A table's saved schema and its folders, relative to the store."""
+    """A table's saved schema, its folders relative to the store, and the columns that split those."""
 
     schema: dict
     folders: Sequence[str] = ()
     size_bytes: int = 0
+    partition_by: Sequence[str] = ()
 
     def plus(self, other: "StoredTable") -> "StoredTable":
         """This table with the folders of ``other`` added."""
@@ -127,6 +128,8 @@ class Draft(Release):
         expected = StructType.fromJson(earlier.schema).simpleString()
         if rows.schema.simpleString() != expected:
             raise ValueError(f"table {name!r} holds {expected}, not {rows.schema.simpleString()}")
+        if earlier.partition_by:
+            raise ValueError(f"table {name!r} is split by {', '.join(earlier.partition_by)} and takes no appends")
         if len(earlier.folders) >= MAX_FOLDERS:
             earlier = self._fold_smaller_half(name, earlier)
         added = self._write_folder(name, rows, (), {})
@@ -156,7 +159,7 @@ class Draft(Release):
             folder += f"-{uuid.uuid4().hex}"
         path = f"{self.store.root}/{folder}"
         rows.write.options(**options).partitionBy(*partition_by).parquet(path)
-        return StoredTable(rows.schema.jsonValue(), [folder], files.folder_bytes(self.store.spark, path))
+        return StoredTable(rows.schema.jsonValue(), [folder], files.folder_bytes(self.store.spark, path), partition_by)
 
 
 class Store:

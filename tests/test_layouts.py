@@ -14,6 +14,7 @@ from tablewarden.plans import maintenance
 from tablewarden.plans.trips import layouts
 from tablewarden.plans.trips.queries import RANGE_END, RANGE_START, taxi_range_average
 from tablewarden.sources.tables import read_table
+from tablewarden.sources.usage import measure_query
 from tablewarden.sources.vault import Vault
 from tests.odd_tables import TICK
 from tests.support import bag, data_files, listed, plan_of, stopped_at_publish
@@ -77,9 +78,18 @@ def test_compaction_fills_few_files_evenly_and_reports_it(trips, store):
     assert set(listed(release.read("trips_statistics"), "row_count")) == {(431,)}
 
 
+def test_a_compacted_monthly_copy_still_prunes_by_month(trips, store):
+    layouts.store_trips(trips, store, [layouts.MONTHLY])
+    [path] = maintenance.compact_table(store, layouts.MONTHLY).paths(layouts.MONTHLY)
+    assert len(data_files(path)) == len({file.parent for file in data_files(path)}) == 6
+    in_range = layouts.read_trips(store, layouts.MONTHLY, RANGE_START, RANGE_END)
+    assert measure_query(in_range).rows_read == in_range.count() < trips.count()
+    assert len(data_files(*maintenance.compact_table(store, layouts.MONTHLY, flat=True).paths(layouts.MONTHLY))) == 1
+
+
 def test_a_compaction_that_lost_rows_is_not_published(trips, store, monkeypatch):
     store.publish_table("trips", trips)
-    monkeypatch.setattr(maintenance, "fill_files_evenly", lambda rows, _: rows.distinct())
+    monkeypatch.setattr(maintenance, "fill_files_evenly", lambda rows, *_: rows.distinct())
     with pytest.raises(VerificationError):
         maintenance.compact_table(store, "trips")
     assert store.latest().number == 1
