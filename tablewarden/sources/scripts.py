@@ -1,7 +1,7 @@
 """Rows as a script of repeatable SQL insert statements, and such a script back as rows.
 
 A script is a folder with one numbered subfolder of text files per table. Run in name order, the
-files insert parents before their children.
+files insert parents before their children. Each script is published as a release of a store.
 """
 
 import re
@@ -13,13 +13,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tablewarden.functions.sql_text import LITERAL_PATTERN, literal_value, sql_literal
-from tablewarden.runtime import files
 from tablewarden.runtime.session import run_together
+from tablewarden.sources.store import Store
 
 # Values may hold line breaks, so a line break alone cannot end a statement. This comment can: no
 # literal holds a single, undoubled quote. It lets Spark split a script file at any point.
 STATEMENT_END = " --'\n"
-ORDER_FILE = "_ORDER"
 
 
 def _frame(table: str, schema: StructType, key: str) -> tuple[str, str]:
@@ -34,28 +33,28 @@ def insert_statement(table: str, schema: StructType, key: str) -> Column:
 
 
 def write_script(tables: Mapping[str, DataFrame], keys: Mapping[str, str], path: str) -> None:
-    """Write ``tables``, in the order given, as a script in a new folder.
+    """Publish ``tables``, in the order given, as the current script under ``path``.
 
-    The list of subfolders is written last and marks the script as complete.
+    It goes to a new subfolder, so earlier scripts and the remains of a stopped run are not in its way.
     """
-    spark = next(iter(tables.values())).sparkSession
-    folders = {name: f"{position:02d}_{name}" for position, name in enumerate(tables, start=1)}
+    draft = Store(next(iter(tables.values())).sparkSession, path).draft("script")
+    folders = {name: f"{draft.folder}/{position:02d}_{name}" for position, name in enumerate(tables, start=1)}
 
     def write(name: str) -> None:
         statements = tables[name].select(insert_statement(name, tables[name].schema, keys[name]))
         statements.write.text(f"{path}/{folders[name]}", lineSep=STATEMENT_END)
 
-    run_together(spark, *[partial(write, name) for name in tables])
-    files.create_text(spark, f"{path}/{ORDER_FILE}", "\n".join(folders.values()) + "\n")
+    run_together(draft.store.spark, *[partial(write, name) for name in tables])
+    draft.publish(script=folders)
 
 
 def read_statements(spark: SparkSession, path: str) -> dict[str, DataFrame]:
-    """Each table's statements from a complete script, as ``statement_text``."""
-    if not files.exists(spark, f"{path}/{ORDER_FILE}"):
+    """Each table's statements from the latest complete script, as ``statement_text``."""
+    if (folders := Store(spark, path).latest().notes.get("script")) is None:
         raise FileNotFoundError(f"no complete script in {path}")
     return {
-        folder.split("_", 1)[1]: spark.read.text(f"{path}/{folder}", lineSep=STATEMENT_END).toDF("statement_text")
-        for folder in files.read_text(spark, f"{path}/{ORDER_FILE}").splitlines()
+        name: spark.read.text(f"{path}/{folder}", lineSep=STATEMENT_END).toDF("statement_text")
+        for name, folder in folders.items()
     }
 
 

@@ -17,7 +17,7 @@ from tablewarden.sources.logs import append_numbered, append_unseen
 from tablewarden.sources.scripts import inserted_rows, read_statements, write_script
 from tablewarden.sources.tables import SCHEMAS
 from tests.odd_tables import TEXTS
-from tests.support import data_files, frame, listed, table
+from tests.support import data_files, frame, listed, stopped_at_publish, table
 
 
 def test_tables_appear_together_and_earlier_releases_stay_readable(spark, store):
@@ -156,6 +156,19 @@ def test_a_script_reads_back_exactly_however_its_files_are_split(spark, tmp_path
     )
 
 
+def test_a_script_can_be_written_again_after_a_stop_or_a_success(spark, tmp_path):
+    def write(book_id):
+        write_script({"books": table(spark, "books", [(book_id,)])}, {"books": "book_id"}, str(tmp_path))
+
+    write(1)
+    with stopped_at_publish():
+        write(2)
+    assert "VALUES (1," in read_statements(spark, str(tmp_path))["books"].first()[0]
+    write(3)
+    [(statement,)] = read_statements(spark, str(tmp_path))["books"].collect()
+    assert "VALUES (3," in statement
+
+
 def test_an_unfinished_or_foreign_script_is_refused(spark, tmp_path):
     with pytest.raises(FileNotFoundError):
         read_statements(spark, str(tmp_path))
