@@ -8,8 +8,11 @@ from pyspark.sql import functions as F
 from tablewarden.functions.numbers import total
 from tablewarden.functions.text import last_filled_line
 from tablewarden.functions.times import moment, units_between
+from tablewarden.operators.merge import union_all
 from tablewarden.operators.ordering import with_next
+from tablewarden.operators.skew import balanced_join, with_true_size
 from tablewarden.plans.backups.history import succeeded
+from tablewarden.sources.vault import DIFF, FULL
 
 
 def outages(runs: DataFrame, min_days: int = 2) -> DataFrame:
@@ -47,20 +50,29 @@ def outages(runs: DataFrame, min_days: int = 2) -> DataFrame:
 def recovery_gaps(runs: DataFrame, now: datetime, objective: timedelta) -> DataFrame:
     """Per database, the stretches without a new backup: how much work a restore could have lost.
 
-    A stretch runs from one successful backup to the next, or to ``now``. ``breaches`` counts those
-    longer than ``objective``. A database without any backup has no stretch and misses the objective.
+    A backup counts if it can be restored: a successful FULL, or a successful DIFF after one. Stretches
+    run from the database's first run to its first backup, from each to the next, and on to ``now``.
+    ``breaches`` counts those longer than ``objective``. A database without a backup never meets it.
     """
-    backups = runs.where(succeeded() & (F.col("started_at") <= moment(now))).select("database_name", "started_at")
-    paired = with_next(backups, ["database_name"], ["started_at"], {"next_start": F.col("started_at")})
-    start, end = F.col("started_at"), F.coalesce("next_start", moment(now))
-    measured = paired.groupBy("database_name").agg(
-        F.count("*").alias("backups"),
-        F.max(start).alias("last_backup"),
+    place, kind, in_time = F.struct("started_at", "run_id"), F.col("backup_type"), F.col("started_at") <= moment(now)
+    first_full = F.min(F.when(in_time & succeeded() & (kind == FULL), place)).alias("first_full")
+    first_run = F.min(F.when(in_time, F.col("started_at"))).alias("first_run")
+    fleet = with_true_size(runs.groupBy("database_name").agg(first_run, first_full))
+
+    successes = runs.where(in_time & succeeded() & kind.isin(FULL, DIFF)).select("database_name", "started_at", "run_id")
+    backups = balanced_join(successes, fleet, ["database_name"]).where(place >= F.col("first_full"))
+    backups = backups.selectExpr("database_name", "started_at AS start", "started_at AS backup")
+    unprotected = fleet.selectExpr("database_name", "first_run AS start", "first_full.started_at AS end")
+    stretches = union_all([with_next(backups, ["database_name"], ["start"], {"end": F.col("start")}), unprotected])
+
+    start, end = F.col("start"), F.coalesce("end", moment(now))
+    measured = stretches.groupBy("database_name").agg(
+        F.count("backup").alias("backups"),
+        F.max("backup").alias("last_backup"),
         F.max(units_between(start, end, timedelta(minutes=1))).alias("longest_gap_minutes"),
         F.count_if(end - start > F.lit(objective)).alias("breaches"),
     )
-    fleet = runs.select("database_name").distinct().join(measured, "database_name", "left")
-    return fleet.withColumn("meets_objective", F.col("breaches").eqNullSafe(0)).fillna(0, ["backups", "breaches"])
+    return measured.withColumn("meets_objective", F.expr("backups > 0 AND breaches = 0"))
 
 
 def error_causes(runs: DataFrame) -> DataFrame:

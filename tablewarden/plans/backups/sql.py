@@ -141,13 +141,22 @@ HAVING count(*) >= 2
 """
 
 BACKUP_RECOVERY_GAPS = """
-WITH gaps AS (
-    SELECT database_name, started_at,
-           epoch_us(lead(started_at, 1, TIMESTAMP '2026-06-08') OVER (PARTITION BY database_name ORDER BY started_at))
-           - epoch_us(started_at) AS gap_us
+WITH runs AS (
+    SELECT *, bool_or(exit_code = 0 AND backup_type = 'FULL')
+              OVER (PARTITION BY database_name ORDER BY started_at, run_id) AS has_full
     FROM backup_runs
-    WHERE exit_code = 0 AND started_at <= TIMESTAMP '2026-06-08')
-SELECT database_name, count(gap_us) AS backups, max(started_at) AS last_backup,
+    WHERE started_at <= TIMESTAMP '2026-06-08'),
+points AS (
+    SELECT database_name, started_at AS start, started_at AS backup
+    FROM runs
+    WHERE exit_code = 0 AND backup_type IN ('FULL', 'DIFF') AND has_full
+    UNION ALL
+    SELECT database_name, min(started_at), NULL FROM runs GROUP BY database_name),
+gaps AS (
+    SELECT *, epoch_us(lead(start, 1, TIMESTAMP '2026-06-08') OVER (PARTITION BY database_name ORDER BY start))
+              - epoch_us(start) AS gap_us
+    FROM points)
+SELECT database_name, count(backup) AS backups, max(backup) AS last_backup,
        max(gap_us) // 60000000 AS longest_gap_minutes, count(*) FILTER (gap_us > 26 * 3600000000) AS breaches,
        backups > 0 AND breaches = 0 AS meets_objective
 FROM (SELECT DISTINCT database_name FROM backup_runs) LEFT JOIN gaps USING (database_name)

@@ -88,7 +88,19 @@ def test_a_full_backup_is_purged_only_once_it_has_a_successor(runs):
 
 def test_a_failed_run_does_not_close_a_recovery_gap(runs):
     gaps = recovery_gaps(runs([*RUNS, run(6, "FULL", 1, exit_code=None, database="new")]), NOW, timedelta(hours=23))
-    assert listed(gaps.drop("last_backup")) == [("db", 4, 24 * 60, 2, False), ("new", 0, None, 0, False)]
+    assert listed(gaps.drop("last_backup")) == [("db", 4, 24 * 60, 2, False), ("new", 0, 60, 0, False)]
+
+
+def test_only_backups_that_can_be_restored_protect_a_database(runs):
+    only_diffs = [run(number, "DIFF", 10 * number, database="no_full") for number in range(3)]
+    late_start = [run(10, "FULL", 18 * 24, exit_code=1), run(11, "DIFF", 30), run(12, "FULL", 12), run(13, "DIFF", 2)]
+    sound = [run(20, "FULL", 52, exit_code=1, database="sound"), run(21, "FULL", 26, database="sound")]
+    gaps = recovery_gaps(runs([*only_diffs, *late_start, *sound]), NOW, timedelta(hours=26))
+    assert listed(gaps.drop("last_backup")) == [
+        ("db", 2, (18 * 24 - 12) * 60, 1, False),
+        ("no_full", 0, 20 * 60, 0, False),
+        ("sound", 1, 26 * 60, 0, True),
+    ]
 
 
 def test_steady_growth_is_forecast_exactly(runs):
