@@ -16,9 +16,10 @@ VACUUM_PERCENT = 20
 
 
 def archive_backlog(changes: DataFrame) -> DataFrame:
-    """Per table and active hour: the changes committed and archived, and those a crash at its end would lose.
+    """Per table and hour: the changes committed and archived, and those a crash at its end would lose.
 
-    A change can be replayed only once it is archived. The running total sees one row per hour.
+    A change can be replayed only once it is archived. An hour is left out only if nothing happened in it
+    and nothing was at risk. The running total sees one row per hour.
     """
     committed, archived = F.col("commit_ts"), F.greatest("archived_at", "commit_ts")
     once = changes.select("change_seq", "table_name", "commit_ts", "archived_at").distinct()
@@ -31,7 +32,17 @@ def archive_backlog(changes: DataFrame) -> DataFrame:
         F.max(F.when(is_commit, units_between(committed, archived, timedelta(seconds=1)))).alias("longest_wait_s"),
     )
     so_far = Window.partitionBy("table_name").orderBy("hour")
-    return counted.withColumn("at_risk", F.sum(F.col("committed") - F.col("archived")).over(so_far))
+    at_risk = F.sum(F.col("committed") - F.col("archived")).over(so_far)
+    quiet_hours = units_between(F.col("hour"), F.lead("hour").over(so_far), timedelta(hours=1)) - 1
+    active = counted.withColumns({"at_risk": at_risk, "quiet_hours": quiet_hours})
+    return active.withColumn("later", F.expr("explode(sequence(0, if(at_risk > 0, quiet_hours, 0)))")).selectExpr(
+        "table_name",
+        "hour + later * INTERVAL 1 HOUR AS hour",
+        "if(later = 0, committed, 0) AS committed",
+        "if(later = 0, archived, 0) AS archived",
+        "if(later = 0, longest_wait_s, NULL) AS longest_wait_s",
+        "at_risk",
+    )
 
 
 def dead_rows(base: Mapping[str, DataFrame], changes: DataFrame, keys: Mapping[str, str]) -> DataFrame:

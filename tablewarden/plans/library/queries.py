@@ -1,12 +1,13 @@
 """Entry points over ``students``, ``books``, ``loans`` and their log, ``library_changes``."""
 
-from datetime import datetime
+from datetime import datetime, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tablewarden.operators.changelog import committed_between, row_versions
 from tablewarden.operators.statistics import row_counts
+from tablewarden.plans.backups.retention import RETENTION_PERIOD
 from tablewarden.plans.library.damage import rollback_loss, stranded_loans
 from tablewarden.plans.library.database import (
     DELETED_ROWS,
@@ -22,6 +23,7 @@ from tablewarden.plans.library.database import (
 )
 from tablewarden.plans.library.extracts import extract_above_marks, saving_over_script, script_added_rows
 from tablewarden.plans.library.health import archive_backlog, dead_rows
+from tablewarden.plans.library.pruning import prune_log, pruning_report
 from tablewarden.plans.library.recovery import recover_to_time
 from tablewarden.runtime.scratch import new_folder
 from tablewarden.sources.scripts import inserted_rows, read_statements
@@ -29,11 +31,12 @@ from tablewarden.sources.store import open_store
 from tablewarden.sources.tables import SCHEMAS
 from tablewarden.sources.vault import Vault
 
-# Default times: when the base tables were exported, when the last differential was due, and the
-# last moment known to be good before the books table was dropped.
+# Default times: when the base tables were exported, when the last differential was due, the
+# last moment known to be good before the books table was dropped, and when the log ends.
 BASE_TIME = datetime(2026, 5, 29, 2)
 DIFFERENTIAL_TIME = datetime(2026, 6, 4, 18)
 RECOVERY_TARGET = datetime(2026, 6, 4, 18, 53, 15, 526386)
+LOG_END = datetime(2026, 6, 6)
 
 
 def library_database_load(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
@@ -121,6 +124,19 @@ def library_point_in_time_recovery(
     return as_one_listing(recover_to_time(base, changes, KEYS, target, open_store(spark, output, "library")).read_all())
 
 
+def library_log_pruning(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    now: datetime = LOG_END,
+    keep: timedelta = RETENTION_PERIOD,
+) -> DataFrame:
+    """Fold the changes older than ``keep`` into a new base backup, and show that recovery works without them."""
+    changes, store = read_changes(spark, data_dir), open_store(spark, output, "archive")
+    return pruning_report(prune_log(read_library(spark, data_dir), changes, KEYS, now - keep, store), changes, now)
+
+
 def library_row_history(spark: SparkSession, data_dir: str) -> DataFrame:
     """List every version of every row with the period in which it held."""
     return as_one_listing(row_versions(read_library(spark, data_dir), read_changes(spark, data_dir), KEYS))

@@ -67,6 +67,16 @@ ADDED_ROWS = f"FROM ({DIFFERENTIAL_STATE}) ANTI JOIN ({BASE}) USING (table_name,
 
 LIBRARY_POINT_IN_TIME_RECOVERY = RECOVERED_STATE
 
+LIBRARY_LOG_PRUNING = f"""
+SELECT table_name, count(DISTINCT change_seq) FILTER (commit_ts <= TIMESTAMP '2026-06-03') AS pruned_changes,
+       count(DISTINCT change_seq) FILTER (commit_ts > TIMESTAMP '2026-06-03') AS kept_changes,
+       b.row_count AS base_rows, b.digest AS base_digest, r.row_count AS recovered_rows, r.digest AS recovered_digest
+FROM ({fingerprints_of(state_at("2026-06-03"))}) b
+JOIN ({fingerprints_of(state_at("2026-06-06"))}) r USING (table_name)
+LEFT JOIN library_changes USING (table_name)
+GROUP BY ALL
+"""
+
 LIBRARY_DATABASE_LOAD = """
 WITH s AS (SELECT *, greatest(length(full_name), length(department)) <= 100 AS ok FROM students),
 b AS (SELECT *, greatest(length(title), length(author)) <= 100 AS ok FROM books),
@@ -182,7 +192,8 @@ WITH changes AS (
            date_trunc('hour', greatest(archived_at, commit_ts)) AS archived_in,
            greatest(epoch_us(archived_at) - epoch_us(commit_ts), 0) // 1000000 AS wait_s
     FROM library_changes),
-hours AS (SELECT DISTINCT table_name, unnest([committed_in, archived_in]) AS hour FROM changes)
+hours AS (
+    SELECT DISTINCT table_name, unnest(generate_series(committed_in, archived_in, INTERVAL 1 HOUR)) AS hour FROM changes)
 SELECT table_name, hour, count(*) FILTER (committed_in = hour) AS committed,
        count(*) FILTER (archived_in = hour) AS archived, max(wait_s) FILTER (committed_in = hour) AS longest_wait_s,
        count(*) FILTER (committed_in <= hour AND archived_in > hour) AS at_risk
