@@ -1,6 +1,7 @@
-"""Finding attempts at SQL injection in the values that clients sent.
+"""Finding attempts at SQL injection in the text that clients typed, and those that got through.
 
-A bound value does no harm, but whoever sent it may next find a client that pastes values into its SQL.
+Typed text is either bound as a value or pasted between quotes at the end of the statement. A bound or
+escaped attack does no harm, but whoever sent it may next find a form that pastes text as it is.
 """
 
 from pyspark.sql import DataFrame
@@ -8,19 +9,45 @@ from pyspark.sql import functions as F
 
 from tablewarden.operators.constraints import first_broken_rule
 
-# What a value goes on to do after the quote that would end a pasted literal, most harmful first.
+# Everything after the quote that opens a pasted search text.
+PASTED = r"(?is)\binvoice_no\s*=\s*'(.*)"
+
+# SQL takes comments and any white space for a space, so patterns see lower case with single spaces.
+COMMENT = r"(?s)/\*.*?\*/"
+WHITE_SPACE = r"[\s\x0B]+"
+
+# A value ends at a quote or, where it is pasted without quotes, after a number.
+_VALUE_END = r"(?:'[ )]*|^ ?[a-z]?-?[0-9]+[ )]+)"
+_OPERAND = r"(?:'[^']*'|[\w.]+)"
+_PREDICATE = (
+    rf"(?:not\b|[ (])*(?:(?:true|false)\b|\w+\(|exists \(|{_OPERAND}[ )]*"
+    r"(?:[=<>~]|!=|--|/\*|(?:not )?(?:(?:i?like|between|similar to) ?['0-9]|in ?\()|is (?:not )?(?:null|true|false)\b))"
+)
+_COMMAND = r"(?:alter|copy|create|delete|drop|exec|grant|insert|select|truncate|update)\b"
+
+# What hostile text goes on to do after the end of the value, most harmful first.
 TECHNIQUES = {
-    "stacked_statement": r"'[ )]*;",
-    "union_select": r"(?i)'[ )]*union +(all +)?select",
-    "added_condition": r"(?i)'[ )]*(or|and)[ ('][^=<>]*[=<>]",
-    "cut_off": r"'[ )]*(--|/\*)",
+    "stacked_statement": rf"'[ )]*; ?(?:--|/\*|$)|['0-9][ )]*; ?{_COMMAND}",
+    "union_select": r"['0-9][ )]*union(?: all| distinct)?[ (]+select\b",
+    "added_condition": rf"{_VALUE_END}(?:(?:or|and|having)\b|\|\|){_PREDICATE}",
+    "column_probe": rf"{_VALUE_END}(?:order|group) by (?:[0-9]|\w+ ?(?:--|/\*))",
+    "cut_off": r"'[ )]*(?:--|/\*)",
 }
 
 
 def suspected_injections(log: DataFrame) -> DataFrame:
-    """The logged statements whose bound value is shaped like an attack. An apostrophe alone is none."""
-    value = F.col("bound_value")
-    technique = first_broken_rule({name: value.rlike(pattern) for name, pattern in TECHNIQUES.items()})
-    quoted = log.where(value.contains("'"))
-    senders = quoted.select("statement_id", "logged_at", "role_name", "session_customer", "object_name", value)
-    return senders.withColumn("technique", technique).dropna(subset="technique")
+    """The logged statements whose ``typed_text`` is shaped like an attack. An apostrophe or a keyword alone is none.
+
+    An attack ``got_through`` if it was pasted with a quote that was not doubled, and so ended the literal.
+    """
+    pasted = F.when(F.isnull("bound_value"), F.regexp_extract("statement_text", PASTED, 1))
+    ended_early = F.coalesce(F.replace(pasted, F.lit("''")).rlike("(?s)'."), F.lit(False))
+    inner = F.regexp_replace(pasted, r"'\z", "")
+    typed = F.coalesce("bound_value", F.when(ended_early, inner).otherwise(F.replace(inner, F.lit("''"), F.lit("'"))))
+    plain = F.lower(F.regexp_replace(F.regexp_replace("typed_text", COMMENT, " "), WHITE_SPACE, " "))
+    technique = first_broken_rule({name: F.col("plain").rlike(pattern) for name, pattern in TECHNIQUES.items()})
+
+    # Most typed text is a plain invoice number, which one cheap test rules out.
+    unusual = log.withColumn("typed_text", typed).where(F.col("typed_text").rlike(r"\W")).withColumn("plain", plain)
+    judged = unusual.withColumns({"technique": technique, "got_through": ended_early})
+    return judged.dropna(subset="technique").drop("plain", "statement_text", "bound_value")

@@ -1,13 +1,16 @@
-"""Entry points over ``db_objects`` and ``statement_log``."""
+"""Entry points over ``db_objects``, ``statement_log`` and ``search_log``."""
 
 from pyspark.sql import DataFrame, SparkSession
 
+from tablewarden.operators.merge import stack
 from tablewarden.operators.statistics import estimate_percentiles
 from tablewarden.plans.server.advice import advise_layouts
 from tablewarden.plans.server.catalog import drop_impact, index_scans, never_scanned_indexes, scan_profile, table_sizes
+from tablewarden.plans.server.grants import LEAST_PRIVILEGE, Script, apply_script, reset_impact
 from tablewarden.plans.server.injection import suspected_injections
 from tablewarden.plans.server.privileges import audit_access, held_privileges, idle_privileges
 from tablewarden.plans.server.workload import costliest_statements, statement_statistics
+from tablewarden.sources.store import open_store
 from tablewarden.sources.tables import read_table
 
 LATENCY_PERCENTILES = {"p50_us": 0.5, "p95_us": 0.95, "p99_us": 0.99}
@@ -78,6 +81,16 @@ def unused_privileges(spark: SparkSession, data_dir: str) -> DataFrame:
     return idle_privileges(_objects(spark, data_dir), _log(spark, data_dir))
 
 
+def schema_privilege_reset(
+    spark: SparkSession, data_dir: str, *, output: str | None = None, script: Script = LEAST_PRIVILEGE
+) -> DataFrame:
+    """Apply schema-wide revokes and fresh grants, and show what stays usable and what would now be refused."""
+    objects, store = _objects(spark, data_dir), open_store(spark, output, "privileges")
+    return reset_impact(objects, apply_script(objects, script, store), _log(spark, data_dir))
+
+
 def injection_attempts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """List the logged statements whose search text tried to break out into SQL, with the technique used."""
-    return suspected_injections(_log(spark, data_dir))
+    """List the statements of both logs whose search text tried to break out into SQL, and whether it did."""
+    searches = read_table(spark, data_dir, "search_log")
+    logs = {"statement_log": _log(spark, data_dir).select(searches.columns), "search_log": searches}
+    return suspected_injections(stack(logs, "log_name"))

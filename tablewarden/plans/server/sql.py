@@ -1,7 +1,7 @@
 """The results of the server entry points in DuckDB SQL, written for clarity and checked by the tests."""
 
 from tablewarden.plans.backups.sql import rounded
-from tablewarden.plans.server.injection import TECHNIQUES
+from tablewarden.plans.server.injection import COMMENT, PASTED, TECHNIQUES, WHITE_SPACE
 
 _PRIVILEGES = "['SELECT', 'INSERT', 'UPDATE', 'DELETE', 'TRUNCATE']"
 
@@ -116,13 +116,43 @@ GROUP BY ALL
 HAVING count(*) FILTER (command_tag = privilege_name) = 0
 """
 
+SCHEMA_PRIVILEGE_RESET = f"""
+WITH before AS ({EFFECTIVE_PRIVILEGES}),
+granted AS (
+    SELECT object_name, unnest(['data_analyst', 'data_entry', 'data_entry']) AS role_name,
+           unnest(['SELECT', 'SELECT', 'INSERT']) AS privilege_name
+    FROM db_objects
+    WHERE object_name = 'public.taxi_trips'),
+compared AS (
+    SELECT object_name, role_name, privilege_name, b.role_name IS NOT NULL AS held_before,
+           role_name IN ('data_analyst', 'data_entry') AS is_reset,
+           object_name LIKE 'public.%' OR object_name NOT LIKE '%.%' AS is_public,
+           g.role_name IS NOT NULL OR NOT (is_reset AND is_public AND object_kind IN ('table', 'view')) AS held_after
+    FROM before b FULL JOIN granted g USING (object_name, role_name, privilege_name) JOIN db_objects USING (object_name))
+SELECT object_name, role_name, privilege_name, held_before, held_after,
+       held_after AND (is_public OR NOT is_reset) AS usable,
+       if(usable, 0, (SELECT count(*) FROM statement_log s
+                      WHERE s.object_name = c.object_name AND s.role_name = c.role_name
+                        AND s.command_tag = c.privilege_name)) AS refused_statements
+FROM compared c
+"""
+
 _TECHNIQUE_CASES = " ".join(
-    f"WHEN regexp_matches(bound_value, $${pattern}$$) THEN '{name}'" for name, pattern in TECHNIQUES.items()
+    f"WHEN regexp_matches(plain, $re${pattern}$re$) THEN '{name}'" for name, pattern in TECHNIQUES.items()
 )
 
 INJECTION_ATTEMPTS = f"""
-SELECT statement_id, logged_at, role_name, session_customer, object_name, bound_value,
-       CASE {_TECHNIQUE_CASES} END AS technique
-FROM statement_log
+WITH typed AS (
+    SELECT *, if(bound_value IS NULL, regexp_extract(statement_text, $re${PASTED}$re$, 1), '') AS pasted,
+           chr(39) AS quote, contains(replace(pasted, quote || quote, '')[:-2], quote) AS got_through,
+           if(ends_with(pasted, quote), pasted[:-2], pasted) AS unquoted,
+           coalesce(bound_value, if(got_through, unquoted, replace(unquoted, quote || quote, quote))) AS typed_text,
+           lower(regexp_replace(regexp_replace(typed_text, '{COMMENT}', ' ', 'g'), '{WHITE_SPACE}', ' ', 'g')) AS plain
+    FROM (SELECT 'statement_log' AS log_name, * FROM statement_log
+          UNION ALL BY NAME
+          SELECT 'search_log' AS log_name, * FROM search_log))
+SELECT log_name, statement_id, logged_at, role_name, session_customer, typed_text,
+       CASE {_TECHNIQUE_CASES} END AS technique, got_through
+FROM typed
 WHERE technique IS NOT NULL
 """

@@ -112,6 +112,14 @@ SCHEMAS = {
         duration_us=BIGINT,
         rows_touched=BIGINT,
     ),
+    "search_log": schema_of(
+        statement_id=BIGINT,
+        logged_at=TIME,
+        role_name=TEXT,
+        session_customer=TEXT,
+        statement_text=TEXT,
+        bound_value=TEXT,
+    ),
 }
 
 

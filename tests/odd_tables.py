@@ -208,4 +208,12 @@ def _server(draw):
         )
         for number in draw.sample(range(-100, 2000), 900)
     ]
-    return {"db_objects": objects, "statement_log": statements}
+    objects += [described("public.taxi_trips", "table"), described("unqualified", "view")]
+
+    def search(number, logged_at, role, customer, *_):
+        typed, form = _one_of(draw, INVOICES, ATTACKS) or "", "SELECT 'x' FROM public.invoices WHERE invoice_no = "
+        pasted = [f"{form}'{typed}'", f"{form}'{typed}", f"{form}'{typed.replace("'", "''")}'", None]
+        sent = draw.choice([(f"{form}$1", typed), (draw.choice(pasted), None)])
+        return number + 10_000, logged_at, role, customer, *sent
+
+    return {"db_objects": objects, "statement_log": statements, "search_log": [search(*row) for row in statements]}

@@ -3,6 +3,7 @@
 from pyspark.sql import functions as F
 
 from tablewarden.plans.server.advice import advise_layouts
+from tablewarden.plans.server.grants import Step, apply_script, reset_impact
 from tablewarden.plans.server.injection import suspected_injections
 from tablewarden.plans.server.privileges import audit_access, held_privileges
 from tablewarden.plans.server.queries import layout_advice
@@ -57,12 +58,41 @@ def test_advice_names_each_table_once_and_only_columns_that_its_statements_use(s
 
 def test_attacks_are_told_from_harmless_apostrophes(spark):
     # The attack strings are made up for the test.
+    conditions = ["1' OR 'a'='a", "1' OR TRUE --", "1' OR 'a' LIKE 'a", "1 OR 1=1", "1'\tOR\t'1'='1", "' or ''='"]
     attacks = {
-        "1' OR 'a'='a": "added_condition",
-        "1'; --": "stacked_statement",
-        "1') union all select 2": "union_select",
+        **dict.fromkeys([*conditions, "1') or (1<2) --", "1' AND pg_sleep(5) IS NULL"], "added_condition"),
+        **dict.fromkeys(["1') union all select 2", "1' UNION/**/SELECT 1", "1'\nUNION\nSELECT\n1"], "union_select"),
+        **dict.fromkeys(["1'; --", "1; DROP TABLE t"], "stacked_statement"),
+        "1' ORDER BY 3 --": "column_probe",
         "1' --": "cut_off",
     }
-    values = [*attacks, None, "", "%", "d'orel", "rock 'n' roll", "a = b or c = d"]
-    log = table(spark, "statement_log", [{"bound_value": value} for value in values])
-    assert dict(listed(suspected_injections(log), "bound_value", "technique")) == attacks
+    harmless = [None, "", "%", "d'orel", "rock 'n' roll", "a = b or c = d", "1 or 2", "'1' or '2'", "1; 2", "no=1"]
+    harmless += ["the boys' and girls' order", "12 (return)", "credit union selection"]
+    log = table(spark, "statement_log", [{"bound_value": value} for value in [*attacks, *harmless]])
+    assert dict(listed(suspected_injections(log), "typed_text", "technique")) == attacks
+
+
+def test_only_an_attack_that_ends_its_literal_gets_through(spark):
+    # The statements are made up for the test.
+    endings = ["'1' OR '1'='1'", "'' or ''=''", "'1'--", "'1'' OR ''1''=''1'", "'1 OR 1=1'", "'d'orel'", "'12"]
+    form = "SELECT 1 FROM invoices WHERE code <> 'x' AND invoice_no = "
+    log = [(number, None, None, None, form + ending) for number, ending in enumerate(endings)]
+    found = suspected_injections(table(spark, "search_log", [*log, (9, None, None, None, f"{form}$1", "1' --")]))
+    assert dict(listed(found, "statement_id", "got_through")) == {0: True, 1: True, 2: True, 3: False, 4: False, 9: False}
+
+
+def test_a_script_grants_on_whole_schemas_and_can_be_repeated(spark, store):
+    held = [("GRANT", "clerk", "DELETE")]
+    kinds = {"a.t": "table", "a.v": "view", "a.i": "index", "b.t": "table"}
+    objects = table(spark, "db_objects", [(name, kind, None, None, None, held) for name, kind in kinds.items()])
+    script = [Step("REVOKE", "ALL", ["clerk"], "a"), Step("GRANT", "SELECT", ["clerk"], "a")]
+    script += [Step("REVOKE", "SELECT", ["clerk"], object_name="a.v"), Step("REVOKE", "USAGE", ["clerk"], "b")]
+    log = table(spark, "statement_log", [(1, None, "clerk", None, "DELETE", name) for name in ("a.i", "b.t", "b.t")])
+    for steps in (script, script * 2):
+        assert listed(reset_impact(objects, apply_script(objects, steps, store), log).drop("role_name")) == [
+            ("a.i", "DELETE", True, True, True, 0),
+            ("a.t", "DELETE", True, False, False, 0),
+            ("a.t", "SELECT", False, True, True, 0),
+            ("a.v", "DELETE", True, False, False, 0),
+            ("b.t", "DELETE", True, True, False, 2),
+        ]
