@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tablewarden.functions.numbers import or_zero
+from tablewarden.functions.times import moment
 from tablewarden.operators.layout import cluster_by
 from tablewarden.operators.policies import (
     EVERYTHING,
@@ -13,6 +14,8 @@ from tablewarden.operators.policies import (
     lookup,
     publish_secure_view,
 )
+from tablewarden.operators.skew import balanced_join, with_true_size
+from tablewarden.runtime.scratch import materialize
 from tablewarden.sources.store import Store
 
 INVOICE_OBJECT = "public.invoices"
@@ -67,15 +70,33 @@ def visibility_by_context(lines: DataFrame, log: DataFrame) -> DataFrame:
         F.count_if(is_customer).alias("customers"),
     )
 
-    contexts = invoice_statements(log).select("role_name", "session_customer").distinct()
+    contexts = with_true_size(invoice_statements(log).select("role_name", "session_customer").distinct())
     scope = INVOICE_POLICY.session_scope(F.col("role_name"), F.col("session_customer"))
-    # Contexts that see nothing get keys of their own, lest they all meet in one task as nulls.
-    scoped = contexts.withColumn("scope", F.coalesce(scope, F.xxhash64(*contexts.columns).cast("string")))
-    judged = scoped.join(scopes, "scope", "left")
+    judged = balanced_join(contexts.withColumn("scope", scope), scopes, ["scope"], "left")
     counts = [or_zero(name).alias(f"visible_{name}") for name in ("lines", "invoices", "customers")]
     return judged.select(*contexts.columns, *counts)
 
 
+def exposed_customers(lines: DataFrame, breaches: DataFrame) -> DataFrame:
+    """The customers whose lines a breach could read, if each read all that the policy shows to its session.
+
+    The breaches are reduced to one row per scope first, so a line counts once however many could see it.
+    """
+    scope = INVOICE_POLICY.session_scope(F.col("role_name"), F.col("session_customer")).alias("scope")
+    scopes = materialize(breaches.groupBy(scope).agg(F.count("*").alias("breaches"), F.min("logged_at").alias("first")))
+    total_breach = scopes.where(F.col("scope") == EVERYTHING).first()
+    customers = lines.groupBy("customer_id").agg(
+        F.count("*").alias("exposed_lines"), F.count_distinct("invoice_no").alias("exposed_invoices")
+    )
+    exposed = customers.join(scopes, INVOICE_POLICY.row_scope() == F.col("scope"), "left" if total_breach else "inner")
+    return exposed.select(
+        *customers.columns,
+        or_zero("breaches").alias("own_breaches"),
+        F.lit(total_breach.breaches if total_breach else 0).cast("bigint").alias("admin_breaches"),
+        (F.least("first", moment(total_breach.first)) if total_breach else F.col("first")).alias("first_exposed_at"),
+    )
+
+
 def store_by_customer(lines: DataFrame, store: Store, files: int | None = None) -> DataFrame:
     """Publish the lines in customer order, so that the customer policy's filter skips most files."""
     return store.publish_table(BY_CUSTOMER, cluster_by(lines, ["customer_id"], files))

@@ -3,9 +3,10 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tablewarden.operators.skew import balanced_join, with_true_size
+from tablewarden.operators.skew import balanced_join, fits_broadcast, with_true_size
 from tablewarden.plans.retail.access import ADMIN_ROLE, invoice_statements
 from tablewarden.plans.retail.load import INVOICES
+from tablewarden.runtime.scratch import Scratch
 from tablewarden.runtime.session import run_together
 from tablewarden.sources.logs import append_numbered, unseen
 from tablewarden.sources.store import Draft, Release, Store
@@ -42,9 +43,11 @@ def invoice_numbers(rows: DataFrame) -> DataFrame:
     return rows.select("invoice_no").distinct()
 
 
-def targeted_invoices(invoices: DataFrame, requests: DataFrame) -> DataFrame:
-    """The few of all ``invoice_numbers`` that ``requests`` name; a cheaper side for the joins that follow."""
-    return invoices.join(with_true_size(invoice_numbers(requests)), "invoice_no", "left_semi")
+def targeted_invoices(lines: DataFrame, requests: DataFrame) -> DataFrame:
+    """The few ``invoice_numbers`` of ``lines`` that ``requests`` name. Only their lines are shuffled, if they are few."""
+    requested = with_true_size(invoice_numbers(requests))
+    candidates = lines.select("invoice_no") if fits_broadcast(requested) else invoice_numbers(lines)
+    return invoice_numbers(candidates.join(requested, "invoice_no", "left_semi"))
 
 
 def remaining_lines(lines: DataFrame, log: DataFrame) -> DataFrame:
@@ -61,7 +64,7 @@ def refused_attempts(lines: DataFrame, log: DataFrame) -> DataFrame:
     turn = F.struct(*REQUEST_ORDER)
     attempts = delete_requests(log, permitted=False)
     removals = delete_requests(log, permitted=True).groupBy("invoice_no").agg(F.min(turn).alias("removed_at"))
-    lifetimes = targeted_invoices(invoice_numbers(lines), attempts).join(removals, "invoice_no", "left")
+    lifetimes = targeted_invoices(lines, attempts).join(removals, "invoice_no", "left")
     on_target = balanced_join(attempts, lifetimes, ["invoice_no"])
     return as_security_entries(on_target.where(F.isnull("removed_at") | (turn < F.col("removed_at"))))
 
@@ -69,18 +72,20 @@ def refused_attempts(lines: DataFrame, log: DataFrame) -> DataFrame:
 def audit_deletes(lines: DataFrame, log: DataFrame, store: Store) -> Release:
     """Add the refused attempts that the stored security log does not hold yet."""
     draft = store.draft("audit")
-    _log_attempts(draft, lines, log)
+    with Scratch(store.spark):
+        _log_attempts(draft, lines, log)
     return draft.publish()
 
 
 def apply_deletes(lines: DataFrame, log: DataFrame, store: Store) -> Release:
-    """Publish the remaining invoices together with the security log of the refused attempts."""
+    """Publish the remaining ``lines``, with all their columns, together with the log of the refused attempts."""
     draft = store.draft("delete")
-    run_together(
-        store.spark,
-        lambda: draft.write(INVOICES, remaining_lines(lines, log)),
-        lambda: _log_attempts(draft, lines, log),
-    )
+    with Scratch(store.spark):
+        run_together(
+            store.spark,
+            lambda: draft.write(INVOICES, remaining_lines(lines, log)),
+            lambda: _log_attempts(draft, lines, log),
+        )
     return draft.publish()
 
 

@@ -9,19 +9,22 @@ from tablewarden.functions.secrets import DEFAULT_HASH_COST, hash_shared_passwor
 from tablewarden.functions.times import moment
 from tablewarden.operators.constraints import foreign_key, not_null, require, unique
 from tablewarden.operators.deletes import restricted_delete
+from tablewarden.operators.merge import stack
 from tablewarden.operators.ordering import number_rows
 from tablewarden.operators.ranking import top_per_key
 from tablewarden.operators.skew import spread_for_cpu
-from tablewarden.runtime.scratch import temporary_table
-from tablewarden.runtime.session import run_together
+from tablewarden.runtime.scratch import Scratch, temporary_table
 from tablewarden.sources.store import Release, Store
 
 CUSTOMERS = "customers"
 INVOICES = "invoices"
-REMAINING_CUSTOMERS = "remaining_customers"
 DELETE_OUTCOMES = "delete_outcomes"
+OVERLONG_VALUES = "overlong_values"
 CANCELLATION_PREFIX = "C"
 
+# The longest text that each column of the shop is meant to hold.
+MAX_LENGTHS = {CUSTOMERS: {"country": 50}, INVOICES: {"invoice_no": 20, "stock_code": 20}}
+
 
 def invoice_lines(raw: DataFrame) -> DataFrame:
     """The lines that have a customer and an invoice that is no cancellation, priced in whole cents."""
@@ -57,27 +60,54 @@ def load_shop_customers(raw: DataFrame, store: Store, initial_password: str, cos
 def load_invoices(raw: DataFrame, store: Store, customers: DataFrame | None = None) -> Release:
     """Replace the invoice table by the numbered invoice lines.
 
-    It is published only if every line's customer is among ``customers``, by default the stored ones.
+    It is published only if every written line's customer is among ``customers``, by default the stored ones.
     """
-    draft, lines = store.draft("invoices"), invoice_lines(raw)
+    draft = store.draft("invoices")
     known = foreign_key("customer_id", draft.read(CUSTOMERS) if customers is None else customers)
-    run_together(
-        store.spark,
-        lambda: draft.write(INVOICES, number_rows(lines, "line_id")),
-        lambda: require(lines, [known]),
-    )
+    with Scratch(store.spark):
+        written = draft.write(INVOICES, number_rows(invoice_lines(raw), "line_id"))
+    require(written, [known])
     return draft.publish()
 
 
+def current_lines(raw: DataFrame, release: Release) -> DataFrame:
+    """The stored invoice table with all its columns, or the lines of ``raw`` if none was loaded."""
+    return release.read(INVOICES) if INVOICES in release else invoice_lines(raw)
+
+
+def current_customers(raw: DataFrame, release: Release) -> DataFrame:
+    """The stored customer table with all its columns, or the customers of ``raw`` if none was loaded."""
+    return release.read(CUSTOMERS) if CUSTOMERS in release else shop_customers(raw)
+
+
+def overlong_values(release: Release) -> DataFrame:
+    """Each stored value beyond ``MAX_LENGTHS``, with the number of rows that have it. The rows themselves stay."""
+
+    def of_column(table: str, column: str) -> DataFrame:
+        too_long = release.read(table).where(F.length(column) > MAX_LENGTHS[table][column])
+        return too_long.select(F.col(column).alias("value"))
+
+    found = {
+        table: stack({column: of_column(table, column) for column in columns}, "column_name")
+        for table, columns in MAX_LENGTHS.items()
+    }
+    return stack(found, "table_name").groupBy("table_name", "column_name", "value").agg(F.count("*").alias("row_count"))
+
+
 def delete_dormant_customers(raw: DataFrame, store: Store, dormant_before: datetime) -> Release:
-    """Publish the customers without those last seen before a time, unless invoice lines still name them.
+    """Delete the ``current_customers`` that ``raw`` last shows before a time, unless ``current_lines`` name them.
 
-    ``delete_outcomes`` says for each dormant customer whether the delete went through.
+    ``delete_outcomes`` says for each dormant customer whether the delete went through. It keeps the
+    customers that earlier runs deleted, so that repeating the job changes nothing.
     """
-    customers, dormant = _last_seen(raw), F.col("last_seen") < moment(dormant_before)
-    draft = store.draft("delete")
-    with temporary_table(restricted_delete(customers, invoice_lines(raw), "customer_id", dormant)) as judged:
+    draft, dormant = store.draft("delete"), F.col("last_seen") < moment(dormant_before)
+    customers = current_customers(raw, draft)
+    dated = customers.join(_last_seen(raw), "customer_id", "left")
+    with temporary_table(restricted_delete(dated, current_lines(raw, draft), "customer_id", dormant)) as judged:
         remaining = judged.where("outcome IS DISTINCT FROM 'deleted'").select(*customers.columns)
-        outcomes = judged.where("outcome IS NOT NULL").withColumnRenamed("blocking_rows", "blocking_lines")
-        draft.write_all({REMAINING_CUSTOMERS: remaining, DELETE_OUTCOMES: outcomes})
+        outcomes = judged.selectExpr("customer_id", "last_seen", "blocking_rows AS blocking_lines", "outcome")
+        if DELETE_OUTCOMES in draft:
+            earlier = draft.read(DELETE_OUTCOMES).where("outcome = 'deleted'")
+            outcomes = outcomes.unionByName(earlier.join(judged, "customer_id", "left_anti"))
+        draft.write_all({CUSTOMERS: remaining, DELETE_OUTCOMES: outcomes.where("outcome IS NOT NULL")})
     return draft.publish()

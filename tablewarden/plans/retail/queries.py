@@ -15,6 +15,7 @@ from tablewarden.plans.retail.access import (
     CUSTOMER_ROLE,
     answer_invoice_lookups,
     busiest_customer,
+    exposed_customers,
     publish_invoices,
     store_by_customer,
     visibility_by_context,
@@ -31,12 +32,16 @@ from tablewarden.plans.retail.load import (
     CUSTOMERS,
     DELETE_OUTCOMES,
     INVOICES,
+    OVERLONG_VALUES,
+    current_customers,
+    current_lines,
     delete_dormant_customers,
     invoice_lines,
     load_invoices,
     load_shop_customers,
-    shop_customers,
+    overlong_values,
 )
+from tablewarden.plans.server.queries import injection_attempts
 from tablewarden.sources.store import open_store
 from tablewarden.sources.tables import read_table
 
@@ -81,18 +86,40 @@ def retail_invoice_load(spark: SparkSession, data_dir: str, *, output: str | Non
     The lines are checked against the customers stored at ``output``, else against those of the raw lines.
     """
     raw, store = _raw(spark, data_dir), open_store(spark, output, "shop")
-    customers = None if CUSTOMERS in store.latest() else shop_customers(raw)
-    return load_invoices(raw, store, customers).read(INVOICES)
+    return load_invoices(raw, store, current_customers(raw, store.latest())).read(INVOICES)
 
 
 def retail_restricted_delete(
     spark: SparkSession, data_dir: str, *, output: str | None = None, dormant_before: datetime = DORMANT_BEFORE
 ) -> DataFrame:
-    """Delete dormant customers unless they have invoices, and say which were blocked."""
+    """Delete dormant customers unless they have invoices, and say which were blocked.
+
+    It works on the tables loaded at ``output``, or else on the customers and lines of the raw table.
+    """
     store = open_store(spark, output, "shop")
     return delete_dormant_customers(_raw(spark, data_dir), store, dormant_before).read(DELETE_OUTCOMES)
 
 
+def retail_database_run(
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output: str | None = None,
+    initial_password: str | None = None,
+    cost: int = DEFAULT_HASH_COST,
+    dormant_before: datetime = DORMANT_BEFORE,
+) -> DataFrame:
+    """Load the shop into one store, apply the guarded and restricted deletes there, and return both tables."""
+    store = open_store(spark, output, "shop")
+    retail_customer_load(spark, data_dir, output=store.root, initial_password=initial_password, cost=cost)
+    retail_invoice_load(spark, data_dir, output=store.root)
+    store.publish_table(OVERLONG_VALUES, overlong_values(store.latest()))
+    invoice_guarded_delete(spark, data_dir, output=store.root)
+    retail_restricted_delete(spark, data_dir, output=store.root, dormant_before=dormant_before)
+    shop = store.latest()
+    return stack({name: shop.read(name) for name in (CUSTOMERS, INVOICES)}, "table_name")
+
+
 def invoice_secure_publish(spark: SparkSession, data_dir: str) -> DataFrame:
     """Publish the secure invoice view for four kinds of session, and return what each one shows."""
     lines = _lines(spark, data_dir)
@@ -117,10 +144,19 @@ def invoice_visibility_by_context(spark: SparkSession, data_dir: str) -> DataFra
     return visibility_by_context(_lines(spark, data_dir), _log(spark, data_dir))
 
 
+def injection_exposure(spark: SparkSession, data_dir: str) -> DataFrame:
+    """List the customers whose invoices an injection that got through may have read, and since when."""
+    return exposed_customers(_lines(spark, data_dir), injection_attempts(spark, data_dir).where("got_through"))
+
+
 def invoice_guarded_delete(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:
-    """Apply the administrator's logged deletes, record the others, and return the remaining lines."""
-    store = open_store(spark, output, "shop")
-    return apply_deletes(_lines(spark, data_dir), _log(spark, data_dir), store).read(INVOICES)
+    """Apply the administrator's logged deletes, record the others, and return the remaining lines.
+
+    It deletes from the invoice table loaded at ``output``, or else from the lines of the raw table.
+    """
+    raw, store = _raw(spark, data_dir), open_store(spark, output, "shop")
+    remaining = apply_deletes(current_lines(raw, store.latest()), _log(spark, data_dir), store).read(INVOICES)
+    return remaining.select(invoice_lines(raw).columns)
 
 
 def invoice_delete_audit(spark: SparkSession, data_dir: str, *, output: str | None = None) -> DataFrame:

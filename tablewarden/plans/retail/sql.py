@@ -1,6 +1,7 @@
 """The results of the retail entry points in DuckDB SQL, written for clarity and checked by the tests."""
 
 from tablewarden.plans.retail.deletes import REFUSED_DELETE, REFUSED_DELETE_MESSAGE
+from tablewarden.plans.server.sql import INJECTION_ATTEMPTS
 
 LINES = """
 SELECT invoice_no, stock_code, quantity, round(unit_price, 2)::DECIMAL(10, 2) AS unit_price, customer_id
@@ -86,3 +87,14 @@ SELECT account_seq, length(secret) < 8 AS too_short, NOT regexp_matches(secret,
        NOT (too_short OR lacks_upper OR lacks_lower OR lacks_special) AS compliant
 FROM (SELECT account_seq, coalesce(plain_password, '') AS secret FROM retail_accounts)
 """
+
+INJECTION_EXPOSURE = f"""
+SELECT customer_id, exposed_lines, exposed_invoices, count(*) FILTER (role_name = 'app_user') AS own_breaches,
+       count(*) FILTER (role_name = 'app_admin') AS admin_breaches, min(logged_at) AS first_exposed_at
+FROM (SELECT customer_id, count(*) AS exposed_lines, count(DISTINCT invoice_no) AS exposed_invoices
+      FROM ({LINES})
+      GROUP BY customer_id)
+JOIN (FROM ({INJECTION_ATTEMPTS}) WHERE got_through)
+  ON role_name = 'app_admin' OR (role_name = 'app_user' AND session_customer = customer_id::VARCHAR)
+GROUP BY ALL
+"""

@@ -17,6 +17,7 @@ WITHOUT_SQL = {
     "library_backup_compression",
     "retail_customer_load",
     "retail_invoice_load",
+    "retail_database_run",
     "credential_hashing",
     "backup_duration_model",
     "layout_advice",

@@ -13,10 +13,17 @@ from tablewarden.operators.policies import SessionContext, apply_row_policies
 from tablewarden.plans.retail import queries
 from tablewarden.plans.retail.access import INVOICE_POLICY, read_customer_lines, store_by_customer
 from tablewarden.plans.retail.deletes import SECURITY_LOG, apply_deletes, audit_deletes
-from tablewarden.plans.retail.load import INVOICES, invoice_lines, load_invoices
+from tablewarden.plans.retail.load import (
+    CUSTOMERS,
+    DELETE_OUTCOMES,
+    INVOICES,
+    OVERLONG_VALUES,
+    invoice_lines,
+    load_invoices,
+)
 from tablewarden.sources.tables import read_table
 from tablewarden.sources.usage import measure_query
-from tests.support import bag, frame, input_rows, listed, plan_of, stopped_at_publish, table
+from tests.support import bag, flaky, frame, input_rows, listed, plan_of, stopped_at_publish, table, write_tables
 
 LINES = [("1", "a", 1, None, 7), ("1", "b", 2, None, 7), ("2", "a", 3, None, 8), ("C3", "a", 4, None, 9)]
 
@@ -77,6 +84,45 @@ def test_invoices_load_once_and_only_if_their_customers_exist(spark, store):
     assert listed(load_invoices(raw, store, customers).read(INVOICES), "line_id") == [(1,), (2,), (3,)]
 
 
+def test_line_numbers_stay_gapless_when_tasks_are_retried(spark, odd_dir, store, as_if_large):
+    raw = read_table(spark, odd_dir, "retail_raw")
+    stored = load_invoices(flaky(raw), store, raw.select("customer_id").distinct()).read(INVOICES)
+    assert listed(stored, "line_id") == [(number + 1,) for number in range(invoice_lines(raw).count())]
+
+
+def test_both_deletes_act_on_the_loaded_tables_and_can_be_repeated(spark, store, tmp_path):
+    old, recent = datetime(2025, 12, 31), datetime(2026, 1, 1)
+    raw = [("1", "a", 1, None, 7, "Here", old), ("2", "b" * 21, 2, None, 8, "There", old)] * 2
+    raw += [("C3", "a", 3, None, 9, None, old), ("C4", "a", 4, None, 10, "x" * 51, recent), ("C5", "a", 5, None, 11)]
+    requests = [(1, recent, "app_admin", "1"), (2, recent, "app_user", "2")]
+    log = [(*request, None, "DELETE", "public.invoices", None, invoice_no) for *request, invoice_no in requests]
+    data_dir = write_tables(tmp_path / "data", {"retail_raw": raw, "statement_log": log})
+
+    result = queries.retail_database_run(spark, data_dir, output=store.root, cost=4)
+    assert listed(result, "table_name", "customer_id") == [(CUSTOMERS, n) for n in (8, 10, 11)] + [(INVOICES, 8)] * 2
+    loaded, final = store.release(2), {name: listed(rows) for name, rows in store.latest().read_all().items()}
+    assert final[INVOICES] == listed(loaded.read(INVOICES).where("invoice_no = '2' AND line_id > 0"))
+    assert final[CUSTOMERS] == listed(loaded.read(CUSTOMERS).where("customer_id IN (8, 10, 11) AND password_hash > ''"))
+    assert final[DELETE_OUTCOMES] == [(7, old, 0, "deleted"), (8, old, 2, "blocked"), (9, old, 0, "deleted")]
+    assert final[OVERLONG_VALUES] == [(CUSTOMERS, "country", "x" * 51, 1), (INVOICES, "stock_code", "b" * 21, 2)]
+    assert [entry[:3] for entry in final[SECURITY_LOG]] == [(1, 2, "app_user")]
+
+    queries.invoice_guarded_delete(spark, data_dir, output=store.root)
+    queries.retail_restricted_delete(spark, data_dir, output=store.root)
+    assert {name: listed(rows) for name, rows in store.latest().read_all().items()} == final
+
+
+def test_the_whole_shop_job_keeps_what_neither_delete_takes(spark, data_dir):
+    result = queries.retail_database_run(spark, data_dir, cost=4)
+    lines = queries.invoice_guarded_delete(spark, data_dir)
+    assert bag(result.where("table_name = 'invoices'"), *lines.columns) == bag(lines)
+    raw = [line for line in input_rows(data_dir, "retail_raw") if line["customer_id"] is not None]
+    dated = {line["customer_id"] for line in raw if line["invoiced_at"]}
+    active = {line["customer_id"] for line in raw if (line["invoiced_at"] or datetime.min) >= queries.DORMANT_BEFORE}
+    expected = {line["customer_id"] for line in raw} - dated | active | {key for (key,) in bag(lines, "customer_id")}
+    assert listed(result.where("table_name = 'customers'"), "customer_id") == [(key,) for key in sorted(expected)]
+
+
 def test_refused_deletes_are_logged_once_and_only_while_the_invoice_exists(spark, store):
     requests = [("app_user", "1"), ("app_admin", "1"), ("app_user", "1"), ("app_user", "C3"), ("db_admin", "2")]
     log = [
