@@ -20,10 +20,11 @@ ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "
 ENDED_BY["tr"] = {"td", "th", "tr"}
 
 # Words in a class, id or role by which a page itself says that an element is not its article, or that it is.
-FRAME_NAMES = set(
-    "ad ads advert adverts advertisement banner breadcrumb breadcrumbs comment comments complementary consent "
-    "contentinfo cookie cookies footer header masthead menu modal nav navbar navigation newsletter notice pagination "
-    "popup promo related replies reply share sidebar social sponsor sponsored subscribe widget".split()
+ADVERT_NAMES = set("ad ads advert adverts advertisement promo sponsor sponsored".split())
+FRAME_NAMES = ADVERT_NAMES | set(
+    "banner breadcrumb breadcrumbs comment comments complementary consent contentinfo cookie cookies footer header "
+    "masthead menu modal nav navbar navigation newsletter notice pagination popup related replies reply share "
+    "sidebar social subscribe widget".split()
 )
 ARTICLE_NAMES = {"article", "articlebody", "main"}
 
@@ -66,6 +67,7 @@ class Outline(HTMLParser):
         while len(self._open) > 1:
             self._end_element()
         self._end_block()
+        self._flag_frame()
 
     def parse_marked_section(self, start: int, report: int = 1) -> int:
         """Skip ``<![...>`` as a browser does. Some versions of the base class raise an error instead."""
@@ -88,6 +90,7 @@ class Outline(HTMLParser):
         marks = {tag} & FRAME | FRAME_NAMES.intersection(re.findall("[a-z]+", DESCRIBING.sub("", labels)))
         marked = bool(marks - {"header"} if parent.in_article else marks)
         hidden = "hidden" in given or bool(HIDING_STYLE.search(given.get("style", "")))
+        hidden |= tag not in BLOCK and not ADVERT_NAMES.isdisjoint(marks)
         is_article = not marked and (tag in ARTICLE_NAMES or not ARTICLE_NAMES.isdisjoint(labels.split()))
         element = _Element(
             tag,
@@ -124,6 +127,13 @@ class Outline(HTMLParser):
             self.blocks.append({"text": text, "in_article": self._open[-1].in_article, "headline": box.tag == "h1"})
         self._text, self._link_chars = [], 0
 
+    def _flag_frame(self) -> None:
+        """Say of each block whether it lies in any subtree of the frame."""
+        ends, framed_until = {tree["first"]: tree["end"] for tree in self.subtrees if tree["role"] == "frame"}, 0
+        for place, block in enumerate(self.blocks):
+            framed_until = max(framed_until, ends.get(place, 0))
+            block["frame"] = place < framed_until
+
     def _end_element(self) -> str:
         element = self._open[-1]
         if element.tag in BLOCK:

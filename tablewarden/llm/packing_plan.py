@@ -21,7 +21,7 @@ SMALL_SHARE = 1 / 16
 
 # The programme stops within this share of its optimum, or after this many pivots for each size.
 TOLERANCE = 1e-4
-PIVOTS_PER_SIZE = 20
+PIVOTS_PER_SIZE = 4
 
 
 class Run(NamedTuple):

@@ -144,7 +144,7 @@ def _earliest_windows(fragments: DataFrame, length: int, bucket_fragments: int)
     """``(doc_id, start, windows)`` for the runs of windows that no equal window of any fragment precedes."""
     buckets = []
     for key_length in _key_lengths(length)[1:]:
-        distinct = materialize(_earliest_copies(fragments))
+        distinct = materialize(_earliest_copies(fragments), compression="zstd")
         overfull = materialize(distinct.groupBy("key").count().where(F.col("count") > bucket_fragments).select("key"))
         if overfull.isEmpty():
             buckets.append(_bucketed(distinct))

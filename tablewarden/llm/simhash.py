@@ -21,7 +21,7 @@ from tablewarden.llm.corpus import one_row_per_id
 from tablewarden.llm.groups import label_groups, merge_roots
 from tablewarden.llm.shingles import shingle_hashes
 from tablewarden.operators.merge import union_all
-from tablewarden.operators.skew import balanced_join, with_true_size
+from tablewarden.operators.skew import balanced_join, shuffle_partitions, with_true_size
 from tablewarden.runtime.frames import small_frame
 from tablewarden.runtime.scratch import Scratch, materialize
 
@@ -78,7 +78,9 @@ def close_links(fingerprints: DataFrame, max_distance: int, bucket_limit: int =
         raise ValueError(f"buckets of {bucket_limit} cannot be split for a distance of {max_distance}")
     distinct = materialize(fingerprints.toDF("fingerprint").distinct())
     masks = _block_masks(0, max_distance + AGREEING_BLOCKS, AGREEING_BLOCKS)
-    masked = distinct.withColumn("mask", F.explode(F.lit(masks).cast("array<bigint>")))
+    # Spark sizes tasks by bytes read, which would leave very few for the many keys of these tiny rows.
+    spread = distinct.repartition(shuffle_partitions(distinct.sparkSession), "fingerprint")
+    masked = spread.withColumn("mask", F.explode(F.lit(masks).cast("array<bigint>")))
     bucket, links = ["mask", "bits"], []
     while True:
         keyed = masked.withColumn("bits", F.expr("fingerprint & mask"))

@@ -7,7 +7,7 @@ reader comments, nor the template of a host with one page. So what remains is al
 page's own markup.
 """
 
-from collections.abc import Iterator, Mapping
+from collections.abc import Callable, Iterator, Mapping
 
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -37,7 +37,7 @@ MIN_ARTICLE_SHARE = 1 / 3
 
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]+)"
 OUTLINE = (
-    "blocks array<struct<text: string, in_article: boolean, headline: boolean>>, "
+    "blocks array<struct<text: string, in_article: boolean, headline: boolean, frame: boolean>>, "
     "subtrees array<struct<hash: bigint, role: string, first: int, end: int>>"
 )
 
@@ -54,39 +54,26 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = RECURRENCE) ->
     """
     outlines = materialize(outline_pages(pages), compression="zstd")
     matched = balanced_join(outlines, site_templates(outlines, recurrence), ["host"], "left")
-    article, lost = "block.in_article", "block.in_article AND block.template"
-    headed = F.expr("exists(rest, block -> block.in_article AND block.headline)")
-    steps = {
-        "recurring": F.expr("filter(subtrees, tree -> array_contains(template, xxhash64(tree.hash, tree.role)))"),
-        "judged": F.transform("blocks", lambda block, place: block.withField("template", _under("recurring", place))),
-        "content": F.filter("judged", lambda block: ~block["frame"]),
-        "republished": _bytes_in("content", lost) > MAX_ARTICLE_LOSS * _bytes_in("content", article),
-        "rest": F.expr("filter(content, block -> NOT block.template OR block.in_article AND republished)"),
-        "scoped": headed | (_bytes_in("rest", article) >= MIN_ARTICLE_SHARE * _bytes_in("rest", "true")),
-        "text": F.expr(r"array_join(filter(rest, block -> block.in_article OR NOT scoped).text, '\n')"),
-    }
-    for name, value in steps.items():
-        matched = matched.withColumn(name, value)
-    removed = "size(filter(judged, block -> block.template)) AS template_blocks"
-    return matched.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", removed)
+    recurring = F.expr("filter(subtrees, tree -> array_contains(template, xxhash64(tree.hash, tree.role)))")
+    judged = matched.withColumn("blocks", _once(recurring, _flag_template))
+    extracted = judged.withColumn("text", _once(_without_template(F.col("blocks")), _article_text))
+    removed = "size(filter(blocks, block -> block.template)) AS template_blocks"
+    return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", removed)
 
 
 def outline_pages(pages: DataFrame) -> DataFrame:
-    """Each page's ``host`` and its ``Outline``, whose blocks also say whether they lie in the ``frame``."""
-    fields = to_arrow_schema(StructType.fromDDL(OUTLINE))
+    """Each page's ``host`` and the blocks and subtrees of its ``Outline``."""
+    kinds = {field.name: field.type for field in to_arrow_schema(StructType.fromDDL(OUTLINE))}
 
     def parse(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         for part in slices(pc.binary_length(batch["html"]).to_numpy(), SLICE_BYTES):
             outlines = [Outline(html.decode(errors="replace")) for html in batch["html"][part].to_pylist()]
-            parsed = {field.name: pa.array([getattr(page, field.name) for page in outlines], field.type) for field in fields}
+            parsed = {name: pa.array([getattr(page, name) for page in outlines], kind) for name, kind in kinds.items()}
             yield pa.record_batch({"page_id": batch["page_id"][part], "url": batch["url"][part], **parsed})
 
     named = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), utf8("html").alias("html"))
-    outlines = map_batches(named, parse, f"page_id bigint, url string, {OUTLINE}")
-    outlines = outlines.withColumn("frames", F.filter("subtrees", lambda tree: tree["role"] == "frame"))
-    blocks = F.transform("blocks", lambda block, place: block.withField("frame", _under("frames", place)))
     host = F.nullif(F.regexp_extract(F.lower("url"), HOST, 1), F.lit(""))
-    return outlines.select("page_id", "url", host.alias("host"), blocks.alias("blocks"), "subtrees")
+    return map_batches(named, parse, f"page_id bigint, url string, {OUTLINE}").withColumn("host", host)
 
 
 def site_templates(outlines: DataFrame, recurrence: Recurrence = RECURRENCE) -> DataFrame:
@@ -106,9 +93,33 @@ def site_templates(outlines: DataFrame, recurrence: Recurrence = RECURRENCE) ->
         return scratch.keep(template.groupBy("host").agg(F.collect_list(F.xxhash64("hash", "role")).alias("template")))
 
 
-def _under(subtrees: str, place: Column) -> Column:
-    return F.exists(subtrees, lambda tree: (tree["first"] <= place) & (place < tree["end"]))
+def _flag_template(recurring: Column) -> Column:
+    def flagged(block: Column, place: Column) -> Column:
+        covered = F.exists(recurring, lambda tree: (tree["first"] <= place) & (place < tree["end"]))
+        return block.withField("template", F.coalesce(covered, F.lit(False)))
 
+    return F.transform("blocks", flagged)
 
-def _bytes_in(blocks: str, condition: str) -> Column:
-    return F.expr(f"aggregate({blocks}, 0L, (size, block) -> size + if({condition}, octet_length(block.text), 0))")
+
+def _without_template(blocks: Column) -> Column:
+    """The blocks outside the template and the marked frame."""
+    content = F.filter(blocks, lambda block: ~block["frame"])
+    article = F.filter(content, lambda block: block["in_article"])
+    republished = _bytes_in(F.filter(article, lambda block: block["template"])) > MAX_ARTICLE_LOSS * _bytes_in(article)
+    return _once(republished, lambda spared: F.filter(content, lambda b: ~b["template"] | b["in_article"] & spared))
+
+
+def _article_text(blocks: Column) -> Column:
+    """The text of the marked article if that stands for the page, or else of all ``blocks``."""
+    article = F.filter(blocks, lambda block: block["in_article"])
+    stands = F.array_contains(article["headline"], True) | (_bytes_in(article) >= MIN_ARTICLE_SHARE * _bytes_in(blocks))
+    return F.array_join(F.when(stands, article).otherwise(blocks)["text"], "\n")
+
+
+def _bytes_in(blocks: Column) -> Column:
+    return F.aggregate(blocks, F.lit(0), lambda size, block: size + F.octet_length(block["text"]))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)`` with the value computed once. Inside a lambda, Spark would compute it for every element."""
+    return F.transform(F.array(value), use)[0]

@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 from tablewarden.llm.batches import flat_lists, offsets_of, text_slices
 
 REMEMBERED_WORDS = 1 << 20
-BYTES_PER_CALL = 1 << 14
+BYTES_PER_CALL = 1 << 12
 
 # A tokenizer that encodes this as the sum of its words is taken to ignore white space.
 PROBE = " Two  words,\tit's\x0bÉTÉ\x0c12\r\n3 ! ? ́a ΟΔΟΣ x\n\nend "
@@ -53,8 +53,9 @@ class Encoder:
         return ids
 
     def _encode_words(self, words: pa.Array) -> pa.Array:
-        encoding = self._tokenizer.encode(words.to_pylist(), is_pretokenized=True, add_special_tokens=False)
-        counts = np.bincount(np.array(encoding.word_ids, np.int64), minlength=len(words))
+        encoding = self._tokenizer.encode(" ".join(words.to_pylist()), add_special_tokens=False)
+        word_starts = offsets_of(pc.utf8_length(words).to_numpy() + 1)
+        counts = np.diff(np.searchsorted([start for start, _ in encoding.offsets], word_starts))
         return pa.ListArray.from_arrays(offsets_of(counts), pa.array(encoding.ids, pa.uint32()))
 
     def _ids(self, text: str) -> list[int]:
