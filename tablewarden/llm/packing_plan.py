@@ -58,7 +58,10 @@ def cheapest_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int
     from a greedy solution for the falling ``sizes`` and stays feasible throughout.
     """
     basis, uses = _greedy_configurations(sizes, demand, capacity)
-    inverse, at_least = np.linalg.inv(basis), sizes @ demand.astype(float) / capacity
+    inverse, at_least = np.eye(len(sizes)), sizes @ demand.astype(float) / capacity
+    # The threaded solver behind numpy.linalg can deadlock in a process that has forked, as PySpark does to start Java.
+    for column, configuration in enumerate(basis.T):
+        _pivot(inverse, inverse @ configuration, column)
     for _ in range(PIVOTS_PER_SIZE * len(sizes)):
         prices = inverse.sum(axis=0)
         entering = _most_valuable(sizes, prices, capacity)
@@ -68,10 +71,9 @@ def cheapest_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int
         direction = inverse @ entering
         ratios = np.divide(uses, direction, out=np.full(len(uses), np.inf), where=direction > 1e-7)
         leaving = ratios.argmin()
-        pivot_row = inverse[leaving] / direction[leaving]
-        inverse -= np.outer(direction, pivot_row)
+        _pivot(inverse, direction, leaving)
         uses = (uses - ratios[leaving] * direction).clip(min=0)
-        basis[:, leaving], uses[leaving], inverse[leaving] = entering, ratios[leaving], pivot_row
+        basis[:, leaving], uses[leaving] = entering, ratios[leaving]
     return basis, uses
 
 
@@ -125,18 +127,29 @@ def _substitute(slots: list[tuple[deque, int]], sequences: int, capacity: int) -
     return [run for run in runs if run.contents]
 
 
+def _pivot(inverse: np.ndarray, direction: np.ndarray, leaving: int) -> None:
+    """Update a basis's ``inverse`` for a new column, which is ``direction`` in terms of the old ones."""
+    pivot_row = inverse[leaving] / direction[leaving]
+    inverse -= np.outer(direction, pivot_row)
+    inverse[leaving] = pivot_row
+
+
 def _greedy_configurations(sizes: np.ndarray, demand: np.ndarray, capacity: int) -> tuple[np.ndarray, np.ndarray]:
-    """Fill a sequence with the longest sizes still wanted, and repeat it until one of them runs out."""
+    """Fill a sequence with the longest sizes still wanted, and repeat it until one of them runs out.
+
+    A configuration takes the column of the size that it used up, so the diagonal has no zero.
+    """
     basis, uses = np.zeros((len(sizes), len(sizes))), np.zeros(len(sizes))
     wanted = dict(enumerate(demand.astype(float)))
-    for column in range(len(sizes)):
-        room = capacity
+    while wanted:
+        configuration, room = np.zeros(len(sizes)), capacity
         for size in wanted:
-            basis[size, column], room = divmod(room, sizes[size])
-        used = np.flatnonzero(basis[:, column])
-        uses[column], exhausted = min((max(wanted[size], 0) / basis[size, column], size) for size in used)
+            configuration[size], room = divmod(room, sizes[size])
+        used = np.flatnonzero(configuration)
+        repeats, exhausted = min((max(wanted[size], 0) / configuration[size], size) for size in used)
+        basis[:, exhausted], uses[exhausted] = configuration, repeats
         for size in used:
-            wanted[size] -= uses[column] * basis[size, column]
+            wanted[size] -= repeats * configuration[size]
         del wanted[exhausted]
     return basis, uses
 
