@@ -32,6 +32,9 @@ MAX_GRAMS = 2_000_000
 MAX_LANGUAGES = 1000
 MIN_SCORE = 0.5
 
+# A text that even its best language cannot compress is in none of the learned ones.
+MAX_BITS_PER_BYTE = 8.0
+
 SPACE = ord(" ")
 FOLDED = np.array([ord(chr(byte).lower()) if chr(byte).isalpha() else SPACE for byte in range(128)], np.uint8)
 FOLDED = np.concatenate([FOLDED, np.arange(128, 256, dtype=np.uint8)])
@@ -144,18 +147,23 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_identified(
-    docs: DataFrame, model: LanguageModel, min_score: float = MIN_SCORE, languages: Collection[str] | None = None
+    docs: DataFrame,
+    model: LanguageModel,
+    min_score: float = MIN_SCORE,
+    max_bits_per_byte: float = MAX_BITS_PER_BYTE,
+    languages: Collection[str] | None = None,
 ) -> DataFrame:
     """The unchanged rows whose language is identified with ``min_score``, and is among ``languages`` if given.
 
-    Null and letterless texts always go. A model that learned nothing rejects no others.
+    Some learned language always scores best, so text in a foreign one is told by its cost, which exceeds
+    ``max_bits_per_byte``. Null and letterless texts always go. A model that learned nothing rejects no others.
     """
     if not model.trees:
         return docs.where(_has_letter(F.col("text")))
     wanted = sorted(model.trees if languages is None else languages)
     judged = docs.select(F.struct("*").alias("row"), _verdict(docs, model).alias("verdict"))
-    accepted = F.col("verdict.lang_pred").isin(wanted) & (F.col("verdict.score") >= min_score)
-    return judged.where(accepted).select("row.*")
+    certain = (F.col("verdict.score") >= min_score) & (F.col("verdict.bits_per_byte") <= max_bits_per_byte)
+    return judged.where(certain & F.col("verdict.lang_pred").isin(wanted)).select("row.*")
 
 
 def _verdict(docs: DataFrame, model: LanguageModel) -> Column:

@@ -83,6 +83,12 @@ def test_rejected_documents_go_and_the_others_are_unchanged(spark, model):
     assert listed(keep_identified(docs, model, languages=["bb"]), "doc_id") == [(3,)]
 
 
+def test_a_language_that_was_never_learned_is_rejected(spark, model):
+    foreign = documents(spark, [(1, prose(1, 50, "да ни ко ру ве".split()))])
+    assert identify_languages(foreign, model).first().score > 0.5
+    assert keep_identified(foreign, model).isEmpty()
+
+
 def test_ties_go_to_the_first_language(spark):
     docs = documents(spark, [(1, "same text", "zz"), (2, "same text", "aa")])
     assert listed(identify_languages(docs, train_language_model(docs)), "lang_pred", "score") == [("aa", 0.5)] * 2
