@@ -2,8 +2,10 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass, field
-from html.parser import HTMLParser
+from dataclasses import dataclass
+from functools import lru_cache
+from html import unescape
+from typing import NamedTuple
 
 from xxhash import xxh64_intdigest
 
@@ -32,12 +34,34 @@ ARTICLE_NAMES = {"article", "articlebody", "main"}
 DESCRIBING = re.compile(r"(?<!\S)(?:category|has|no|tag|with|without)[-_]\S*")
 HIDING_STYLE = re.compile(r"display\s*:\s*none|visibility\s*:\s*hidden", re.IGNORECASE)
 
+# Raw text elements, comments, tags, declarations and text. Whatever is left open runs to the end of the page.
+TOKEN = re.compile(
+    r"""<(?P<raw>script|style|textarea|title)(?=[\s/>]).*?(?:</(?P=raw)\b[^>]*+>?|\Z)
+      | <!(?=--).*?(?:--!?>|\Z)
+      | <(?P<closing>/?)(?P<tag>[a-z][^\s/>]*+)(?P<attributes>(?:[^>=]++|=\s*+(?:"[^"]*+"|'[^']*+')?)*+)>?
+      | <[!?/][^>]*+>?
+      | (?P<text>.[^<]*+)""",
+    re.ASCII | re.DOTALL | re.IGNORECASE | re.VERBOSE,
+)
+ATTRIBUTE = re.compile(r"""([^\s=/]+)(?:\s*=\s*("[^"]*"|'[^']*'|\S*))?|/\Z""")
+
+
+class _Traits(NamedTuple):
+    """What a start tag says about its element."""
+
+    role: str = "box"
+    marks: frozenset[str] = frozenset()
+    unread: bool = False
+    link: bool = False
+    article: bool = False
+    self_closing: bool = False
+
 
 @dataclass(slots=True)
 class _Element:
     tag: str
     first_block: int
-    parts: list[str] = field(default_factory=list)
+    parts: list[str]
     role: str = "box"
     unread: bool = False
     linked: bool = False
@@ -48,7 +72,25 @@ class _Element:
     link_chars: int = 0
 
 
-class Outline(HTMLParser):
+@lru_cache(maxsize=4096)
+def _read_start_tag(tag: str, attributes: str) -> tuple[str, _Traits]:
+    """The element's classes and traits. The pages of a site repeat the same few tags."""
+    given = {name: value.strip("\"'") for name, value in ATTRIBUTE.findall(attributes.lower())}
+    labels = " ".join(given[name] for name in ("class", "id", "role", "itemprop") if name in given)
+    marks = {tag} & FRAME | FRAME_NAMES.intersection(re.findall("[a-z]+", DESCRIBING.sub("", labels)))
+    hidden = "hidden" in given or bool(HIDING_STYLE.search(given.get("style", "")))
+    inline_advert = tag not in BLOCK and not ADVERT_NAMES.isdisjoint(marks)
+    return given.get("class", ""), _Traits(
+        role="prose" if tag in PROSE and not labels.strip() else "box",
+        marks=frozenset(() if tag in ("html", "body") else marks),
+        unread=tag in UNREAD or hidden or inline_advert,
+        link=tag == "a" and "href" in given,
+        article=tag in ARTICLE_NAMES or not ARTICLE_NAMES.isdisjoint(labels.split()),
+        self_closing="" in given,
+    )
+
+
+class Outline:
     """The ``blocks`` of a page in order, and its ``subtrees``, each with the blocks ``[first, end)`` under it.
 
     A subtree's hash covers its tags, classes and text, but not where it hangs. Its role is ``prose`` for
@@ -57,48 +99,49 @@ class Outline(HTMLParser):
     """
 
     def __init__(self, html: str):
-        super().__init__()
         self.blocks: list[dict] = []
         self.subtrees: list[dict] = []
-        self._open, self._depths = [_Element("", 0)], Counter()
+        self._named_frames: list[dict] = []
+        self._open, self._depths = [_Element("", 0, [])], Counter()
         self._boxes, self._text, self._link_chars = self._open[:], [], 0
-        self.feed(html)
-        self.close()
+        for _, closing, tag, attributes, text in TOKEN.findall(html):
+            if text:
+                self._add_text(text)
+            elif closing:
+                self._end_tag(tag.lower())
+            elif tag:
+                self._start_tag(tag.lower(), attributes)
         while len(self._open) > 1:
             self._end_element()
         self._end_block()
         self._flag_frame()
+        if all(block["frame"] for block in self.blocks):
+            self._unwrap_article()
 
-    def parse_marked_section(self, start: int, report: int = 1) -> int:
-        """Skip ``<![...>`` as a browser does. Some versions of the base class raise an error instead."""
-        return self.parse_bogus_comment(start, report)
-
-    def handle_starttag(self, tag: str, attrs: list[tuple[str, str | None]]) -> None:
+    def _start_tag(self, tag: str, attributes: str) -> None:
         if tag in BLOCK:
             while self._boxes[-1].tag == "p" or self._boxes[-1].tag in ENDED_BY.get(tag, ()):
                 if self._open[-1].unread and not self._boxes[-1].unread:
                     break
-                self.handle_endtag(self._boxes[-1].tag)
+                self._end_tag(self._boxes[-1].tag)
         parent = self._open[-1]
         if (tag in BLOCK or tag in ("br", "hr")) and not parent.unread:
             self._end_block()
         if tag in VOID:
             return
 
-        given = {name: value or "" for name, value in attrs}
-        labels = " ".join(given.get(name, "") for name in ("class", "id", "role", "itemprop")).lower() if given else ""
-        marks = {tag} & FRAME | FRAME_NAMES.intersection(re.findall("[a-z]+", DESCRIBING.sub("", labels)))
-        marked = bool(marks - {"header"} if parent.in_article else marks)
-        hidden = "hidden" in given or bool(HIDING_STYLE.search(given.get("style", "")))
-        hidden |= tag not in BLOCK and not ADVERT_NAMES.isdisjoint(marks)
-        is_article = not marked and (tag in ARTICLE_NAMES or not ARTICLE_NAMES.isdisjoint(labels.split()))
+        classes, traits = _read_start_tag(tag, attributes)
+        if traits.self_closing:
+            return
+        marked = bool(traits.marks - {"header"} if parent.in_article else traits.marks)
+        is_article = traits.article and not marked
         element = _Element(
             tag,
             len(self.blocks),
-            parts=[tag, given.get("class", "")],
-            role="prose" if tag in PROSE and not labels.strip() else "box",
-            unread=parent.unread or hidden or tag in UNREAD,
-            linked=parent.linked or tag == "a" and "href" in given,
+            parts=[tag, classes],
+            role=traits.role,
+            unread=parent.unread or traits.unread,
+            linked=parent.linked or traits.link,
             in_article=parent.in_article or is_article,
             marked=marked,
             holds_article=is_article and tag != "article" or tag == "h1" and parent.in_article,
@@ -108,18 +151,19 @@ class Outline(HTMLParser):
         if tag in BLOCK:
             self._boxes.append(element)
 
-    def handle_endtag(self, tag: str) -> None:
+    def _end_tag(self, tag: str) -> None:
         if tag in BLOCK or tag in UNREAD or tag == "a" or self._open[-1].tag not in BLOCK:
             while self._depths[tag] and self._end_element() != tag:
                 pass
 
-    def handle_data(self, data: str) -> None:
+    def _add_text(self, text: str) -> None:
         if not self._open[-1].unread:
-            self._text.append(data)
-            self._link_chars += len(data.strip()) * self._open[-1].linked
+            self._text.append(unescape(text))
+            if self._open[-1].linked:
+                self._link_chars += len(self._text[-1].strip())
 
     def _end_block(self) -> None:
-        if text := " ".join("".join(self._text).split()):
+        if self._text and (text := " ".join("".join(self._text).split())):
             box = self._boxes[-1]
             box.parts.append(text)
             box.chars += len(text)
@@ -134,6 +178,14 @@ class Outline(HTMLParser):
             framed_until = max(framed_until, ends.get(place, 0))
             block["frame"] = place < framed_until
 
+    def _unwrap_article(self) -> None:
+        """If nothing else is left, names like "sidebar-layout" around the first article described the page."""
+        first = next((place for place, block in enumerate(self.blocks) if block["in_article"]), -1)
+        for tree in self._named_frames:
+            if tree["first"] <= first < tree["end"]:
+                tree["role"] = "box"
+        self._flag_frame()
+
     def _end_element(self) -> str:
         element = self._open[-1]
         if element.tag in BLOCK:
@@ -150,6 +202,8 @@ class Outline(HTMLParser):
         mostly_links = element.role == "box" and element.link_chars > 0.7 * element.chars
         role = "frame" if (element.marked or mostly_links) and not element.holds_article else element.role
         self.subtrees.append({"hash": digest, "role": role, "first": element.first_block, "end": len(self.blocks)})
+        if element.marked and element.tag not in FRAME and not element.in_article:
+            self._named_frames.append(self.subtrees[-1])
         parent.parts.append(str(digest))
         parent.holds_article |= element.holds_article
         parent.chars += element.chars

@@ -62,7 +62,7 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = RECURRENCE) ->
 
 
 def outline_pages(pages: DataFrame) -> DataFrame:
-    """Each page's ``host`` and the blocks and subtrees of its ``Outline``."""
+    """Each page's ``host``, the blocks and subtrees of its ``Outline``, and a hash of its ``content``."""
     kinds = {field.name: field.type for field in to_arrow_schema(StructType.fromDDL(OUTLINE))}
 
     def parse(batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
@@ -73,13 +73,14 @@ def outline_pages(pages: DataFrame) -> DataFrame:
 
     named = pages.select(F.col("page_id").cast("bigint"), F.col("url").cast("string"), utf8("html").alias("html"))
     host = F.nullif(F.regexp_extract(F.lower("url"), HOST, 1), F.lit(""))
-    return map_batches(named, parse, f"page_id bigint, url string, {OUTLINE}").withColumn("host", host)
+    content = F.xxhash64(F.filter("blocks", lambda block: ~block["frame"])["text"])
+    outlines = map_batches(named, parse, f"page_id bigint, url string, {OUTLINE}")
+    return outlines.withColumns({"host": host, "content": content})
 
 
 def site_templates(outlines: DataFrame, recurrence: Recurrence = RECURRENCE) -> DataFrame:
     """``(host, template)``: the keys of the subtrees that recur often enough among the host's distinct pages."""
-    content = F.xxhash64(F.filter("blocks", lambda block: ~block["frame"])["text"]).alias("content")
-    pages = outlines.where("host IS NOT NULL").select("host", content, "subtrees")
+    pages = outlines.where("host IS NOT NULL")
     with Scratch(outlines.sparkSession) as scratch:
         hosts = materialize(pages.groupBy("host").agg(F.count_distinct("content").alias("host_pages")))
         sightings = pages.select("host", "content", F.inline("subtrees"))
