@@ -33,7 +33,7 @@ SLOTS = "length bigint, first_rank bigint, sequences bigint, times bigint, first
 def cut_pieces(
     docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY, separator_id: int = SEPARATOR_ID
 ) -> DataFrame:
-    """``(piece_key, doc_id, piece, start, length, ids)``, with the ids as little-endian unsigned 32-bit bytes.
+    """``(doc_id, piece, start, length, ids)``, with the ids as little-endian unsigned 32-bit bytes.
 
     A document is its token ids and the separator, and is cut every ``capacity`` ids, however long. The
     tokenizer is a ``tokenizers`` JSON file, by default ``TOKENIZER_FILE`` in ``$TOKENIZER_DIR``.
@@ -58,30 +58,35 @@ def cut_pieces(
             yield pa.record_batch({"doc_id": batch["doc_id"][part].take(rows), **columns, "ids": content})
 
     texts = docs.select(F.col("doc_id").cast("bigint"), F.coalesce("text", F.lit("")).alias("text"))
-    pieces = map_batches(texts, cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
-    return materialize(pieces.select(F.monotonically_increasing_id().alias("piece_key"), "*"), compression="zstd")
+    return map_batches(texts, cut, "doc_id bigint, piece int, start bigint, length bigint, ids binary")
 
 
 def place_pieces(pieces: DataFrame, capacity: int = CAPACITY) -> DataFrame:
-    """``(piece_key, sequence_id, offset)``. Sequences are numbered, and filled, from 0 without gaps.
+    """The rows of ``cut_pieces`` with a ``sequence_id`` and an ``offset`` there, both from 0 without gaps.
 
-    Pieces of equal length are dealt out in an order hashed from their ids, one to each sequence in turn.
-    The counts that are collected and the slots that are broadcast are bounded by ``capacity`` alone.
+    Only ``doc_id``, ``piece`` and ``length`` are needed. Other columns are stored and carried along, so a
+    caller who wants the plan alone should drop the ids first. Pieces of equal length are dealt out in a
+    hashed order, one to each sequence in turn. The counts that are collected and the slots that are
+    broadcast are bounded by ``capacity`` alone.
     """
+    keyed = materialize(pieces.withColumn("piece_key", F.monotonically_increasing_id()), compression="zstd")
+    runs = plan_packing(dict(keyed.groupBy("length").count().collect()), capacity)
+    slots = small_frame(pieces.sparkSession, _slots_of(runs), SLOTS)
     with Scratch(pieces.sparkSession) as scratch:
-        runs = plan_packing(dict(pieces.groupBy("length").count().collect()), capacity)
-        slots = small_frame(pieces.sparkSession, _slots_of(runs), SLOTS)
-        drawn = pieces.select("piece_key", "length", F.xxhash64("doc_id", "piece").alias("draw"))
+        drawn = keyed.select("piece_key", "length", F.xxhash64("doc_id", "piece").alias("draw"))
         ranked = running_total(drawn, "rank", F.lit(1), ["draw", "piece_key"], ["length"])
         matched = ranked.join(F.broadcast(slots), "length").withColumn("turn", F.expr("rank - first_rank"))
-        place = ["first_sequence + turn % sequences AS sequence_id", "first_offset + turn div sequences * length AS offset"]
-        return scratch.keep(matched.where("turn >= 0 AND turn < sequences * times").selectExpr("piece_key", *place))
+        places = matched.where("turn >= 0 AND turn < sequences * times").selectExpr(
+            "piece_key",
+            "first_sequence + turn % sequences AS sequence_id",
+            "first_offset + turn div sequences * length AS offset",
+        )
+        return keyed.join(scratch.keep(places), "piece_key").drop("piece_key")
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str | None = None, capacity: int = CAPACITY) -> DataFrame:
-    """The rows of ``cut_pieces``, each with the ``sequence_id`` and ``offset`` from ``place_pieces``."""
-    pieces = cut_pieces(docs, tokenizer_path, capacity)
-    return pieces.join(place_pieces(pieces, capacity), "piece_key").drop("piece_key")
+    """Every piece of every document, with its token ids and its place in a sequence."""
+    return place_pieces(cut_pieces(docs, tokenizer_path, capacity), capacity)
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -80,8 +80,7 @@ def packed_pieces(
 ) -> DataFrame:
     """The place of every piece of every document in the packed sequences, with a checksum of its token ids."""
     pieces = packing.cut_pieces(read_corpus_table(spark, data_dir, "documents"), tokenizer_path, capacity)
-    digests = pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids")
-    return digests.join(packing.place_pieces(pieces, capacity), "piece_key").drop("piece_key")
+    return packing.place_pieces(pieces.withColumn("ids_crc32", F.crc32("ids")).drop("ids"), capacity)
 
 
 def document_quality(spark: SparkSession, data_dir: str, min_probability: float = 0.5) -> DataFrame:
