@@ -32,8 +32,8 @@ def shared_folder(spark: SparkSession) -> str:
 
 
 def new_folder(spark: SparkSession, label: str) -> str:
-    """A path in the shared folder that nothing has used yet."""
-    return f"{shared_folder(spark)}/{label}-{uuid.uuid4().hex}"
+    """A path in the shared folder that nothing has used yet. Its name tells which application made it."""
+    return f"{shared_folder(spark)}/{label}-{spark.sparkContext.applicationId}-{uuid.uuid4().hex}"
 
 
 class Scratch:

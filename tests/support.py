@@ -90,8 +90,8 @@ def data_files(*folders):
 
 
 def scratch_tables(spark):
-    """The intermediate tables that the shared folder holds just now."""
-    return set(Path(shared_folder(spark).removeprefix("file:")).glob("scratch-*"))
+    """The intermediate tables that this application has in the shared folder just now."""
+    return set(Path(shared_folder(spark).removeprefix("file:")).glob(f"scratch-{spark.sparkContext.applicationId}-*"))
 
 
 def bag(rows, *columns):
