@@ -1,6 +1,6 @@
 """Running NumPy over the Arrow batches of a task, a bounded amount at a time."""
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -14,10 +14,10 @@ from tablewarden.runtime.shipping import ship_package
 # Working arrays take some tens of bytes per byte of text, so texts are handled about this much at a time.
 SLICE_BYTES = 1 << 20
 
+type BatchFunction = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
 
-def map_batches(
-    rows: DataFrame, function: Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]], schema: str
-) -> DataFrame:
+
+def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
     """All the batches that ``function`` makes of each non-empty batch of ``rows``."""
     ship_package(rows.sparkSession.sparkContext)
 
@@ -29,6 +29,26 @@ def map_batches(
     return rows.mapInArrow(apply, schema)
 
 
+def map_groups(rows: DataFrame, key: str, order: Sequence[str], function: BatchFunction, schema: str) -> DataFrame:
+    """``map_batches`` over batches of whole groups, each in ``order``. The caller must bound the groups.
+
+    Unlike with ``applyInArrow``, one call handles thousands of small groups.
+    """
+    ship_package(rows.sparkSession.sparkContext)
+
+    def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        unfinished = []
+        for batch in filter(len, batches):
+            batch = pa.concat_batches([*unfinished, batch])
+            if finished := len(batch) - int(group_sizes(batch[key])[-1]):
+                yield from function(batch[:finished])
+            unfinished = [batch[finished:]]
+        for last_group in unfinished:
+            yield from function(last_group)
+
+    return rows.repartition(key).sortWithinPartitions(key, *order).mapInArrow(apply, schema)
+
+
 def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column that ``function`` computes from slices of texts as UTF-8 bytes. A null text is empty."""
     ship_package(SparkSession.active().sparkContext)
@@ -51,6 +71,11 @@ def text_slices(texts: pa.Array, limit: int = SLICE_BYTES) -> Iterator[pa.Array]
     return (texts[part] for part in slices(pc.binary_length(texts).to_numpy(), limit))
 
 
+def group_sizes(keys: pa.Array) -> np.ndarray:
+    """The length of each stretch of equal ``keys``."""
+    return np.diff(pc.run_end_encode(keys).run_ends.to_numpy(), prepend=0)
+
+
 def starts_of(sizes: np.ndarray) -> np.ndarray:
     """Where each of consecutive parts of these sizes starts."""
     return np.cumsum(sizes, dtype=np.int64) - sizes

@@ -5,7 +5,7 @@ strings inside it, so equal windows have equal keys, and neighbouring windows mo
 of such neighbours travels as one *fragment* of text, a little longer than a single window.
 
 1. Only keys are shuffled, to find the runs whose key occurs again. No other run can hold a repeat.
-2. Those runs are cut out. Equal fragments shrink to their earliest occurrence before the shuffle.
+2. Those runs are cut out. A task's equal fragments shrink to their earliest before the shuffle.
 3. The suffixes of the fragments with one key form a bucket, which ``suffix_sort`` orders. Equal
    windows end up side by side, and the earliest is reported. An overfull bucket is keyed again by
    longer strings, and at last by whole windows, so no passage is too common.
@@ -20,16 +20,18 @@ from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tablewarden.llm.batches import (
-    SLICE_BYTES,
-    binary_array,
     eight_bytes,
     flat_bytes,
     flat_lists,
+    group_sizes,
     map_batches,
+    map_groups,
+    offsets_of,
     ranges,
     slices,
     starts_of,
@@ -44,12 +46,14 @@ from tablewarden.runtime.session import FREE_SHUFFLE_FILES, settings
 
 MIN_REPEAT_BYTES = 100
 BUCKET_FRAGMENTS = 2048
-SUFFIXES_PER_SLICE = 1 << 17
+FRAGMENT_BYTES_PER_SLICE = 1 << 24
+SUFFIXES_PER_SLICE = 1 << 16
 
 # Windows are keyed in blocks, within which a position fits the low bits of a hash.
 BLOCK_WINDOWS = 1 << 15
 
-FRAGMENTS = "key bigint, fragment binary, doc_id bigint, start bigint"
+FRAGMENTS = "key bigint, periodic boolean, fragment binary, doc_id bigint, start int"
+WINDOWS = "doc_id bigint, start int, windows int"
 
 
 class Runs(NamedTuple):
@@ -129,42 +133,35 @@ def _runs_with_repeated_keys(texts: DataFrame, length: int) -> DataFrame:
         _, firsts, counts = np.unique(runs.key, return_index=True, return_counts=True)
         seen = np.zeros(len(runs.key), np.int8)
         seen[firsts] = np.minimum(counts + runs.periodic[firsts], 2)
-        columns = {"start": runs.start, "windows": runs.windows, "key": runs.key, "seen": seen}
-        yield pa.record_batch({"doc_id": batch["doc_id"].take(runs.row), **columns})
+        places = {"doc_id": batch["doc_id"].take(runs.row), "start": runs.start, "windows": runs.windows}
+        yield pa.record_batch({**places, "key": runs.key, "periodic": runs.periodic, "seen": seen})
 
-    runs = map_batches(texts, list_runs, "doc_id bigint, start int, windows int, key bigint, seen tinyint")
+    runs = map_batches(texts, list_runs, f"{WINDOWS}, key bigint, periodic boolean, seen tinyint")
     # The others are known to be repeats, so they may go anywhere.
     destination = F.when(F.col("seen") > 0, F.col("key")).otherwise(F.xxhash64("doc_id"))
     sightings = F.sum("seen").over(Window.partitionBy(destination))
     repeated = runs.withColumn("sightings", sightings).where("seen != 1 OR sightings > 1")
-    return repeated.groupBy("doc_id").agg(F.collect_list(F.struct("start", "windows", "key")).alias("runs"))
+    return repeated.groupBy("doc_id").agg(F.expr("collect_list(struct(start, windows, key, periodic)) AS runs"))
 
 
 def _earliest_windows(fragments: DataFrame, length: int, bucket_fragments: int) -> DataFrame:
     """``(doc_id, start, windows)`` for the runs of windows that no equal window of any fragment precedes."""
-    buckets = []
+    fitting = []
     for key_length in _key_lengths(length)[1:]:
-        distinct = materialize(_earliest_copies(fragments), compression="zstd")
-        overfull = materialize(distinct.groupBy("key").count().where(F.col("count") > bucket_fragments).select("key"))
+        fragments = materialize(fragments, compression="zstd")
+        overfull = materialize(fragments.groupBy("key").count().where(F.col("count") > bucket_fragments).select("key"))
         if overfull.isEmpty():
-            buckets.append(_bucketed(distinct))
             break
-        buckets.append(_bucketed(balanced_join(distinct, overfull, ["key"], "left_anti")))
-        crowd = balanced_join(distinct, overfull, ["key"], "left_semi")
-        fragments = map_batches(crowd, partial(_cut_finer, length, key_length), FRAGMENTS)
-    else:
-        buckets.append(_bucketed(_earliest_copies(fragments)))
-    return map_batches(union_all(buckets), partial(_sort_buckets, length), "doc_id bigint, start int, windows int")
+        fitting.append(balanced_join(fragments, overfull, ["key"], "left_anti"))
+        crowd = balanced_join(fragments, overfull, ["key"], "left_semi")
+        fragments = _earliest_copies(map_batches(crowd, partial(_cut_finer, length, key_length), FRAGMENTS))
+    buckets = union_all([*fitting, fragments])
+    return map_groups(buckets, "key", ["doc_id", "start"], partial(_sort_buckets, length), WINDOWS)
 
 
 def _earliest_copies(fragments: DataFrame) -> DataFrame:
-    earliest = fragments.groupBy("key", "fragment").agg(F.min(F.struct("doc_id", "start")).alias("place"))
-    return earliest.select("key", "fragment", "place.*")
-
-
-def _bucketed(fragments: DataFrame) -> DataFrame:
-    in_corpus_order = F.sort_array(F.collect_list(F.struct("doc_id", "start", "fragment")))
-    return fragments.groupBy("key").agg(in_corpus_order.alias("fragments")).drop("key")
+    earliest = fragments.groupBy("key", "periodic", "fragment").agg(F.min(F.struct("doc_id", "start")).alias("place"))
+    return earliest.select("key", "periodic", "fragment", "place.*")
 
 
 def _covered_spans(suspects: DataFrame, originals: DataFrame, length: int) -> DataFrame:
@@ -220,7 +217,7 @@ def _keyed_runs(texts: pa.Array, length: int, key_length: int) -> Runs:
     run, skipped = np.repeat(np.arange(len(parts)), parts), length * ranges(0, parts)
     starts = ((starts - (ends - sizes)[rows])[run] + skipped).astype(np.int32)
     windows = np.minimum(windows[run] - skipped, length).astype(np.int32)
-    return Runs(rows[run], starts, windows, keys[run], periodic[run])
+    return Runs(rows[run], starts, windows, keys[run], periodic[run] > 0)
 
 
 def _window_keys(block: np.ndarray, length: int, key_length: int) -> tuple[np.ndarray, np.ndarray]:
@@ -230,7 +227,7 @@ def _window_keys(block: np.ndarray, length: int, key_length: int) -> tuple[np.nd
     for offset in [*range(0, key_length - 8, 8), max(key_length - 8, 0)]:
         hashes = stir(hashes ^ words[offset : offset + count])
 
-    position_mask = np.uint64(2 ** count.bit_length() - 1)
+    position_mask = np.uint64(2 ** (BLOCK_WINDOWS + length).bit_length() - 1)
     lowest, reach, width = hashes & ~position_mask | np.arange(count, dtype=np.uint64), 1, length - key_length + 1
     while reach < width:
         step = min(reach, width - reach)
@@ -240,43 +237,60 @@ def _window_keys(block: np.ndarray, length: int, key_length: int) -> tuple[np.nd
 
 
 def _cut_suspects(length: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    runs, counts = flat_lists(batch["runs"])
-    rows = np.repeat(np.arange(len(counts)), counts)
-    start, windows, key = (runs.field(name).to_numpy() for name in ("start", "windows", "key"))
-    places = pa.record_batch({"key": key, "doc_id": batch["doc_id"].take(rows), "start": start.astype(np.int64)})
-    return _with_fragments(places, batch["text"], rows, start, windows + length - 1)
+    listed, counts = flat_lists(batch["runs"])
+    runs = Runs(np.repeat(np.arange(len(counts)), counts), *map(np.asarray, listed.flatten()))
+    return _cut_runs(batch["text"], runs, length, batch["doc_id"].to_numpy()[runs.row], runs.start)
 
 
 def _cut_finer(length: int, key_length: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     runs = _keyed_runs(batch["fragment"], length, key_length)
-    start = batch["start"].to_numpy()[runs.row] + runs.start
-    places = pa.record_batch({"key": runs.key, "doc_id": batch["doc_id"].take(runs.row), "start": start})
-    return _with_fragments(places, batch["fragment"], runs.row, runs.start, runs.windows + length - 1)
+    starts = batch["start"].to_numpy()[runs.row] + runs.start
+    return _cut_runs(batch["fragment"], runs, length, batch["doc_id"].to_numpy()[runs.row], starts)
 
 
-def _with_fragments(
-    places: pa.RecordBatch, texts: pa.Array, rows: np.ndarray, starts: np.ndarray, sizes: np.ndarray
+def _cut_runs(
+    texts: pa.Array, runs: Runs, length: int, doc_ids: np.ndarray, starts: np.ndarray
 ) -> Iterator[pa.RecordBatch]:
-    data, text_sizes = flat_bytes(texts)
-    starts = starts_of(text_sizes)[rows] + starts
-    for part in slices(sizes, SLICE_BYTES):
-        fragments = binary_array(data[ranges(starts[part], sizes[part])], sizes[part])
-        yield places[part].add_column(1, "fragment", fragments)
-
-
-def _sort_buckets(length: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-    for part in slices(flat_lists(batch["fragments"])[1] * length // 2, SUFFIXES_PER_SLICE):
-        fragments, counts = flat_lists(batch["fragments"][part])
-        data, sizes = flat_bytes(fragments.field("fragment"))
-        windows = sizes - length + 1
-        suffixes = ranges(starts_of(sizes), windows)
-        order, repeats = sort_suffixes(data, suffixes, np.add.reduceat(windows, starts_of(counts)), length)
-
-        # A bucket lists its suffixes in corpus order, so the lowest index among equals is the earliest.
-        earliest = np.sort(np.minimum.reduceat(order, np.flatnonzero(~repeats)))
-        owners = np.repeat(np.arange(len(sizes)), windows)[earliest]
-        opens = np.flatnonzero(np.diff(earliest + owners, prepend=-2) != 1)
-        owners, firsts = owners[opens], earliest[opens]
-        start = fragments.field("start").to_numpy()[owners] + firsts - starts_of(windows)[owners]
-        runs = {"start": start.astype(np.int32), "windows": np.diff(opens, append=len(earliest)).astype(np.int32)}
-        yield pa.record_batch({"doc_id": fragments.field("doc_id").take(owners), **runs})
+    """The fragments of ``runs``, each of which lies at one of ``starts`` in one of the documents ``doc_ids``."""
+    contents, sizes, in_corpus_order = texts.to_pylist(), runs.windows + length - 1, np.lexsort((starts, doc_ids))
+    for part in slices(sizes[in_corpus_order], FRAGMENT_BYTES_PER_SLICE):
+        chosen = in_corpus_order[part]
+        cuts = zip(runs.row[chosen].tolist(), runs.start[chosen].tolist(), sizes[chosen].tolist())
+        fragments = pa.array((contents[row][begin : begin + size] for row, begin, size in cuts), pa.binary())
+        columns = {"key": runs.key[chosen], "periodic": runs.periodic[chosen], "fragment": fragments}
+        yield _first_copies(pa.record_batch({**columns, "doc_id": doc_ids[chosen], "start": starts[chosen]}))
+
+
+def _first_copies(fragments: pa.RecordBatch) -> pa.RecordBatch:
+    _, firsts = np.unique(fragments["fragment"].dictionary_encode().indices.to_numpy(), return_index=True)
+    return fragments.take(np.sort(firsts))
+
+
+def _sort_buckets(length: int, buckets: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+    buckets = _first_copies(buckets)
+    windows = pc.binary_length(buckets["fragment"]).to_numpy() - (length - 1)
+    buckets, counts = buckets.append_column("windows", pa.array(windows)), group_sizes(buckets["key"])
+
+    # Each window of a fragment that holds its key once has it at another offset, so they all differ.
+    unrivalled = np.repeat(counts == 1, counts) & ~np.asarray(buckets["periodic"])
+    yield buckets.select(["doc_id", "start", "windows"]).filter(unrivalled)
+
+    rivals = buckets.filter(~unrivalled)
+    borders = offsets_of(group_sizes(rivals["key"]))
+    suffixes = np.diff(offsets_of(windows[~unrivalled])[borders])
+    for part in slices(suffixes, SUFFIXES_PER_SLICE):
+        yield _earliest_suffixes(rivals[borders[part.start] : borders[part.stop]], suffixes[part], length)
+
+
+def _earliest_suffixes(fragments: pa.RecordBatch, bucket_sizes: np.ndarray, length: int) -> pa.RecordBatch:
+    (data, sizes), windows = flat_bytes(fragments["fragment"]), fragments["windows"].to_numpy()
+    order, repeats = sort_suffixes(data, ranges(starts_of(sizes), windows), bucket_sizes, length)
+
+    # A bucket lists its suffixes in corpus order, so the lowest index among equals is the earliest.
+    earliest = np.sort(np.minimum.reduceat(order, np.flatnonzero(~repeats)))
+    owners = np.repeat(np.arange(len(sizes)), windows)[earliest]
+    opens = np.flatnonzero(np.diff(earliest + owners, prepend=-2) != 1)
+    owners, firsts = owners[opens], earliest[opens]
+    start = fragments["start"].to_numpy()[owners] + firsts - starts_of(windows)[owners]
+    runs = {"start": start.astype(np.int32), "windows": np.diff(opens, append=len(earliest)).astype(np.int32)}
+    return pa.record_batch({"doc_id": fragments["doc_id"].take(owners), **runs})

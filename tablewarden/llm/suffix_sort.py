@@ -1,9 +1,9 @@
 """Deep-shallow sorting of the suffix buckets that one task holds.
 
-Multikey quicksort orders the suffixes by their first bytes. The groups that are still tied then share
-long prefixes, and each is ordered by a blind trie, which looks only at the bits where its members
-branch (Manzini and Ferragina, "Engineering a lightweight suffix array construction algorithm", 2004).
-Both steps advance all groups together, so that NumPy does the work.
+After a split by their leading bytes, multikey quicksort orders the suffixes to a shallow depth. The
+groups that are still tied then share long prefixes, and each is ordered by a blind trie, which looks
+only at the bits where its members branch (Manzini and Ferragina, "Engineering a lightweight suffix array
+construction algorithm", 2004). Both steps advance all groups together, so that NumPy does the work.
 """
 
 import numpy as np
@@ -11,6 +11,7 @@ from numpy.lib.stride_tricks import sliding_window_view
 
 from tablewarden.llm.batches import eight_bytes, ranges, starts_of
 
+LEADING_BYTES = 4
 SHALLOW_DEPTH = 32
 
 
@@ -41,9 +42,10 @@ def _multikey_quicksort(
     A pass splits every open group three ways around a pivot's next eight bytes. Only the equal part
     moves on to the bytes after those.
     """
-    words, draw = eight_bytes(data), np.random.default_rng(0)
+    words, draw, leading = eight_bytes(data), np.random.default_rng(0), min(depth, LEADING_BYTES)
     order, ties = np.empty(len(starts), np.int64), []
-    members, places, compared = np.arange(len(starts)), starts_of(sizes), np.zeros_like(sizes)
+    members, sizes = _split_groups(sizes, (words[starts] >> np.uint64(64 - 8 * leading)).view(np.int64))
+    places, compared = starts_of(sizes), np.full(len(sizes), leading)
     while True:
         done = (sizes <= 1) | (compared >= depth)
         leaving, tied = np.repeat(done, sizes), done & (sizes > 1)
@@ -63,6 +65,13 @@ def _multikey_quicksort(
         sizes, compared = np.concatenate([below, equal, above]), np.concatenate([compared, compared + 8, compared])
 
 
+def _split_groups(sizes: np.ndarray, leading_bytes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The members of consecutive groups in order of their ``leading_bytes``, and the sizes of the finer groups."""
+    labels = np.repeat(np.arange(len(sizes)), sizes) << 8 * LEADING_BYTES | leading_bytes
+    members = np.argsort(labels)
+    return members, np.diff(np.flatnonzero(np.diff(labels[members], prepend=-1, append=-1)))
+
+
 class _BlindTries:
     """One binary Patricia trie per group of suffixes. A node holds only the index of its branching bit.
 
