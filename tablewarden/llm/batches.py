@@ -14,12 +14,16 @@ from tablewarden.runtime.shipping import ship_package
 # Working arrays take some tens of bytes per byte of text, so texts are handled about this much at a time.
 SLICE_BYTES = 1 << 20
 
+# A task holds several copies of each batch outside the JVM's heap, and Spark's default is eight times this.
+BATCH_BYTES = 1 << 23
+BATCH_BYTES_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+
 type BatchFunction = Callable[[pa.RecordBatch], Iterable[pa.RecordBatch]]
 
 
 def map_batches(rows: DataFrame, function: BatchFunction, schema: str) -> DataFrame:
     """All the batches that ``function`` makes of each non-empty batch of ``rows``."""
-    ship_package(rows.sparkSession.sparkContext)
+    _prepare_tasks(rows.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -34,7 +38,7 @@ def map_groups(rows: DataFrame, key: str, order: Sequence[str], function: BatchF
 
     Unlike with ``applyInArrow``, one call handles thousands of small groups.
     """
-    ship_package(rows.sparkSession.sparkContext)
+    _prepare_tasks(rows.sparkSession)
 
     def apply(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         unfinished = []
@@ -51,7 +55,7 @@ def map_groups(rows: DataFrame, key: str, order: Sequence[str], function: BatchF
 
 def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], result_type: str) -> Column:
     """A column that ``function`` computes from slices of texts as UTF-8 bytes. A null text is empty."""
-    ship_package(SparkSession.active().sparkContext)
+    _prepare_tasks(SparkSession.active())
 
     @F.arrow_udf(result_type)
     def apply(texts: pa.Array) -> pa.Array:
@@ -60,6 +64,13 @@ def map_texts(text: Column | str, function: Callable[[pa.Array], pa.Array], resu
     return apply(utf8(text))
 
 
+def _prepare_tasks(spark: SparkSession) -> None:
+    """Send the package, and limit batches unless the session has its own limit. It stays, as results are lazy."""
+    ship_package(spark.sparkContext)
+    if spark.conf.get(BATCH_BYTES_SETTING, None) is None:
+        spark.conf.set(BATCH_BYTES_SETTING, BATCH_BYTES)
+
+
 def slices(sizes: np.ndarray, limit: int) -> Iterator[slice]:
     """Consecutive ranges of rows whose sizes add up to ``limit`` and one more row at most."""
     cuts = [*np.flatnonzero(np.diff(starts_of(sizes) // limit, prepend=-1)).tolist(), len(sizes)]
