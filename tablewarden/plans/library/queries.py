@@ -1,4 +1,4 @@
-"""Entry points over ``students``, ``books``, ``loans`` and their log, ``library_changes``."""
+"""Entry points over ``students``, ``books``, ``loans``, their log ``library_changes``, and stored backups."""
 
 from datetime import datetime, timedelta
 
@@ -25,10 +25,11 @@ from tablewarden.plans.library.extracts import extract_above_marks, saving_over_
 from tablewarden.plans.library.health import archive_backlog, dead_rows
 from tablewarden.plans.library.pruning import prune_log, pruning_report
 from tablewarden.plans.library.recovery import recover_to_time
+from tablewarden.plans.library.rehearsal import rehearse_stored_backups
 from tablewarden.runtime.scratch import new_folder
 from tablewarden.sources.scripts import inserted_rows, read_statements
 from tablewarden.sources.store import open_store
-from tablewarden.sources.tables import SCHEMAS
+from tablewarden.sources.tables import SCHEMAS, read_table
 from tablewarden.sources.vault import Vault
 
 # Default times: when the base tables were exported, when the last differential was due, the
@@ -166,3 +167,9 @@ def library_archive_backlog(spark: SparkSession, data_dir: str) -> DataFrame:
 def library_dead_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """Count the dead row versions of each table, and say which tables are due for a vacuum."""
     return dead_rows(read_library(spark, data_dir), read_changes(spark, data_dir), KEYS)
+
+
+def stored_backup_rehearsal(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check which of all branches' stored backups would still restore to what their manifests say."""
+    catalog, stored_rows = (read_table(spark, data_dir, name) for name in ("stored_backups", "stored_backup_rows"))
+    return rehearse_stored_backups(catalog, stored_rows)

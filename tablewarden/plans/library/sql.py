@@ -45,17 +45,20 @@ def _encoded(*columns: str) -> str:
     return " || ".join(f"coalesce(length({name}::VARCHAR) || ':' || {name}::VARCHAR, 'N')" for name in columns)
 
 
+_ROW_TEXT = f"""CASE table_name
+WHEN 'students' THEN {_encoded("row_id", "full_name", "department")}
+WHEN 'books' THEN {_encoded("row_id", "title", "author")}
+ELSE {_encoded("row_id", "student_id", "book_id", "borrowed_on")} END"""
+
+_DIGEST = "coalesce(sum(('0x' || md5(row_text)[:15])::BIGINT), 0)::DECIMAL(38, 0)"
+
+
 def fingerprints_of(listing: str) -> str:
     """Each table's ``row_count``, ``max_id`` and ``digest`` in a listing."""
     return f"""
-SELECT table_name, count(row_id) AS row_count, max(row_id) AS max_id,
-       coalesce(sum(('0x' || md5(row_text)[:15])::BIGINT), 0)::DECIMAL(38, 0) AS digest
+SELECT table_name, count(row_id) AS row_count, max(row_id) AS max_id, {_DIGEST} AS digest
 FROM ({TABLE_NAMES})
-LEFT JOIN (SELECT table_name, row_id,
-                  CASE table_name WHEN 'students' THEN {_encoded("row_id", "full_name", "department")}
-                                  WHEN 'books' THEN {_encoded("row_id", "title", "author")}
-                                  ELSE {_encoded("row_id", "student_id", "book_id", "borrowed_on")} END AS row_text
-           FROM ({listing})) USING (table_name)
+LEFT JOIN (SELECT table_name, row_id, {_ROW_TEXT} AS row_text FROM ({listing})) USING (table_name)
 GROUP BY table_name
 """
 
@@ -208,3 +211,36 @@ SELECT table_name, row_count AS live_rows, count(row_id) - row_count AS dead_row
 FROM ({LIBRARY_ROW_COUNTS}) LEFT JOIN versions USING (table_name)
 GROUP BY table_name, row_count
 """
+
+STORED_BACKUP_REHEARSAL = f"""
+WITH bases AS (
+    SELECT d.backup_id, f.backup_id AS full_id
+    FROM stored_backups d JOIN stored_backups f ON f.backup_id = d.base_backup_id AND f.branch_name = d.branch_name
+    WHERE d.backup_type <> 'FULL' AND f.backup_type = 'FULL' AND f.finished_at IS NOT NULL
+), restored AS (
+    FROM stored_backup_rows
+    UNION ALL
+    SELECT r.* REPLACE (b.backup_id AS backup_id) FROM bases b JOIN stored_backup_rows r ON r.backup_id = b.full_id
+    WHERE NOT EXISTS (FROM stored_backup_rows c
+                      WHERE c.backup_id = b.backup_id AND c.table_name = r.table_name AND c.row_id = r.row_id)
+), expected AS (
+    SELECT *, [entry FOR entry IN manifest IF entry.table_name = t.table_name][1] AS listed
+    FROM stored_backups LEFT JOIN bases USING (backup_id), ({TABLE_NAMES}) t
+), compared AS (
+    SELECT backup_id, branch_name, backup_type, taken_at, finished_at, full_id, table_name, listed,
+           count(row_text) AS restored_rows, {_DIGEST} AS digest
+    FROM expected
+    LEFT JOIN (SELECT backup_id, table_name, {_ROW_TEXT} AS row_text
+               FROM restored WHERE change_kind IS DISTINCT FROM 'delete') USING (backup_id, table_name)
+    GROUP BY ALL
+), judged AS (
+    SELECT backup_id, branch_name, backup_type, taken_at, table_name, listed.row_count AS expected_rows, restored_rows,
+           CASE WHEN finished_at IS NULL THEN 'unfinished'
+                WHEN backup_type <> 'FULL' AND full_id IS NULL THEN 'no_base'
+                WHEN listed.row_count <> restored_rows OR listed.digest <> digest THEN 'altered'
+                WHEN listed.row_count IS NULL OR listed.digest IS NULL THEN 'unverifiable'
+                ELSE 'sound' END AS verdict
+    FROM compared
+)
+SELECT *, bool_and(verdict = 'sound') OVER (PARTITION BY backup_id) AS restorable FROM judged
+"""

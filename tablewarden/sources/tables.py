@@ -120,6 +120,28 @@ SCHEMAS = {
         statement_text=TEXT,
         bound_value=TEXT,
     ),
+    "stored_backups": schema_of(
+        backup_id=BIGINT,
+        branch_name=TEXT,
+        backup_type=TEXT,
+        base_backup_id=BIGINT,
+        taken_at=TIME,
+        finished_at=TIME,
+        manifest=T.ArrayType(schema_of(table_name=TEXT, row_count=BIGINT, digest=T.DecimalType(38, 0))),
+    ),
+    "stored_backup_rows": schema_of(
+        backup_id=BIGINT,
+        table_name=TEXT,
+        row_id=BIGINT,
+        change_kind=TEXT,
+        full_name=TEXT,
+        department=TEXT,
+        title=TEXT,
+        author=TEXT,
+        student_id=BIGINT,
+        book_id=BIGINT,
+        borrowed_on=DATE,
+    ),
 }
 
 

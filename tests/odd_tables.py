@@ -42,7 +42,8 @@ STATEMENTS += ["DELETE FROM t WHERE t.seen_at < '2020-01-01'", "SELECT é1, -4"]
 
 def odd_tables(seed=1):
     draw = random.Random(seed)
-    return {**_customers(draw), **_library(draw), **_shop(draw), **_runs(draw), **_trips(draw), **_server(draw)}
+    subjects = (_customers, _library, _shop, _runs, _trips, _server, _stored_backups)
+    return {name: rows for subject in subjects for name, rows in subject(draw).items()}
 
 
 def _one_of(draw, *pools):
@@ -217,3 +218,22 @@ def _server(draw):
         return number + 10_000, logged_at, role, customer, *sent
 
     return {"db_objects": objects, "statement_log": statements, "search_log": [search(*row) for row in statements]}
+
+
+def _stored_backups(draw):
+    names = ["students", "books", "loans"]
+
+    def backup(number):
+        entries = [(name, draw.choice([None, 0, 0, 0, 1]), draw.choice([None, *[Decimal(0)] * 3])) for name in names]
+        kind, base = draw.choice(["FULL", "DIFF"]), _one_of(draw, [None, 999], range(120), range(4))
+        finished_at = draw.choice([None, *[SKIPPED_2026] * 5])
+        manifest = _one_of(draw, [None, [], [None, *entries[1:]]], [entries], [entries * 2])
+        return number, _one_of(draw, "ab", "a"), kind, base, SKIPPED_2026, finished_at, manifest
+
+    def row():
+        place = _one_of(draw, range(130), range(4)), draw.choice([*names, "other"]), draw.choice([1, 2, 3, LARGEST])
+        loan = draw.choice([None, 1]), draw.choice([None, SMALLEST]), draw.choice([None, date(2026, 1, 2)])
+        return *place, draw.choice([None, "insert", "update", "delete"]), *draw.choices([None, *TEXTS], k=4), *loan
+
+    rows = [row() for _ in range(300)]
+    return {"stored_backups": list(map(backup, range(120))), "stored_backup_rows": rows + rows[:10]}
