@@ -230,7 +230,7 @@ def test_the_reported_saving_matches_a_written_backup_and_script(spark, data_dir
     assert [row[:2] for row in report] == [(name, len(input_rows(data_dir, name))) for name in sorted(KEYS)]
     for name, _, backup_bytes, script_bytes, saved in report:
         assert backup_bytes == sum(file.stat().st_size for file in data_files(*store.latest().paths(name)))
-        assert script_bytes == sum(file.stat().st_size for file in tmp_path.glob(f"script/*_{name}/part-*.txt"))
+        assert script_bytes == sum(file.stat().st_size for file in tmp_path.glob(f"script/*/*_{name}/part-*.txt"))
         if script_bytes:
             assert float(saved) == pytest.approx(100 - 100 * backup_bytes / script_bytes, abs=0.05)
         else:
