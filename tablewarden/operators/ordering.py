@@ -80,7 +80,7 @@ def running_total(
     of any size. Null keys form a group, and a null value counts as 0.
     """
     group, value = F.struct(*keys), or_zero(value)
-    placed = _fix_places(sort_into_slices(rows, [*keys, *order]))
+    placed = _fix_places(sort_into_slices(rows, [*keys, *order], shuffle_partitions(rows.sparkSession)))
     so_far = Window.partitionBy("_slice", *keys).orderBy("_index").rowsBetween(Window.unboundedPreceding, 0)
     within = _own_tasks(placed).withColumn(name, F.sum(value).over(so_far))
 
