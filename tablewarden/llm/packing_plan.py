@@ -10,7 +10,7 @@ number of pieces.
 """
 
 from bisect import bisect_left, insort
-from collections import Counter, deque
+from collections import Counter
 from collections.abc import Iterator, Mapping
 from typing import NamedTuple
 
@@ -39,12 +39,10 @@ def plan_packing(pieces: Mapping[int, int], capacity: int, groups: int = GROUPS)
     large = {length: count for length, count in pieces.items() if SMALL_SHARE * capacity < length < capacity}
     runs, left = [], Counter(pieces)
     if large:
-        queues = _linear_groups(large, groups)
-        demand = np.array([sum(count for _, count in queue) for queue in queues.values()])
-        configurations, uses = cheapest_configurations(np.array(list(queues)), demand, capacity)
-        for configuration, sequences in zip(configurations.T, uses):
-            slots = [(queue, int(times)) for queue, times in zip(queues.values(), configuration) if times]
-            runs += _substitute(slots, int(sequences + 1e-6), capacity)
+        sizes, demand = np.array(list(_linear_groups(large, groups).items())).T
+        (configurations, uses), waiting = cheapest_configurations(sizes, demand, capacity), sorted(large.items())
+        for configuration, sequences in zip(configurations.T.astype(int), uses):
+            runs += _substitute(np.repeat(sizes, configuration).tolist(), int(sequences + 1e-6), waiting, capacity)
     for run in runs:
         for length, times in run.contents:
             left[length] -= times * run.sequences
@@ -93,33 +91,37 @@ def best_fit(runs: list[Run], pieces: Mapping[int, int], capacity: int) -> list[
     return runs
 
 
-def _linear_groups(pieces: Mapping[int, int], groups: int) -> dict[int, deque]:
-    """By falling rounded size, the ``[length, count]`` that it stands for. Groups with one size are joined."""
-    waiting = deque([length, count] for length, count in sorted(pieces.items(), reverse=True))
-    cardinality, queues = -(-sum(pieces.values()) // groups), {}
+def _linear_groups(pieces: Mapping[int, int], groups: int) -> Counter:
+    """By falling rounded size, the number of pieces that it stands for. Groups with one size are joined."""
+    waiting, cardinality, demand = sorted(pieces.items()), -(-sum(pieces.values()) // groups), Counter()
     while waiting:
-        queues.setdefault(waiting[0][0], deque()).extend(map(list, _take(waiting, cardinality)))
-    return queues
-
-
-def _take(queue: deque, count: int) -> Iterator[tuple[int, int]]:
-    """Remove up to ``count`` pieces from the front of a queue of ``[length, count]``."""
-    while queue and count:
-        taken = min(queue[0][1], count)
-        yield queue[0][0], taken
+        longest = waiting[-1][0]
+        demand[longest] += sum(count for _, count in _take_longest(waiting, longest, cardinality))
+    return demand
+
+
+def _take_longest(waiting: list[tuple[int, int]], limit: int, count: int) -> Iterator[tuple[int, int]]:
+    """Remove up to ``count`` of the longest pieces within ``limit`` from a sorted list of ``(length, count)``."""
+    while count and (fitting := bisect_left(waiting, (limit + 1,))):
+        length, available = waiting.pop(fitting - 1)
+        taken = min(available, count)
+        if taken < available:
+            insort(waiting, (length, available - taken))
         count -= taken
-        queue[0][1] -= taken
-        if not queue[0][1]:
-            queue.popleft()
+        yield length, taken
 
 
-def _substitute(slots: list[tuple[deque, int]], sequences: int, capacity: int) -> list[Run]:
-    """Fill the slots of a configuration with true lengths. Its sequences part ways where a length runs out."""
-    runs = [Run(capacity, sequences)]
-    for queue in (queue for queue, times in slots for _ in range(times)):
-        filled = []
+def _substitute(slots: list[int], sequences: int, waiting: list[tuple[int, int]], capacity: int) -> list[Run]:
+    """Fill the rounded ``slots`` of a configuration with true lengths. Its sequences part ways where one runs out.
+
+    A slot gains the room that the pieces before it left unused, which wins back most of the rounding. It takes
+    the longest piece that fits, so what keeps waiting is never longer than what the programme planned for.
+    """
+    runs, reserved = [Run(capacity, sequences)], sum(slots)
+    for slot in slots:
+        filled, reserved = [], reserved - slot
         for room, count, contents in runs:
-            taken = list(_take(queue, count))
+            taken = list(_take_longest(waiting, room - reserved, count))
             filled += [Run(room - length, part, (*contents, (length, 1))) for length, part in taken]
             if unfilled := count - sum(part for _, part in taken):
                 filled.append(Run(room, unfilled, contents))

@@ -65,6 +65,11 @@ def test_configurations_reach_the_optimum_that_best_fit_misses():
     assert sequences_in(best_fit([], pieces, 2048)) == 11_000
 
 
+def test_the_room_that_rounding_wastes_goes_to_longer_pieces():
+    lengths = np.random.default_rng(0).lognormal(6, 0.8, 20_000).astype(int) % 2048 + 1
+    assert sequences_in(plan_packing(Counter(lengths.tolist()), 2048)) <= 1.002 * lengths.sum() / 2048
+
+
 def test_the_sample_is_packed_tightly_and_without_gaps(spark, sample_dir):
     packed, sequences = queries.packed_pieces(spark, sample_dir).collect(), defaultdict(list)
     pieces = pieces_by_brute_force((row["doc_id"], row["text"]) for row in input_rows(sample_dir, "documents"))
