@@ -5,9 +5,9 @@ the others is a summary of one row per slice.
 """
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Observation, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tablewarden.functions.numbers import or_zero
@@ -26,10 +26,14 @@ def sort_into_slices(rows: DataFrame, order: Sequence[str | Column], slices: int
     return rows.repartitionByRange(*count, *order, row_scatter(rows)).sortWithinPartitions(*order)
 
 
+def _with_places(rows: DataFrame) -> DataFrame:
+    places = {"_slice": F.spark_partition_id(), "_index": F.monotonically_increasing_id().bitwiseAND(_ROW_INDEX_MASK)}
+    return rows.withColumns(places)
+
+
 def _fix_places(rows: DataFrame) -> DataFrame:
     """Add each row's ``_slice`` and ``_index`` within it, written down so that they never change."""
-    places = {"_slice": F.spark_partition_id(), "_index": F.monotonically_increasing_id().bitwiseAND(_ROW_INDEX_MASK)}
-    return materialize(rows.withColumns(places))
+    return materialize(_with_places(rows))
 
 
 def _own_tasks(placed: DataFrame) -> DataFrame:
@@ -71,6 +75,23 @@ def number_rows(
     return placed.select((F.col("_before") + F.col("_index") + first).alias(name), *rows.columns)
 
 
+def write_numbered(rows: DataFrame, name: str, write: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """``write(number_rows(rows, name))`` without a copy in between, for a ``write`` that replaces its table.
+
+    A first pass counts each partition, for which a scan reads only the columns that it filters by. The
+    write then proves its own numbers gapless. Should the partitions have changed between the two passes,
+    the rows are written again from a copy.
+    """
+    placed, tally = _with_places(rows), Observation()
+    sizes = placed.groupBy("_slice").agg(F.count("*").alias("_size"))
+    offsets = with_true_size(sizes.withColumn("_before", or_zero(F.sum("_size").over(_earlier("_slice")))))
+    number = F.when(F.col("_index") < F.col("_size"), F.col("_before") + F.col("_index") + 1)
+    numbered = placed.join(offsets, "_slice", "left").select(number.alias(name), *rows.columns)
+    gapless = (F.count(name) == F.count("*")) & (or_zero(F.max(name)) == F.count("*"))
+    stored = write(numbered.observe(tally, gapless.alias("gapless")))
+    return stored if tally.get["gapless"] else write(number_rows(rows, name))
+
+
 def running_total(
     rows: DataFrame, name: str, value: Column, order: Sequence[str | Column], keys: Sequence[str] = ()
 ) -> DataFrame:

@@ -1,6 +1,7 @@
 """Raw invoice lines split into a customer table and an invoice table."""
 
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +11,7 @@ from tablewarden.functions.times import moment
 from tablewarden.operators.constraints import foreign_key, not_null, require, unique
 from tablewarden.operators.deletes import restricted_delete
 from tablewarden.operators.merge import stack
-from tablewarden.operators.ordering import number_rows
+from tablewarden.operators.ordering import write_numbered
 from tablewarden.operators.ranking import top_per_key
 from tablewarden.operators.skew import spread_for_cpu
 from tablewarden.runtime.scratch import Scratch, temporary_table
@@ -65,7 +66,7 @@ def load_invoices(raw: DataFrame, store: Store, customers: DataFrame | None = No
     draft = store.draft("invoices")
     known = foreign_key("customer_id", draft.read(CUSTOMERS) if customers is None else customers)
     with Scratch(store.spark):
-        written = draft.write(INVOICES, number_rows(invoice_lines(raw), "line_id"))
+        written = write_numbered(invoice_lines(raw), "line_id", partial(draft.write, INVOICES))
     require(written, [known])
     return draft.publish()
 

@@ -6,7 +6,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from tablewarden.operators.fingerprints import FingerprintGauge, fingerprints
-from tablewarden.operators.ordering import number_rows
+from tablewarden.operators.ordering import number_rows, write_numbered
 from tablewarden.operators.skew import balanced_join
 from tablewarden.plans.customers.load import CUSTOMERS, load_customers
 from tablewarden.plans.customers.sql import CUSTOMER_INITIAL_LOAD
@@ -39,6 +39,21 @@ def test_row_numbers_stay_gapless(skewed):
     assert listed(flaky(numbered), "n", "id") == [(number, number) for number in range(3000)]
 
 
+@pytest.mark.parametrize(("splits_at_write", "writes"), [(3, 1), (1, 2)])
+def test_a_numbered_write_is_repeated_only_if_the_splits_changed(spark, skewed, store, splits_at_write, writes):
+    source, splits = store.child("source").publish_table("rows", skewed), "spark.sql.files.minPartitionNum"
+
+    def write(rows):
+        spark.conf.set(splits, splits_at_write)
+        return store.publish_table("numbered", rows)
+
+    with settings(spark, {splits: "3"}):
+        stored = write_numbered(source.where("key > 0"), "n", write)
+    assert listed(stored, "n") == [(number + 1,) for number in range(2000)]
+    assert bag(stored, "id", "key") == bag(skewed.where("key > 0")) and len(store.numbers()) == writes
+    assert spark.conf.get(splits) is None
+
+
 def test_a_salted_join_neither_loses_nor_repeats_rows(skewed):
     sizes = skewed.groupBy("key").agg(F.count("*").alias("size"))
     assert bag(balanced_join(flaky(skewed), sizes, ["key"])) == bag(skewed.join(sizes, "key"), "id", "key", "size")
