@@ -29,8 +29,8 @@ SUFFIX_BYTES = 2
 SAMPLE_DOCUMENTS = 20_000
 SAMPLE_BYTES = 32 << 20
 
-# Only the features that vary most with the grade are fitted: one per sampled document, within these limits.
-FITTED_FEATURES = (256, 4096)
+# Only this many features are fitted: those that vary most with the grade.
+FITTED_FEATURES = 4096
 PENALTY = 0.003
 
 RATING = "struct<score: double, expected_grade: double, tail_probability: double>"
@@ -139,4 +139,4 @@ def _telling_features(entries: DataFrame, sample: DataFrame, documents: int) ->
     overall = F.sum("sum") ** 2 / documents
     explained = (F.expr("sum(sum * sum / count)") - overall) / (F.sum("squares") - overall + 1e-6)
     ranked = by_feature.agg(F.round(explained, 9).alias("explained")).orderBy(F.desc("explained"), "feature")
-    return materialize(ranked.limit(int(np.clip(documents, *FITTED_FEATURES))))
+    return materialize(ranked.limit(FITTED_FEATURES))

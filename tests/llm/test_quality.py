@@ -48,6 +48,17 @@ def test_held_out_junk_and_toxic_documents_are_caught(spark, sample_dir):
     assert kept[queries.JUNK] < 0.03 and kept[queries.TOXIC] < 0.15 and kept[queries.CLEAN] > 0.98
 
 
+def test_a_few_hundred_ratings_tell_junk_from_clean_in_another_corpus(spark, sample_dir):
+    def graded(data_dir):
+        docs, labels = (read_corpus_table(spark, data_dir, name) for name in ("documents", "labels"))
+        return docs.join(labels, "doc_id").selectExpr("doc_id", "text", "quality * (2 - toxic) AS grade")
+
+    few, unseen = graded(sample_dir), graded(f"{sample_dir}/../sf0.1")
+    rated = rate_quality(unseen.join(few, "text", "left_anti"), train_quality_model(few, few), queries.CLEAN)
+    kept = dict(rated.groupBy("grade").agg(F.avg(F.col("keep").cast("int"))).collect())
+    assert kept[queries.JUNK] < 0.03 and kept[queries.CLEAN] > 0.98
+
+
 def test_every_sample_document_is_rated(spark, sample_dir):
     rated = queries.document_quality(spark, sample_dir).join(read_corpus_table(spark, sample_dir, "labels"), "doc_id", "left")
     rows = rated.collect()
