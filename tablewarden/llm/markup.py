@@ -2,7 +2,7 @@
 
 import re
 from collections import Counter
-from dataclasses import dataclass
+from dataclasses import dataclass, field
 from functools import lru_cache
 from html import unescape
 from typing import NamedTuple
@@ -17,6 +17,9 @@ BOXES = set("address article body center details div dl fieldset figure html mai
 FRAME = set("aside dialog footer form header menu nav".split())
 BLOCK = PROSE | BOXES | FRAME
 
+# Prose that is only a part of a list, table or figure.
+ITEMS = set("caption dd dt figcaption li td th tr".split())
+
 # The open elements that a start tag ends, since their own end tags are optional.
 ENDED_BY = {"li": {"li"}, "dd": {"dd", "dt"}, "dt": {"dd", "dt"}, "td": {"td", "th"}, "th": {"td", "th"}}
 ENDED_BY["tr"] = {"td", "th", "tr"}
@@ -70,6 +73,7 @@ class _Element:
     holds_article: bool = False
     chars: int = 0
     link_chars: int = 0
+    children: dict[tuple[str, str], list[dict]] = field(default_factory=dict)
 
 
 @lru_cache(maxsize=4096)
@@ -96,6 +100,10 @@ class Outline:
     A subtree's hash covers its tags, classes and text, but not where it hangs. Its role is ``prose`` for
     a bare paragraph, heading, item or cell, ``frame`` if its markup or its links say that it is not the
     article, and ``box`` otherwise. Missing and stray end tags are tolerated.
+
+    Its ``place`` is ``item`` for a part of a list, table or quotation, ``article`` for a paragraph directly
+    in an ``<article>``, ``flow`` for any other paragraph, and ``apart`` for a box that is not one of a
+    series of paragraphs. Its parent has the blocks ``[parent_first, parent_end)``.
     """
 
     def __init__(self, html: str):
@@ -114,6 +122,7 @@ class Outline:
         while len(self._open) > 1:
             self._end_element()
         self._end_block()
+        self._place_children(self._open[0])
         self._flag_frame()
         if all(block["frame"] for block in self.blocks):
             self._unwrap_article()
@@ -193,10 +202,23 @@ class Outline:
                 self._end_block()
             self._boxes.pop()
             if element.chars:
+                self._place_children(element)
                 self._report(element, self._boxes[-1])
         self._depths[self._open.pop().tag] -= 1
         return element.tag
 
+    def _place_children(self, parent: _Element) -> None:
+        for (tag, _), alike in parent.children.items():
+            series = tag in PROSE or sum(tree["end"] - tree["first"] == 1 for tree in alike) > 2
+            for tree in alike:
+                if tag in ITEMS or tag in PROSE and parent.tag in PROSE:
+                    place = "item"
+                elif series:
+                    place = "article" if parent.tag == "article" else "flow"
+                else:
+                    place = "apart"
+                tree.update(place=place, parent_first=parent.first_block, parent_end=len(self.blocks))
+
     def _report(self, element: _Element, parent: _Element) -> None:
         digest = xxh64_intdigest("\0".join(element.parts).encode(errors="replace")) >> 1
         mostly_links = element.role == "box" and element.link_chars > 0.7 * element.chars
@@ -204,6 +226,7 @@ class Outline:
         self.subtrees.append({"hash": digest, "role": role, "first": element.first_block, "end": len(self.blocks)})
         if element.marked and element.tag not in FRAME and not element.in_article:
             self._named_frames.append(self.subtrees[-1])
+        parent.children.setdefault((element.tag, element.parts[1]), []).append(self.subtrees[-1])
         parent.parts.append(str(digest))
         parent.holds_article |= element.holds_article
         parent.chars += element.chars

@@ -24,10 +24,20 @@ from tablewarden.runtime.scratch import Scratch, materialize
 
 type Recurrence = Mapping[str, tuple[int, float]]
 
-# By role: on how many of a host's distinct pages, and on what share of them, a subtree must recur to be
-# template. Articles do repeat each other's sentences, so bare prose needs the most evidence. The shares
-# also bound a template, at a hundred times the subtrees of the host's average page.
-RECURRENCE = {"frame": (2, 0.01), "box": (3, 0.5), "prose": (8, 0.9)}
+# On how many of a host's distinct pages, and on what share of them, a subtree must recur to be template.
+# Meeting the bar of its role, it goes wherever it stands. The frame's share also bounds a host's list of
+# frames, at a hundred times the subtrees of its average page.
+# The bar of its place finds the templates of a host's sections, however small a part of the host they are.
+# Articles do repeat each other's sentences, so that bar never takes a paragraph from amid a page's own
+# text, nor an item from its list or table, and asks more of the paragraphs of an <article>.
+RECURRENCE = {
+    "frame": (2, 0.01),
+    "box": (3, 0.5),
+    "prose": (8, 2 / 3),
+    "apart": (8, 0.0),
+    "flow": (8, 0.0),
+    "article": (16, 0.25),
+}
 
 # Recurring text that makes up more than this share of a marked article is the article, published again.
 MAX_ARTICLE_LOSS = 0.5
@@ -36,9 +46,11 @@ MAX_ARTICLE_LOSS = 0.5
 MIN_ARTICLE_SHARE = 1 / 3
 
 HOST = r"^\s*(?:[a-z][a-z0-9+.-]*:)?//(?:[^/?#@]*@)?(\[[^\]]*\]|[^/?#:]+)"
+SUBTREE = ["host", "hash", "role"]
 OUTLINE = (
     "blocks array<struct<text: string, in_article: boolean, headline: boolean, frame: boolean>>, "
-    "subtrees array<struct<hash: bigint, role: string, first: int, end: int>>"
+    "subtrees array<struct<hash: bigint, role: string, first: int, end: int, "
+    "place: string, parent_first: int, parent_end: int>>"
 )
 
 
@@ -52,10 +64,15 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = RECURRENCE) ->
     names no host has no template. Pages with the same content count once, so copies never erase each
     other. Every row gives one row, whatever its id, other columns are ignored, and no rows give no rows.
     """
-    outlines = materialize(outline_pages(pages), compression="zstd")
-    matched = balanced_join(outlines, site_templates(outlines, recurrence), ["host"], "left")
-    recurring = F.expr("filter(subtrees, tree -> array_contains(template, xxhash64(tree.hash, tree.role)))")
-    judged = matched.withColumn("blocks", _once(recurring, _flag_template))
+    outlines = materialize(outline_pages(pages).withColumn("row", F.monotonically_increasing_id()), compression="zstd")
+    with Scratch(pages.sparkSession) as scratch:
+        counts = recurring_subtrees(outlines)
+        frames = scratch.keep(_site_frames(counts, recurrence))
+        suspects = _suspects(outlines, counts, recurrence)
+        by_page = scratch.keep(_by_page(suspects))
+    matched = balanced_join(outlines, frames, ["host"], "left").join(by_page, "row", "left")
+    framing = F.expr("filter(subtrees, tree -> tree.role = 'frame' AND array_contains(frames, tree.hash))")
+    judged = matched.withColumn("blocks", _once(F.struct(framing.alias("frames"), _unmarked().alias("others")), _flag_template))
     extracted = judged.withColumn("text", _once(_without_template(F.col("blocks")), _article_text))
     removed = "size(filter(blocks, block -> block.template)) AS template_blocks"
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", removed)
@@ -78,26 +95,70 @@ def outline_pages(pages: DataFrame) -> DataFrame:
     return outlines.withColumns({"host": host, "content": content})
 
 
-def site_templates(outlines: DataFrame, recurrence: Recurrence = RECURRENCE) -> DataFrame:
-    """``(host, template)``: the keys of the subtrees that recur often enough among the host's distinct pages."""
+def recurring_subtrees(outlines: DataFrame) -> DataFrame:
+    """``(host, hash, role, pages, host_pages)`` for each subtree on several of its host's distinct pages."""
     pages = outlines.where("host IS NOT NULL")
     with Scratch(outlines.sparkSession) as scratch:
         hosts = materialize(pages.groupBy("host").agg(F.count_distinct("content").alias("host_pages")))
         sightings = pages.select("host", "content", F.inline("subtrees"))
-        counted = sightings.groupBy("host", "hash", "role").agg(F.count_distinct("content").alias("pages"))
-        recurring = balanced_join(materialize(counted.where("pages > 1")), hosts, ["host"])
-        needed = [
-            F.when(F.col("role") == role, F.greatest(F.lit(count), share * F.col("host_pages")))
-            for role, (count, share) in recurrence.items()
-        ]
-        template = recurring.where(F.col("pages") >= F.coalesce(*needed))
-        return scratch.keep(template.groupBy("host").agg(F.collect_list(F.xxhash64("hash", "role")).alias("template")))
+        counted = sightings.groupBy(*SUBTREE).agg(F.count_distinct("content").alias("pages"))
+        return scratch.keep(balanced_join(materialize(counted.where("pages > 1")), hosts, ["host"]))
 
 
-def _flag_template(recurring: Column) -> Column:
+def _meets_bar(name: Column, recurrence: Recurrence) -> Column:
+    needed = [
+        F.when(name == kind, F.greatest(F.lit(count), share * F.col("host_pages")))
+        for kind, (count, share) in recurrence.items()
+    ]
+    return F.coalesce(F.col("pages") >= F.coalesce(*needed), F.lit(False))
+
+
+def _site_frames(counts: DataFrame, recurrence: Recurrence) -> DataFrame:
+    """``(host, frames)``: the hashes of the template's subtrees that their markup gives away as well."""
+    frames = counts.where((F.col("role") == "frame") & _meets_bar(F.col("role"), recurrence))
+    return frames.groupBy("host").agg(F.collect_list("hash").alias("frames"))
+
+
+def _suspects(outlines: DataFrame, counts: DataFrame, recurrence: Recurrence) -> DataFrame:
+    """Each sighting of an unmarked subtree that meets a bar. A host can have any number, so they are joined."""
+    by_role, by_place = _meets_bar(F.col("role"), recurrence), _meets_bar(F.col("place"), recurrence)
+    by_some_place = F.exists(F.lit(["apart", "flow", "article", "item"]), lambda place: _meets_bar(place, recurrence))
+    frequent = materialize(counts.where((F.col("role") != "frame") & (by_role | by_some_place)))
+    sightings = outlines.where("host IS NOT NULL").select("row", "host", F.inline("subtrees")).where("role != 'frame'")
+    counted = balanced_join(sightings, frequent, SUBTREE)
+    anywhere = by_role | (F.col("place") == "apart")
+    return counted.where(by_role | by_place).withColumn("anywhere", anywhere).drop("place", "pages", "host_pages")
+
+
+def _by_page(suspects: DataFrame) -> DataFrame:
+    return suspects.groupBy("row").agg(F.collect_list(F.struct(*suspects.drop("row", "host").columns)).alias("suspects"))
+
+
+def _unmarked() -> Column:
+    """A page's ``suspects`` without the paragraphs that have its own text on both sides within their parent."""
+
+    def own_place(block: Column, place: Column) -> Column:
+        return F.when(~block["frame"] & ~block["headline"] & ~_covers(F.col("suspects"), place), place)
+
+    def beside(own: Column) -> Column:
+        def any_own(first: Column, end: Column) -> Column:
+            return F.exists(own, lambda place: (first <= place) & (place < end))
+
+        def amid(tree: Column) -> Column:
+            return any_own(tree["parent_first"], tree["first"]) & any_own(tree["end"], tree["parent_end"])
+
+        return F.filter("suspects", lambda tree: tree["anywhere"] | ~amid(tree))
+
+    return F.when(F.isnotnull("suspects"), _once(F.filter(F.transform("blocks", own_place), F.isnotnull), beside))
+
+
+def _covers(trees: Column, place: Column) -> Column:
+    return F.coalesce(F.exists(trees, lambda tree: (tree["first"] <= place) & (place < tree["end"])), F.lit(False))
+
+
+def _flag_template(template: Column) -> Column:
     def flagged(block: Column, place: Column) -> Column:
-        covered = F.exists(recurring, lambda tree: (tree["first"] <= place) & (place < tree["end"]))
-        return block.withField("template", F.coalesce(covered, F.lit(False)))
+        return block.withField("template", _covers(template["frames"], place) | _covers(template["others"], place))
 
     return F.transform("blocks", flagged)
 

@@ -49,6 +49,28 @@ def test_unmarked_subtrees_go_only_on_the_host_that_repeats_them(spark, as_if_la
     assert found[10:] == [f"Daily Example\nSince long ago\n{article}\nAll rights reserved" for article in articles[10:]]
 
 
+def test_each_layout_of_a_host_loses_its_own_template(spark, as_if_large):
+    layouts = [
+        "<main><p>{}</p><div class=a1>Sports desk</div></main>",
+        "<div class=a1>Weather desk</div><div class=a2><p>{}</p></div>",
+        "<main><p>Travel desk</p><p>{}</p></main>",
+        *["<article><p>{}</p><p>Science desk</p></article>"] * 2,
+    ]
+    articles = [prose(number, 30) for number in range(1100)]
+    pages = [*map(str.format, layouts * 10, articles), *map("<p>{}".format, articles[50:])]
+    assert texts_of(spark, [("//small.example", page) for page in pages[:50]]) == articles[:50]
+    assert texts_of(spark, [("//large.example", page) for page in pages])[:3] == articles[:3]
+
+
+def test_a_notice_on_most_pages_goes_but_common_text_amid_an_article_stays(spark):
+    lines = [[prose(number, 20), *["It was late."] * (number % 2), prose(number + 40, 20)] for number in range(40)]
+    notices = ["<p>Prices may change."] * 34 + [""] * 6
+    pages = [("//shop.example", f"<main><p>{'<p>'.join(own)}{notice}") for own, notice in zip(lines, notices)]
+    cells = [(prose(number, 9), ["yes", "no"][number % 2]) for number in range(40)]
+    pages += [("//tables.example", "<table><tr><td>" + "<td>".join(row)) for row in cells]
+    assert texts_of(spark, pages) == list(map("\n".join, lines + cells))
+
+
 def test_copies_and_common_sentences_stay(spark):
     story = prose("story", 50)
     copies = [("http://copies.example/", f"<div>{story}</div><div class=ad>{number}</div>") for number in range(10)]
