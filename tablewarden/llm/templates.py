@@ -39,8 +39,12 @@ RECURRENCE = {
     "article": (16, 0.25),
 }
 
-# Recurring text that makes up more than this share of a marked article is the article, published again.
-MAX_ARTICLE_LOSS = 0.5
+# Text that recurs in fewer different articles than this is an article that was published again.
+MIN_ARTICLES = 3
+
+# The share of its text in which a near copy may differ, if it repeats an article's headline and if it has none.
+MAX_EDITED_UNDER_HEADLINE = 0.5
+MAX_EDITED = 0.05
 
 # Without its own headline, a marked article must hold this share of the text to stand for the page.
 MIN_ARTICLE_SHARE = 1 / 3
@@ -61,19 +65,22 @@ def extract_main_text(pages: DataFrame, recurrence: Recurrence = RECURRENCE) ->
     collapsed. ``template_blocks`` counts those that went as part of the host's template.
 
     Null or empty html gives an empty text, and a long page is read whole. A page whose url is null or
-    names no host has no template. Pages with the same content count once, so copies never erase each
-    other. Every row gives one row, whatever its id, other columns are ignored, and no rows give no rows.
+    names no host has no template. Pages with the same content count once, and an article that only near
+    copies share stays, so copies never erase each other. What recurs across different articles goes from
+    all of them, however short they are. Every row gives one row, whatever its id, other columns are
+    ignored, and no rows give no rows.
     """
     outlines = materialize(outline_pages(pages).withColumn("row", F.monotonically_increasing_id()), compression="zstd")
     with Scratch(pages.sparkSession) as scratch:
         counts = recurring_subtrees(outlines)
         frames = scratch.keep(_site_frames(counts, recurrence))
-        suspects = _suspects(outlines, counts, recurrence)
-        by_page = scratch.keep(_by_page(suspects))
+        suspects = materialize(_suspects(outlines, counts, recurrence))
+        by_page = scratch.keep(_by_page(_across_articles(suspects, outlines)))
     matched = balanced_join(outlines, frames, ["host"], "left").join(by_page, "row", "left")
     framing = F.expr("filter(subtrees, tree -> tree.role = 'frame' AND array_contains(frames, tree.hash))")
     judged = matched.withColumn("blocks", _once(F.struct(framing.alias("frames"), _unmarked().alias("others")), _flag_template))
-    extracted = judged.withColumn("text", _once(_without_template(F.col("blocks")), _article_text))
+    remaining = F.filter("blocks", lambda block: ~block["frame"] & ~block["template"])
+    extracted = judged.withColumn("text", _once(remaining, _article_text))
     removed = "size(filter(blocks, block -> block.template)) AS template_blocks"
     return extracted.selectExpr("page_id", "url", "text", "bigint(length(text)) AS n_chars", removed)
 
@@ -134,6 +141,38 @@ def _by_page(suspects: DataFrame) -> DataFrame:
     return suspects.groupBy("row").agg(F.collect_list(F.struct(*suspects.drop("row", "host").columns)).alias("suspects"))
 
 
+def _across_articles(suspects: DataFrame, outlines: DataFrame) -> DataFrame:
+    """The ``suspects`` that recur across different articles, or outside the marked one."""
+    pages = outlines.join(materialize(_by_page(suspects)), "row")
+    blocks = F.transform("blocks", lambda block, place: block.withField("shared", _covers(F.col("suspects"), place)))
+    marked = F.exists("blocks", lambda block: block["in_article"] & ~block["frame"])
+    article = _once(marked, lambda only: F.filter(blocks, lambda block: ~block["frame"] & (block["in_article"] | ~only)))
+
+    def sightings(page: Column) -> Column:
+        def sighting(tree: Column) -> Column:
+            spanned = F.slice("blocks", tree["first"] + 1, tree["end"] - tree["first"])
+            outside = page["marked"] & ~F.array_contains(spanned["in_article"], True)
+            return tree.withField("article", page["key"]).withField("outside", outside)
+
+        return F.transform("suspects", sighting)
+
+    seen = _once(F.struct(_once(article, _article_key).alias("key"), marked.alias("marked")), sightings)
+    is_template = (F.count_distinct("article") >= MIN_ARTICLES) | F.bool_and("outside")
+    judged = pages.select("host", F.inline(seen)).groupBy(*SUBTREE).agg(is_template.alias("template"))
+    return balanced_join(suspects, materialize(judged.where("template").select(*SUBTREE)), SUBTREE, "left_semi")
+
+
+def _article_key(blocks: Column) -> Column:
+    """A hash that near copies have in common: of their headline and longest shared block. Else the ``content``."""
+    shared, own = F.filter(blocks, lambda block: block["shared"]), F.filter(blocks, lambda block: ~block["shared"])
+    headlines = F.filter(shared, lambda block: block["headline"] & block["in_article"])["text"]
+    allowed = F.when(F.array_contains(own["headline"], True), 0.0).when(F.size(headlines) > 0, MAX_EDITED_UNDER_HEADLINE)
+    edited = _bytes_in(F.filter(own, lambda block: ~block["headline"]))
+    longest = F.array_max(F.transform(shared, lambda block: F.struct(F.octet_length(block["text"]), block["text"])))
+    near_copy = edited <= allowed.otherwise(MAX_EDITED) * _bytes_in(blocks)
+    return F.when(near_copy, F.xxhash64(headlines, longest)).otherwise(F.col("content"))
+
+
 def _unmarked() -> Column:
     """A page's ``suspects`` without the paragraphs that have its own text on both sides within their parent."""
 
@@ -163,14 +202,6 @@ def _flag_template(template: Column) -> Column:
     return F.transform("blocks", flagged)
 
 
-def _without_template(blocks: Column) -> Column:
-    """The blocks outside the template and the marked frame."""
-    content = F.filter(blocks, lambda block: ~block["frame"])
-    article = F.filter(content, lambda block: block["in_article"])
-    republished = _bytes_in(F.filter(article, lambda block: block["template"])) > MAX_ARTICLE_LOSS * _bytes_in(article)
-    return _once(republished, lambda spared: F.filter(content, lambda b: ~b["template"] | b["in_article"] & spared))
-
-
 def _article_text(blocks: Column) -> Column:
     """The text of the marked article if that stands for the page, or else of all ``blocks``."""
     article = F.filter(blocks, lambda block: block["in_article"])

@@ -81,6 +81,23 @@ def test_copies_and_common_sentences_stay(spark):
     assert texts_of(spark, copies + edits + posts) == expected
 
 
+def test_a_notice_goes_from_articles_that_are_shorter_than_it(spark, as_if_large):
+    notice = f"<div class=a1>{prose('notice', 80)}</div>"
+    mixed = [prose(number, words) for number, words in enumerate([2, 10, 40, 300] * 3)]
+    briefs = [(f"Brief {number}", prose(number, 2)) for number in range(10)]
+    pages = [("//mixed.example", f"<main><p>{article}</p>{notice}</main>") for article in mixed]
+    pages += [("//briefs.example", f"<main><h1>{title}</h1><p>{text}</p>{notice}</main>") for title, text in briefs]
+    assert texts_of(spark, pages) == mixed + list(map("\n".join, briefs))
+
+
+def test_a_republished_article_stays_and_is_not_reported_as_removed(spark):
+    versions = [[prose(line, 30) + " again" * (line == edited) for line in range(10)] for edited in range(10)]
+    pages = [f"<div>Daily Example</div><article><h1>Title</h1><p>{'<p>'.join(lines)}</article>" for lines in versions]
+    rows = frame(spark, SCHEMAS["pages"], [(number, "//edits.example", page) for number, page in enumerate(pages)])
+    expected = [(number, "\n".join(["Title", *lines]), 1) for number, lines in enumerate(versions)]
+    assert listed(extract_main_text(rows), "page_id", "text", "template_blocks") == expected
+
+
 def test_every_row_gives_a_row_whatever_its_id(spark):
     pages = frame(spark, SCHEMAS["pages"], [(None, None, "<p>é😀"), (1, "//a", "x"), (1, "//a", "x")])
     assert listed(extract_main_text(pages), "page_id", "n_chars") == [(None, 2), (1, 1), (1, 1)]
