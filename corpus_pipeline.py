@@ -17,7 +17,7 @@ from tablewarden.runtime.scratch import Scratch
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Learn the languages from the labelled documents, and drop those whose text is not clearly in one."""
-    return language.keep_identified(docs, language.train_language_model(docs))
+    return language.keep_typical(docs)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -10,7 +10,7 @@ space, since those say nothing about a language.
 """
 
 from collections import defaultdict
-from collections.abc import Collection, Iterator, Mapping
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -20,11 +20,13 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from xxhash import xxh64_intdigest
 
 from tablewarden.llm.batches import eight_bytes, flat_bytes, map_batches, map_texts, ranges, text_slices
 from tablewarden.llm.corpus import utf8, with_fields
 from tablewarden.runtime.frames import small_frame
 from tablewarden.runtime.scratch import temporary_table
+from tablewarden.runtime.session import run_together
 
 UNDETERMINED = "und"
 ORDER = 3
@@ -35,6 +37,14 @@ MIN_SCORE = 0.5
 # A text that even its best language cannot compress is in none of the learned ones.
 MAX_BITS_PER_BYTE = 8.0
 
+FOLDS = 3
+
+# A text may cost this many times the upper quartile of its language's held-out costs, if that rests on
+# enough texts. The spare bits let a short one hold a name or a rare letter.
+COST_MARGIN = 2.0
+MIN_TEXTS_FOR_LIMIT = 10
+SPARE_BITS = 64
+
 SPACE = ord(" ")
 FOLDED = np.array([ord(chr(byte).lower()) if chr(byte).isalpha() else SPACE for byte in range(128)], np.uint8)
 FOLDED = np.concatenate([FOLDED, np.arange(128, 256, dtype=np.uint8)])
@@ -43,6 +53,7 @@ FOLDED = np.concatenate([FOLDED, np.arange(128, 256, dtype=np.uint8)])
 START = b"\xff"
 
 VERDICT = "struct<lang_pred: string, score: double, bits_per_byte: double>"
+HELD_OUT_VERDICT = "struct<lang_pred: string, score: double, bits_per_byte: double, cost: double>"
 
 
 class Costs(NamedTuple):
@@ -115,11 +126,30 @@ def train_language_model(labelled: DataFrame, order: int = ORDER, max_grams: int
     The languages share ``max_grams`` equally, which bounds what is collected and broadcast. One with
     more grams than its share loses the rarest, though never its single bytes. Repeated rows count again.
     """
+    return _model_of(_gram_counts(labelled, order, folds=1), order, max_grams)
+
+
+def train_fold_models(labelled: DataFrame, order: int = ORDER, max_grams: int = MAX_GRAMS) -> list[LanguageModel]:
+    """For each of the ``FOLDS``, the model of the texts in the others. The texts are read once.
+
+    A text's fold follows from its folded bytes, so its copies are left out with it. A language whose texts
+    all lie in one fold has nothing else to be learned from, and keeps them.
+    """
+    with temporary_table(_gram_counts(labelled, order, FOLDS)) as counts:
+        spread = counts.groupBy("lang").agg((F.min("fold") == F.max("fold")).alias("alone"))
+        others = [counts.join(spread, "lang").where(f"fold != {fold} OR alone") for fold in range(FOLDS)]
+        return run_together(counts.sparkSession, *[partial(_model_of, rows, order, max_grams) for rows in others])
+
+
+def _gram_counts(labelled: DataFrame, order: int, folds: int) -> DataFrame:
     if not 1 <= order <= 6:
         raise ValueError(f"order must be from 1 to 6, not {order}")
     texts = labelled.where(F.isnotnull("lang") & _has_letter(F.col("text"))).select("lang", utf8("text").alias("text"))
-    counted = map_batches(texts, partial(_count_grams, order), "lang string, gram bigint, count bigint")
-    longest = counted.groupBy("lang", "gram").agg(F.sum("count").alias("count"))
+    counted = map_batches(texts, partial(_count_grams, order, folds), "lang string, fold long, gram long, count long")
+    return counted.groupBy("lang", "fold", "gram").agg(F.sum("count").alias("count"))
+
+
+def _model_of(longest: DataFrame, order: int, max_grams: int) -> LanguageModel:
     tails = longest.selectExpr("*", f"explode(sequence(0, {order})) AS order")
     tails = tails.withColumn("gram", F.expr("gram & (shiftleft(1L, 8 * order + 8) - 1)"))
     with temporary_table(tails.groupBy("lang", "order", "gram").agg(F.sum("count").alias("count"))) as counts:
@@ -166,6 +196,50 @@ def keep_identified(
     return judged.where(certain & F.col("verdict.lang_pred").isin(wanted)).select("row.*")
 
 
+def keep_typical(docs: DataFrame, order: int = ORDER, min_score: float = MIN_SCORE) -> DataFrame:
+    """The unchanged rows whose text is clearly in one of the languages learned from ``docs`` themselves.
+
+    Any text is cheap under counts that include it, so each is scored without its own fold. It must then
+    stay within the cost limit of its best language, or else of its ``lang``, or else ``MAX_BITS_PER_BYTE``.
+    Null and letterless texts always go. Without any labelled text, no others do.
+    """
+    models, lettered = train_fold_models(docs, order), docs.where(_has_letter(F.col("text")))
+    if not models[0].trees:
+        return lettered
+    judged = lettered.select(F.struct("*").alias("row"), _held_out_verdict(docs, models).alias("verdict"))
+    limits = F.create_map(*[F.lit(value) for pair in _cost_limits(judged) for value in pair]).cast("map<string, double>")
+    limit = F.coalesce(*[F.try_element_at(limits, F.col(name)) for name in ("verdict.lang_pred", "row.lang")])
+    typical = F.col("verdict.cost") <= F.least(limit, F.lit(MAX_BITS_PER_BYTE))
+    return judged.where(typical & (F.col("verdict.score") >= min_score)).select("row.*")
+
+
+def _cost_limits(judged: DataFrame) -> list[tuple[str, float]]:
+    """The bits per byte allowed in each language, from the distinct texts that confirm their label."""
+    costs = judged.where("row.lang IS NOT NULL").select("row.lang", F.xxhash64("row.text").alias("text"), "verdict")
+    with temporary_table(costs) as scored:
+        confirmed = scored.where("lang = verdict.lang_pred")
+        # Rounding bounds the values that the exact percentile has to hold.
+        rounded = confirmed.select("lang", "text", F.round("verdict.bits_per_byte", 2).alias("cost")).distinct()
+        quartiles = rounded.groupBy("lang").agg(F.percentile("cost", 0.75).alias("cost"), F.count("*").alias("texts"))
+        enough = quartiles.where(F.col("texts") >= MIN_TEXTS_FOR_LIMIT)
+        return [(row.lang, COST_MARGIN * row.cost) for row in enough.collect()]
+
+
+def _held_out_verdict(docs: DataFrame, models: Sequence[LanguageModel]) -> Column:
+    """The verdict of the model of each text's fold, and its ``cost``: the bits per byte beyond ``SPARE_BITS``."""
+    shared = docs.sparkSession.sparkContext.broadcast(models)
+
+    def judge(texts: pa.Array) -> pa.Array:
+        folds, verdicts = _folds(texts, len(shared.value)), []
+        for fold in np.unique(folds):
+            (name, score, cost), sizes = _judge(shared.value[fold], texts.filter(folds == fold))
+            fields = [name, score, cost, cost - SPARE_BITS / sizes]
+            verdicts.append(pa.StructArray.from_arrays(fields, ["lang_pred", "score", "bits_per_byte", "cost"]))
+        return pa.concat_arrays(verdicts).take(folds.argsort(stable=True).argsort())
+
+    return map_texts("text", judge, HELD_OUT_VERDICT)
+
+
 def _verdict(docs: DataFrame, model: LanguageModel) -> Column:
     undetermined = F.struct(F.lit(UNDETERMINED), F.lit(0.0), F.lit(None)).cast(VERDICT)
     if not model.trees:
@@ -173,15 +247,28 @@ def _verdict(docs: DataFrame, model: LanguageModel) -> Column:
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     def judge(texts: pa.Array) -> pa.Array:
-        bits, sizes = shared.value.code_lengths(texts)
-        shortest, names = bits.min(axis=1), pa.array(list(shared.value.trees))
-        score = 1 / np.exp2(shortest[:, None] - bits).sum(axis=1)
-        fields = [names.take(bits.argmin(axis=1)), score, shortest / sizes.clip(min=1)]
+        fields, _ = _judge(shared.value, texts)
         return pa.StructArray.from_arrays(fields, ["lang_pred", "score", "bits_per_byte"])
 
     return F.when(_has_letter(F.col("text")), map_texts("text", judge, VERDICT)).otherwise(undetermined)
 
 
+def _judge(model: LanguageModel, texts: pa.Array) -> tuple[list, np.ndarray]:
+    """The fields of each text's ``VERDICT``, and its coded bytes, counted as one at least."""
+    bits, sizes = model.code_lengths(texts)
+    shortest, names, sizes = bits.min(axis=1), pa.array(list(model.trees)), sizes.clip(min=1)
+    score = 1 / np.exp2(shortest[:, None] - bits).sum(axis=1)
+    return [names.take(bits.argmin(axis=1)), score, shortest / sizes], sizes
+
+
+def _folds(texts: pa.Array, folds: int) -> np.ndarray:
+    """Each text's fold, by a hash that ignores what the model does: ASCII case, digits, signs and spaces."""
+    if folds == 1:
+        return np.zeros(len(texts), np.int64)
+    table, ignored = FOLDED.tobytes(), bytes(np.flatnonzero(FOLDED == SPACE).tolist())
+    return np.array([xxh64_intdigest(text.translate(table, ignored)) % folds for text in texts.to_pylist()], np.int64)
+
+
 def _has_letter(text: Column) -> Column:
     return text.rlike(r"\p{L}")
 
@@ -203,13 +290,16 @@ def _count_floors(counts: DataFrame, max_grams: int) -> list[dict]:
     return [{"lang": name, "number": number, "floor": floor_of(histograms[name])} for number, name in numbered]
 
 
-def _count_grams(order: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+def _count_grams(order: int, folds: int, batch: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
     for language in batch["lang"].unique():
         texts = batch["text"].filter(pc.equal(batch["lang"], language))
-        parts = pa.chunked_array([pc.value_counts(_grams(part, order)[0]) for part in text_slices(texts)])
-        sums = pa.Table.from_struct_array(parts).group_by("values", use_threads=False).aggregate([("counts", "sum")])
-        columns = {"lang": pa.repeat(language, len(sums)), "gram": sums["values"], "count": sums["counts_sum"]}
-        yield from pa.table(columns).to_batches()
+        fold_of = _folds(texts, folds)
+        for fold in np.unique(fold_of):
+            own = text_slices(texts.filter(fold_of == fold))
+            parts = pa.chunked_array([pc.value_counts(_grams(part, order)[0]) for part in own])
+            sums = pa.Table.from_struct_array(parts).group_by("values", use_threads=False).aggregate([("counts", "sum")])
+            keys = {"lang": pa.repeat(language, len(sums)), "fold": pa.repeat(fold, len(sums))}
+            yield from pa.table({**keys, "gram": sums["values"], "count": sums["counts_sum"]}).to_batches()
 
 
 def _grams(texts: pa.Array, order: int) -> tuple[np.ndarray, np.ndarray]:

@@ -27,6 +27,17 @@ def test_every_stage_removes_its_own_cases_and_nothing_else(spark):
     assert listed(packed.where("piece = 0"), "doc_id") == [(doc_id,) for doc_id, _ in mixed]
 
 
+def test_foreign_text_goes_even_if_it_is_labelled_and_copied(spark):
+    # The foreign texts and the gibberish are made up for this test.
+    alphabets = ["да ни ко ру ве".split(), "字文語言中国", "kää yks ja hyv ssä".split(), "abcdefghijklmnopqrstuvwxyz"]
+    foreign = [prose(1, 300, alphabet) for alphabet in [*alphabets, "0123456789abcdef", "kalominupe"]]
+    clean = [(prose(number, 1 + number * 5), "aa") for number in range(60)]
+    clean += [(prose("unlabelled", 50), None), (prose("rare", 50, "αλ βη γο δυ".split()), "bb")]
+    labelled = clean + [(text + ending, "aa") for text in foreign for ending in ("", "", " 1", " 2!")]
+    docs = documents(spark, [(number, *row) for number, row in enumerate(labelled)])
+    assert listed(corpus_pipeline.identify_language(spark, docs, ""), "doc_id") == [(n,) for n in range(len(clean))]
+
+
 def test_odd_rows_run_through_and_leave_only_the_result(spark, tmp_path):
     documents(spark, odd_rows()).write.parquet(str(tmp_path / "documents.parquet"))
     before = scratch_tables(spark)
