@@ -18,7 +18,7 @@ from typing import NamedTuple
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
@@ -78,18 +78,23 @@ class ContextTree:
     shorter context's probabilities alike, so the factor is kept with the longer one's escape.
     """
 
-    def __init__(self, counts_by_order: list[tuple[np.ndarray, np.ndarray]]):
-        """Takes the sorted grams and their counts for each context length from 0."""
+    def __init__(self, counts_by_order: list[tuple[np.ndarray, np.ndarray, np.ndarray]]):
+        """Takes, for each context length from 0, the sorted grams, their counts and their contexts' totals.
+
+        A total includes the escapes and any pruned grams. So pruning leaves the other grams' probabilities
+        as they were, and what the pruned ones had goes to the escape, through which they are now coded.
+        """
         self.levels: list[tuple[Costs, Costs]] = []
-        for order, (grams, counts) in enumerate(counts_by_order):
-            contexts, context_of, escapes = np.unique(grams >> 8, return_inverse=True, return_counts=True)
-            totals = np.bincount(context_of, counts) + escapes
+        for order, (grams, counts, context_totals) in enumerate(counts_by_order):
+            contexts, firsts, context_of = np.unique(grams >> 8, return_index=True, return_inverse=True)
+            totals = context_totals[firsts]
+            escapes = totals - np.bincount(context_of, counts)
             if order == 0:
                 share_after_escape = 1 / (256 - escapes)
             else:
                 _, bits_in_shorter = self.levels[-1][0].look_up(_last_bytes(grams, order))
                 share_after_escape = 1 / (1 - np.bincount(context_of, np.exp2(-bits_in_shorter)))
-            symbols = Costs(grams, -np.log2(counts / totals[context_of]))
+            symbols = Costs(grams, -np.log2(counts / context_totals))
             self.levels.append((symbols, Costs(contexts, -np.log2(escapes / totals * share_after_escape))))
 
     def code_lengths(self, grams: np.ndarray) -> np.ndarray:
@@ -124,7 +129,8 @@ def train_language_model(labelled: DataFrame, order: int = ORDER, max_grams: int
     """Count contexts of up to ``order`` bytes over every row that has a ``lang`` and a ``text`` with a letter.
 
     The languages share ``max_grams`` equally, which bounds what is collected and broadcast. One with
-    more grams than its share loses the rarest, though never its single bytes. Repeated rows count again.
+    more grams than its share loses the rarest, though never its single bytes. The others keep their exact
+    probabilities, and a lost one is coded in a shorter context. Repeated rows count again.
     """
     return _model_of(_gram_counts(labelled, order, folds=1), order, max_grams)
 
@@ -155,13 +161,15 @@ def _model_of(longest: DataFrame, order: int, max_grams: int) -> LanguageModel:
     with temporary_table(tails.groupBy("lang", "order", "gram").agg(F.sum("count").alias("count"))) as counts:
         floors = _count_floors(counts, max_grams)
         by_language = small_frame(counts.sparkSession, floors, "lang string, number int, floor bigint")
-        kept = counts.join(F.broadcast(by_language), "lang").where("count >= floor OR order = 0")
-        table = kept.select("number", "order", "gram", "count").toArrow().sort_by("gram")
+        context = Window.partitionBy("lang", "order", F.shiftright("gram", 8))
+        totalled = counts.withColumn("total", F.sum(F.col("count") + 1).over(context))
+        kept = totalled.join(F.broadcast(by_language), "lang").where("count >= floor OR order = 0")
+        table = kept.select("number", "order", "gram", "count", "total").toArrow().sort_by("gram")
 
     def tree_of(number: int) -> ContextTree:
         own = table.filter(pc.equal(table["number"], number))
         levels = [own.filter(pc.equal(own["order"], level)) for level in range(order + 1)]
-        return ContextTree([(level["gram"].to_numpy(), level["count"].to_numpy()) for level in levels])
+        return ContextTree([tuple(level[name].to_numpy() for name in ("gram", "count", "total")) for level in levels])
 
     return LanguageModel(order, {floor["lang"]: tree_of(floor["number"]) for floor in floors})
 

@@ -62,6 +62,12 @@ def test_a_pruned_tree_is_bounded_and_still_a_distribution(spark):
             assert np.exp2(-tree.code_lengths(int.from_bytes(context) * 256 + np.arange(256))).sum() == pytest.approx(1)
 
 
+def test_pruning_does_not_change_the_cost_of_the_grams_that_stay(spark, model):
+    for name, tree in train_language_model(documents(spark, TRAINING), max_grams=300).trees.items():
+        for (kept, _), (every, _) in zip(tree.levels, model.trees[name].levels):
+            assert np.allclose(kept.bits, every.look_up(kept.keys)[1])
+
+
 def test_held_out_documents_get_their_language(spark, sample_dir):
     languages = {row["doc_id"]: row["lang"] for row in input_rows(sample_dir, "documents")}
     held_out = listed(queries.document_languages(spark, sample_dir).where("held_out"), "doc_id", "lang_pred")
