@@ -50,9 +50,14 @@ def resemblance(left: Column, right: Column) -> Column:
     return F.coalesce(F.try_divide(F.size(F.array_intersect(left, right)), F.size(F.array_union(left, right))), F.lit(1.0))
 
 
-def containment(part: Column, whole: Column) -> Column:
-    """The estimated share of the shingles of ``part`` that ``whole`` has too; 1 if ``part`` has none."""
-    return F.coalesce(F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part)), F.lit(1.0))
+def containment(part: Column, whole: Column, fraction: float = FRACTION) -> Column:
+    """The estimated share of the shingles of ``part`` that ``whole`` has too; 1 if ``part`` has none.
+
+    It is null if ``part`` has shingles but no hash in the lowest ``fraction``. The sketch of a longer text
+    does not keep such a hash, so it cannot tell whether that text has the shingle.
+    """
+    share = F.coalesce(F.try_divide(F.size(F.array_intersect(part, whole)), F.size(part)), F.lit(1.0))
+    return F.when(F.array_min(part) > _highest_kept(fraction), F.lit(None)).otherwise(share)
 
 
 def as_text(hashes: Column) -> Column:

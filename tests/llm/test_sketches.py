@@ -43,6 +43,14 @@ def test_a_short_text_is_found_inside_one_a_hundred_times_as_long(spark):
     assert compare(spark, resemblance, pairs[:1]) == [pytest.approx(0.01, abs=0.004)]
 
 
+def test_containment_is_unknown_for_a_text_without_a_low_hash(spark):
+    quotes = [prose(number, 8) for number in range(12)]
+    book = " ".join([prose("book", 500), *quotes])
+    expected = [1 if sketch_by_brute_force(quote)[0] < 2**60 else None for quote in quotes]
+    assert set(expected) == {1, None}
+    assert compare(spark, containment, [(quote, book) for quote in quotes]) == expected
+
+
 def test_short_and_empty_texts_resemble_only_their_equals(spark):
     pairs = [("one word", "One  word"), ("one word", "another"), (None, " "), ("", "word")]
     assert compare(spark, resemblance, pairs) == [1, 0, 1, 0]
