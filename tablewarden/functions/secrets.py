@@ -1,10 +1,12 @@
 """Masking, password rules and salted slow hashes."""
 
 import base64
+import ctypes
 import hashlib
 import hmac
 import os
 from collections.abc import Callable
+from ctypes.util import find_library
 
 import pyarrow as pa
 from pyspark.sql import Column
@@ -38,16 +40,50 @@ def password_flaws(password: Column, min_length: int) -> dict[str, Column]:
     }
 
 
+def _scrypt() -> Callable[[bytes, bytes, int, int, int], bytes]:
+    """scrypt by libsodium where the executor has it, else by ``hashlib``, which gives the same digest more slowly.
+
+    A closure, like ``_hasher``. It looks for the library on its first call, since a loaded one cannot travel.
+    """
+    searched, sodium_scrypt = False, None
+
+    def load_sodium() -> Callable[..., int] | None:
+        if (path := find_library("sodium")) is None:
+            return None
+        try:
+            sodium = ctypes.CDLL(path)
+            function = sodium.crypto_pwhash_scryptsalsa208sha256_ll
+        except (OSError, AttributeError):
+            return None
+        buffer = [ctypes.c_char_p, ctypes.c_size_t]
+        function.argtypes = [*buffer, *buffer, ctypes.c_uint64, ctypes.c_uint32, ctypes.c_uint32, *buffer]
+        return function if sodium.sodium_init() >= 0 else None
+
+    def scrypt(secret: bytes, salt: bytes, cost: int, block_size: int, lanes: int) -> bytes:
+        nonlocal searched, sodium_scrypt
+        if not searched:
+            searched, sodium_scrypt = True, load_sodium()
+        # libsodium takes no memory limit, so it gets only the settings that are known to stay within ours.
+        if sodium_scrypt and (block_size, lanes) == (BLOCK_SIZE, 1):
+            digest = ctypes.create_string_buffer(DIGEST_BYTES)
+            if sodium_scrypt(secret, len(secret), salt, len(salt), 2**cost, BLOCK_SIZE, 1, digest, DIGEST_BYTES) == 0:
+                return digest.raw
+        return hashlib.scrypt(
+            secret, salt=salt, n=2**cost, r=block_size, p=lanes, maxmem=MEMORY_LIMIT, dklen=DIGEST_BYTES
+        )
+
+    return scrypt
+
+
 def _hasher(cost: int) -> Callable[[bytes], str]:
     """Built as a closure so that it travels with the task and executors need not have this package."""
     if not 1 <= cost <= MAX_HASH_COST:
         raise ValueError(f"cost must be between 1 and {MAX_HASH_COST}, not {cost}")
+    scrypt = _scrypt()
 
     def hash_one(secret: bytes) -> str:
         salt = os.urandom(SALT_BYTES)
-        digest = hashlib.scrypt(
-            secret, salt=salt, n=2**cost, r=BLOCK_SIZE, p=1, maxmem=MEMORY_LIMIT, dklen=DIGEST_BYTES
-        )
+        digest = scrypt(secret, salt, cost, BLOCK_SIZE, 1)
         encoded = [base64.b64encode(part).decode().rstrip("=") for part in (salt, digest)]
         return "$".join(["", "scrypt", f"ln={cost},r={BLOCK_SIZE},p=1", *encoded])
 
@@ -85,6 +121,7 @@ def verify_password(password: Column, stored_hash: Column) -> Column:
     The cost is read from the hash, so hashes of different ages verify alike. A malformed hash
     verifies nothing.
     """
+    scrypt = _scrypt()
 
     def verify_one(secret: bytes, stored: str) -> bool:
         try:
@@ -93,9 +130,7 @@ def verify_password(password: Column, stored_hash: Column) -> Column:
             salt, expected = (base64.b64decode(part + "==") for part in encoded)
             if scheme != "scrypt" or not 1 <= cost <= MAX_HASH_COST:
                 return False
-            digest = hashlib.scrypt(
-                secret, salt=salt, n=2**cost, r=block_size, p=lanes, maxmem=MEMORY_LIMIT, dklen=DIGEST_BYTES
-            )
+            digest = scrypt(secret, salt, cost, block_size, lanes)
         except (TypeError, ValueError):
             return False
         return hmac.compare_digest(digest, expected)
